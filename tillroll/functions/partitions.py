@@ -1,0 +1,18 @@
+"""Partition labels for a ``TableStore``. Their number is bounded by the calendar or by a constant."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillroll.functions.dates import month_label
+
+
+def month_partition(moment: str) -> Column:
+    """One partition per month, and one for the rows without a date."""
+    return F.coalesce(month_label(moment), F.lit("undated"))
+
+
+def hash_partition(key: str, buckets: int) -> Column:
+    """One of ``buckets`` partitions, for tables without a date to go by."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
