@@ -8,11 +8,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from tillroll.plans import quality, reports
+from tillroll.plans import changes, customers, ingest, products, quality, reports, revenue, synthetic, warehouse
 
 Job = Callable[..., DataFrame]
 
-AREAS = (reports, quality)
+AREAS = (ingest, quality, warehouse, changes, reports, customers, products, revenue, synthetic)
 
 
 def jobs() -> dict[str, Job]:

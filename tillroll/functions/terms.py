@@ -43,6 +43,11 @@ def mean_rating() -> Column:
     return ratio(F.sum("rating"), F.count("rating"), MEAN_RATING)
 
 
+def review_words() -> Column:
+    """The runs of letters in the whole lower-cased review text, in order."""
+    return F.regexp_extract_all(F.lower("review_text"), F.lit(r"\p{L}+"), 0)
+
+
 def line_revenue() -> Column:
     """What a line charged; null if it lacks a quantity or a price."""
     return F.col("quantity") * F.col("unit_price")

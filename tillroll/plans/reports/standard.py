@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import midnight, month_label, month_start, months_before
 from tillroll.functions.money import or_zero, percent, ratio
-from tillroll.functions.terms import customer_segment, has_valid_rating, line_revenue, mean_rating
+from tillroll.functions.terms import customer_segment, line_revenue
 from tillroll.model import AMOUNT, DEFAULT_AS_OF, TOTAL_TOLERANCE
 from tillroll.operators.joins import lookup
 from tillroll.operators.pairs import top_pairs
@@ -19,6 +21,22 @@ from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Source, open_shop
 
 
+def standard_reports(as_of: date) -> dict[str, Callable[[SparkSession, Source], DataFrame]]:
+    """The ten reports by name, in their usual order, set to one as-of day."""
+    return {
+        "top_customers_by_spend": partial(top_customers_by_spend, as_of=as_of),
+        "monthly_category_revenue": partial(monthly_category_revenue, as_of=as_of),
+        "product_pairs": product_pairs,
+        "top_rated_products": top_rated_products,
+        "cohort_repeat_rate": cohort_repeat_rate,
+        "order_total_mismatches": order_total_mismatches,
+        "product_return_rate": product_return_rate,
+        "aov_by_segment": aov_by_segment,
+        "category_yoy_growth": partial(category_yoy_growth, as_of=as_of),
+        "top_orders_detail": top_orders_detail,
+    }
+
+
 def top_customers_by_spend(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, months: int = 12, k: int = 10
 ) -> DataFrame:
@@ -73,16 +91,9 @@ def product_pairs(spark: SparkSession, source: Source, *, k: int = 10) -> DataFr
 def top_rated_products(spark: SparkSession, source: Source, *, min_reviews: int = 10, k: int = 10) -> DataFrame:
     """The best-rated products among those with enough valid reviews, ranked by the rounded mean."""
     shop = open_shop(spark, source)
-    ratings = (
-        shop.reviews.where(has_valid_rating())
-        .select("review_id", "product_id", "rating")
-        .distinct()
-        .groupBy("product_id")
-        .agg(F.count("*").alias("review_count"), mean_rating().alias("avg_rating"))
-    )
     return (
         shop.products.select("product_id", "name", "category")
-        .join(ratings, "product_id", "left")
+        .join(sales.product_ratings(shop), "product_id", "left")
         .withColumn("review_count", or_zero("review_count"))
         .where(F.col("review_count") >= min_reviews)
         .orderBy(F.desc("avg_rating"), F.desc("review_count"), "product_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.terms import is_completed, is_returned, line_revenue
+from tillroll.functions.terms import has_valid_rating, is_completed, is_returned, line_revenue, mean_rating
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop
@@ -70,6 +70,12 @@ def orders_with_line_totals(shop: Shop, *columns: str) -> DataFrame:
     return orders.join(line_totals(shop), "order_id", "left")
 
 
+def product_ratings(shop: Shop) -> DataFrame:
+    """Per ``product_id`` the ``review_count`` and ``avg_rating`` of its reviews with a valid rating."""
+    reviews = shop.reviews.where(has_valid_rating()).select("review_id", "product_id", "rating").distinct()
+    return reviews.groupBy("product_id").agg(F.count("*").alias("review_count"), mean_rating().alias("avg_rating"))
+
+
 def product_returns(shop: Shop) -> DataFrame:
     """Per ``product_id`` the known orders that hold it (``total_orders``) and its ``returned_orders``."""
     orders = shop.orders.select("order_id", is_returned().alias("returned")).distinct()

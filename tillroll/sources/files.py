@@ -21,12 +21,15 @@ class Folder:
         """The absolute, percent-encoded address."""
         return self._fs.makeQualified(self._path).toUri().toString()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
     def names(self) -> list[str]:
         """The names of the folder's own entries, sorted."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
