@@ -8,11 +8,39 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from tillroll.plans import changes, customers, ingest, products, quality, reports, revenue, synthetic, warehouse
+from tillroll import streaming
+from tillroll.plans import (
+    baskets,
+    changes,
+    customers,
+    ingest,
+    models,
+    products,
+    quality,
+    reports,
+    revenue,
+    sketches,
+    synthetic,
+    warehouse,
+)
 
 Job = Callable[..., DataFrame]
 
-AREAS = (ingest, quality, warehouse, changes, reports, customers, products, revenue, synthetic)
+AREAS = (
+    ingest,
+    quality,
+    warehouse,
+    changes,
+    reports,
+    customers,
+    products,
+    revenue,
+    baskets,
+    sketches,
+    models,
+    synthetic,
+    streaming,
+)
 
 
 def jobs() -> dict[str, Job]:

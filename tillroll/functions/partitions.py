@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label
 
+# A partition can hold any number of files. Changing this means rebuilding the stored tables.
+HASH_PARTITIONS = 16
+
 
 def month_partition(moment: str) -> Column:
     """One partition per month, and one for the rows without a date."""
     return F.coalesce(month_label(moment), F.lit("undated"))
 
 
-def hash_partition(key: str, buckets: int) -> Column:
-    """One of ``buckets`` partitions, for tables without a date to go by."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
+def hash_partition(key: str) -> Column:
+    """One of ``HASH_PARTITIONS`` partitions, for tables without a date to go by."""
+    return F.pmod(F.xxhash64(key), F.lit(HASH_PARTITIONS)).cast("string")

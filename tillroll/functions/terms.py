@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +14,10 @@ from tillroll.functions.money import ratio
 from tillroll.model import COMPLETED_STATUSES, MAX_RATING, MEAN_RATING, MIN_RATING, TOTAL_TOLERANCE
 
 
+def any_null(columns: Iterable[str]) -> Column:
+    return reduce(or_, map(F.isnull, columns), F.lit(False))
+
+
 def is_completed() -> Column:
     """The order brought in revenue. Statuses are compared exactly."""
     return F.col("status").isin(*COMPLETED_STATUSES)

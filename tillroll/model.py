@@ -16,6 +16,9 @@ TIMESTAMP = "timestamp_ntz"
 # Jobs look back from an as-of day and never from the wall clock, so a rerun gives the same rows.
 DEFAULT_AS_OF = date(2025, 11, 15)
 
+# Models learn from what came before this day, which leaves three months to judge them by.
+DEFAULT_CUTOFF = date(2025, 8, 15)
+
 STATUSES = ("pending", "paid", "shipped", "cancelled", "returned")
 COMPLETED_STATUSES = ("paid", "shipped")
 MIN_RATING, MAX_RATING = 1, 5

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import or_zero
-from tillroll.functions.terms import has_valid_rating, has_wrong_total, line_revenue
+from tillroll.functions.terms import any_null, has_valid_rating, has_wrong_total, line_revenue
 from tillroll.model import CORE_TABLES, ORDERS, REVIEWS, Table
 from tillroll.operators.joins import lookup, union_all
 from tillroll.sources.csv_exports import CsvExports
@@ -69,12 +67,11 @@ def with_line_total(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _record_findings(table: Table, rows: DataFrame) -> DataFrame:
-    lacks_key = reduce(or_, map(F.isnull, table.parents), F.lit(False))
     return rows.select(
         *_SUBJECT,
         F.lit(True).alias("records"),
         F.col("problem").isNotNull().alias("malformed"),
-        (lacks_key & (F.col("problem") == "bad_value")).alias("null_keys"),
+        (any_null(table.parents) & (F.col("problem") == "bad_value")).alias("null_keys"),
     )
 
 

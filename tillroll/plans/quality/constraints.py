@@ -5,13 +5,10 @@ They describe the tables as they are held, so repeated rows count unless a check
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.terms import has_valid_rating
+from tillroll.functions.terms import any_null, has_valid_rating
 from tillroll.model import CORE_TABLES, Table
 from tillroll.operators.joins import union_all
 from tillroll.plans.quality.totals import dq_order_totals
@@ -33,7 +30,7 @@ def dq_null_keys(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(
         shop.table(table.name).select(
             F.lit(table.name).alias("table_name"),
-            F.count_if(reduce(or_, map(F.isnull, table.parents))).alias("null_rows"),
+            F.count_if(any_null(table.parents)).alias("null_rows"),
         )
         for table in CORE_TABLES
         if table.parents

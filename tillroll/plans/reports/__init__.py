@@ -1,5 +1,6 @@
 """The ten standard reports, and batches of a user's own SQL reports."""
 
+from tillroll.plans.reports.batch import sql_report_batch
 from tillroll.plans.reports.standard import (
     aov_by_segment,
     category_yoy_growth,
@@ -21,6 +22,7 @@ __all__ = [
     "order_total_mismatches",
     "product_pairs",
     "product_return_rate",
+    "sql_report_batch",
     "top_customers_by_spend",
     "top_orders_detail",
     "top_rated_products",

@@ -27,8 +27,9 @@ def generate_shop_dataset(
 
     Each line comes with its order, customer and product, as read back from the files.
     """
-    size = ShopSize.for_customers(open_shop(spark, source).customers.count())
-    written = write_dataset(ShopGenerator(spark, size, seed, as_of), out_dir or scratch_path(spark, "dataset"))
+    out_dir = out_dir or scratch_path(spark, "dataset")
+    write_dataset(spark, out_dir, customers=open_shop(spark, source).customers.count(), seed=seed, as_of=as_of)
+    written = read_dataset(spark, out_dir)
     customers = written.customers.select("customer_id", "country", "is_premium")
     products = written.products.select("product_id", "category", "price", "cost")
     orders = lookup(written.orders, customers, "customer_id")
@@ -42,19 +43,24 @@ def generate_shop_dataset(
     )
 
 
-def write_dataset(generator: ShopGenerator, out_dir: str) -> Shop:
-    """Replace the five CSV tables under ``out_dir`` and return them as read back.
+def write_dataset(
+    spark: SparkSession, out_dir: str, *, customers: int = 500, seed: int = 42, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Write an invented shop of any size as five CSV tables, and return a summary of it.
 
-    Row counts, the largest categories and the checks of keys and totals are logged and kept at
-    ``<out_dir>/summary``. A failed check is a warning.
+    The summary holds row counts, the three largest categories and the checks of keys and totals. It
+    is logged and kept at ``<out_dir>/summary``. A failed check is a warning.
     """
-    spark = generator.spark
-    export_csv(spark, generator.shop(), out_dir)
-    # Invented text needs no quoting and the column order is known, so Spark's own reader will do.
-    written = Shop(lambda name: spark.read.csv(f"{out_dir}/{name}", TABLES[name].schema, header=True, mode="FAILFAST"))
+    export_csv(spark, ShopGenerator(spark, ShopSize.for_customers(customers), seed, as_of).shop(), out_dir)
+    written = read_dataset(spark, out_dir)
     categories = top_categories(spark, written).select(F.lit("top_category"), "*")
     summary = write_table(dq_integrity_report(spark, written).union(categories), f"{out_dir}/summary")
     for check, subject, value in summary.collect():  # under twenty rows
         failed = check in ("null_keys", "orphans", "wrong_totals") and value > 0
         log.log(logging.WARNING if failed else logging.INFO, "%s %s: %d", check, subject, value)
-    return written
+    return summary
+
+
+def read_dataset(spark: SparkSession, folder: str) -> Shop:
+    """What ``write_dataset`` wrote. Its text needs no quoting, so Spark's own CSV reader will do."""
+    return Shop(lambda name: spark.read.csv(f"{folder}/{name}", TABLES[name].schema, header=True, mode="FAILFAST"))

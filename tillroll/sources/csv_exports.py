@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
-from operator import or_
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv_fields import parse_value, split_record, unquote
+from tillroll.functions.terms import any_null
 from tillroll.model import CORE_TABLES, Table
 from tillroll.operators.joins import lookup
 from tillroll.session import apply_defaults, concurrently
@@ -87,7 +87,7 @@ class CsvExports:
             .withColumns({name: unquote(F.col(name)) for name in table.columns})
             .withColumns({name: parse_value(F.col(name), kind) for name, kind in table.columns.items()})
         )
-        problem = F.coalesce("problem", F.when(reduce(or_, map(F.isnull, table.columns)), "bad_value"))
+        problem = F.coalesce("problem", F.when(any_null(table.columns), "bad_value"))
         return typed.select(*RECORD_KEY, "record_text", *table.columns, problem.alias("problem"))
 
     def scan_all(self, *, keep_text: bool = False) -> dict[str, DataFrame]:

@@ -24,9 +24,6 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._fs.isFile(self._path)
-
     def names(self) -> list[str]:
         """The names of the folder's own entries, sorted."""
         if not self.exists():

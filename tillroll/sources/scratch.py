@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -15,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillroll.sources.files import OwnFolder
 
+_short_lived: ContextVar[OwnFolder | None] = ContextVar("short_lived_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session can do without one."""
@@ -30,12 +35,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_workspace(spark, shared_folder(spark)).location}/{purpose}-{uuid.uuid4().hex}"
+    workspace = _short_lived.get() or _workspace(spark, shared_folder(spark))
+    return f"{workspace.location}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block scratch space of its own that goes when the block ends, as a stream's batch needs."""
+    folder = OwnFolder(spark, shared_folder(spark), "tillroll-batch")
+    token = _short_lived.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        folder.remove()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute the frame once and return it as a table without lineage."""
-    spark = frame.sparkSession
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the frame once and return it as a table without lineage, if wished in another session."""
+    spark = spark or frame.sparkSession
     path = scratch_path(spark, "stage")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillroll.functions.terms import premium_flag
 from tillroll.model import TABLES
@@ -95,6 +96,11 @@ def landed_path(folder: str, table: str) -> str:
     return f"{folder}/shop_{table}.parquet"
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame that Spark knows to be empty, so that it leaves it out of every plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
     rows.write.mode("overwrite").parquet(path)

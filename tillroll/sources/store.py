@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.session import concurrently
 from tillroll.sources.files import Folder, OwnFolder
+from tillroll.sources.shop import empty_table
 
 # Labels get a prefix in folder names, because Spark cannot tell an empty partition value from null.
 _PART_COLUMN, _LABEL_PREFIX = "part", "p-"
@@ -45,6 +46,11 @@ class TableStore:
     def has(self, table: str) -> bool:
         return table in self._manifest["tables"]
 
+    def declare(self, table: str, schema: StructType | str) -> None:
+        """Let the table read as empty until it is first published."""
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._manifest["tables"].setdefault(table, {"schema": fields.jsonValue(), "partitions": {}})
+
     def note(self, name: str, default: Any = None) -> Any:
         """A value that was published together with the tables."""
         return self._manifest["notes"].get(name, default)
@@ -60,7 +66,7 @@ class TableStore:
         folders = self.folders(table)
         paths = [path for label, path in folders.items() if partitions is None or label in partitions]
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
