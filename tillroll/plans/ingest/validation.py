@@ -33,7 +33,8 @@ _SUBJECT = ["storefront", "table_name"]
 def validate(exports: CsvExports, scans: Mapping[str, DataFrame]) -> DataFrame:
     """The ``COUNTS`` of each storefront and table, and whether the storefront's export is ``loadable``.
 
-    Keys, ratings and totals are checked among the well-formed records only.
+    Records under an invalid header are ignored. Keys, ratings and totals are checked among the
+    well-formed records only.
     """
     sound = {name: rows.where(F.col("problem").isNull()) for name, rows in scans.items()}
     findings = [
@@ -67,7 +68,7 @@ def with_line_total(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _record_findings(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.select(
+    return rows.where(~F.col("problem").eqNullSafe("bad_header")).select(
         *_SUBJECT,
         F.lit(True).alias("records"),
         F.col("problem").isNotNull().alias("malformed"),

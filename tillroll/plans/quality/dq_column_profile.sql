@@ -1,14 +1,20 @@
-WITH cells AS (
+-- The outer joins give an empty table one row of nulls, so that its columns are still listed.
+WITH customers AS (SELECT COLUMNS(* EXCLUDE (one))::TEXT FROM shop_customers RIGHT JOIN (SELECT 1 AS one) ON true),
+products AS (SELECT COLUMNS(* EXCLUDE (one))::TEXT FROM shop_products RIGHT JOIN (SELECT 1 AS one) ON true),
+orders AS (SELECT COLUMNS(* EXCLUDE (one))::TEXT FROM shop_orders RIGHT JOIN (SELECT 1 AS one) ON true),
+order_items AS (SELECT COLUMNS(* EXCLUDE (one))::TEXT FROM shop_order_items RIGHT JOIN (SELECT 1 AS one) ON true),
+reviews AS (SELECT COLUMNS(* EXCLUDE (one))::TEXT FROM shop_reviews RIGHT JOIN (SELECT 1 AS one) ON true),
+cells AS (
     SELECT 'customers.' || col AS column_name, col, cell
-    FROM (SELECT COLUMNS(*)::TEXT FROM shop_customers) UNPIVOT INCLUDE NULLS (cell FOR col IN (COLUMNS(*)))
+    FROM customers UNPIVOT INCLUDE NULLS (cell FOR col IN (COLUMNS(*)))
     UNION ALL SELECT 'products.' || col, col, cell
-    FROM (SELECT COLUMNS(*)::TEXT FROM shop_products) UNPIVOT INCLUDE NULLS (cell FOR col IN (COLUMNS(*)))
+    FROM products UNPIVOT INCLUDE NULLS (cell FOR col IN (COLUMNS(*)))
     UNION ALL SELECT 'orders.' || col, col, cell
-    FROM (SELECT COLUMNS(*)::TEXT FROM shop_orders) UNPIVOT INCLUDE NULLS (cell FOR col IN (COLUMNS(*)))
+    FROM orders UNPIVOT INCLUDE NULLS (cell FOR col IN (COLUMNS(*)))
     UNION ALL SELECT 'order_items.' || col, col, cell
-    FROM (SELECT COLUMNS(*)::TEXT FROM shop_order_items) UNPIVOT INCLUDE NULLS (cell FOR col IN (COLUMNS(*)))
+    FROM order_items UNPIVOT INCLUDE NULLS (cell FOR col IN (COLUMNS(*)))
     UNION ALL SELECT 'reviews.' || col, col, cell
-    FROM (SELECT COLUMNS(*)::TEXT FROM shop_reviews) UNPIVOT INCLUDE NULLS (cell FOR col IN (COLUMNS(*)))
+    FROM reviews UNPIVOT INCLUDE NULLS (cell FOR col IN (COLUMNS(*)))
 ), counted AS (
     SELECT column_name, cell, count(cell) AS n,
            col IN ('customer_id', 'name', 'email', 'country', 'is_premium', 'sku', 'category', 'status',
