@@ -3,8 +3,11 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from tests.support.tables import line, order, review, rows_of
 from tillroll.plans import reports
+from tillroll.plans.reports.standard import SHORTLIST_FACTOR
 
 ANN = {"customer_id": "ann", "is_premium": "True", "signup_date": "2025-01-31"}
 BOB = {"customer_id": "bob", "is_premium": "True", "signup_date": "2025-01-01"}
@@ -66,8 +69,9 @@ def test_a_category_without_sales_this_year_ranks_last_and_a_new_one_is_absent(s
     assert rows_of(growth) == [("a", 250, 200, 25), ("b", None, 10, None)]
 
 
-def test_orders_without_lines_or_customer_drop_out_before_the_limit(spark, land):
-    orders = [order(1, 30), order(2, 500), order(3, 900, customer="nobody")]
+@pytest.mark.parametrize("empty_orders", [1, 2 * SHORTLIST_FACTOR])
+def test_orders_without_lines_or_customer_drop_out_before_the_limit(spark, land, empty_orders):
+    orders = [order(1, 30), order(3, 900, customer="nobody"), *(order(10 + n, 500) for n in range(empty_orders))]
     lines = [line(1, 1), line(1, 2), line(1, 1), line(3, 1)]
     folder = land(customers=[ANN], products=PRODUCTS, orders=orders, order_items=lines[::-1] * 2)
     top = reports.top_orders_detail(spark, folder, k=1)

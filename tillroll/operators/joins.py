@@ -29,14 +29,10 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     copies = {key: f"_lookup_{key}" for key in keys}
-    dimension = dimension.select(
-        *(F.greatest(key, key).alias(copy) for key, copy in copies.items()),
-        *(name for name in dimension.columns if name not in copies),
-    )
-    condition = F.lit(True) if where is None else where
-    for key, copy in copies.items():
-        condition &= F.col(key).eqNullSafe(F.col(copy)) if match_nulls else F.col(key) == F.col(copy)
-    return facts.join(dimension, condition, how).drop(*copies.values())
+    dimension = dimension.selectExpr("*", *(f"greatest(`{key}`, `{key}`) AS `{copy}`" for key, copy in copies.items()))
+    equals = "<=>" if match_nulls else "="
+    same_key = F.expr(" AND ".join(f"`{key}` {equals} `{copy}`" for key, copy in copies.items()))
+    return facts.join(dimension.drop(*keys), same_key if where is None else same_key & where, how).drop(*copies.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

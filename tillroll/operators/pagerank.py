@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.components import both_ways
@@ -14,21 +14,20 @@ def weighted_pagerank(edges: DataFrame, damping: float, tolerance: float) -> Dat
     """Each ``node`` with its number of ``neighbours`` and its ``score``. Scores average 1.
 
     ``edges`` holds each link once, as two ends and a positive weight. Because links go both ways,
-    Chebyshev acceleration applies, which needs about a third of the passes of plain iteration.
-
-    One plain step shrinks every error in score per unit of weight by the damping factor. The size of
-    the last step therefore bounds each score's distance from the exact solution, and the loop ends
-    once that bound is within ``tolerance`` for all nodes.
+    Chebyshev acceleration applies, which needs about a third of the passes of plain iteration. The
+    loop ends once every score is provably within ``tolerance`` of the exact solution.
     """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError("PageRank needs a damping from 0 to below 1 and a positive tolerance")
+    if not 0 <= damping < 1 or tolerance < 1e-9:
+        raise ValueError("PageRank needs a damping from 0 to below 1 and a tolerance of at least 1e-9")
     links = materialize(both_ways(edges.toDF("one", "other", "weight")))
-    nodes = links.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-    nodes = materialize(nodes.withColumns({"guess": F.lit(1.0), "last_guess": F.lit(1.0)}))
+    nodes, mean_strength = materialize_and_measure(
+        links.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength")),
+        F.coalesce(F.avg("strength"), F.lit(1.0)),
+    )
+    first_guess = 1 - damping + damping * F.col("strength") / mean_strength
+    nodes = nodes.withColumns({"guess": first_guess, "last_guess": first_guess})
 
-    score, strength = F.col("score"), F.col("strength")
-    error = F.max(F.abs(score - F.col("last_guess")) / strength) * damping / (1 - damping)
-    too_rough = error > tolerance * (F.min(score / strength) - error)
+    too_rough = _may_exceed(tolerance, damping, 0.25 / mean_strength)
     boost, next_boost = 1.0, 2 / (2 - damping**2)
     while True:
         nodes, go_on = materialize_and_measure(_step(links, nodes, damping, boost), too_rough)
@@ -39,20 +38,26 @@ def weighted_pagerank(edges: DataFrame, damping: float, tolerance: float) -> Dat
 
 def _step(links: DataFrame, nodes: DataFrame, damping: float, boost: float) -> DataFrame:
     """``score`` is one plain step from the current guess; the next guess overshoots it by ``boost``."""
-    shares = nodes.select(F.col("node").alias("neighbour"), (F.col("guess") / F.col("strength")).alias("share"))
-    flows = lookup(links, shares, "neighbour").select("node", (F.col("weight") * F.col("share")).alias("inflow"))
+    shares = nodes.selectExpr("node AS neighbour", "guess / strength AS share")
+    flows = lookup(links, shares, "neighbour").selectExpr("node", "weight * share AS inflow")
     figures = ("inflow", "neighbours", "strength", "guess", "last_guess")
-    score = 1 - damping + damping * F.col("inflow")
+    score, last_guess = 1 - damping + damping * F.col("inflow"), F.col("last_guess")
     return (
         union_all([flows, nodes])
         .groupBy("node")
         .agg(*(F.sum(name).alias(name) for name in figures))
-        .select(
-            "node",
-            "neighbours",
-            "strength",
-            score.alias("score"),
-            (F.col("last_guess") + boost * (score - F.col("last_guess"))).alias("guess"),
-            F.col("guess").alias("last_guess"),
-        )
+        .withColumns({"score": score, "guess": last_guess + boost * (score - last_guess), "last_guess": F.col("guess")})
+        .drop("inflow")
     )
+
+
+def _may_exceed(tolerance: float, damping: float, slack: float) -> Column:
+    """Aggregate to whether some score could still be further than ``tolerance`` from the solution.
+
+    If the last step moved no node by more than e × (1 - damping) × (1 + slack × strength), then no
+    node is off by more than e × (its exact score + slack × strength). That holds for any ``slack``;
+    a positive one keeps a hub's large but harmless moves from prolonging the loop.
+    """
+    score, strength = F.col("score"), F.col("strength")
+    e = F.max(F.abs(score - F.col("last_guess")) / (1 + slack * strength)) / (1 - damping)
+    return e * (1 + slack * F.max(strength / F.greatest(score, F.lit(1 - damping))) * (1 + tolerance)) > tolerance

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import or_zero
 from tillroll.operators.joins import lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize_and_measure
 
 
 @dataclass(frozen=True)
@@ -59,15 +59,18 @@ def with_preceding(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
     Without keys the whole frame is one sequence.
     """
     # Range bounds come from a sample, so the slices are stored before they are read more than once.
-    sliced = materialize(
-        frame.repartitionByRange(*keys, *order).select(
-            "*", F.spark_partition_id().alias("_slice"), F.lit(0).alias("_whole")
-        )
+    sliced, several_slices = materialize_and_measure(
+        frame.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice", "0 AS _whole"),
+        F.min("_slice") < F.max("_slice"),
     )
     keys = list(keys) or ["_whole"]
-    carried = F.broadcast(_carried_into_slices(sliced, keys, order, folds))
+    if several_slices:
+        carried = F.broadcast(_carried_into_slices(sliced, keys, order, folds))
+        sliced = lookup(sliced, carried, [*keys, "_slice"], "left", match_nulls=True)
+    else:
+        sliced = sliced.withColumns({f"_{name}": F.lit(None) for name in folds})
     earlier = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return lookup(sliced, carried, [*keys, "_slice"], "left", match_nulls=True).select(
+    return sliced.select(
         *frame.columns,
         *(
             fold.merge(F.col(f"_{name}"), fold.in_window(fold.value).over(earlier)).alias(name)

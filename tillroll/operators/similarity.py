@@ -16,7 +16,7 @@ from tillroll.operators.pairs import PairCounter
 from tillroll.sources.scratch import materialize
 
 # The chance of missing a pair that lies exactly on the threshold. It falls fast above it.
-MISS_RATE = 0.005
+MISS_RATE = 0.01
 
 # Bands are computed this many to a row, which keeps the generated code small.
 BANDS_PER_ROW = 12
@@ -28,8 +28,10 @@ def similar_pairs(sets: DataFrame, min_size: int, min_similarity: float) -> Data
     ``sets`` is a stored table of distinct ``(item, member)`` rows. Items with fewer than ``min_size``
     members are left out.
     """
-    sizes = materialize(sets.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_size))
     least_shared = math.ceil(2 * min_size * min_similarity / (1 + min_similarity))
+    if least_shared < 2 or min_similarity > 1:
+        raise ValueError("The similarity must be at most 1, and with the size must call for two shared members or more")
+    sizes = materialize(sets.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_size))
     buckets = _buckets(lookup(sets, sizes, "item", "left_semi"), min_similarity, least_shared)
     proposed = PairCounter(materialize(buckets), min_baskets=1).frequent_pairs()
     for side in "12":
@@ -53,25 +55,28 @@ def similar_pairs(sets: DataFrame, min_size: int, min_similarity: float) -> Data
 def _buckets(sets: DataFrame, min_similarity: float, least_shared: int) -> DataFrame:
     """Put each item into one ``basket`` per band of two MinHash values.
 
-    A member of nearly every set would now and then be both minima of a band for nearly every item.
-    Qualifying pairs share at least ``least_shared`` members, so they don't depend on the broadest
-    ``least_shared - 1``, and bands made of those alone are skipped. The lowest bit marks them.
+    A band counts only if its two minima come from different members, which their low bits tell. A
+    single common member then never makes two items meet. A qualifying pair shares at least
+    ``least_shared`` members, so the broadest ``least_shared - 1`` can be treated as one and the same:
+    members of nearly every set cannot fill a bucket between them either.
     """
     breadth = sets.groupBy("member").count().orderBy(F.desc("count"), "member")
     broadest = [row.member for row in breadth.take(least_shared - 1)]
-    bands = math.log(MISS_RATE) / math.log1p(-min(min_similarity**2, 0.5))
+    meets_in_band = min_similarity**2 * (1 - 1 / least_shared)
+    bands = math.log(MISS_RATE) / math.log1p(-meets_in_band)
+    code = F.xxhash64("member")
     rows = sets.select(
         "item",
-        F.xxhash64("member").alias("code"),
-        F.col("member").isin(broadest).cast("bigint").alias("broad"),
+        code.alias("code"),
+        F.when(F.col("member").isin(broadest), 0).otherwise(code.bitwiseAND(0xFFFF)).alias("tag"),
         F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / BANDS_PER_ROW)))).alias("row"),
     )
-    minima = [f"min(shiftleft(xxhash64(code, row, {number}), 1) | broad)" for number in range(2 * BANDS_PER_ROW)]
+    minima = [f"min(shiftleft(xxhash64(code + row * 1000 + {n}), 16) | tag)" for n in range(2 * BANDS_PER_ROW)]
     paired = ", ".join(f"({first} AS first, {second} AS second)" for first, second in zip(minima[::2], minima[1::2]))
     return (
         rows.groupBy("item", "row")
         .agg(F.expr(f"array({paired})").alias("bands"))
         .select("item", F.inline("bands"))
-        .where(F.col("first").bitwiseAND(F.col("second")).bitwiseAND(1) == 0)
+        .where(F.col("first").bitwiseXOR(F.col("second")).bitwiseAND(0xFFFF) != 0)
         .select(F.xxhash64("first", "second").alias("basket"), "item")
     )

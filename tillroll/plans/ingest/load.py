@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import amount
+from tillroll.functions.money import or_zero
 from tillroll.functions.terms import has_wrong_total, premium_flag
 from tillroll.model import AMOUNT, CORE_TABLES
 from tillroll.plans.ingest.validation import FAULTS, validate, with_line_total
@@ -65,8 +65,9 @@ def load_exports(spark: SparkSession, source: CsvSource, out_dir: str | None, *,
 def as_stored_tables(rows: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The five tables as they are kept: by storefront, with a boolean flag and repaired totals."""
     tables = {table.name: rows[table.name].select("storefront", *table.columns) for table in CORE_TABLES}
-    repaired_total = F.when(has_wrong_total(), amount("line_total")).otherwise(F.col("total_amount").cast(AMOUNT))
-    repair = {"total_amount": repaired_total, "was_fixed": has_wrong_total()}
+    # Lines worth more than an amount can hold leave the total as it is, so they can't stop the other exports.
+    correction = F.when(has_wrong_total(), or_zero("line_total").try_cast(AMOUNT))
+    repair = {"total_amount": F.coalesce(correction, "total_amount"), "was_fixed": correction.isNotNull()}
     return tables | {
         "customers": tables["customers"].withColumn("is_premium", premium_flag()),
         "orders": with_line_total(tables["orders"], tables["order_items"]).withColumns(repair).drop("line_total"),

@@ -58,4 +58,5 @@ def score_ratings(rows: DataFrame, model_dir: str) -> DataFrame:
 
 
 def _shrunk_mean(value: Column, shrinkage: int) -> Column:
-    return F.sum(value) / (F.count("*") + shrinkage)
+    """The sum is taken in decimals, so that it does not depend on the order of the rows."""
+    return F.sum(value.cast("decimal(8,6)")).cast("double") / (F.count("*") + shrinkage)

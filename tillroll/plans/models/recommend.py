@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 # A product's affinity to another is the share of its buyers' baskets with both, after discounting one
 # meeting as luck and adding some sceptical buyers. Below the minimum it is noise and counts as none.
 SCEPTICAL_BUYERS = 5
-MIN_AFFINITY = 0.01
+MIN_AFFINITY = 0.03
 
 # The popularity places that one row lists before they are spread over tasks.
 PLACES_PER_ROW = 1000
@@ -60,8 +60,9 @@ def recommend_products(
     owned = materialize(purchases.where("is_past").select(*_PICK).distinct())
     candidates = materialize(_by_popularity(owned, bestsellers))
     suggested = lookup(owned.toDF("customer_id", "owned"), _affinities(purchases.where("is_past"), candidates), "owned")
-    scored = materialize(
-        union_all([suggested, _most_bought(owned, candidates, k), owned.withColumn("is_owned", F.lit(True))])
+    baseline = materialize(_most_bought(owned, candidates, k))
+    scored = (
+        union_all([suggested, baseline, owned.withColumn("is_owned", F.lit(True))])
         .groupBy(*_PICK)
         .agg(F.sum("affinity").alias("affinity"), F.max("place").alias("place"), F.max("is_owned").alias("is_owned"))
         .where(F.col("is_owned").isNull())
@@ -70,7 +71,6 @@ def recommend_products(
     picks = top_per_group(scored, ["customer_id"], [F.desc("score"), "place"], k, "pick_rank")
     picks = write_table(picks.select("customer_id", "pick_rank", "product_id", "score"), f"{out_dir}/recommendations")
 
-    baseline = top_per_group(scored, ["customer_id"], ["place"], k)
     hits = _count_hits({"hits": picks, "baseline_hits": baseline}, purchases.where(~F.col("is_past")))
     log.info("Recommendations: %s", write_table(hits, f"{out_dir}/evaluation").first().asDict())
     return picks
@@ -95,16 +95,27 @@ def _affinities(purchases: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _most_bought(owned: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """For a customer who owns n products the first k + n candidates, which hold k new ones if any do."""
+    """Each customer's ``k`` most popular candidates that they don't own.
+
+    With n products owned these lie within the first k + n places. Only products owned within that
+    reach can push them down, which shortens it to little more than k for nearly everyone.
+    """
+    places = candidates.select("product_id", "place")
+    counts = owned.groupBy("customer_id").count()
+    taken = materialize(
+        lookup(lookup(owned, places, "product_id"), counts, "customer_id", where=F.col("place") <= F.col("count") + k)
+    )
     first, last = F.col("first_place"), F.col("last_place")
-    places = (
-        owned.groupBy("customer_id")
-        .agg((F.count("*") + k).alias("last_place"))
+    in_reach = (
+        union_all([counts, taken])
+        .groupBy("customer_id")
+        .agg((F.count("place") + k).alias("last_place"))
         .withColumn("first_place", F.explode(F.sequence(F.lit(1), last, F.lit(PLACES_PER_ROW))))
         .repartition(shuffle_partitions(owned.sparkSession), "customer_id", "first_place")
         .select("customer_id", F.explode(F.sequence(first, F.least(first + PLACES_PER_ROW - 1, last))).alias("place"))
     )
-    return lookup(places, candidates.select("place", "product_id"), "place")
+    free = in_reach.join(taken, ["customer_id", "place"], "left_anti")
+    return lookup(top_per_group(free, ["customer_id"], ["place"], k), places, "place").drop("rank")
 
 
 def _count_hits(methods: dict[str, DataFrame], later_purchases: DataFrame) -> DataFrame:

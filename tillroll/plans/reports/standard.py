@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import midnight, month_label, month_start, months_before
 from tillroll.functions.money import or_zero, percent, ratio
-from tillroll.functions.terms import customer_segment, line_revenue
+from tillroll.functions.terms import customer_segment, is_completed, line_revenue
 from tillroll.model import AMOUNT, DEFAULT_AS_OF, TOTAL_TOLERANCE
 from tillroll.operators.joins import lookup
 from tillroll.operators.pairs import top_pairs
 from tillroll.plans import sales
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialize_and_measure
 from tillroll.sources.shop import Source, open_shop
 
+# How many times more orders than wanted ``top_orders_detail`` tries first.
+SHORTLIST_FACTOR = 20
+
 
 def standard_reports(as_of: date) -> dict[str, Callable[[SparkSession, Source], DataFrame]]:
     """The ten reports by name, in their usual order, set to one as-of day."""
@@ -212,13 +215,22 @@ def category_yoy_growth(
 def top_orders_detail(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
     """The largest completed orders, with their customer and the names on their lines.
 
-    The winners are picked first, so lists of names are built for ``k`` orders only.
+    Orders need a known customer and a line of a known product. The winners are picked first, so
+    names are listed for ``k`` orders only. A shortlist of the largest orders nearly always holds
+    them, and then no large table is shuffled; if it doesn't, all orders are searched.
     """
     shop = open_shop(spark, source)
-    with_products = sales.of_known_products(shop, shop.order_items).select("order_id").distinct()
-    orders = sales.completed_orders(shop, "customer_id", "order_date", "status", "total_amount")
-    eligible = sales.of_known_customers(shop, orders).join(with_products, "order_id", "left_semi")
-    winners = F.broadcast(materialize(eligible.orderBy(F.desc("total_amount"), "order_id").limit(k)))
+    completed, ranking = shop.orders.where(is_completed()), [F.desc("total_amount"), "order_id"]
+
+    def best_of(orders: DataFrame) -> tuple[DataFrame, int]:
+        lines = lookup(shop.order_items, orders, "order_id", "left_semi")
+        filled = orders.join(sales.of_known_products(shop, lines).select("order_id").distinct(), "order_id")
+        eligible = lookup(filled, shop.customers, "customer_id")
+        return materialize_and_measure(eligible.orderBy(*ranking).limit(k), F.count("*"))
+
+    winners, found = best_of(materialize(completed.orderBy(*ranking).limit(SHORTLIST_FACTOR * k).distinct()))
+    if found < k:
+        winners, _ = best_of(completed.distinct())
 
     lines = sales.lines_of(shop, winners.select("order_id"))
     contents = (
@@ -230,8 +242,7 @@ def top_orders_detail(spark: SparkSession, source: Source, *, k: int = 10) -> Da
         )
     )
     return (
-        shop.customers.join(winners, "customer_id")
-        .join(contents, "order_id")
+        winners.join(contents, "order_id")
         .select(
             "order_id",
             *(F.col(name).alias(f"customer_{name}") for name in ("name", "email", "country")),

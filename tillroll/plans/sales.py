@@ -45,10 +45,6 @@ def of_known_products(shop: Shop, rows: DataFrame) -> DataFrame:
     return lookup(rows, shop.products.select("product_id"), "product_id", "left_semi")
 
 
-def of_known_customers(shop: Shop, rows: DataFrame) -> DataFrame:
-    return lookup(rows, shop.customers.select("customer_id"), "customer_id", "left_semi")
-
-
 def baskets(shop: Shop) -> DataFrame:
     """The distinct known products (``item``) of each completed order (``basket``), stored for reuse."""
     lines = of_known_products(shop, shop.order_items.select("order_id", "product_id"))

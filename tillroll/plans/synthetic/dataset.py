@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.model import DEFAULT_AS_OF, TABLES
+from tillroll.model import CORE_TABLES, DEFAULT_AS_OF, Table
 from tillroll.operators.joins import lookup
 from tillroll.plans.products.catalogue import top_categories
 from tillroll.plans.quality.constraints import dq_integrity_report
 from tillroll.plans.synthetic.generator import ShopGenerator, ShopSize
 from tillroll.plans.warehouse.exports import export_csv
-from tillroll.sources.scratch import scratch_path
+from tillroll.session import concurrently
+from tillroll.sources.scratch import materialize, scratch_path
 from tillroll.sources.shop import Shop, Source, open_shop, write_table
 
 log = logging.getLogger(__name__)
@@ -28,8 +29,8 @@ def generate_shop_dataset(
     Each line comes with its order, customer and product, as read back from the files.
     """
     out_dir = out_dir or scratch_path(spark, "dataset")
-    write_dataset(spark, out_dir, customers=open_shop(spark, source).customers.count(), seed=seed, as_of=as_of)
-    written = read_dataset(spark, out_dir)
+    written = _write_and_read_back(spark, out_dir, open_shop(spark, source).customers.count(), seed, as_of)
+    _summarise(spark, written, out_dir)
     customers = written.customers.select("customer_id", "country", "is_premium")
     products = written.products.select("product_id", "category", "price", "cost")
     orders = lookup(written.orders, customers, "customer_id")
@@ -51,16 +52,24 @@ def write_dataset(
     The summary holds row counts, the three largest categories and the checks of keys and totals. It
     is logged and kept at ``<out_dir>/summary``. A failed check is a warning.
     """
+    return _summarise(spark, _write_and_read_back(spark, out_dir, customers, seed, as_of), out_dir)
+
+
+def _write_and_read_back(spark: SparkSession, out_dir: str, customers: int, seed: int, as_of: date) -> Shop:
+    """Invented text needs no quoting, so Spark's own CSV reader will do. Each file is parsed once."""
     export_csv(spark, ShopGenerator(spark, ShopSize.for_customers(customers), seed, as_of).shop(), out_dir)
-    written = read_dataset(spark, out_dir)
+
+    def read(table: Table) -> tuple[str, DataFrame]:
+        rows = spark.read.csv(f"{out_dir}/{table.name}", table.schema, header=True, mode="FAILFAST")
+        return table.name, materialize(rows)
+
+    return Shop.of(**dict(concurrently(spark, read, CORE_TABLES)))
+
+
+def _summarise(spark: SparkSession, written: Shop, out_dir: str) -> DataFrame:
     categories = top_categories(spark, written).select(F.lit("top_category"), "*")
     summary = write_table(dq_integrity_report(spark, written).union(categories), f"{out_dir}/summary")
     for check, subject, value in summary.collect():  # under twenty rows
         failed = check in ("null_keys", "orphans", "wrong_totals") and value > 0
         log.log(logging.WARNING if failed else logging.INFO, "%s %s: %d", check, subject, value)
     return summary
-
-
-def read_dataset(spark: SparkSession, folder: str) -> Shop:
-    """What ``write_dataset`` wrote. Its text needs no quoting, so Spark's own CSV reader will do."""
-    return Shop(lambda name: spark.read.csv(f"{folder}/{name}", TABLES[name].schema, header=True, mode="FAILFAST"))

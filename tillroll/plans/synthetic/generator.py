@@ -119,7 +119,8 @@ class ShopGenerator:
     def order_items(self) -> DataFrame:
         """Line ids rise with the order id but have gaps, because a dense count needs a global order."""
         product = F.col("product_id")
-        lines = self._baskets().select("order_id", F.posexplode("basket").alias("place", "product_id"))
+        # No basket is empty, but the plain explode would draw each one twice more to check that.
+        lines = self._baskets().select("order_id", F.posexplode_outer("basket").alias("place", "product_id"))
         return lines.select(
             ((F.col("order_id") - 1) * MAX_LINES_PER_ORDER + F.col("place") + 1).alias("order_item_id"),
             "order_id",

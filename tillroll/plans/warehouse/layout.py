@@ -13,6 +13,7 @@ from tillroll.functions.money import or_zero, total
 from tillroll.functions.terms import line_revenue
 from tillroll.operators.joins import lookup, union_all
 from tillroll.session import concurrently
+from tillroll.sources.files import Folder
 from tillroll.sources.scratch import materialize, scratch_path
 from tillroll.sources.shop import Shop, Source, open_shop, write_table
 
@@ -90,6 +91,7 @@ def _with_oversized_flag(lines: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def _write_bucketed(rows: DataFrame, path: str, partition: str, buckets: int) -> DataFrame:
     """Only the catalog remembers buckets, so the folder is entered there under a name of its own."""
+    path = Folder(rows.sparkSession, path).absolute
     name = f"tillroll_{path.rsplit('/', 1)[-1]}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
     bucket = F.pmod(F.hash("order_id"), F.lit(buckets))
     by_file = rows.withColumn("bucket", bucket).hint("rebalance", partition, "bucket").drop("bucket")

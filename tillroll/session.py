@@ -26,6 +26,15 @@ SQL_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# These can only be set when a session starts. Noting the Python call site of every column takes
+# longer than building it, and iterative jobs reuse more generated code than Spark keeps by default.
+START_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -42,7 +51,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("tillroll")
     if master:
         builder = builder.master(master)
-    return apply_defaults(builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate())
+    return apply_defaults(builder.config(map={**START_DEFAULTS, **(settings or {})}).getOrCreate())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -21,6 +21,11 @@ class Folder:
         """The absolute, percent-encoded address."""
         return self._fs.makeQualified(self._path).toUri().toString()
 
+    @property
+    def absolute(self) -> str:
+        """The absolute location, with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
