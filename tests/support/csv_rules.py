@@ -48,7 +48,10 @@ SPOILERS = {
     "unfit": ("products.csv", ["3,S-3,Mug,home,abc,1,2023-12-01"]),
     "copy": ("orders.csv", ["1,ann,2025-10-01,paid,25.01,UK"]),
     "key-across-files": ("order_items-a.csv", ["3,1,1,1,10"]),
-    "sku": ("products.csv", ["1,S-9,Mug,home,1,1,2023-12-01", "3,S-1,Mug,home,1,1,2023-12-01", "4,S-9,,,1,1,2024-01-01"]),
+    "sku": (
+        "products.csv",
+        ["1,S-9,Mug,home,1,1,2023-12-01", "3,S-1,Mug,home,1,1,2023-12-01", "4,S-9,,,1,1,2024-01-01"],
+    ),
     "rating": ("reviews.csv", ["2,1,ann,6,,2025-10-05", "2,1,ann,4,,2025-10-05"]),
     "orphan": ("orders.csv", ["4,ANN,2025-10-01,paid,0,UK"]),
     "two-orphan-keys": ("reviews.csv", ["2,7,eve,4,,2025-10-05"]),
@@ -163,7 +166,7 @@ class Exports:
         rows = []
         for file in (file for file in self.headers if file[1] == "order_items"):
             records = [record for record in self.records[file[:2]] if record.place[:3] == file]
-            sound = [record.values["quantity"] * record.values["unit_price"] for record in records if not record.problem]
+            sound = [r.values["quantity"] * r.values["unit_price"] for r in records if not r.problem]
             rows.append((file[0], file[2], self.header_ok(file), len(sound), len(records) - len(sound), sum(sound)))
         return rows
 

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan of a frame that has been run, as adaptive execution left it."""
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def final_plan(frame: DataFrame) -> str:
-    """Run the frame and return its physical plan as adaptive execution left it."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return executed_plan(frame)

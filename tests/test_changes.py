@@ -56,4 +56,5 @@ def test_the_same_changes_again_add_no_period(spark, land, out_dir):
     shipped = [change("2025-12-01", order(1, status="shipped"))]
     for feed in (shipped, shipped * 2):
         history = order_status_history(spark, land(orders=[order(1)], order_changes=feed), out_dir)
-        assert_same_rows(rows_of(history, "version", "status", "is_current"), [(1, "paid", False), (2, "shipped", True)])
+        periods = rows_of(history, "version", "status", "is_current")
+        assert_same_rows(periods, [(1, "paid", False), (2, "shipped", True)])

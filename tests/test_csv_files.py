@@ -47,7 +47,7 @@ def test_a_files_place_tells_its_storefront_and_table(spark, tmp_path):
     }
     for place in places:
         (root / place).parent.mkdir(parents=True, exist_ok=True)
-        content = "﻿header".encode()
+        content = "\N{BYTE ORDER MARK}header".encode()
         (root / place).write_bytes(gzip.compress(content) if place.endswith(".gz") else content)
 
     assert_same_rows(

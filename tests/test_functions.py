@@ -48,12 +48,17 @@ def test_fields_are_cut_as_by_the_standard_csv_reader(spark):
     [
         ("int", {"007": 7, "-0": 0, "-2147483648": -(2**31)}, ["", " 1", "1\n", "+1", "1.0", "1e3", "2147483648", "٣"]),
         ("bigint", {"9223372036854775807": 2**63 - 1, "0" * 30 + "1": 1}, ["9223372036854775808", "-", "1L"]),
-        (PRICE, {"-1.5": Decimal("-1.5"), "99999999.99": Decimal("99999999.99")}, ["1.", ".5", "1.005", "1" * 9, "NaN"]),
+        (
+            PRICE,
+            {"-1.5": Decimal("-1.5"), "99999999.99": Decimal("99999999.99")},
+            ["1.", ".5", "1.005", "1" * 9, "NaN"],
+        ),
         (
             TIMESTAMP,
             {"2024-02-29": datetime(2024, 2, 29), "2025-03-09T02:30:00.25": datetime(2025, 3, 9, 2, 30, 0, 250_000)},
-            ["2025-02-29", "2025-1-05", "0000-01-01", "2025-01-05 24:00:00", "2025-01-05T10:00", "2025-01-05T10:00:00Z"],
+            ["2025-02-29", "2025-1-05", "0000-01-01"],
         ),
+        (TIMESTAMP, {}, ["2025-01-05 24:00:00", "2025-01-05T10:00", "2025-01-05T10:00:00Z"]),
     ],
 )
 def test_only_strict_spellings_fit_a_type(spark, kind, fitting, unfit):

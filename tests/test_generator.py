@@ -96,6 +96,7 @@ def test_the_dataset_is_as_large_as_the_real_shop_and_its_orders_add_up(spark, l
     for row in lines:
         worth[row.order_id] += row.quantity * row.unit_price
     assert sorted(worth) == list(range(1, 3 * customers + 1))
-    assert len({(row.order_id, row.product_id) for row in lines}) == len({row.order_item_id for row in lines}) == len(lines)
+    assert len({(row.order_id, row.product_id) for row in lines}) == len(lines)
+    assert len({row.order_item_id for row in lines}) == len(lines)
     for row in lines:
         assert (row.total_amount, row.unit_price, row.shipping_country) == (worth[row.order_id], row.price, row.country)

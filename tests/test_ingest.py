@@ -17,8 +17,8 @@ from tillroll.sources.store import TableStore
 def exports(request, spark, sample_dir, tmp_path_factory):
     """The exports as a job's source, and as the plain Python rules read them."""
     if request.param == "landed records":
-        raw = query(sample_dir, "SELECT storefront, table_name, file_name, record_no, record_text FROM shop_csv_records")
-        return open_exports(spark, sample_dir), Exports(raw)
+        records = "SELECT storefront, table_name, file_name, record_no, record_text FROM shop_csv_records"
+        return open_exports(spark, sample_dir), Exports(query(sample_dir, records))
     folder = write_files(tmp_path_factory.mktemp("exports"), spoiled_exports())
     return open_exports(spark, folder), Exports(as_records(spoiled_exports()))
 
@@ -96,7 +96,8 @@ def test_the_nightly_run_reports_on_each_accepted_storefront_and_can_be_repeated
     all_paid = SOUND_EXPORT | {"orders.csv": [text.replace("pending", "paid") for text in SOUND_EXPORT["orders.csv"]]}
     folder = write_files(tmp_path / "in", {"north": SOUND_EXPORT, "south": all_paid, "west": spoiled_exports()["copy"]})
     premium = ("Premium", 1, 1, Decimal("25.01"), Decimal("25.01"))
-    expected = [("north", *premium), ("north", "Regular", 1, 1, 10, 10), ("south", *premium), ("south", "Regular", 2, 1, 5, 10)]
+    regular = [("north", "Regular", 1, 1, 10, 10), ("south", "Regular", 2, 1, 5, 10)]
+    expected = [("north", *premium), ("south", *premium), *regular]
 
     for _ in range(2):
         assert_same_rows(rows_of(ingest.ingest_and_report(spark, folder, out_dir)), expected)

@@ -58,7 +58,8 @@ def test_sentiment_is_told_by_the_whole_text_in_any_case(spark, land, sample_dir
     padding = "parcel " * 5000
     texts = ["superb fit", "SUPERB Fit", f"{padding}superb fit", f"{padding}awful fit", "?!", None]
     reviews = Shop.landed(spark, land(reviews=[review(1, None, text=text) for text in texts])).reviews
-    scored = dict(rows_of(score_sentiment(reviews, f"{out_dir}/sentiment_model"), "review_text", "positive_probability"))
+    reviews = score_sentiment(reviews, f"{out_dir}/sentiment_model")
+    scored = dict(rows_of(reviews, "review_text", "positive_probability"))
     assert scored[texts[0]] == scored[texts[1]]
     assert scored[texts[2]] > scored[texts[3]]
     assert 0 < scored["?!"] == scored[None] < 1
@@ -185,6 +186,6 @@ def test_a_shop_without_history_still_gets_an_answer(spark, land, name):
         customers=[{"customer_id": "ann"}], orders=[order(1, date=later)], reviews=[review(1, 5, date=later, text="ok")]
     )
     rows = rows_of(getattr(models, name)(spark, folder))
-    scores_newcomers = ("customer_lifetime_value", "order_return_risk", "predict_review_ratings", "review_sentiment_model")
-    assert len(rows) == (name in scores_newcomers)
+    scoring = ("customer_lifetime_value", "order_return_risk", "predict_review_ratings", "review_sentiment_model")
+    assert len(rows) == (name in scoring)
     assert all(math.isfinite(row[-1]) for row in rows)

@@ -122,7 +122,8 @@ def test_top_pairs_are_the_true_top(spark, baskets):
 
 def test_similar_pairs_are_found_although_some_members_are_in_every_set(spread_spark):
     rng = random.Random(5)
-    sets = {item: {-1, -2, *rng.sample(range(item // 6 * 30, item // 6 * 30 + 30), rng.randint(5, 14))} for item in range(240)}
+    pools = [range(start, start + 30) for start in range(0, 1200, 30)]
+    sets = {item: {-1, -2, *rng.sample(pools[item // 6], rng.randint(5, 14))} for item in range(240)}
     qualifying = {
         (a, b): len(sets[a] & sets[b])
         for a, b in combinations(sets, 2)

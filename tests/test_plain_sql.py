@@ -1,9 +1,11 @@
 """Every job whose result SQL can state must agree with that SQL."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.support.plans import executed_plan
 from tests.support.tables import assert_same_rows, query_with_names, rows_of
 from tillroll.catalog import jobs, plain_sql
 
@@ -19,7 +21,7 @@ def results(request):
 
     def run(job, spark, folder):
         frame = job(spark, folder)
-        return frame.columns, rows_of(frame)
+        return frame.columns, rows_of(frame), executed_plan(frame)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -36,7 +38,7 @@ def results(request):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_agrees_with_its_sql(request, results, name, folder):
     sql = plain_sql(JOBS[name])
-    columns, rows = results[name, folder].result()
+    columns, rows, plan = results[name, folder].result()
     expected_columns, expected = query_with_names(request.getfixturevalue(folder), sql)
 
     assert columns == expected_columns
@@ -44,3 +46,4 @@ def test_job_agrees_with_its_sql(request, results, name, folder):
     assert rows or folder == "empty_dir"
     if "\nORDER BY" in sql:
         assert rows == expected
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)

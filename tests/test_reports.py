@@ -16,7 +16,8 @@ PRODUCTS = [{"product_id": key, "name": name, "category": name.lower()} for key,
 
 
 def test_the_spend_period_starts_at_midnight_and_has_no_end(spark, land):
-    orders = [order(1, 1, date="2024-06-14 23:59:59"), order(2, 10, date="2024-06-15"), order(3, 100, date="2025-07-01")]
+    totals = {"2024-06-14 23:59:59": 1, "2024-06-15": 10, "2025-07-01": 100}
+    orders = [order(total, total, date=moment) for moment, total in totals.items()]
     top = reports.top_customers_by_spend(spark, land(customers=[ANN], orders=orders * 2), as_of=date(2025, 6, 15))
     assert rows_of(top, "total_spend", "order_count") == [(110, 2)]
 

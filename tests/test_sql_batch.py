@@ -12,7 +12,8 @@ def test_the_standard_statements_give_the_standard_reports(request, spark, out_d
     source = request.getfixturevalue(folder)
     outcomes = sql_report_batch(spark, source, out_dir).collect()
 
-    assert [(row.report_name, row.status, row.error) for row in outcomes] == [(n, "ok", None) for n in STANDARD_MEASURES]
+    assert [row.report_name for row in outcomes] == list(STANDARD_MEASURES)
+    assert {(row.status, row.error) for row in outcomes} == {("ok", None)}
     for outcome in outcomes:
         written = spark.read.parquet(f"{out_dir}/{outcome.report_name}")
         expected = query(source, plain_sql(jobs()[outcome.report_name]))
@@ -40,8 +41,9 @@ def test_failures_of_any_kind_are_recorded_and_stop_nothing(spark, land, out_dir
 def test_a_rerun_replaces_results_and_leaves_the_callers_views_alone(spark, land, out_dir):
     session = spark.newSession()
     session.range(7).createTempView("orders")
+    statements = [Statement("ids", "SELECT order_id FROM orders")]
     for orders in ([order(1), order(2)], [order(3)]):
-        sql_report_batch(session, land(orders=orders), out_dir, statements=[Statement("ids", "SELECT order_id FROM orders")])
+        sql_report_batch(session, land(orders=orders), out_dir, statements=statements)
     assert rows_of(spark.read.parquet(f"{out_dir}/ids")) == [(3,)]
     assert session.table("orders").count() == 7
 

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.awkward_shop import awkward_tables
 from tests.support.csv_rules import Exports, as_records, spoiled_exports, write_files
@@ -10,6 +11,7 @@ from tests.support.faults import stop_after_batch
 from tests.support.tables import add_file, assert_same_rows, change, line, order, query, rows_of
 from tillroll import streaming
 from tillroll.catalog import plain_sql
+from tillroll.streaming import sinks
 from tillroll.streaming.runner import Pace
 
 FILE_BY_FILE = Pace(batch_bytes=1)
@@ -47,7 +49,9 @@ def test_shuffled_batches_and_a_repeated_one_give_the_batch_result(spark, land,
 def test_each_csv_file_is_loaded_once(spark, tmp_path, out_dir):
     exports = spoiled_exports()
     header = exports["sound"]["order_items-a.csv"][0]
-    exports["late"] = {"order_items-1.csv": [header, "1,1,1,3,0.5", "2,1,1,x,1", '3,"1\n",1'], "order_items-2.csv": [header]}
+    # Made up for the test: one sound record, one with an unfit value and one that is too short.
+    mixed = [header, "1,1,1,3,0.5", "2,1,1,x,1", '3,"1\n",1']
+    exports["late"] = {"order_items-1.csv": mixed, "order_items-2.csv": [header]}
     inbox = write_files(tmp_path / "inbox", {name: exports[name] for name in ("sound", "blank-header")})
 
     with stop_after_batch():
@@ -62,6 +66,17 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path, out_dir):
     assert_same_rows(reasons, [("bad_header",), ("bad_value",), ("field_count",)])
 
 
+def test_folding_a_keyed_tables_batches_changes_no_row(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_OPEN_BATCHES", 2)
+    updates = [[("a", 1), ("b", 1), (None, 1)], [("a", 2), ("b", 0)], [(None, 3)], [("c", 4)], [("b", 5), ("a", 0)]]
+    frames = [spark.createDataFrame(rows, "key string, value int") for rows in updates]
+    table, expected = sinks.KeyedTable(spark, out_dir, frames[0].schema, ["key"], keep=F.col("value") > 0), {}
+    for batch in (0, 1, 2, 2, 3, 4):
+        table.upsert(frames[batch], batch)
+        expected.update(updates[batch])
+        assert_same_rows(rows_of(table.read()), [(key, value) for key, value in expected.items() if value])
+
+
 def test_a_late_order_joins_two_bursts(spark, land, out_dir):
     times = ["2025-09-30 23:00", "2025-09-30 23:30", "2025-10-01 00:30", "2025-10-01 00:40"]
     folder = land(orders=[order(key, 1, date=time) for key, time in enumerate(times)])

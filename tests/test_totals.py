@@ -4,7 +4,7 @@ import pytest
 
 from tests.support.faults import stop_at_publish
 from tests.support.tables import assert_same_rows, line, order, rows_of
-from tillroll.functions.partitions import month_partition
+from tillroll.functions.dates import month_partition
 from tillroll.plans import quality
 from tillroll.plans.quality.totals import Repair, repair_stored_totals
 from tillroll.plans.reports import order_total_mismatches

@@ -63,7 +63,8 @@ def test_exported_csv_has_a_header_iso_times_and_two_place_money(spark, land, ou
 
 def test_each_order_document_is_one_line_of_json(spark, awkward_dir, out_dir):
     documents = warehouse.order_documents_export(spark, awkward_dir, out_dir)
-    texts = [text for file in Path(out_dir, "order_documents").glob("*.json") for text in file.read_bytes().splitlines()]
+    files = Path(out_dir, "order_documents").glob("*.json")
+    texts = [text for file in files for text in file.read_bytes().splitlines()]
     assert_same_rows([(json.loads(text)["order_id"],) for text in texts], rows_of(documents, "order_id"))
 
 

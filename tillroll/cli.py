@@ -63,7 +63,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         elif name == "statements":
             command.add_argument(option, metavar="FILE", nargs="+", type=_statement, help="one statement per file")
         elif name == "pace":
-            command.add_argument("--batch-bytes", type=int, default=default.batch_bytes, help="input per batch")
+            command.add_argument("--batch-bytes", type=int, help="input per batch (default: a gigabyte per core)")
             command.add_argument("--poll-seconds", type=float, help="keep running and look for files this often")
         elif default is False:
             command.add_argument(option, action="store_true")

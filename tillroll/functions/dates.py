@@ -30,6 +30,11 @@ def month_label(moment: Column | str) -> Column:
     return F.date_format(F.to_date(moment), "yyyy-MM")
 
 
+def month_partition(moment: str) -> Column:
+    """A partition label that is never null: the month, or one label for all rows without a date."""
+    return F.coalesce(month_label(moment), F.lit("undated"))
+
+
 def days_between(earlier: Column | str, later: Column | str) -> Column:
     """Calendar days from one moment's day to the other's, whatever the times of day."""
     return F.datediff(F.to_date(later), F.to_date(earlier))

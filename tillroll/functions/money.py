@@ -27,7 +27,7 @@ def total(value: Column | str) -> Column:
 def ratio(numerator: Column, denominator: Column, kind: str = AMOUNT) -> Column:
     """The quotient to two places, halves away from zero; null if the denominator is 0.
 
-    Decimal division rounds its own last digit, which can tip a near-half over. Cutting the
+    Decimal division adjusts its own last digit, which can tip a near-half over. Cutting the
     quotient off after the third place cannot.
     """
     thousandths = F.call_function(

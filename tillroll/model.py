@@ -16,7 +16,7 @@ TIMESTAMP = "timestamp_ntz"
 # Jobs look back from an as-of day and never from the wall clock, so a rerun gives the same rows.
 DEFAULT_AS_OF = date(2025, 11, 15)
 
-# Models learn from what came before this day, which leaves three months to judge them by.
+# Models learn from what came before this day, which leaves three months to test them on.
 DEFAULT_CUTOFF = date(2025, 8, 15)
 
 STATUSES = ("pending", "paid", "shipped", "cancelled", "returned")
@@ -34,13 +34,15 @@ class Table:
     """A table as it lands. The first column is the primary key.
 
     ``parents`` maps each foreign key to the table whose primary key has the same name, and
-    ``unique`` lists further columns in which no value may occur twice.
+    ``unique`` lists further columns in which no value may occur twice. The rows of a
+    ``redelivered`` table can land more than once, as identical copies.
     """
 
     name: str
     columns: Mapping[str, str]
     parents: Mapping[str, str] = field(default_factory=dict)
     unique: tuple[str, ...] = ()
+    redelivered: bool = True
 
     @property
     def key(self) -> str:
@@ -61,6 +63,7 @@ CUSTOMERS = Table(
         "country": "string",
         "is_premium": "string",
     },
+    redelivered=False,
 )
 PRODUCTS = Table(
     "products",
@@ -74,6 +77,7 @@ PRODUCTS = Table(
         "created_at": TIMESTAMP,
     },
     unique=("sku",),
+    redelivered=False,
 )
 ORDERS = Table(
     "orders",

@@ -49,8 +49,8 @@ def maximise_likelihood(cases: DataFrame, log_likelihood: Column, start: Mapping
 
     def probe(centre: np.ndarray) -> np.ndarray:
         points = centre + offsets
-        listed = ", ".join(f"({number}, {', '.join(f'{v:.17e}' for v in np.exp(p))})" for number, p in enumerate(points))
-        probed = cases.select("*", F.inline(F.expr(f"array({listed})")).alias("probe", *start))
+        probed = cases.select("*", F.posexplode(F.lit(np.exp(points).tolist())).alias("probe", "point"))
+        probed = probed.withColumns({name: F.col("point")[axis] for axis, name in enumerate(start)})
         sums = dict(probed.groupBy("probe").agg(F.sum(F.col("count") * log_likelihood)).collect())
         return np.array([sums.get(number, 0.0) - 0.05 * np.sum((p - origin) ** 2) for number, p in enumerate(points)])
 

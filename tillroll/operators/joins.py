@@ -32,7 +32,17 @@ def lookup(
     dimension = dimension.selectExpr("*", *(f"greatest(`{key}`, `{key}`) AS `{copy}`" for key, copy in copies.items()))
     equals = "<=>" if match_nulls else "="
     same_key = F.expr(" AND ".join(f"`{key}` {equals} `{copy}`" for key, copy in copies.items()))
-    return facts.join(dimension.drop(*keys), same_key if where is None else same_key & where, how).drop(*copies.values())
+    condition = same_key if where is None else same_key & where
+    return facts.join(dimension.drop(*keys), condition, how).drop(*copies.values())
+
+
+def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large stored table whose numeric ``key`` occurs in a small one.
+
+    The range of the wanted keys is pushed into the scan, so that Parquet skips what lies outside it.
+    """
+    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+    return lookup(table.where(F.col(key).between(lowest, highest)), wanted.select(key).distinct(), key, "left_semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

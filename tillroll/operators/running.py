@@ -59,14 +59,15 @@ def with_preceding(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
     Without keys the whole frame is one sequence.
     """
     # Range bounds come from a sample, so the slices are stored before they are read more than once.
-    sliced, several_slices = materialize_and_measure(
+    sliced, last_slice = materialize_and_measure(
         frame.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice", "0 AS _whole"),
-        F.min("_slice") < F.max("_slice"),
+        F.max("_slice"),
     )
     keys = list(keys) or ["_whole"]
-    if several_slices:
+    if last_slice:
         carried = F.broadcast(_carried_into_slices(sliced, keys, order, folds))
         sliced = lookup(sliced, carried, [*keys, "_slice"], "left", match_nulls=True)
+        sliced = sliced.repartitionById(last_slice + 1, F.col("_slice"))
     else:
         sliced = sliced.withColumns({f"_{name}": F.lit(None) for name in folds})
     earlier = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.partitions import month_partition
+from tillroll.functions.dates import month_partition
 from tillroll.functions.terms import is_delete
 from tillroll.model import ORDERS, TIMESTAMP
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, rows_with_keys
 from tillroll.operators.ranking import latest_per_key
 from tillroll.sources.scratch import materialize, materialize_and_measure, scratch_path
 from tillroll.sources.shop import Source, open_shop
@@ -67,11 +67,11 @@ def live_orders(versions: DataFrame) -> DataFrame:
 def plan_merge(store: TableStore, changes: DataFrame) -> Merge | None:
     """What the changes do to the store's ``orders``; None if it already has them or newer ones.
 
-    The stored table is only ever filtered by the changed ids, so a small feed never shuffles it.
+    Outside the touched months, only the ids and ages of the stored orders are read.
     """
     incoming = materialize(change_versions(changes))
     age = F.struct("changed_at", "change_id")
-    held = lookup(store.read("orders"), incoming, "order_id", "left_semi").select(
+    held = rows_with_keys(store.read("orders"), incoming, "order_id").select(
         "order_id", age.alias("held_age"), store.partition.alias("held_month")
     )
     newer, months = materialize_and_measure(

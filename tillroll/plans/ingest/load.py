@@ -76,7 +76,7 @@ def as_stored_tables(rows: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def storefront_store(spark: SparkSession, out_dir: str) -> TableStore:
     """The tables that loads into ``out_dir`` have stored, partitioned by storefront."""
-    return TableStore(spark, f"{out_dir}/tables", F.col("storefront"))
+    return TableStore(spark, f"{out_dir}/tables", F.col("storefront"), rebalance=False)
 
 
 def loaded_shop(spark: SparkSession, out_dir: str, storefront: str) -> Shop:

@@ -32,7 +32,7 @@ def ingest_and_report(
     a stopped run is simply started again.
     """
     out_dir = out_dir or scratch_path(spark, "nightly")
-    store = TableStore(spark, f"{out_dir}/reports", F.col("storefront"))
+    store = TableStore(spark, f"{out_dir}/reports", F.col("storefront"), rebalance=False)
     accepted = store.partitions_of(load_exports(spark, source, out_dir).where("loadable"))
     if not accepted:
         return spark.createDataFrame([], _SEGMENT_REPORT)

@@ -13,7 +13,8 @@ from tillroll.operators.joins import lookup, union_all
 from tillroll.plans.ingest.load import as_stored_tables, storefront_store
 from tillroll.plans.ingest.validation import with_orphan_flag
 from tillroll.session import concurrently
-from tillroll.sources.csv_exports import RECORD_KEY, CsvSource, open_exports
+from tillroll.sources.csv_exports import CsvSource, open_exports
+from tillroll.sources.csv_files import RECORD_KEY
 from tillroll.sources.scratch import materialize, scratch_path
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.model import TABLES
-from tillroll.sources.csv_exports import FILE_KEY, CsvSource, open_exports
+from tillroll.sources.csv_exports import CsvSource, open_exports
+from tillroll.sources.csv_files import FILE_KEY
 
 
 def csv_header_check(spark: SparkSession, source: CsvSource) -> DataFrame:

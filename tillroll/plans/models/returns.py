@@ -69,7 +69,8 @@ def score_return_risk(shop: Shop, orders: DataFrame, model_dir: str) -> DataFram
 
 def _contents(shop: Shop, orders: DataFrame) -> DataFrame:
     """The orders' distinct known products, with their categories."""
-    return sales.with_category(shop, sales.delivered_lines(shop, orders).select(*orders.columns, "product_id").distinct())
+    products = sales.delivered_lines(shop, orders).select(*orders.columns, "product_id").distinct()
+    return sales.with_category(shop, products)
 
 
 def _with_features(

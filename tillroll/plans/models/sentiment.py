@@ -55,6 +55,7 @@ def score_sentiment(reviews: DataFrame, model_dir: str) -> DataFrame:
 def _with_features(reviews: DataFrame) -> DataFrame:
     """Which words and word pairs occur. Pairs tell "not faulty" from "faulty"."""
     words = reviews.withColumn("words", F.coalesce(review_words(), F.array()))
-    terms = NGram(n=2, inputCol="words", outputCol="pairs").transform(words).withColumn("terms", F.concat("words", "pairs"))
+    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
+    terms = paired.withColumn("terms", F.concat("words", "pairs"))
     hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_FEATURES, binary=True).transform(terms)
     return hashed.select(*reviews.columns, "features")

@@ -9,8 +9,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_partition
 from tillroll.functions.money import amount, or_zero
-from tillroll.functions.partitions import month_partition
 from tillroll.functions.terms import has_wrong_total
 from tillroll.model import AMOUNT, TOTAL_TOLERANCE
 from tillroll.plans import sales

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import total
-from tillroll.model import AMOUNT, CORE_TABLES, DEFAULT_AS_OF
+from tillroll.model import AMOUNT, CORE_TABLES, DEFAULT_AS_OF, Table
 from tillroll.operators.pairs import top_pairs
 from tillroll.plans import sales
 from tillroll.session import apply_defaults, concurrently
@@ -60,6 +61,9 @@ class Statement:
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", self.name):
             raise ValueError(f"A statement's name becomes a folder name, which {self.name!r} cannot be")
 
+    def mentions(self, table: str) -> bool:
+        return re.search(rf"\b{table}\b", self.sql, re.IGNORECASE) is not None
+
     @classmethod
     def from_file(cls, path: Path, measure: str | None = None) -> Statement:
         """The one statement in a ``.sql`` file, named after the file."""
@@ -91,12 +95,12 @@ def sql_report_batch(
         raise ValueError("Each statement needs a name of its own")
     out_dir = out_dir or scratch_path(spark, "sql-reports")
     session = _private_session(spark)
-    shop = _offer_tables(open_shop(spark, source), session)
+    shop = _offer_tables(open_shop(spark, source), session, statements)
 
     def run(statement: Statement) -> tuple:
         try:
             for view, derive in DERIVED_VIEWS.items():
-                if view in statement.sql.lower():
+                if statement.mentions(view):
                     derive(shop).createOrReplaceTempView(view)
             result = write_table(session.sql(statement.sql, {"as_of": as_of}), f"{out_dir}/{statement.name}")
             return "ok", *result.agg(F.count("*"), total(statement.measure or F.lit(0))).first(), None
@@ -119,10 +123,18 @@ def _private_session(spark: SparkSession) -> SparkSession:
     return session
 
 
-def _offer_tables(shop: Shop, session: SparkSession) -> Shop:
-    """Drop the repeated rows once for all statements, and register the tables in the session."""
-    names = [table.name for table in CORE_TABLES]
-    tables = dict(zip(names, concurrently(session, lambda name: materialize(shop.unique(name), session), names)))
-    for name, rows in tables.items():
-        rows.createTempView(name)
-    return Shop.of(**tables)
+def _offer_tables(shop: Shop, session: SparkSession, statements: Sequence[Statement]) -> Shop:
+    """Register the tables in the session. One that several statements read has its copies dropped only once."""
+
+    def offer(table: Table) -> None:
+        rows = shop.unique(table.name)
+        if table.redelivered and sum(statement.mentions(table.name) for statement in statements) > 1:
+            rows = materialize(rows)
+        # A global view is the way to hand a plan from one session to another.
+        handover = f"tillroll_{uuid.uuid4().hex}"
+        rows.createGlobalTempView(handover)
+        session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{handover}").createTempView(table.name)
+        session.catalog.dropGlobalTempView(handover)
+
+    concurrently(session, offer, CORE_TABLES)
+    return Shop(session.table)

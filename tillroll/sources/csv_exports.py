@@ -10,15 +10,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.csv_fields import parse_value, split_record, unquote
 from tillroll.model import CORE_TABLES, Table
 from tillroll.operators.joins import lookup
-from tillroll.session import apply_defaults, concurrently
-from tillroll.sources.csv_files import RECORD_SCHEMA, read_records
+from tillroll.session import apply_defaults
+from tillroll.sources.csv_files import FILE_KEY, RECORD_KEY, RECORD_SCHEMA, read_records
 from tillroll.sources.files import Folder
 from tillroll.sources.scratch import materialize, scratch_path
 from tillroll.sources.shop import landed_path
 
-FILE_KEY = ["storefront", "table_name", "file_name"]
-RECORD_KEY = [*FILE_KEY, "record_no"]
-
 _TABLE_NAMES = [table.name for table in CORE_TABLES]
 
 # A name has the same type in every table that has it, so one set of columns serves all five.

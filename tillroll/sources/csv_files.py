@@ -25,6 +25,8 @@ from tillroll.model import CORE_TABLES
 from tillroll.sources.files import Folder
 from tillroll.sources.scratch import materialize
 
+FILE_KEY = ["storefront", "table_name", "file_name"]
+RECORD_KEY = [*FILE_KEY, "record_no"]
 RECORD_SCHEMA = "storefront string, table_name string, file_name string, record_no bigint, record_text string"
 
 # The storefront of files that don't lie in a storefront's folder.
@@ -59,24 +61,19 @@ def read_records(spark: SparkSession, folder: str, subfolder: str = "") -> DataF
     like any empty record but makes a file of zero bytes show up as one that lacks its header.
     """
     lines = read_lines(spark.read, f"{folder}/{subfolder}")
-    paths = pa.array([urlparse(file).path for file in lines.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"path": paths})).withColumn("record_text", F.lit(""))
-    records = assemble_records(lines).unionByName(listed, allowMissingColumns=True)
-    return materialize(locate_records(records, folder))
+    paths = spark.createDataFrame(pa.table({"path": pa.array(lines.inputFiles(), pa.string())}))
+    listed = _with_file_key(paths, folder).select(*FILE_KEY, F.lit("").alias("record_text"))
+    return materialize(assemble_records(lines, folder).unionByName(listed, allowMissingColumns=True))
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of all CSV files under the folder, with their file's ``path`` and their ``block``."""
     text = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv*", lineSep="\n").text(folder)
-    return text.select(
-        F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
+    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line")
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Join lines, straight from ``read_lines``, into ``path``, ``record_no`` and ``record_text``.
+def assemble_records(lines: DataFrame, folder: str) -> DataFrame:
+    """Join lines of the folder, straight from ``read_lines``, into records in ``RECORD_SCHEMA``.
 
     Whether a block starts inside a quoted field is not known at first. Each block is summed up for
     both cases, and a pass over those summaries, one row per block, decides which case holds.
@@ -88,30 +85,31 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     continues = _continues_record(F.col("block_in_quotes"))
     ends_in_quotes = (continues & ~F.col("resets")) != (F.col("flips") % 2 == 1)
     records_begun = F.count_if(~continues).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    numbered = lines.join(_block_starts(lines), ["path", "block"]).withColumns(
+    numbered = lines.join(_with_file_key(_block_starts(lines), folder), ["path", "block"]).withColumns(
         {"record_no": F.col("records_before") + records_begun - 1, "is_piece": continues | ends_in_quotes}
     )
     joined = (
         numbered.where("is_piece")
-        .groupBy("path", "record_no")
+        .groupBy(*FILE_KEY, "record_no")
         .agg(F.expr(r"listagg(line, '\n') WITHIN GROUP (ORDER BY block, line_no)").alias("line"))
     )
     records = numbered.where(~F.col("is_piece")).select(*joined.columns).union(joined)
-    return records.select("path", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record_text"))
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return records.select(*FILE_KEY, "record_no", text.alias("record_text"))
 
 
-def locate_records(records: DataFrame, folder: str) -> DataFrame:
-    """Turn ``path`` into storefront, table and file name, and drop files of other tables."""
-    root = urlparse(Folder(records.sparkSession, folder).uri).path.rstrip("/")
-    below_root = F.regexp_replace("path", rf"\A(/[^/]*){{{root.count('/')}}}/", "")
-    placed = records.withColumn("place", F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))))
+def _with_file_key(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the ``FILE_KEY`` that each ``path`` stands for, and drop the files of other tables."""
+    depth = urlparse(Folder(rows.sparkSession, folder).uri).path.rstrip("/").count("/")
+    below_folder = F.regexp_replace("path", rf"\A[^:/]+:(//[^/]*)?+(/[^/]*){{{depth}}}/", "")
+    placed = rows.withColumn("place", F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B"))))
     storefront = F.nullif(F.regexp_extract("place", _PLACE, 1), F.lit(""))
     return placed.where(F.col("place").rlike(_PLACE)).select(
+        *rows.columns,
         F.coalesce(storefront, F.lit(DEFAULT_STOREFRONT)).alias("storefront"),
         F.regexp_extract("place", _PLACE, 2).alias("table_name"),
         F.substring_index("place", "/", -1).alias("file_name"),
-        "record_no",
-        "record_text",
     )
 
 
@@ -122,11 +120,11 @@ def _quote_effect(line: Column) -> dict[str, Column]:
     any other quote we are outside, because it either closed a field or was plain text: it ``resets``
     the answer, and only the flips after it count.
     """
-    stretches = F.split(F.replace(line, F.lit('""')), '[^,]"')
-    quoted = line.contains('"')
+    quoted, undoubled = line.contains('"'), F.replace(line, F.lit('""'))
+    after_last_reset = F.regexp_replace(undoubled, r'(?s)\A.*[^,]"', "")
     return {
-        "resets": quoted & (F.size(stretches) > 1),
-        "flips": F.when(quoted, F.regexp_count(F.element_at(stretches, -1), F.lit('"'))).otherwise(0),
+        "resets": quoted & undoubled.rlike('[^,]"'),
+        "flips": F.when(quoted, F.regexp_count(after_last_reset, F.lit('"'))).otherwise(0),
     }
 
 

@@ -14,7 +14,7 @@ from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillroll.sources.files import OwnFolder
 
@@ -60,10 +60,9 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
 
 
 def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like ``materialize``, and also return one aggregate of the rows, taken in the same pass."""
-    observation = Observation()
-    table = materialize(frame.observe(observation, measure.alias("value")))
-    return table, observation.get["value"]
+    """Like ``materialize``, and also return one small aggregate of the stored rows."""
+    table = materialize(frame)
+    return table, table.agg(measure).first()[0]
 
 
 @cache

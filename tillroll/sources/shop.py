@@ -51,7 +51,7 @@ class Shop:
 
     def unique(self, name: str) -> DataFrame:
         """The typed table with every row once."""
-        return self.typed(name) if name in ("customers", "products") else self.typed(name).distinct()
+        return self.typed(name).distinct() if TABLES[name].redelivered else self.typed(name)
 
     @property
     def customers(self) -> DataFrame:

@@ -29,13 +29,15 @@ class TableStore:
     """Tables under one folder that are partitioned alike and change together.
 
     ``partition`` computes a row's partition label, a non-null text such as a month or a storefront.
-    Readers can leave it out.
+    Readers can leave it out. Rows are shuffled by their label before they are written, which keeps
+    files few and large; turn ``rebalance`` off where they already come grouped that way.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition: Column | None = None):
+    def __init__(self, spark: SparkSession, root: str, partition: Column | None = None, *, rebalance: bool = True):
         self.spark = spark
         self.root = root
         self.partition = F.lit("all") if partition is None else partition
+        self._rebalance = rebalance and partition is not None
         self._manifests = Folder(spark, f"{root}/manifests")
         self._own_folders: list[OwnFolder] = []
         published = [name for name in self._manifests.names() if name.endswith(".json")]
@@ -104,7 +106,9 @@ class TableStore:
         """Write the rows and return the table's entry for the next manifest."""
         path = f"{folder.location}/{table}"
         labelled = rows.withColumn(_PART_COLUMN, F.concat(F.lit(_LABEL_PREFIX), F.url_encode(self.partition)))
-        labelled.hint("rebalance", _PART_COLUMN).write.partitionBy(_PART_COLUMN).parquet(path)
+        if self._rebalance:
+            labelled = labelled.hint("rebalance", _PART_COLUMN)
+        labelled.write.partitionBy(_PART_COLUMN).parquet(path)
         written = {
             unquote_plus(unquote(name.removeprefix(_FOLDER_PREFIX))): f"{folder.name}/{table}/{name}"
             for name in Folder(self.spark, path).names()

@@ -7,16 +7,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_partition
 from tillroll.functions.money import amount, total
-from tillroll.functions.partitions import hash_partition, month_partition
 from tillroll.functions.terms import has_customer, has_wrong_total, is_dated, is_delete, line_revenue
 from tillroll.model import ORDER_CHANGES, ORDER_ITEMS, ORDERS, TIMESTAMP
-from tillroll.operators.joins import lookup, union_all
+from tillroll.operators.joins import lookup, rows_with_keys, union_all
 from tillroll.operators.running import max_of, with_preceding
-from tillroll.sources.scratch import materialize, scratch_path
+from tillroll.sources.scratch import materialize, materialize_and_measure, scratch_path
 from tillroll.sources.store import TableStore
-from tillroll.streaming.runner import CATCH_UP, Pace, run_stream, table_stream
-from tillroll.streaming.sinks import AppendedTable, upsert
+from tillroll.streaming.runner import CATCH_UP, Pace, first_deliveries, run_stream, table_stream
+from tillroll.streaming.sinks import AppendedTable, KeyedTable
 
 # Orders of one customer that follow each other this closely, or closer, form a burst.
 BURST_GAP = timedelta(minutes=30)
@@ -44,7 +44,7 @@ def stream_order_reconciliation(
         .when(has_wrong_total(), "mismatch")
     )
     states = (
-        union_all([orders, lines.dropDuplicates(["order_item_id"])])
+        union_all([orders, first_deliveries(lines, "order_item_id")])
         .groupBy("order_id")
         .agg(
             F.max("is_order").alias("has_order"),
@@ -56,11 +56,9 @@ def stream_order_reconciliation(
             "order_id", problem.alias("problem"), F.col("total_amount").alias("order_total"), "line_total", "line_count"
         )
     )
-    store = TableStore(spark, f"{out_dir}/tables", hash_partition("order_id"))
-    store.declare("problems", states.schema)
-    is_open = F.col("problem").isNotNull()
-    run_stream(states, out_dir, pace, lambda updated, _: upsert(store, "problems", updated, ["order_id"], is_open))
-    return store.read("problems")
+    table = KeyedTable(spark, f"{out_dir}/tables", states.schema, ["order_id"], keep=F.col("problem").isNotNull())
+    run_stream(states, out_dir, pace, table.upsert)
+    return table.read()
 
 
 def stream_order_bursts(
@@ -83,7 +81,7 @@ def stream_order_bursts(
             amount("total_amount").alias("burst_value"),
             "order_id",
         )
-        .dropDuplicates(["order_id"])
+        .transform(first_deliveries, "order_id")
     )
     store = TableStore(spark, f"{out_dir}/tables", month_partition("first_order_at"))
     store.declare("spells", spells.schema)
@@ -119,9 +117,10 @@ def _add_spells(store: TableStore, new: DataFrame, batch: int) -> None:
         (F.min("first_order_at") - BURST_GAP).alias("from"), (F.max("last_order_at") + BURST_GAP).alias("until")
     )
     in_reach = (F.col("last_order_at") >= F.col("from")) & (F.col("first_order_at") <= F.col("until"))
-    near = lookup(store.read("spells"), reach, "customer_id", "left_semi", where=in_reach)
-    affected = materialize(near.unionByName(new))
-    months = store.partitions_of(affected)
+    earliest = F.lit(new.select(F.min("first_order_at").cast("string")).first()[0]).cast(TIMESTAMP)
+    recent = store.read("spells").where(F.col("last_order_at") >= earliest - BURST_GAP)
+    near = lookup(recent, reach, "customer_id", "left_semi", where=in_reach)
+    affected, months = materialize_and_measure(near.unionByName(new), F.collect_set(store.partition))
     others = lookup(store.read("spells", months), reach, "customer_id", "left_anti", where=in_reach)
     spells = others.unionByName(_join_spells(affected))
     store.publish({"spells": spells, "bursts": spells.where("order_count > 1").drop("order_id")}, months, batch=batch)
@@ -146,12 +145,12 @@ def _join_spells(spells: DataFrame) -> DataFrame:
 
 
 def _update_alerts(store: TableStore, events: AppendedTable, changes: DataFrame, batch: int) -> None:
-    """Judge the changed orders anew, move the clock on, and republish the months that this affects."""
+    """Reassess the changed orders, move the clock on, and republish the months that this affects."""
     closes = F.when(is_delete() | F.col("status").isin(*CLOSING_STATUSES), True).when(F.col("status") == "paid", False)
     new_events = changes.select("order_id", "changed_at", closes.alias("closes")).dropna()
     events.append(new_events, batch)
     changed = new_events.select("order_id").distinct()
-    judged = materialize(_not_closed_in_time(lookup(events.read(), changed, "order_id", "left_semi")))
+    judged = materialize(_not_closed_in_time(rows_with_keys(events.read(), new_events, "order_id")))
 
     last_clock = F.lit(store.note("clock")).cast(TIMESTAMP)
     clock = changes.select(F.greatest(F.max("changed_at"), last_clock).cast("string")).first()[0]

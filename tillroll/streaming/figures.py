@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.money import or_zero, total
-from tillroll.functions.partitions import hash_partition, month_partition
 from tillroll.functions.terms import has_valid_rating, is_completed, is_dated, is_returned, line_revenue, mean_rating
 from tillroll.model import ORDER_CHANGES, ORDER_ITEMS, ORDERS, REVIEWS
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, rows_with_keys
 from tillroll.plans import sales
 from tillroll.plans.changes.merge import live_orders, order_store, plan_merge, snapshot_versions
 from tillroll.sources.scratch import materialize, scratch_path
 from tillroll.sources.shop import Shop, open_shop
 from tillroll.sources.store import TableStore
-from tillroll.streaming.runner import CATCH_UP, Pace, run_stream, table_stream
-from tillroll.streaming.sinks import upsert
+from tillroll.streaming.runner import CATCH_UP, Pace, first_deliveries, run_stream, table_stream
+from tillroll.streaming.sinks import KeyedTable
 
 
 def stream_category_revenue(
@@ -45,7 +44,7 @@ def stream_category_revenue(
         )
         store.publish({"revenue": sums}, months, batch=batch)
 
-    run_stream(table_stream(spark, source, ORDER_ITEMS, pace).dropDuplicates(["order_item_id"]), out_dir, pace, add)
+    run_stream(first_deliveries(table_stream(spark, source, ORDER_ITEMS, pace), "order_item_id"), out_dir, pace, add)
     return store.read("revenue")
 
 
@@ -87,7 +86,7 @@ def stream_product_ratings(
         table_stream(spark, source, REVIEWS, pace)
         .where(has_valid_rating() & F.col("product_id").isNotNull())
         .select("review_id", "product_id", "rating", "created_at")
-        .dropDuplicates(["review_id"])
+        .transform(first_deliveries, "review_id")
         .groupBy("product_id")
         .agg(
             F.count("*").alias("review_count"),
@@ -96,10 +95,9 @@ def stream_product_ratings(
             latest["rating"].alias("latest_rating"),
         )
     )
-    store = TableStore(spark, f"{out_dir}/tables", hash_partition("product_id"))
-    store.declare("ratings", ratings.schema)
-    run_stream(ratings, out_dir, pace, lambda updated, _: upsert(store, "ratings", updated, ["product_id"]))
-    return store.read("ratings")
+    table = KeyedTable(spark, f"{out_dir}/tables", ratings.schema, ["product_id"])
+    run_stream(ratings, out_dir, pace, table.upsert)
+    return table.read()
 
 
 def stream_sliding_sales(
@@ -107,28 +105,27 @@ def stream_sliding_sales(
 ) -> DataFrame:
     """Keep orders, returns and revenue per shipping country for the seven days from each midnight."""
     out_dir = out_dir or scratch_path(spark, "sliding-sales")
+    week = F.window("order_date", "7 days", "1 day")
     periods = (
         table_stream(spark, source, ORDERS, pace)
         .where(is_dated())
         .drop("customer_id")
-        .dropDuplicates(["order_id"])
-        .groupBy(F.to_date(F.window("order_date", "7 days", "1 day")["start"]).alias("period_start"), "shipping_country")
+        .transform(first_deliveries, "order_id")
+        .groupBy(F.to_date(week["start"]).alias("period_start"), "shipping_country")
         .agg(
             F.count("*").alias("order_count"),
             F.count_if(is_returned()).alias("returned_orders"),
             total(F.when(is_completed(), F.col("total_amount"))).alias("revenue"),
         )
     )
-    store = TableStore(spark, f"{out_dir}/tables", month_partition("period_start"))
-    store.declare("sales", periods.schema)
-    keys = ["period_start", "shipping_country"]
-    run_stream(periods, out_dir, pace, lambda updated, _: upsert(store, "sales", updated, keys))
-    return store.read("sales")
+    table = KeyedTable(spark, f"{out_dir}/tables", periods.schema, ["period_start", "shipping_country"])
+    run_stream(periods, out_dir, pace, table.upsert)
+    return table.read()
 
 
 def _monthly_figures(shop: Shop, lines: DataFrame) -> DataFrame:
     """The orders are narrowed to those of the new lines first, so a small batch never shuffles them all."""
-    wanted = lookup(shop.orders, lines.select("order_id").distinct(), "order_id", "left_semi")
+    wanted = rows_with_keys(shop.orders, lines, "order_id")
     orders = sales.completed_orders(Shop.of(orders=wanted), month_label("order_date").alias("month"), where=is_dated())
     return materialize(
         sales.with_category(shop, lookup(lines, orders, "order_id"))

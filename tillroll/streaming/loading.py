@@ -9,11 +9,11 @@ from tillroll.functions.money import total
 from tillroll.functions.terms import any_null, line_revenue
 from tillroll.model import ORDER_ITEMS, ORDERS
 from tillroll.operators.joins import lookup, union_all
-from tillroll.sources.csv_exports import RECORD_KEY, CsvExports
-from tillroll.sources.csv_files import RECORD_SCHEMA, assemble_records, locate_records, read_lines
+from tillroll.sources.csv_exports import CsvExports
+from tillroll.sources.csv_files import RECORD_KEY, RECORD_SCHEMA, assemble_records, read_lines
 from tillroll.sources.scratch import materialize, scratch_path
 from tillroll.sources.shop import Shop
-from tillroll.streaming.runner import CATCH_UP, Pace, run_stream, table_stream
+from tillroll.streaming.runner import CATCH_UP, Pace, first_deliveries, run_stream, table_stream
 from tillroll.streaming.sinks import AppendedTable
 
 _LEDGER_SCHEMA = (
@@ -45,7 +45,7 @@ def stream_csv_files_load(
 
     # The filter on the path keeps Spark from opening the files of the other tables.
     text = read_lines(pace.reader(spark), source).where(F.col("path").contains(f"/{ORDER_ITEMS.name}"))
-    run_stream(text, out_dir, pace, load, prepare=lambda lines: locate_records(assemble_records(lines), source))
+    run_stream(text, out_dir, pace, load, prepare=lambda lines: assemble_records(lines, source))
     return ledger.read()
 
 
@@ -68,7 +68,7 @@ def stream_orders_ingest(
         loaded.append(judged.where(F.col("outcome").isNull()).drop("outcome"), batch)
         quarantine.append(judged.where(F.col("outcome").isNotNull()), batch)
 
-    run_stream(table_stream(spark, source, ORDERS, pace).dropDuplicates(["order_id"]), out_dir, pace, load)
+    run_stream(first_deliveries(table_stream(spark, source, ORDERS, pace), "order_id"), out_dir, pace, load)
     return loaded.read().withColumn("outcome", F.lit("loaded")).unionByName(quarantine.read())
 
 

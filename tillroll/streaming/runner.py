@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -18,16 +20,17 @@ from tillroll.sources.shop import landed_path
 class Pace:
     """How a stream takes in files.
 
-    A batch holds up to ``batch_bytes`` of files, and at least one file. By default the stream ends
-    when it has caught up. With ``poll_seconds`` it keeps looking for new files until it is stopped.
+    A batch holds at least one file and up to ``batch_bytes`` of them, by default a gigabyte for each
+    core. The stream ends when it has caught up, unless ``poll_seconds`` tells it to keep looking.
     """
 
-    batch_bytes: int = 8 * 2**30
+    batch_bytes: int | None = None
     poll_seconds: float | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
+        batch_bytes = self.batch_bytes or spark.sparkContext.defaultParallelism * 2**30
         # Spark would ignore a file that is a week older than the newest one that it has seen.
-        return apply_defaults(spark).readStream.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d")
+        return apply_defaults(spark).readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
     def trigger(self) -> dict[str, bool | str]:
         if self.poll_seconds is None:
@@ -45,6 +48,20 @@ def table_stream(spark: SparkSession, folder: str, table: Table, pace: Pace) ->
     return pace.reader(spark).schema(table.schema).parquet(f"{parent}/{{{name}}}")
 
 
+def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the rows of a stream whose non-null ``key`` has come before, in this batch or any earlier one.
+
+    Spark sends all rows of a key to the task that holds its state, with no combining on the way. So
+    copies are thinned out where they are read, or one much-repeated row would swamp that task.
+    """
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield chunk.take(np.unique(chunk[key].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+
+
 def run_stream(
     rows: DataFrame,
     out_dir: str,

@@ -1,4 +1,4 @@
-"""Ways to store a batch that give the same table when the batch is repeated."""
+"""Tables that a stream can write a batch to twice without harm. A write costs about as much as its batch."""
 
 from __future__ import annotations
 
@@ -6,13 +6,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tillroll.operators.joins import lookup
+from tillroll.operators.ranking import latest_per_key
 from tillroll.sources.files import Folder
 from tillroll.sources.shop import empty_table, write_table
 from tillroll.sources.store import TableStore
 
+# Once a keyed table consists of this many batches, the next write folds them into one.
+MAX_OPEN_BATCHES = 24
+
 
 @dataclass(frozen=True)
 class AppendedTable:
@@ -31,11 +35,36 @@ class AppendedTable:
         return self.spark.read.schema(self.schema).parquet(self.path).drop("batch")
 
 
-def upsert(store: TableStore, table: str, rows: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
-    """Put the rows in place of the stored ones with their keys; those that fail ``keep`` are removed.
+class KeyedTable:
+    """The latest row of each key, for the updates of a streaming aggregate.
 
-    The store's partition must follow from the keys. Only partitions with a changed key are rewritten.
+    A batch's keys are scattered over the whole table, so updating in place would rewrite all of it
+    every time. Each batch is stored by itself instead, and the latest row wins on reading. A key
+    whose latest row fails ``keep`` is not in the table.
     """
-    if touched := store.partitions_of(rows):
-        others = lookup(store.read(table, touched), rows, keys, "left_anti", match_nulls=True)
-        store.publish({table: others.unionByName(rows if keep is None else rows.where(keep))}, touched)
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], keep: Column | None = None
+    ):
+        self._keys = keys
+        self._keep = F.lit(True) if keep is None else keep
+        self._store = TableStore(spark, root, F.col("batch").cast("string"), rebalance=False)
+        self._store.declare("rows", StructType([*schema, StructField("batch", LongType())]))
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        if batch <= self._store.note("batch", -1):
+            return
+        number = F.lit(batch).cast("bigint")
+        rows = rows.withColumn("batch", number)
+        if len(self._store.folders("rows")) < MAX_OPEN_BATCHES:
+            self._store.publish({"rows": rows}, [str(batch)], batch=batch)
+        else:
+            folded = self._latest(self._store.read("rows").unionByName(rows))
+            self._store.publish({"rows": folded.withColumn("batch", number)}, batch=batch)
+
+    def read(self) -> DataFrame:
+        rows = self._store.read("rows")
+        return (self._latest(rows) if len(self._store.folders("rows")) > 1 else rows.where(self._keep)).drop("batch")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self._keys, ["batch"]).where(self._keep)
