@@ -51,6 +51,17 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(skewed):
     assert largest_task_share(lookup(skewed, counts, "key")) < 0.1
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_lookup_salts_a_flood_of_copies_that_is_too_small_in_bytes_to_be_split(cluster, hot_key):
+    copies = cluster.range(ROWS, numPartitions=32).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key")
+    names = cluster.range(ROWS).selectExpr("id AS key", "string(id) AS name")
+    salted = lookup(copies, names, "key", "left", hot_in=copies)
+
+    assert largest_task_share(lookup(copies, names, "key", "left")) >= 0.5
+    assert largest_task_share(salted) < 0.1
+    assert salted.where("name <=> string(key)").count() == salted.count() == ROWS
+
+
 def test_a_running_total_spreads_a_hot_key(skewed):
     assert largest_task_share(with_preceding(skewed, ["key"], ["value"], earlier=sum_of(F.lit(1)))) < 0.03
 
@@ -60,7 +71,7 @@ def test_the_top_of_a_group_is_taken_before_the_shuffle(skewed):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
 
 
-def test_a_revenue_report_filters_in_the_scan_and_shuffles_the_lines_once_per_join(cluster, sample_dir):
+def test_a_revenue_report_filters_in_the_scan_and_needs_no_shuffle_to_drop_copies(cluster, sample_dir):
     plan = final_plan(monthly_category_revenue(cluster, sample_dir))
     assert "GreaterThanOrEqual(order_date,2025-05-15T00:00)" in plan
     assert "In(status, [paid,shipped])" in plan

@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import shuffle_partitions
+
+# Hot keys are looked for in a sample of this many rows. No key below the share is hot, so there are
+# at most a thousand of them.
+HOT_KEY_SAMPLE = 100_000
+MIN_HOT_SHARE = 0.001
+
 
 def lookup(
     facts: DataFrame,
@@ -17,17 +25,25 @@ def lookup(
     *,
     where: Column | None = None,
     match_nulls: bool = False,
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts, in which one key may be very common, to a frame with few rows per key.
 
-    Spark broadcasts ``dimension`` if it measures small enough. Otherwise adaptive execution splits
-    a hot key's facts over many tasks, but only if both sides come straight out of a shuffle. A
-    dimension that was just grouped by the same key would skip its shuffle and so pin the hot key to
-    one task. Joining on a computed copy of its key rules that out.
+    The join is inner or one of the left kinds. ``where`` is a further condition, and with
+    ``match_nulls`` a null key is a value like any other. A hot key is spread in one of three ways:
 
-    ``where`` is a further join condition. With ``match_nulls`` a null key is a value like any other.
+    - Spark broadcasts ``dimension`` if it measures small enough, and the facts stay where they are.
+    - Otherwise the keys that are hot in ``hot_in``, a stored table that the facts come from, are
+      salted. This goes by rows, so it also catches copies, which compress too well to look large.
+    - Adaptive execution splits whatever else is large, but only if both sides come straight out of a
+      shuffle. A dimension that was just grouped by the same key would skip its shuffle; joining on a
+      computed copy of its key rules that out.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if hot_in is not None and not _will_be_broadcast(dimension) and (hot := hot_keys(hot_in, keys[0])):
+        salted = _salted(facts, dimension, keys[0], hot)
+        return lookup(*salted, [*keys, "_salt"], how, where=where, match_nulls=match_nulls).drop("_salt")
+
     copies = {key: f"_lookup_{key}" for key in keys}
     dimension = dimension.selectExpr("*", *(f"greatest(`{key}`, `{key}`) AS `{copy}`" for key, copy in copies.items()))
     equals = "<=>" if match_nulls else "="
@@ -36,15 +52,40 @@ def lookup(
     return facts.join(dimension.drop(*keys), condition, how).drop(*copies.values())
 
 
+def hot_keys(table: DataFrame, key: str) -> list[Any]:
+    """The values of ``key``, null included, that each have more rows than one shuffle task should get."""
+    rows = max(table.count(), 1)
+    fraction = min(1.0, HOT_KEY_SAMPLE / rows)
+    share = max(MIN_HOT_SHARE, 1 / shuffle_partitions(table.sparkSession))
+    counts = table.select(key).sample(fraction, seed=0).groupBy(key).count()
+    return [value for value, _ in counts.where(F.col("count") > share * fraction * rows).collect()]
+
+
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a large stored table whose numeric ``key`` occurs in a small one.
+    """The rows of a large stored table whose numeric ``key`` occurs in a smaller one.
 
     The range of the wanted keys is pushed into the scan, so that Parquet skips what lies outside it.
     """
-    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
-    return lookup(table.where(F.col(key).between(lowest, highest)), wanted.select(key).distinct(), key, "left_semi")
+    in_range = table.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
+    return lookup(in_range, wanted.select(key).distinct(), key, "left_semi", hot_in=in_range)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _salted(facts: DataFrame, dimension: DataFrame, key: str, hot: list[Any]) -> tuple[DataFrame, DataFrame]:
+    """A hot key's facts get a ``_salt`` by the task that they come from, and its dimension rows every salt."""
+    is_hot = F.col(key).isin(hot) | F.col(key).isNull()
+    salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    return (
+        facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts)),
+        dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
+
+
+def _will_be_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's estimate of the frame's size is within the session's limit for broadcasts."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -29,15 +29,15 @@ class PairCounter:
 
     def __init__(self, members: DataFrame, min_baskets: int):
         self._min_baskets = min_baskets
-        if min_baskets > 1:
-            common = members.groupBy("item").count().where(F.col("count") >= min_baskets)
-            members = lookup(members, common, "item", "left_semi")
-        widths = members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > 1)
+        common = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
+        useful = lookup(members, common, "item", "left_semi", hot_in=members) if min_baskets > 1 else members
+        widths = useful.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > 1)
         is_wide = F.col("width") > NARROW_BASKET
-        members, self._any_wide = materialize_and_measure(lookup(members, widths, "basket"), F.bool_or(is_wide))
-        self._narrow = members.where(~is_wide)
+        sized = lookup(useful, widths, "basket", hot_in=members)
+        sized, self._any_wide = materialize_and_measure(sized, F.bool_or(is_wide))
+        self._narrow = sized.where(~is_wide)
         if self._any_wide:
-            self._wide = materialize(_park_widest(members.where(is_wide), min_baskets - 1))
+            self._wide = materialize(_park_widest(sized.where(is_wide), min_baskets - 1))
 
     def frequent_pairs(self) -> DataFrame:
         """``item1``, ``item2`` and ``together``, the exact number of baskets that hold both."""

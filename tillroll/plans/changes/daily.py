@@ -47,9 +47,8 @@ def _apply_changes(store: TableStore, snapshot: DataFrame, changes: DataFrame) -
         return
     earlier, current = store.read("orders", merge.months), merge.versions
     first_changed = current.join(earlier, "order_id", "left_anti")
-    superseded = lookup(snapshot, first_changed, "order_id", "left_semi").unionByName(
-        live_orders(earlier).select(*snapshot.columns)
-    )
+    from_snapshot = lookup(snapshot, first_changed.select("order_id"), "order_id", "left_semi", hot_in=snapshot)
+    superseded = from_snapshot.unionByName(live_orders(earlier).select(*snapshot.columns))
     taken_out = _daily_figures(superseded).select("order_date", -F.col("order_count"), -F.col("revenue"))
     differences = materialize(_daily_figures(live_orders(current)).union(taken_out))
 

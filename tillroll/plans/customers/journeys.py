@@ -51,9 +51,8 @@ def category_purchase_sequences(
     """
     shop = open_shop(spark, source)
     orders = sales.completed_orders(shop, "customer_id", "order_date", where=is_dated() & has_customer())
-    purchases = materialize(
-        sales.in_a_category(shop, sales.delivered_lines(shop, orders)).select("customer_id", "category", "order_date")
-    )
+    lines = sales.in_a_category(shop, sales.delivered_lines(shop, orders))
+    purchases = materialize(lines.select(*orders.columns, "category").distinct().drop("order_id"))
     spans = materialize(
         purchases.groupBy("customer_id", "category").agg(
             F.min("order_date").alias("first_at"), F.max("order_date").alias("last_at")
@@ -72,7 +71,7 @@ def category_purchase_sequences(
 
     two = ["first_category", "second_category"]
     steps = materialize(
-        lookup(purchases, firsts, "customer_id", where=F.col("first_at") < F.col("order_date"))
+        lookup(purchases, firsts, "customer_id", where=F.col("first_at") < F.col("order_date"), hot_in=purchases)
         .groupBy("customer_id", "first_category", F.col("category").alias("second_category"))
         .agg(F.min("order_date").alias("second_at"))
     )

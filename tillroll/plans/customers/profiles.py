@@ -87,7 +87,7 @@ def _purchase_breadth(shop: Shop) -> DataFrame:
     """Each buyer's ``distinct_products`` and the ``favourite_category``, the one with most lines."""
     lines = sales.lines_of(shop, sales.completed_orders(shop, "customer_id", where=has_customer()))
     per_category = (
-        sales.with_category(shop, lines.groupBy("customer_id", "product_id").count())
+        sales.with_product(shop, lines.groupBy("customer_id", "product_id").count(), "category")
         .groupBy("customer_id", "category")
         .agg(F.count("*").alias("products"), F.sum("count").alias("lines"))
     )

@@ -26,33 +26,32 @@ def ingest_with_quarantine(spark: SparkSession, source: CsvSource, out_dir: str
     under ``<out_dir>/tables`` are replaced together.
     """
     scans = open_exports(spark, source).scan_all(keep_text=True)
-    judged: dict[str, DataFrame] = {}
-    while waiting := [table for table in CORE_TABLES if table.name not in judged]:
-        ready = [table for table in waiting if all(parent in judged for parent in table.parents.values())]
-        verdicts = concurrently(spark, lambda table: materialize(_judge(table, scans[table.name], judged)), ready)
-        judged |= {table.name: rows for table, rows in zip(ready, verdicts)}
+    checked: dict[str, DataFrame] = {}
+    while waiting := [table for table in CORE_TABLES if table.name not in checked]:
+        ready = [table for table in waiting if all(parent in checked for parent in table.parents.values())]
+        verdicts = concurrently(spark, lambda table: materialize(_check(table, scans[table.name], checked)), ready)
+        checked |= {table.name: rows for table, rows in zip(ready, verdicts)}
 
     rejected = union_all(
         rows.where(~_is_sound()).select(*RECORD_KEY, F.col("problem").alias("reason"), "record_text")
-        for rows in judged.values()
+        for rows in checked.values()
     )
-    loaded = as_stored_tables({name: rows.where(_is_sound()) for name, rows in judged.items()})
+    loaded = as_stored_tables({name: rows.where(_is_sound()) for name, rows in checked.items()})
     store = storefront_store(spark, out_dir or scratch_path(spark, "quarantine"))
     store.publish(loaded | {"quarantine": rejected})
     return store.read("quarantine")
 
 
-def _judge(table: Table, rows: DataFrame, judged: Mapping[str, DataFrame]) -> DataFrame:
+def _check(table: Table, scan: DataFrame, checked: Mapping[str, DataFrame]) -> DataFrame:
     """Apply the constraint tests in turn. Each sees only the records that passed those before it."""
-    if table is REVIEWS:
-        rows = _reject(rows, ~has_valid_rating(), "bad_rating")
+    rows = _reject(scan, ~has_valid_rating(), "bad_rating") if table is REVIEWS else scan
     rows = _reject_repeats(rows, table.key, "duplicate_key")
     for column in table.unique:
         rows = _reject_repeats(rows, column, f"duplicate_{column}")
     loaded_keys = {
-        parent: judged[parent].where(_is_sound()).select("storefront", key) for key, parent in table.parents.items()
+        parent: checked[parent].where(_is_sound()).select("storefront", key) for key, parent in table.parents.items()
     }
-    rows = _reject(with_orphan_flag(rows, table, loaded_keys), F.col("is_orphan"), "orphan").drop("is_orphan")
+    rows = _reject(with_orphan_flag(rows, scan, table, loaded_keys), F.col("is_orphan"), "orphan").drop("is_orphan")
     return rows.withColumn("record_text", F.when(~_is_sound(), F.col("record_text")))
 
 
@@ -65,7 +64,7 @@ def _reject_repeats(rows: DataFrame, column: str, reason: str) -> DataFrame:
         .agg(F.when(F.count("*") > 1, F.min(place)).alias("first_place"))
         .where(F.col("first_place").isNotNull())
     )
-    marked = lookup(rows, repeated, ["storefront", column], "left")
+    marked = lookup(rows, repeated, [column, "storefront"], "left", hot_in=rows)
     return _reject(marked, place != F.col("first_place"), reason).drop("first_place")
 
 

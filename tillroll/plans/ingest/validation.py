@@ -49,14 +49,15 @@ def validate(exports: CsvExports, scans: Mapping[str, DataFrame]) -> DataFrame:
     return counts.withColumn("loadable", F.bool_and(is_clean).over(Window.partitionBy("storefront")))
 
 
-def with_orphan_flag(rows: DataFrame, table: Table, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``is_orphan``: some foreign key has no parent in the same storefront.
+def with_orphan_flag(rows: DataFrame, scan: DataFrame, table: Table, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``is_orphan`` to rows from the stored ``scan``: some foreign key has no parent in their storefront.
 
     ``parent_keys`` holds, by parent table, each ``storefront`` and primary key once.
     """
     flagged = rows.withColumn("is_orphan", F.lit(False))
     for key, parent in table.parents.items():
-        flagged = lookup(flagged, parent_keys[parent].withColumn("found", F.lit(True)), ["storefront", key], "left")
+        parents = parent_keys[parent].withColumn("found", F.lit(True))
+        flagged = lookup(flagged, parents, [key, "storefront"], "left", hot_in=scan)
         flagged = flagged.withColumn("is_orphan", F.col("is_orphan") | F.col("found").isNull()).drop("found")
     return flagged
 
@@ -64,7 +65,7 @@ def with_orphan_flag(rows: DataFrame, table: Table, parent_keys: Mapping[str, Da
 def with_line_total(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Add what each order's lines in the same storefront are worth; null without lines."""
     worth = lines.groupBy("storefront", "order_id").agg(F.sum(line_revenue()).alias("line_total"))
-    return lookup(orders, worth, ["storefront", "order_id"], "left")
+    return lookup(orders, worth, ["order_id", "storefront"], "left", hot_in=orders)
 
 
 def _record_findings(table: Table, rows: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def _constraint_findings(table: Table, sound: Mapping[str, DataFrame]) -> Iterat
         yield rows.groupBy(*_SUBJECT, key).agg((F.count("*") - 1).alias("duplicate_keys")).drop(key)
     if table.parents:
         keys = {parent: sound[parent].select("storefront", key).distinct() for key, parent in table.parents.items()}
-        yield with_orphan_flag(rows, table, keys).select(*_SUBJECT, F.col("is_orphan").alias("orphans"))
+        yield with_orphan_flag(rows, rows, table, keys).select(*_SUBJECT, F.col("is_orphan").alias("orphans"))
     if table is REVIEWS:
         yield rows.select(*_SUBJECT, (~has_valid_rating()).alias("bad_ratings"))
     if table is ORDERS:

@@ -18,7 +18,7 @@ from tillroll.functions.dates import days_between, midnight
 from tillroll.functions.money import amount, or_zero, total
 from tillroll.model import DEFAULT_AS_OF
 from tillroll.operators.fitting import maximise_likelihood
-from tillroll.operators.joins import lookup, union_all
+from tillroll.operators.joins import union_all
 from tillroll.plans import sales
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, Source, open_shop
@@ -83,7 +83,7 @@ def _buying_history(shop: Shop, as_of: date) -> DataFrame:
     """Per known buyer: shopping days (``visits``), orders, margin, and the age of the first and last order."""
     days_ago = days_between("order_date", F.lit(as_of)).alias("days_ago")
     orders = sales.completed_orders(shop, "customer_id", days_ago, where=F.col("order_date") < midnight(as_of))
-    lines = lookup(sales.lines_of(shop, orders), shop.products.select("product_id", "cost"), "product_id")
+    lines = sales.with_product(shop, sales.lines_of(shop, orders), "cost")
     margins = lines.select("customer_id", (F.col("quantity") * (F.col("unit_price") - F.col("cost"))).alias("margin"))
     visits = orders.groupBy("customer_id", "days_ago").count()
     return (

@@ -40,7 +40,7 @@ def fit_rating_model(reviews: DataFrame, model_dir: str) -> None:
     surprise = F.col("rating") - mean
     products = reviews.groupBy("product_id").agg(_shrunk_mean(surprise, PRODUCT_SHRINKAGE).alias("product_effect"))
     customers = (
-        lookup(reviews, products, "product_id")
+        lookup(reviews, products, "product_id", hot_in=reviews)
         .groupBy("customer_id")
         .agg(_shrunk_mean(surprise - F.col("product_effect"), CUSTOMER_SHRINKAGE).alias("customer_effect"))
     )

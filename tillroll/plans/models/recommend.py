@@ -55,7 +55,7 @@ def recommend_products(
     is_past = (F.col("order_date") < midnight(cutoff)).alias("is_past")
     orders = sales.completed_orders(shop, "customer_id", is_past, where=is_dated() & has_customer())
     lines = sales.delivered_lines(shop, orders).select(*orders.columns, "product_id").distinct()
-    purchases = materialize(sales.of_known_products(shop, lines))
+    purchases = materialize(sales.with_product(shop, lines))
 
     owned = materialize(purchases.where("is_past").select(*_PICK).distinct())
     candidates = materialize(_by_popularity(owned, bestsellers))

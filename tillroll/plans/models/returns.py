@@ -70,7 +70,7 @@ def score_return_risk(shop: Shop, orders: DataFrame, model_dir: str) -> DataFram
 def _contents(shop: Shop, orders: DataFrame) -> DataFrame:
     """The orders' distinct known products, with their categories."""
     products = sales.delivered_lines(shop, orders).select(*orders.columns, "product_id").distinct()
-    return sales.with_category(shop, products)
+    return sales.with_product(shop, products, "category")
 
 
 def _with_features(
@@ -89,8 +89,8 @@ def _with_features(
             seen, returns = seen - 1, returns - own_outcome
         return (or_zero(returns) + HALF_TRUST[key] * fallback) / (or_zero(seen) + HALF_TRUST[key])
 
-    for key in ("category", "product_id"):
-        contents = lookup(contents, history.read(key), key, "left")
+    contents = lookup(contents, history.read("category"), "category", "left")
+    contents = lookup(contents, history.read("product_id"), "product_id", "left", hot_in=shop.order_items)
     category_rate = rate("category", base_rate)
     product_rate = rate("product_id", category_rate)
     baskets = contents.groupBy("order_id").agg(
@@ -100,7 +100,8 @@ def _with_features(
         F.log1p(F.count("*")).alias("breadth"),
     )
     buyers = shop.customers.select("customer_id", "is_premium").join(history.read("customer_id"), "customer_id", "full")
-    described = lookup(orders.join(baskets, "order_id", "left"), buyers, "customer_id", "left").withColumns(
+    with_baskets = orders.join(baskets, "order_id", "left")
+    described = lookup(with_baskets, buyers, "customer_id", "left", hot_in=shop.orders).withColumns(
         {
             "customer_risk": F.log(rate("customer_id", base_rate) / base_rate),
             "value": F.log1p(F.greatest("total_amount", F.lit(0))),

@@ -68,7 +68,7 @@ def top_products_per_category(spark: SparkSession, source: Source, *, k: int = 5
     shop = open_shop(spark, source)
     orders = sales.completed_orders(shop, month_start("order_date").alias("month"), where=is_dated())
     monthly = sales.lines_of(shop, orders).groupBy("product_id", "month").agg(total(line_revenue()).alias("revenue"))
-    monthly = materialize(sales.with_category(shop, monthly))
+    monthly = materialize(monthly.join(shop.products.select("product_id", "category"), "product_id"))
     cell = ["month", "category"]
     leaders = materialize(top_per_group(monthly, cell, [F.desc("revenue"), "product_id"], k, "sales_rank"))
 

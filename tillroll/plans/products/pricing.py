@@ -18,9 +18,8 @@ def line_price_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The lines not charged at the list price in force at their order, or sold before any listing."""
     shop = open_shop(spark, source)
     orders = shop.orders.where(is_dated()).select("order_id", "order_date").distinct()
-    lines = sales.delivered_lines(shop, orders).drop("quantity").dropna(subset=["product_id", "unit_price"])
+    lines = sales.lines_of(shop, orders).drop("quantity").dropna(subset=["product_id", "unit_price"])
     findings = _with_value_in_force(shop, lines, "price").where(~F.col("unit_price").eqNullSafe(F.col("price")))
-    # Copies are dropped last, when only the findings are left.
     return findings.select(
         "order_item_id",
         "order_id",
@@ -29,7 +28,7 @@ def line_price_audit(spark: SparkSession, source: Source) -> DataFrame:
         F.col("price").alias("list_price"),
         F.col("changed_at").alias("listed_at"),
         (F.col("unit_price") - F.col("price")).cast(AMOUNT).alias("price_gap"),
-    ).distinct()
+    )
 
 
 def category_margin_monthly(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,7 +41,7 @@ def category_margin_monthly(spark: SparkSession, source: Source) -> DataFrame:
     lines = lines.select("order_item_id", "product_id", "order_date", "quantity", "unit_price").dropna()
     revenue, cost = F.col("revenue"), F.col("cost_of_goods")
     return (
-        sales.with_category(shop, _with_value_in_force(shop, lines, "cost"))
+        sales.with_product(shop, _with_value_in_force(shop, lines, "cost"), "category")
         .groupBy(month_start("order_date").alias("month"), "category")
         .agg(
             total(F.when(F.col("cost").isNotNull(), line_revenue())).alias("revenue"),
@@ -80,7 +79,7 @@ def category_price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     return (
-        sales.in_a_category(shop, per_product)
+        per_product.join(sales.categorised_products(shop), "product_id")
         .groupBy("category")
         .agg(
             F.sum("lines").alias("line_count"),
@@ -93,4 +92,12 @@ def category_price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
 def _with_value_in_force(shop: Shop, lines: DataFrame, value: str) -> DataFrame:
     """Add the product's last known ``price`` or ``cost`` at ``order_date``, and its ``changed_at``."""
     history = shop.price_changes.select("product_id", "changed_at", "price_change_id", value).dropna()
-    return as_of_join(lines, history, ["product_id"], at="order_date", since="changed_at", tiebreak="price_change_id")
+    return as_of_join(
+        lines,
+        history,
+        ["product_id"],
+        at="order_date",
+        since="changed_at",
+        tiebreak="price_change_id",
+        hot_in=shop.order_items,
+    )

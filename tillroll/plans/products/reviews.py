@@ -24,8 +24,8 @@ def verified_purchase_reviews(spark: SparkSession, source: Source) -> DataFrame:
     keys = ["customer_id", "product_id"]
     reviews = shop.reviews.select("review_id", *keys, "created_at").distinct()
     orders = shop.orders.where(is_completed() | is_returned()).select("order_id", "customer_id", "order_date")
-    purchases = sales.delivered_lines(shop, orders.distinct()).select(*keys, "order_date", "order_id")
-    reviewed = lookup(purchases, shop.reviews.select(*keys).distinct(), keys, "left_semi")
+    purchases = sales.delivered_lines(shop, orders.distinct()).select(*keys, "order_date", "order_id").distinct()
+    reviewed = lookup(purchases, shop.reviews.select(*keys).distinct(), keys, hot_in=shop.orders)
     return as_of_join(reviews, reviewed, keys, at="created_at", since="order_date", tiebreak="order_id").select(
         "review_id",
         F.col("order_id").isNotNull().alias("is_verified"),
@@ -39,7 +39,7 @@ def review_complaint_terms(spark: SparkSession, source: Source, *, min_complaint
     shop = open_shop(spark, source)
     reviews = shop.reviews.where(has_valid_rating()).select("review_id", "product_id", "rating", "review_text")
     terms = (
-        sales.in_a_category(shop, reviews)
+        lookup(reviews, sales.categorised_products(shop), "product_id", hot_in=shop.reviews)
         .distinct()
         .withColumn("term", F.explode(F.array_distinct(review_words())))
         .groupBy("category", "term")

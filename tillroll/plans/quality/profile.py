@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import or_zero
 from tillroll.model import CORE_TABLES, MAX_LINES_PER_ORDER, MAX_QUANTITY, STATUSES
-from tillroll.operators.joins import lookup, union_all
+from tillroll.operators.joins import union_all
+from tillroll.plans import sales
 from tillroll.sources.shop import Source, open_shop
 
 
@@ -54,8 +55,7 @@ def dq_order_rules(spark: SparkSession, source: Source) -> DataFrame:
         F.bool_or(F.col("product_id").isNotNull() & (F.col("lines") > 1)).alias("repeats_product"),
         F.bool_or("odd").alias("has_odd_quantity"),
     )
-    customers = shop.customers.select("customer_id", "country", "signup_date")
-    orders = lookup(shop.orders.drop("total_amount").distinct(), customers, "customer_id", "left")
+    orders = sales.with_customer(shop, shop.unique("orders"), "country", "signup_date", how="left")
     rules = {
         "unknown_status": ~F.col("status").isin(*STATUSES),
         "line_count": ~or_zero("lines").between(1, MAX_LINES_PER_ORDER),

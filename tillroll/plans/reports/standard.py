@@ -14,7 +14,6 @@ from tillroll.functions.dates import midnight, month_label, month_start, months_
 from tillroll.functions.money import or_zero, percent, ratio
 from tillroll.functions.terms import customer_segment, is_completed, line_revenue
 from tillroll.model import AMOUNT, DEFAULT_AS_OF, TOTAL_TOLERANCE
-from tillroll.operators.joins import lookup
 from tillroll.operators.pairs import top_pairs
 from tillroll.plans import sales
 from tillroll.sources.scratch import materialize, materialize_and_measure
@@ -69,7 +68,7 @@ def monthly_category_revenue(
     recent = F.col("order_date") >= midnight(months_before(as_of, months))
     orders = sales.completed_orders(shop, month_start("order_date").alias("month"), where=recent)
     return (
-        sales.with_category(shop, sales.lines_of(shop, orders))
+        sales.with_product(shop, sales.lines_of(shop, orders), "category")
         .groupBy("month", "category")
         .agg(F.sum(line_revenue()).cast(AMOUNT).alias("revenue"))
         .withColumn("month", month_label("month"))
@@ -223,9 +222,9 @@ def top_orders_detail(spark: SparkSession, source: Source, *, k: int = 10) -> Da
     completed, ranking = shop.orders.where(is_completed()), [F.desc("total_amount"), "order_id"]
 
     def best_of(orders: DataFrame) -> tuple[DataFrame, int]:
-        lines = lookup(shop.order_items, orders, "order_id", "left_semi")
-        filled = orders.join(sales.of_known_products(shop, lines).select("order_id").distinct(), "order_id")
-        eligible = lookup(filled, shop.customers, "customer_id")
+        lines = sales.with_product(shop, sales.delivered_lines(shop, orders))
+        filled = orders.join(lines.select("order_id").distinct(), "order_id", "left_semi")
+        eligible = sales.with_customer(shop, filled, "name", "email", "country")
         return materialize_and_measure(eligible.orderBy(*ranking).limit(k), F.count("*"))
 
     winners, found = best_of(materialize(completed.orderBy(*ranking).limit(SHORTLIST_FACTOR * k).distinct()))
@@ -234,7 +233,7 @@ def top_orders_detail(spark: SparkSession, source: Source, *, k: int = 10) -> Da
 
     lines = sales.lines_of(shop, winners.select("order_id"))
     contents = (
-        lookup(lines, shop.products.select("product_id", "name"), "product_id")
+        sales.with_product(shop, lines, "name")
         .groupBy("order_id")
         .agg(
             F.expr("listagg(name, ', ') WITHIN GROUP (ORDER BY order_item_id)").alias("product_names"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.money import amount, or_zero, total
 from tillroll.functions.terms import customer_segment, is_dated, line_revenue
-from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import exact_percentiles
 from tillroll.plans import sales
 from tillroll.sources.shop import Source, open_shop
@@ -26,7 +25,7 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     cell = ["month", "shipping_country"]
     with_and_without_category = [["order_id", *cell, "category"], ["order_id", *cell]]
     per_order = (
-        sales.with_category(shop, sales.lines_of(shop, orders))
+        sales.with_product(shop, sales.lines_of(shop, orders), "category")
         .groupingSets(with_and_without_category, "order_id", *cell, "category")
         .agg(
             F.grouping("category").alias("all_categories"),
@@ -85,7 +84,7 @@ def order_value_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Exact percentiles of the order value per customer segment, which outliers don't distort."""
     shop = open_shop(spark, source)
     orders = sales.completed_orders(shop, "customer_id", "total_amount", where=F.col("total_amount").isNotNull())
-    segmented = lookup(orders, shop.customers.select("customer_id", customer_segment()), "customer_id")
+    segmented = sales.with_customer(shop, orders, customer_segment())
     percents = {f"p{share}": share for share in (25, 50, 75, 90, 99)}
     percentiles = exact_percentiles(segmented, ["customer_segment"], "total_amount", percents)
     return percentiles.withColumnRenamed("row_count", "order_count")

@@ -17,39 +17,44 @@ def completed_orders(shop: Shop, *columns: Column | str, where: Column | None =
     return shop.orders.where(wanted).select("order_id", *columns).distinct()
 
 
-def delivered_lines(shop: Shop, orders: DataFrame) -> DataFrame:
+def delivered_lines(shop: Shop, orders: DataFrame, how: str = "inner") -> DataFrame:
     """The lines of the given orders with those orders' columns, copies included."""
-    return lookup(shop.order_items, orders, "order_id")
+    return lookup(shop.order_items, orders, "order_id", how, hot_in=shop.order_items)
 
 
-def lines_of(shop: Shop, orders: DataFrame) -> DataFrame:
+def lines_of(shop: Shop, orders: DataFrame, how: str = "inner") -> DataFrame:
     """Each line of the given orders once, with its order's columns.
 
-    Copies are dropped after the join, which has already brought them together. The largest table
-    is then shuffled once and not twice.
+    Copies are dropped after the join, which has already brought them together, so the largest table
+    is shuffled once. Only if a hot order had to be spread does dropping them take a second shuffle.
     """
-    return delivered_lines(shop, orders).distinct()
+    return delivered_lines(shop, orders, how).distinct()
 
 
-def with_category(shop: Shop, rows: DataFrame) -> DataFrame:
-    """The rows of known products, with their ``category``, which can be null."""
-    return lookup(rows, shop.products.select("product_id", "category"), "product_id")
+def with_product(shop: Shop, lines: DataFrame, *columns: Column | str, how: str = "inner") -> DataFrame:
+    """Add columns of the product to order lines. By default, lines of unknown products are dropped."""
+    return lookup(lines, shop.products.select("product_id", *columns), "product_id", how, hot_in=shop.order_items)
 
 
-def in_a_category(shop: Shop, rows: DataFrame) -> DataFrame:
-    """The rows of known products that have a ``category``, with that category."""
-    return with_category(shop, rows).where(F.col("category").isNotNull())
+def with_customer(shop: Shop, orders: DataFrame, *columns: Column | str, how: str = "inner") -> DataFrame:
+    """Add columns of the customer to orders. By default, orders of unknown customers are dropped."""
+    return lookup(orders, shop.customers.select("customer_id", *columns), "customer_id", how, hot_in=shop.orders)
 
 
-def of_known_products(shop: Shop, rows: DataFrame) -> DataFrame:
-    return lookup(rows, shop.products.select("product_id"), "product_id", "left_semi")
+def categorised_products(shop: Shop) -> DataFrame:
+    """``product_id`` and ``category`` of the products that have one."""
+    return shop.products.select("product_id", "category").where(F.col("category").isNotNull())
+
+
+def in_a_category(shop: Shop, lines: DataFrame) -> DataFrame:
+    """The lines of ``categorised_products``, with their ``category``."""
+    return lookup(lines, categorised_products(shop), "product_id", hot_in=shop.order_items)
 
 
 def baskets(shop: Shop) -> DataFrame:
     """The distinct known products (``item``) of each completed order (``basket``), stored for reuse."""
-    lines = of_known_products(shop, shop.order_items.select("order_id", "product_id"))
-    members = lookup(lines, completed_orders(shop), "order_id", "left_semi").distinct()
-    return materialize(members.toDF("basket", "item"))
+    members = delivered_lines(shop, completed_orders(shop)).select("order_id", "product_id").distinct()
+    return materialize(with_product(shop, members).toDF("basket", "item"))
 
 
 def line_totals(shop: Shop) -> DataFrame:

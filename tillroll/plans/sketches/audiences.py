@@ -82,7 +82,7 @@ def approx_similar_products(
     """
     shop = open_shop(spark, source)
     lines = sales.delivered_lines(shop, sales.completed_orders(shop, "customer_id", where=has_customer()))
-    audiences = sales.of_known_products(shop, lines).select("product_id", "customer_id").distinct()
+    audiences = sales.with_product(shop, lines).select("product_id", "customer_id").distinct()
     pairs = similar_pairs(materialize(audiences.toDF("item", "member")), min_buyers, min_similarity)
     return pairs.toDF("product1_id", "product2_id", "shared_buyers", "similarity")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.draws import Draws
 from tillroll.model import CORE_TABLES, REVIEWS
 from tillroll.operators.joins import lookup
+from tillroll.plans import sales
 from tillroll.session import concurrently
 from tillroll.sources.csv_exports import CsvExports
 from tillroll.sources.csv_files import read_records, write_csv
@@ -41,18 +42,16 @@ def order_documents_export(spark: SparkSession, source: Source, out_dir: str | N
     in one task's memory.
     """
     shop = open_shop(spark, source)
-    names = shop.products.select("product_id", F.col("name").alias("product_name"))
-    lines = lookup(shop.order_items, names, "product_id", "left")
+    lines = sales.lines_of(shop, shop.orders.select("order_id").distinct())
     line = F.struct("order_item_id", "product_id", "product_name", "quantity", "unit_price")
     lines_per_order = (
-        lookup(lines, shop.orders.select("order_id").distinct(), "order_id", "left_semi")
-        .distinct()
+        sales.with_product(shop, lines, F.col("name").alias("product_name"), how="left")
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_list(line)).alias("lines"))
     )
-    customers = shop.customers.select("customer_id", F.struct("name", "email", "country").alias("customer"))
+    customer = F.struct("name", "email", "country").alias("customer")
     documents = (
-        lookup(shop.orders.drop("shipping_country").distinct(), customers, "customer_id", "left")
+        sales.with_customer(shop, shop.orders.drop("shipping_country").distinct(), customer, how="left")
         .join(lines_per_order, "order_id", "left")
         .withColumn("lines", F.coalesce("lines", F.array()))
         .drop("customer_id")
@@ -74,7 +73,8 @@ def customer_subset_extract(
     out_dir = out_dir or scratch_path(spark, "subset")
 
     def extract(table: str, key: str, wanted: DataFrame) -> DataFrame:
-        return write_table(lookup(shop.typed(table), wanted, key, "left_semi").distinct(), f"{out_dir}/{table}")
+        rows = lookup(shop.typed(table), wanted.select(key), key, "left_semi", hot_in=shop.table(table))
+        return write_table(rows.distinct(), f"{out_dir}/{table}")
 
     chosen = Draws(seed, (F.col("customer_id"),)).chance("subset", share)
     customers = write_table(shop.customers.where(chosen), f"{out_dir}/customers")
@@ -82,8 +82,8 @@ def customer_subset_extract(
     lines = extract("order_items", "order_id", orders)
     extract("products", "product_id", lines.select("product_id").union(reviews.select("product_id")).distinct())
 
-    owners = orders.select("order_id", "customer_id")
-    brought = {"order_count": orders, "line_count": lookup(lines, owners, "order_id"), "review_count": reviews}
+    owned_lines = lookup(lines, orders.select("order_id", "customer_id"), "order_id", hot_in=lines)
+    brought = {"order_count": orders, "line_count": owned_lines, "review_count": reviews}
     summary = customers.select("customer_id")
     for name, rows in brought.items():
         summary = summary.join(rows.groupBy("customer_id").agg(F.count("*").alias(name)), "customer_id", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_label
 from tillroll.functions.terms import customer_segment, is_completed, line_revenue
 from tillroll.model import AMOUNT, CORE_TABLES
-from tillroll.operators.joins import lookup
+from tillroll.plans import sales
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.shop import Shop, Source, open_shop, write_partitioned, write_tables
 
@@ -37,13 +37,10 @@ def order_line_fact(spark: SparkSession, source: Source, out_dir: str | None = N
     It is written to ``<out_dir>/order_lines`` with a folder per ``order_month``.
     """
     shop = open_shop(spark, source)
-    customers = shop.customers.select("customer_id", F.col("country").alias("customer_country"), customer_segment())
     orders = shop.orders.select("order_id", "customer_id", "order_date", "status").distinct()
-    orders = lookup(orders, customers, "customer_id", "left")
-    products = shop.products.select("product_id", "category", "cost")
-    # Products are joined first, while the lines are still narrow.
-    lines = lookup(lookup(shop.unique("order_items"), products, "product_id", "left"), orders, "order_id", "left")
-    fact = lines.select(
+    customer = (F.col("country").alias("customer_country"), customer_segment())
+    lines = sales.lines_of(shop, sales.with_customer(shop, orders, *customer, how="left"), how="left")
+    fact = sales.with_product(shop, lines, "category", "cost", how="left").select(
         "order_item_id",
         "order_id",
         "product_id",

@@ -2,99 +2,69 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv_fields import parse_value, split_record, unquote
+from tillroll.functions.terms import any_null
 from tillroll.model import CORE_TABLES, Table
 from tillroll.operators.joins import lookup
-from tillroll.session import apply_defaults
+from tillroll.session import apply_defaults, concurrently
 from tillroll.sources.csv_files import FILE_KEY, RECORD_KEY, RECORD_SCHEMA, read_records
 from tillroll.sources.files import Folder
-from tillroll.sources.scratch import materialize, scratch_path
+from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import landed_path
 
 _TABLE_NAMES = [table.name for table in CORE_TABLES]
 
-# A name has the same type in every table that has it, so one set of columns serves all five.
-_COLUMN_NAMES = list(dict.fromkeys(name for table in CORE_TABLES for name in table.columns))
-
 
 class CsvExports:
-    """The raw records of any number of storefronts' exports, in ``RECORD_SCHEMA``."""
+    """The raw records of any number of storefronts' exports, in ``RECORD_SCHEMA``.
+
+    ``files`` has one row per file: ``missing_columns``, ``extra_columns`` and ``header_ok``, the
+    header's ``width``, and the ``places`` of the table's columns in it.
+    """
 
     def __init__(self, records: DataFrame):
         self._records = records.where(F.col("table_name").isin(_TABLE_NAMES))
-
-    @cached_property
-    def files(self) -> DataFrame:
-        """One row per file: ``missing_columns``, ``extra_columns`` and ``header_ok``, the header's
-        ``width``, and the ``places`` of the columns that it names. Of a repeated name the last counts.
-        """
-        header = F.col("record_text")
-        headers = self._records.where((F.col("record_no") == 0) & (header != ""))
-        columns_of = F.create_map(*(F.lit(part) for t in CORE_TABLES for part in (t.name, list(t.columns))))
-        named = (
-            self._records.select(*FILE_KEY)
-            .distinct()
-            .join(headers, FILE_KEY, "left")
-            .withColumn("names", F.coalesce(F.transform(split_record(header), unquote), F.array()))
-            .withColumn("expected", columns_of[F.col("table_name")])
-        )
-        missing, extra = F.array_except("expected", "names"), F.array_except("names", "expected")
-        places = (f"int(size(names) - nullif(array_position(reverse(names), '{n}'), 0)) AS {n}" for n in _COLUMN_NAMES)
-        return materialize(
-            named.select(
-                *FILE_KEY,
-                F.sort_array(missing).alias("missing_columns"),
-                F.sort_array(extra).alias("extra_columns"),
-                (F.size(missing) + F.size(extra) == 0).alias("header_ok"),
-                F.size("names").alias("width"),
-                F.struct(*map(F.expr, places)).alias("places"),
-            )
-        )
+        self.files = materialize(_read_headers(self._records))
 
     def expected_tables(self) -> DataFrame:
         """Each ``storefront`` with all five ``table_name`` values, delivered or not."""
         return self.files.select("storefront", F.explode(F.lit(_TABLE_NAMES)).alias("table_name")).distinct()
 
-    def scan(self, *tables: Table, skip_bad_headers: bool = False) -> DataFrame:
-        """The tables' non-empty data records with their typed values and their ``problem``, if any.
+    def scan(self, table: Table, *, skip_bad_headers: bool = False) -> DataFrame:
+        """The table's non-empty data records with their typed values and their ``problem``, if any.
 
         After ``bad_header`` or ``field_count`` all values are null, after ``bad_value`` those that
         don't fit. Filter on the values only once they are stored, or Spark parses each record twice.
         """
-        columns = {name: kind for table in tables for name, kind in table.columns.items()}
-        wanted = F.col("table_name").isin([table.name for table in tables])
-        files = self.files.where(wanted & F.col("header_ok") if skip_bad_headers else wanted)
-        records = lookup(self._records.where(wanted).where("record_no != 0 AND record_text != ''"), files, FILE_KEY)
+        of_table = F.col("table_name") == table.name
+        files = self.files.where(of_table & F.col("header_ok") if skip_bad_headers else of_table)
+        records = lookup(self._records.where(of_table).where("record_no != 0 AND record_text != ''"), files, FILE_KEY)
         shaped = records.withColumn("fields", split_record(F.col("record_text"))).withColumn(
             "problem",
             F.when(~F.col("header_ok"), "bad_header").when(F.size("fields") != F.col("width"), "field_count"),
         )
-        fields = {name: F.expr(f"if(problem IS NULL, get(fields, places.{name}), NULL)") for name in columns}
+        fields = {
+            name: F.when(F.isnull("problem"), F.get("fields", F.col("places")[number]))
+            for number, name in enumerate(table.columns)
+        }
         typed = (
             shaped.withColumns(fields)
-            .withColumns({name: unquote(F.col(name)) for name in columns})
-            .withColumns({name: parse_value(F.col(name), kind) for name, kind in columns.items()})
+            .withColumns({name: unquote(F.col(name)) for name in table.columns})
+            .withColumns({name: parse_value(F.col(name), kind) for name, kind in table.columns.items()})
         )
-        unfit = F.expr(" OR ".join(f"places.{name} IS NOT NULL AND {name} IS NULL" for name in columns))
-        problem = F.coalesce("problem", F.when(unfit, "bad_value"))
-        return typed.select(*RECORD_KEY, "record_text", *columns, problem.alias("problem"))
+        problem = F.coalesce("problem", F.when(any_null(table.columns), "bad_value"))
+        return typed.select(*RECORD_KEY, "record_text", *table.columns, problem.alias("problem"))
 
     def scan_all(self, *, keep_text: bool = False) -> dict[str, DataFrame]:
-        """``scan`` of each of the five tables by name. All are parsed in one pass and stored for reuse."""
-        scanned, text = self.scan(*CORE_TABLES), ["record_text"] if keep_text else []
-        path = scratch_path(scanned.sparkSession, "scan")
-        kept = scanned.select(*RECORD_KEY, *text, *_COLUMN_NAMES, "problem")
-        kept.write.partitionBy("table_name").parquet(path)
-        stored = scanned.sparkSession.read.schema(kept.schema).parquet(path)
-        return {
-            t.name: stored.where(F.col("table_name") == t.name).select(*RECORD_KEY, *text, *t.columns, "problem")
-            for t in CORE_TABLES
-        }
+        """``scan`` of each of the five tables by name, stored so that checks and writes share one parse."""
+
+        def store(table: Table) -> DataFrame:
+            return materialize(self.scan(table) if keep_text else self.scan(table).drop("record_text"))
+
+        return dict(zip(_TABLE_NAMES, concurrently(self.files.sparkSession, store, CORE_TABLES)))
 
 
 # What a CSV job reads: a folder of CSV files, a folder of landed tables, or exports that are open.
@@ -113,3 +83,29 @@ def open_exports(spark: SparkSession, source: CsvSource) -> CsvExports:
     if Folder(spark, landed).exists():
         return CsvExports(spark.read.schema(RECORD_SCHEMA).parquet(landed))
     return CsvExports(read_records(spark, source))
+
+
+def _read_headers(records: DataFrame) -> DataFrame:
+    """An absent or empty header names nothing, and of a repeated name the last counts."""
+    header = F.col("record_text")
+    columns_of = F.create_map(*(F.lit(part) for table in CORE_TABLES for part in (table.name, list(table.columns))))
+    named = (
+        records.select(*FILE_KEY)
+        .distinct()
+        .join(records.where((F.col("record_no") == 0) & (header != "")), FILE_KEY, "left")
+        .withColumn("names", F.coalesce(F.transform(split_record(header), unquote), F.array()))
+        .withColumn("expected", columns_of[F.col("table_name")])
+    )
+    missing, extra = F.array_except("expected", "names"), F.array_except("names", "expected")
+
+    def last_place(name: Column) -> Column:
+        return (F.size("names") - F.array_position(F.reverse("names"), name)).cast("int")
+
+    return named.select(
+        *FILE_KEY,
+        F.sort_array(missing).alias("missing_columns"),
+        F.sort_array(extra).alias("extra_columns"),
+        (F.size(missing) + F.size(extra) == 0).alias("header_ok"),
+        F.size("names").alias("width"),
+        F.transform("expected", last_place).alias("places"),
+    )

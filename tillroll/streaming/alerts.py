@@ -148,17 +148,17 @@ def _update_alerts(store: TableStore, events: AppendedTable, changes: DataFrame,
     """Reassess the changed orders, move the clock on, and republish the months that this affects."""
     closes = F.when(is_delete() | F.col("status").isin(*CLOSING_STATUSES), True).when(F.col("status") == "paid", False)
     new_events = changes.select("order_id", "changed_at", closes.alias("closes")).dropna()
-    events.append(new_events, batch)
+    events.append(new_events.distinct(), batch)
     changed = new_events.select("order_id").distinct()
-    judged = materialize(_not_closed_in_time(rows_with_keys(events.read(), new_events, "order_id")))
+    checked = materialize(_not_closed_in_time(rows_with_keys(events.read(), new_events, "order_id")))
 
     last_clock = F.lit(store.note("clock")).cast(TIMESTAMP)
     clock = changes.select(F.greatest(F.max("changed_at"), last_clock).cast("string")).first()[0]
     is_due = F.col("due_at") < F.lit(clock).cast(TIMESTAMP)
     watched = store.read("watched")
     fell_due = watched.where(is_due & (F.col("due_at") >= last_clock))
-    months = store.partitions_of(union_all([judged, fell_due, lookup(watched, changed, "order_id", "left_semi")]))
-    watched = lookup(store.read("watched", months), changed, "order_id", "left_anti").unionByName(judged)
+    months = store.partitions_of(union_all([checked, fell_due, lookup(watched, changed, "order_id", "left_semi")]))
+    watched = lookup(store.read("watched", months), changed, "order_id", "left_anti").unionByName(checked)
     store.publish({"watched": watched, "alerts": watched.where(is_due)}, months, clock=clock)
 
 

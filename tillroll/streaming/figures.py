@@ -9,7 +9,7 @@ from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.money import or_zero, total
 from tillroll.functions.terms import has_valid_rating, is_completed, is_dated, is_returned, line_revenue, mean_rating
 from tillroll.model import ORDER_CHANGES, ORDER_ITEMS, ORDERS, REVIEWS
-from tillroll.operators.joins import lookup, rows_with_keys
+from tillroll.operators.joins import rows_with_keys
 from tillroll.plans import sales
 from tillroll.plans.changes.merge import live_orders, order_store, plan_merge, snapshot_versions
 from tillroll.sources.scratch import materialize, scratch_path
@@ -125,10 +125,10 @@ def stream_sliding_sales(
 
 def _monthly_figures(shop: Shop, lines: DataFrame) -> DataFrame:
     """The orders are narrowed to those of the new lines first, so a small batch never shuffles them all."""
-    wanted = rows_with_keys(shop.orders, lines, "order_id")
-    orders = sales.completed_orders(Shop.of(orders=wanted), month_label("order_date").alias("month"), where=is_dated())
+    batch = Shop.of(order_items=lines, orders=rows_with_keys(shop.orders, lines, "order_id"), products=shop.products)
+    orders = sales.completed_orders(batch, month_label("order_date").alias("month"), where=is_dated())
     return materialize(
-        sales.with_category(shop, lookup(lines, orders, "order_id"))
+        sales.with_product(batch, sales.delivered_lines(batch, orders), "category")
         .groupBy("month", "category")
         .agg(
             F.count("*").alias("line_count"),

@@ -64,9 +64,10 @@ def stream_orders_ingest(
     def load(orders: DataFrame, batch: int) -> None:
         known = Shop.landed(spark, source).customers.select("customer_id", F.lit(True).alias("is_known"))
         fault = F.when(any_null(ORDERS.columns), "missing_value").when(F.isnull("is_known"), "unknown_customer")
-        judged = lookup(orders, known, "customer_id", "left").select(*ORDERS.columns, fault.alias("outcome"))
-        loaded.append(judged.where(F.col("outcome").isNull()).drop("outcome"), batch)
-        quarantine.append(judged.where(F.col("outcome").isNotNull()), batch)
+        matched = lookup(orders, known, "customer_id", "left", hot_in=orders)
+        checked = matched.select(*ORDERS.columns, fault.alias("outcome"))
+        loaded.append(checked.where(F.col("outcome").isNull()).drop("outcome"), batch)
+        quarantine.append(checked.where(F.col("outcome").isNotNull()), batch)
 
     run_stream(first_deliveries(table_stream(spark, source, ORDERS, pace), "order_id"), out_dir, pace, load)
     return loaded.read().withColumn("outcome", F.lit("loaded")).unionByName(quarantine.read())
