@@ -51,13 +51,17 @@ class _Builder:
         orders = [{"order_id": key, **self.order_values()} for key in self.order_ids]
         for row in orders[:4]:
             row["status"] = "paid"
+        changes = [self.order_change(key) for key in range(600)]
+        without_effect = [
+            {"change_id": -row["order_id"], "op": "update", "changed_at": "2026-03-02"} | row for row in orders[-9:]
+        ]
         return {
             "customers": [self.customer(key) for key in self.customer_ids],
             "products": [self.product(key) for key in self.product_ids],
             "orders": self.deliver(orders),
             "order_items": self.deliver([self.line(key, *ids) for key, ids in enumerate(wide + usual)]),
             "reviews": self.deliver([self.review(key) for key in range(700)]),
-            "order_changes": self.deliver([self.order_change(key) for key in range(600)]),
+            "order_changes": self.deliver(changes + without_effect),
             "price_changes": self.deliver([self.price_change(key) for key in range(500)]),
         }
 

@@ -52,10 +52,15 @@ def test_a_files_place_tells_its_storefront_and_table(spark, tmp_path):
 
     assert_same_rows(
         rows_of(read_records(spark, str(root)).dropna()),
-        [(*owner, place.rpartition("/")[2], 0, "header") for place, owner in places.items() if owner],
+        [(*owner, place.removeprefix(f"{owner[0]}/"), 0, "header") for place, owner in places.items() if owner],
     )
 
 
+def test_a_folder_without_any_export_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        csv_header_check(spark, str(tmp_path))
+
+
 def test_a_file_of_zero_bytes_lacks_all_columns(spark, tmp_path):
     folder = tmp_path / "my shop"
     folder.mkdir()

@@ -112,6 +112,7 @@ def test_a_basket_with_the_whole_catalogue_is_counted_without_listing_its_pairs(
         pytest.param([[1, 2, 3, 4]] * 5 + [[item, item + 1] for item in range(10, 90)], id="commonest items win"),
         pytest.param([[item] for item in range(40)] * 9 + [[0, 1, 2], [0, 1, 2]] + [[77, 78]] * 3, id="rare items win"),
         pytest.param([[item, 200 - item] for item in range(60)], id="no pair twice"),
+        pytest.param([[item, item + 1, item + 2] for item in range(0, 90, 3)], id="one small basket wins"),
         pytest.param([[1], [2]], id="no pair"),
     ],
 )

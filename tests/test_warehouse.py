@@ -2,6 +2,7 @@ import csv
 import json
 import math
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from tillroll.model import CORE_TABLES, ORDERS
 from tillroll.plans import warehouse
 from tillroll.plans.quality import dq_fk_orphans
 from tillroll.plans.warehouse.exports import export_csv
-from tillroll.plans.warehouse.layout import OVERSIZED_ORDER, arrange_tables
+from tillroll.plans.warehouse.layout import OVERSIZED_ORDER, arrange_tables, orders_between
 from tillroll.sources.shop import Shop
 
 
@@ -37,9 +38,9 @@ def test_arranged_tables_prune_months_and_join_without_a_shuffle(spread_spark, s
     orders = stored.table("orders")
 
     assert "Exchange" not in final_plan(orders.join(stored.order_items, "order_id"))
-    one_month = orders.where("order_month = '2025-03'").selectExpr("input_file_name()").distinct()
-    assert "PartitionFilters: [isnotnull(order_month" in final_plan(one_month)
-    assert one_month.count() == 4
+    spring = orders_between(stored, date(2025, 3, 10), date(2025, 4, 5))
+    assert "PartitionFilters: [isnotnull(order_month" in final_plan(spring)
+    assert spring.count() == orders.where("order_date >= '2025-03-10' AND order_date < '2025-04-06'").count() > 0
 
 
 def test_an_oversized_order_is_stored_apart_and_counted_in_full(spark, land, out_dir):

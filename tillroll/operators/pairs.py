@@ -89,12 +89,8 @@ def top_pairs(members: DataFrame, k: int) -> DataFrame:
 
     pairs = PairCounter(members, max(floor, 2)).frequent_pairs()
     if floor == 1:
-        # Pairs seen once win by their items alone, and a basket's lowest k pairs all start with its
-        # lowest item.
-        lowest = top_per_group(members, ["basket"], ["item"], k + 1)
-        once = _sorted_baskets(lowest).select(
-            F.get("items", 0).alias("item1"), F.explode(F.slice("items", 2, k)).alias("item2"), F.lit(1)
-        )
+        # Pairs seen once win by their items alone, and a basket's lowest k pairs use only its lowest k + 1 items.
+        once = _pair_narrow(top_per_group(members, ["basket"], ["item"], k + 1)).select("item1", "item2", F.lit(1))
         pairs = pairs.union(once).groupBy("item1", "item2").agg(F.max("together").alias("together"))
     return pairs.orderBy(*ranking).limit(k)
 
@@ -106,15 +102,11 @@ def _park_widest(members: DataFrame, baskets: int) -> DataFrame:
     return marked.select("basket", "item", F.col("rank").isNotNull().alias("parked"))
 
 
-def _sorted_baskets(members: DataFrame) -> DataFrame:
-    """One row per basket. The caller has bounded the number of items in each."""
-    return members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-
-
 def _pair_narrow(members: DataFrame) -> DataFrame:
-    """Pair up baskets of at most ``NARROW_BASKET`` items."""
-    firsts = _sorted_baskets(members).select("basket", "items", F.posexplode("items").alias("place", "item1"))
-    later = F.slice("items", F.col("place") + 2, F.lit(NARROW_BASKET))
+    """Pair up each basket within one row. The caller has bounded its number of items by a small constant."""
+    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    firsts = baskets.select("basket", "items", F.posexplode("items").alias("place", "item1"))
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
     return firsts.select("basket", "item1", F.explode(later).alias("item2"))
 
 

@@ -86,7 +86,7 @@ def _by_popularity(owned: DataFrame, bestsellers: int) -> DataFrame:
 def _affinities(purchases: DataFrame, candidates: DataFrame) -> DataFrame:
     """The ``affinity`` of an ``owned`` product to a candidate. It is a decimal, so its sums are repeatable."""
     members = lookup(purchases, candidates, "product_id", "left_semi").select("order_id", "product_id")
-    pairs = both_ways(PairCounter(members.toDF("basket", "item"), min_baskets=2).frequent_pairs())
+    pairs = both_ways(PairCounter(materialize(members.toDF("basket", "item")), min_baskets=2).frequent_pairs())
     pairs = pairs.toDF("owned", "product_id", "together")
     affinity = (F.col("together") - 1) / (F.col("buyers") + SCEPTICAL_BUYERS)
     rules = lookup(pairs, candidates.select(F.col("product_id").alias("owned"), "buyers"), "owned")

@@ -9,11 +9,13 @@ from tillroll.plans.quality.constraints import (
     dq_rating_range,
     dq_row_counts,
 )
-from tillroll.plans.quality.profile import dq_column_profile, dq_order_rules
+from tillroll.plans.quality.profile import dq_column_profile
+from tillroll.plans.quality.rules import dq_change_rules, dq_order_rules, dq_product_rules
 from tillroll.plans.quality.totals import derive_order_totals, dq_order_totals, repair_order_totals
 
 __all__ = [
     "derive_order_totals",
+    "dq_change_rules",
     "dq_column_profile",
     "dq_duplicate_keys",
     "dq_fk_orphans",
@@ -22,6 +24,7 @@ __all__ = [
     "dq_null_keys",
     "dq_order_rules",
     "dq_order_totals",
+    "dq_product_rules",
     "dq_rating_range",
     "dq_row_counts",
     "repair_order_totals",

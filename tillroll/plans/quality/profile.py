@@ -1,4 +1,4 @@
-"""Looking past the schema: column statistics and the rules that orders are meant to follow."""
+"""Column statistics, for spotting skew, blanks and overlong text before they cause trouble."""
 
 from __future__ import annotations
 
@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import or_zero
-from tillroll.model import CORE_TABLES, MAX_LINES_PER_ORDER, MAX_QUANTITY, STATUSES
+from tillroll.model import CORE_TABLES
 from tillroll.operators.joins import union_all
-from tillroll.plans import sales
 from tillroll.sources.shop import Source, open_shop
 
 
@@ -41,33 +40,6 @@ def dq_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def dq_order_rules(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per order and business rule that it breaks. A comparison with a null breaks none."""
-    shop = open_shop(spark, source)
-    per_product = (
-        shop.order_items.select("order_item_id", "order_id", "product_id", "quantity")
-        .distinct()
-        .groupBy("order_id", "product_id")
-        .agg(F.count("*").alias("lines"), F.bool_or(~F.col("quantity").between(1, MAX_QUANTITY)).alias("odd"))
-    )
-    per_order = per_product.groupBy("order_id").agg(
-        F.sum("lines").alias("lines"),
-        F.bool_or(F.col("product_id").isNotNull() & (F.col("lines") > 1)).alias("repeats_product"),
-        F.bool_or("odd").alias("has_odd_quantity"),
-    )
-    orders = sales.with_customer(shop, shop.unique("orders"), "country", "signup_date", how="left")
-    rules = {
-        "unknown_status": ~F.col("status").isin(*STATUSES),
-        "line_count": ~or_zero("lines").between(1, MAX_LINES_PER_ORDER),
-        "repeated_product": F.col("repeats_product"),
-        "quantity_range": F.col("has_odd_quantity"),
-        "other_country": F.col("shipping_country") != F.col("country"),
-        "before_signup": F.col("order_date") < F.col("signup_date"),
-    }
-    broken = F.array(*(F.when(test, name) for name, test in rules.items()))
-    return orders.join(per_order, "order_id", "left").select("order_id", F.explode(broken).alias("rule")).dropna()
-
-
 def _cells(rows: DataFrame, first_number: int) -> DataFrame:
     """One row per filled cell, so that one scan and one shuffle serve all columns.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,13 @@ def arrange_tables(spark: SparkSession, source: Source, out_dir: str, buckets: i
     return Shop.of(**dict(zip(names, concurrently(spark, write, names))))
 
 
+def orders_between(arranged: Shop, first_day: date, last_day: date) -> DataFrame:
+    """The arranged orders of a range of days. Spark cannot tell the months from the dates, so both are given."""
+    days = (first_day, last_day)
+    in_months = F.col("order_month").between(*(f"{day:%Y-%m}" for day in days))
+    return arranged.table("orders").where(in_months & F.to_date("order_date").between(*days))
+
+
 def _with_oversized_flag(lines: DataFrame, delivered: DataFrame) -> DataFrame:
     """Lines without an order all hash to one bucket too, so they count as oversized."""
     large = materialize(delivered.groupBy("order_id").count().where(F.col("count") > OVERSIZED_ORDER))

@@ -82,7 +82,10 @@ def open_exports(spark: SparkSession, source: CsvSource) -> CsvExports:
     landed = landed_path(source, "csv_records")
     if Folder(spark, landed).exists():
         return CsvExports(spark.read.schema(RECORD_SCHEMA).parquet(landed))
-    return CsvExports(read_records(spark, source))
+    exports = CsvExports(read_records(spark, source))
+    if exports.files.isEmpty():
+        raise FileNotFoundError(f"{source} holds no CSV file of any of the five tables")
+    return exports
 
 
 def _read_headers(records: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ RECORD_SCHEMA = "storefront string, table_name string, file_name string, record_
 DEFAULT_STOREFRONT = "default"
 
 _TABLE_NAMES = "|".join(table.name for table in CORE_TABLES)
-_PLACE = rf"\A(?:([^/]+)/)??({_TABLE_NAMES})(?:[-/][^/]*)?\.csv(?:\.gz|\.bz2)?\z"
+_PLACE = rf"\A(?:([^/]+)/)??(({_TABLE_NAMES})(?:[-/][^/]*)?\.csv(?:\.gz|\.bz2)?)\z"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -108,8 +108,8 @@ def _with_file_key(rows: DataFrame, folder: str) -> DataFrame:
     return placed.where(F.col("place").rlike(_PLACE)).select(
         *rows.columns,
         F.coalesce(storefront, F.lit(DEFAULT_STOREFRONT)).alias("storefront"),
-        F.regexp_extract("place", _PLACE, 2).alias("table_name"),
-        F.substring_index("place", "/", -1).alias("file_name"),
+        F.regexp_extract("place", _PLACE, 3).alias("table_name"),
+        F.regexp_extract("place", _PLACE, 2).alias("file_name"),
     )
 
 
