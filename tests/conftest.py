@@ -17,6 +17,7 @@ def spark(tmp_path_factory) -> SparkSession:
     work = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(work / "checkpoints"),
         "spark.sql.warehouse.dir": str(work / "warehouse"),
         "spark.sql.shuffle.partitions": "8",

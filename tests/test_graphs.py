@@ -52,6 +52,15 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert_same_rows(rows_of(connected_components(spark.createDataFrame(edges, "a int, b int"))), expected)
 
 
+def test_components_join_up_across_tasks_that_each_see_a_few_edges(spread_spark):
+    rng = random.Random(2)
+    # Ids that differ only after a NUL character must stay apart.
+    chains = [[f"{name}\0{place:02d}" for place in rng.sample(range(40), 40)] for name in ("", "é", "z")]
+    edges = [edge for chain in chains for edge in pairwise(chain)]
+    found = connected_components(spread_spark.createDataFrame(edges, "a string, b string"))
+    assert_same_rows(rows_of(found), [(node, min(chain)) for chain in chains for node in chain])
+
+
 def test_pagerank_is_within_tolerance_where_scores_settle_slowest(spark):
     star = [(0, leaf, 1 + leaf % 5) for leaf in range(1, 300)]
     chain = [(a, b, 1 + a % 2 * 500) for a, b in pairwise(range(299, 340))]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.tables import assert_same_rows, rows_of
 from tillroll.operators.as_of import SHORT_HISTORY, as_of_join
-from tillroll.operators.pairs import NARROW_BASKET, PairCounter, top_pairs
+from tillroll.operators.pairs import NARROW_BASKET, RARE_BASKET, PairCounter, top_pairs
 from tillroll.operators.ranking import exact_percentiles
 from tillroll.operators.running import last_of, max_of, sum_of, with_preceding
 from tillroll.operators.similarity import similar_pairs
@@ -48,6 +48,17 @@ def test_running_aggregates_carry_over_from_slice_to_slice(spread_spark, keys):
     assert_same_rows(rows_of(result), expected)
 
 
+@pytest.mark.parametrize("keys", [[*range(40), None], [0, 0, 0, 1, None]], ids=["even", "hot"])
+def test_running_aggregates_are_the_same_with_and_without_slices(spread_spark, keys):
+    rng = random.Random(6)
+    rows = [(rng.choice(keys), place, rng.choice([None, place])) for place in range(300)]
+    frame, value = stored(spread_spark, rows, "key int, place int, value int"), F.col("value")
+    folds = {"total": sum_of(value), "top": max_of(value), "last": last_of(value)}
+
+    always_sliced = with_preceding(frame, ["key"], ["place"], **folds)
+    assert_same_rows(rows_of(with_preceding(frame, ["key"], ["place"], hot_in=frame, **folds)), rows_of(always_sliced))
+
+
 def test_percentiles_are_values_at_exact_positions(spread_spark):
     rng = random.Random(2)
     groups = {"hot": [rng.choice([7, rng.randint(-99, 99)]) for _ in range(500)], None: [3], "two": [2, 1]}
@@ -97,6 +108,32 @@ def test_pair_counts_are_exact_across_narrow_and_wide_baskets(spread_spark, min_
     )
 
 
+@pytest.mark.parametrize("widest", [2 * NARROW_BASKET, RARE_BASKET + 1])
+def test_pair_counts_are_exact_where_wide_baskets_are_rare(spark, widest):
+    rng = random.Random(7)
+    baskets = [rng.sample(range(60), width) for width in [3] * 200 + [NARROW_BASKET + 1]] + [range(widest)]
+    frequent = [(*pair, count) for pair, count in pair_counts(baskets).items() if count >= 3]
+    assert_same_rows(rows_of(PairCounter(members_of(spark, baskets), 3).frequent_pairs()), frequent)
+
+
+def test_top_pairs_keep_scopes_apart_and_count_only_eligible_rows_once(spark):
+    shops = {
+        "settled": [[1, 2, 3, 4]] * 5 + [[item, item + 1] for item in range(10, 90)],
+        "rare items win": [[item] for item in range(40)] * 9 + [[0, 1, 3], [0, 1, 3]] + [[77, 78]] * 3,
+        "wide": [range(70), range(69, 140), range(60, 100), [5, 130]],
+        "no pair twice": [[item, 200 - item] for item in range(60)],
+    }
+    rows = [(shop, n, item) for shop, baskets in shops.items() for n, items in enumerate(baskets) for item in items]
+    members = stored(spark, rows + rows[::3], "shop string, basket int, item int")
+    expected = []
+    for shop, baskets in shops.items():
+        counts = pair_counts({*items} - {2} for items in baskets)
+        expected += [(shop, *pair, counts[pair]) for pair in sorted(counts, key=lambda pair: (-counts[pair], pair))[:3]]
+
+    found = top_pairs(members, 3, ["shop"], eligible=lambda members: members.where("item != 2"))
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_a_basket_with_the_whole_catalogue_is_counted_without_listing_its_pairs(spark):
     # Listing them would take twenty billion rows.
     catalogue = spark.range(200_000).select(F.lit(99).cast("bigint"), "id")

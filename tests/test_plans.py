@@ -9,6 +9,7 @@ from tests.support.plans import final_plan
 from tillroll.operators.joins import lookup, rows_with_keys
 from tillroll.operators.ranking import top_per_group
 from tillroll.operators.running import sum_of, with_preceding
+from tillroll.operators.skew import distinct_within
 from tillroll.plans.reports import monthly_category_revenue
 from tillroll.plans.synthetic.generator import ShopGenerator, ShopSize
 from tillroll.session import apply_defaults
@@ -64,6 +65,16 @@ def test_a_lookup_salts_a_flood_of_copies_that_is_too_small_in_bytes_to_be_split
 
 def test_a_running_total_spreads_a_hot_key(skewed):
     assert largest_task_share(with_preceding(skewed, ["key"], ["value"], earlier=sum_of(F.lit(1)))) < 0.03
+    assert largest_task_share(with_preceding(skewed, ["key"], ["value"], hot_in=skewed, n=sum_of(F.lit(1)))) < 0.03
+
+
+def test_copies_are_dropped_in_the_shuffle_of_the_next_aggregate_unless_a_key_is_hot(cluster, skewed):
+    even = cluster.range(ROWS, numPartitions=8).selectExpr("id % 1000 AS key", "id % 3000 AS value")
+    counts = distinct_within(even, ["key"], hot_in=even).groupBy("key").count()
+
+    assert final_plan(counts).count("Exchange") == 1
+    assert {row["count"] for row in counts.collect()} == {3}
+    assert largest_task_share(distinct_within(skewed, ["key"], hot_in=skewed)) < 0.03
 
 
 def test_the_top_of_a_group_is_taken_before_the_shuffle(skewed):

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillroll.model import AMOUNT, PERCENT
 
+CENT = Decimal("0.01")
+
 
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
@@ -19,9 +21,15 @@ def amount(value: Column | str) -> Column:
     return or_zero(value).cast(AMOUNT)
 
 
+def money_sum(value: Column | str) -> Column:
+    """Aggregate money to an amount, null if all of it is. Whole cents add up faster than wide decimals."""
+    money = F.col(value) if isinstance(value, str) else value
+    return (F.sum((money * 100).cast("bigint")) * CENT).cast(AMOUNT)
+
+
 def total(value: Column | str) -> Column:
-    """Aggregate to a money amount in which nulls add 0."""
-    return amount(F.sum(value))
+    """Aggregate money to an amount in which nulls add 0."""
+    return amount(money_sum(value))
 
 
 def ratio(numerator: Column, denominator: Column, kind: str = AMOUNT) -> Column:

@@ -1,25 +1,36 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node merges into the first node of its neighbourhood, in a freshly hashed order.
-The graph shrinks by a constant factor per pass whatever its shape, so a chain of n nodes takes about
-log n passes. A hub's neighbours are only ever aggregated, never listed.
+In each pass the nodes are put in a freshly hashed order. Every task merges the nodes that its own
+edges connect into the first of them, and a node that several tasks see follows the first of their
+choices. The graph shrinks by at least a constant factor per pass whatever its shape, and much faster
+where a task holds whole neighbourhoods. A hub's edges can lie in any number of tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize, materialize_and_measure
 
+# A task holds this many Arrow batches of edges in memory at a time: by default half a million edges.
+BATCHES_PER_CHUNK = 50
+
+_ENDS = ("one", "other")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an undirected graph with its ``component``: the lowest node connected to it.
 
     ``edges`` has two columns of the same type and no nulls.
     """
-    edges = materialize(edges.toDF("one", "other"))
+    edges = materialize(edges.toDF(*_ENDS).hint("rebalance", "one"))
     merges, remaining = [], True
     while remaining:
         merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
@@ -27,11 +38,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     roots = merges.pop()
     for merge in reversed(merges):
-        followed = lookup(merge, roots.toDF("leader", "root"), "leader", "left")
-        roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
-    roots = materialize(roots)
+        followed = lookup(merge, roots.toDF("leader", "root"), "leader", "left", hot_in=merge)
+        roots = materialize(followed.select("node", F.coalesce("root", "leader").alias("leader")))
     lowest = roots.groupBy("leader").agg(F.min("node").alias("component"))
-    return lookup(roots, lowest, "leader").select("node", "component")
+    return lookup(roots, lowest, "leader", hot_in=roots).select("node", "component")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -42,17 +52,35 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("id"))
+    """Each ``node`` with its ``leader``: the first node, by the seed's hash, that one task sees it connected to."""
+
+    def merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            ends = pa.concat_arrays([batch[end] for end in _ENDS for batch in chunk]).dictionary_encode()
+            codes, draws = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+            draws[codes] = np.concatenate([batch[f"{end}_draw"].to_numpy() for end in _ENDS for batch in chunk])
+            order = np.argsort(draws)
+            # Number the nodes in that order. Hook the higher root of each edge onto the lower, flatten, and repeat.
+            root, tops = np.arange(len(order)), np.argsort(order)[codes].reshape(2, -1)
+            while (tops := tops[:, tops[0] != tops[1]]).size:
+                np.minimum.at(root, tops.max(axis=0), tops.min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+                tops = root[tops]
+            nodes = ends.dictionary.take(order)
+            yield pa.record_batch([nodes, nodes.take(root)], names=["node", "leader"])
 
-    first = F.least(F.min(ranked("neighbour")), ranked("node"))
-    return both_ways(edges).groupBy("node").agg(first["id"].alias("leader"))
+    drawn = edges.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in _ENDS})
+    choices = drawn.mapInArrow(merge_within_task, edges.toDF("node", "leader").schema)
+    ranked = F.struct(F.xxhash64(F.lit(seed), "leader"), "leader")
+    return choices.groupBy("node").agg(F.min(ranked)["leader"].alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges that still join two different leaders, each once."""
-    for end in ("one", "other"):
-        edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), end)
+    led = edges
+    for end in _ENDS:
+        led = lookup(led, leaders.toDF(end, f"{end}_leader"), end, hot_in=edges)
     ends = ("one_leader", "other_leader")
-    contracted = edges.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
+    contracted = led.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
     return contracted.where(F.col("one") != F.col("other")).distinct()

@@ -9,13 +9,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.skew import hot_keys, is_small
 from tillroll.session import shuffle_partitions
 
-# Hot keys are looked for in a sample of this many rows. No key below the share is hot, so there are
-# at most a thousand of them.
-HOT_KEY_SAMPLE = 100_000
-MIN_HOT_SHARE = 0.001
-
 
 def lookup(
     facts: DataFrame,
@@ -40,7 +36,7 @@ def lookup(
       computed copy of its key rules that out.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if hot_in is not None and not _will_be_broadcast(dimension) and (hot := hot_keys(hot_in, keys[0])):
+    if hot_in is not None and not is_small(dimension) and (hot := hot_keys(hot_in, keys[0])):
         salted = _salted(facts, dimension, keys[0], hot)
         return lookup(*salted, [*keys, "_salt"], how, where=where, match_nulls=match_nulls).drop("_salt")
 
@@ -52,15 +48,6 @@ def lookup(
     return facts.join(dimension.drop(*keys), condition, how).drop(*copies.values())
 
 
-def hot_keys(table: DataFrame, key: str) -> list[Any]:
-    """The values of ``key``, null included, that each have more rows than one shuffle task should get."""
-    rows = max(table.count(), 1)
-    fraction = min(1.0, HOT_KEY_SAMPLE / rows)
-    share = max(MIN_HOT_SHARE, 1 / shuffle_partitions(table.sparkSession))
-    counts = table.select(key).sample(fraction, seed=0).groupBy(key).count()
-    return [value for value, _ in counts.where(F.col("count") > share * fraction * rows).collect()]
-
-
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a large stored table whose numeric ``key`` occurs in a smaller one.
 
@@ -75,17 +62,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def _salted(facts: DataFrame, dimension: DataFrame, key: str, hot: list[Any]) -> tuple[DataFrame, DataFrame]:
+def _salted(facts: DataFrame, dimension: DataFrame, key: str, hot: Sequence[Any]) -> tuple[DataFrame, DataFrame]:
     """A hot key's facts get a ``_salt`` by the task that they come from, and its dimension rows every salt."""
-    is_hot = F.col(key).isin(hot) | F.col(key).isNull()
+    is_hot = F.col(key).isin(*hot) | F.col(key).isNull()
     salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
     return (
         facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts)),
         dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
-
-
-def _will_be_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's estimate of the frame's size is within the session's limit for broadcasts."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

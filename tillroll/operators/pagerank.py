@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +13,9 @@ from tillroll.operators.components import both_ways
 from tillroll.operators.joins import lookup, union_all
 from tillroll.sources.scratch import materialize, materialize_and_measure
 
+# Up to this many passes run as one plan, which shuffles the links once for all of them.
+PASSES_PER_PLAN = 6
+
 
 def weighted_pagerank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Each ``node`` with its number of ``neighbours`` and its ``score``. Scores average 1.
@@ -21,38 +28,54 @@ def weighted_pagerank(edges: DataFrame, damping: float, tolerance: float) -> Dat
         raise ValueError("PageRank needs a damping from 0 to below 1 and a tolerance of at least 1e-9")
     links = materialize(both_ways(edges.toDF("one", "other", "weight")))
     nodes, mean_strength = materialize_and_measure(
-        links.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength")),
-        F.coalesce(F.avg("strength"), F.lit(1.0)),
+        links.groupBy("node").agg(F.sum("weight").alias("strength")), F.coalesce(F.avg("strength"), F.lit(1.0))
     )
+    # A link to itself, without a weight, hands a node's own figures on. A pass then reads the one before only once.
+    links = union_all([links, nodes.selectExpr("node", "node AS neighbour")])
     first_guess = 1 - damping + damping * F.col("strength") / mean_strength
     nodes = nodes.withColumns({"guess": first_guess, "last_guess": first_guess})
 
-    too_rough = _may_exceed(tolerance, damping, 0.25 / mean_strength)
-    boost, next_boost = 1.0, 2 / (2 - damping**2)
+    boosts, passes = _boosts(damping), PASSES_PER_PLAN
     while True:
-        nodes, go_on = materialize_and_measure(_step(links, nodes, damping, boost), too_rough)
-        if not go_on:
+        for boost in islice(boosts, passes):
+            nodes = _step(links, nodes, damping, boost)
+        nodes, error = materialize_and_measure(nodes, _error_bound(tolerance, damping, 0.25 / mean_strength))
+        if error is None or error <= tolerance:
             return nodes.select("node", "neighbours", "score")
-        boost, next_boost = next_boost, 4 / (4 - damping**2 * next_boost)
+        shrinkage_per_pass = damping / (1 + math.sqrt(1 - damping**2))
+        passes = min(PASSES_PER_PLAN, math.ceil(math.log(tolerance / error, shrinkage_per_pass)))
+
+
+def _boosts(damping: float) -> Iterator[float]:
+    """The Chebyshev factors by which successive passes overshoot."""
+    yield 1.0
+    boost = 2.0
+    while True:
+        boost = 4 / (4 - damping**2 * boost)
+        yield boost
 
 
 def _step(links: DataFrame, nodes: DataFrame, damping: float, boost: float) -> DataFrame:
     """``score`` is one plain step from the current guess; the next guess overshoots it by ``boost``."""
-    shares = nodes.selectExpr("node AS neighbour", "guess / strength AS share")
-    flows = lookup(links, shares, "neighbour").selectExpr("node", "weight * share AS inflow")
-    figures = ("inflow", "neighbours", "strength", "guess", "last_guess")
-    score, last_guess = 1 - damping + damping * F.col("inflow"), F.col("last_guess")
+    senders = nodes.selectExpr("node AS neighbour", "guess / strength AS share", "guess", "last_guess")
+    weight = F.col("weight")
+    guess, last_guess = (F.max(F.when(weight.isNull(), F.col(name))) for name in ("guess", "last_guess"))
+    score = 1 - damping + damping * F.sum(weight * F.col("share"))
     return (
-        union_all([flows, nodes])
+        lookup(links, senders, "neighbour")
         .groupBy("node")
-        .agg(*(F.sum(name).alias(name) for name in figures))
-        .withColumns({"score": score, "guess": last_guess + boost * (score - last_guess), "last_guess": F.col("guess")})
-        .drop("inflow")
+        .agg(
+            F.count(weight).alias("neighbours"),
+            F.sum(weight).alias("strength"),
+            score.alias("score"),
+            (last_guess + boost * (score - last_guess)).alias("guess"),
+            guess.alias("last_guess"),
+        )
     )
 
 
-def _may_exceed(tolerance: float, damping: float, slack: float) -> Column:
-    """Aggregate to whether some score could still be further than ``tolerance`` from the solution.
+def _error_bound(tolerance: float, damping: float, slack: float) -> Column:
+    """Aggregate to a figure that is at most ``tolerance`` only if every score is that near to the solution.
 
     If the last step moved no node by more than e × (1 - damping) × (1 + slack × strength), then no
     node is off by more than e × (its exact score + slack × strength). That holds for any ``slack``;
@@ -60,4 +83,4 @@ def _may_exceed(tolerance: float, damping: float, slack: float) -> Column:
     """
     score, strength = F.col("score"), F.col("strength")
     e = F.max(F.abs(score - F.col("last_guess")) / (1 + slack * strength)) / (1 - damping)
-    return e * (1 + slack * F.max(strength / F.greatest(score, F.lit(1 - damping))) * (1 + tolerance)) > tolerance
+    return e * (1 + slack * F.max(strength / F.greatest(score, F.lit(1 - damping))) * (1 + tolerance))

@@ -1,6 +1,6 @@
 """Exact counts of the items that share baskets, without listing every pair of a large basket.
 
-The input is a stored table of distinct ``(basket, item)`` rows. Three steps keep the work near linear:
+Three steps keep the work near linear in the ``(basket, item)`` rows:
 
 1. An item in fewer than ``min_baskets`` baskets is in no frequent pair, and is dropped.
 2. Each item is *parked* in its ``min_baskets - 1`` widest baskets, where it proposes no pairs. Two
@@ -8,124 +8,180 @@ The input is a stored table of distinct ``(basket, item)`` rows. Three steps kee
    frequent pair is proposed (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). A basket that
    holds the whole catalogue thus proposes nothing.
 3. Proposed pairs look up their parked baskets, which makes their counts exact.
+
+The columns named as ``scope`` divide the rows into groups that have nothing to do with each other,
+such as storefronts with ids of their own. All groups are counted in one pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup, union_all
-from tillroll.operators.ranking import MAX_PARTIAL_TOP_K, top_per_group
+from tillroll.operators.ranking import MAX_PARTIAL_TOP_K, top_per_group, top_rows
 from tillroll.session import shuffle_partitions
-from tillroll.sources.scratch import materialize, materialize_and_measure
+from tillroll.sources.scratch import materialize
 
 # A basket of up to this many items is paired within its row. Wider ones are cut into tiles this wide.
 NARROW_BASKET = 32
 
+# Baskets of up to this many items are paired within their row too, if they are so rare that they add
+# no more pairs than a table of narrow baskets could have.
+RARE_BASKET = 512
+
+_PAIR = ["item1", "item2"]
+
 
 class PairCounter:
-    """Finds the pairs of items, ``item1`` below ``item2``, that share at least ``min_baskets`` baskets."""
-
-    def __init__(self, members: DataFrame, min_baskets: int):
-        self._min_baskets = min_baskets
-        common = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
-        useful = lookup(members, common, "item", "left_semi", hot_in=members) if min_baskets > 1 else members
-        widths = useful.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > 1)
-        is_wide = F.col("width") > NARROW_BASKET
-        sized = lookup(useful, widths, "basket", hot_in=members)
-        sized, self._any_wide = materialize_and_measure(sized, F.bool_or(is_wide))
-        self._narrow = sized.where(~is_wide)
-        if self._any_wide:
-            self._wide = materialize(_park_widest(sized.where(is_wide), min_baskets - 1))
+    """Finds the pairs of items, ``item1`` below ``item2``, that share at least ``min_baskets`` baskets.
+
+    ``members`` is a stored table of distinct rows.
+    """
+
+    def __init__(self, members: DataFrame, min_baskets: int, scope: Sequence[str] = ()):
+        self._min_baskets, self._scope = min_baskets, scope
+        basket, item = ["basket", *scope], ["item", *scope]
+        useful = members
+        if min_baskets > 1:
+            common = materialize(members.groupBy(item).count().where(F.col("count") >= min_baskets).select(item))
+            useful = lookup(members, common, item, "left_semi", hot_in=members)
+
+        self._narrow, self._wide = useful, None
+        if (wide := _wide_baskets(members, scope)) is not None:
+            self._narrow = lookup(useful, wide, basket, "left_anti", hot_in=members)
+            self._wide = materialize(_park_widest(lookup(useful, wide, basket, hot_in=members), min_baskets - 1, scope))
 
     def frequent_pairs(self) -> DataFrame:
-        """``item1``, ``item2`` and ``together``, the exact number of baskets that hold both."""
-        counts = self._proposed().groupBy("item1", "item2").agg(F.count("*").alias("together"))
-        if self._any_wide and self._min_baskets > 1:
+        """The scope, ``item1``, ``item2`` and ``together``: the exact number of baskets that hold both."""
+        counts = _count_pairs(self._proposed(), self._scope)
+        if self._wide is not None and self._min_baskets > 1:
             counts = materialize(counts)
-            parked = self._parked(counts).select("item1", "item2", F.lit(1).alias("together"))
-            counts = counts.union(parked).groupBy("item1", "item2").agg(F.sum("together").alias("together"))
+            parked = self._parked(counts).withColumn("together", F.lit(1))
+            counts = union_all([counts, parked]).groupBy(*self._scope, *_PAIR).agg(F.sum("together").alias("together"))
         return counts.where(F.col("together") >= self._min_baskets)
 
     def baskets_of(self, frequent_pairs: DataFrame) -> DataFrame:
-        """``basket``, ``item1`` and ``item2`` for each basket that holds one of the frequent pairs."""
-        found = lookup(self._proposed(), frequent_pairs, ["item1", "item2"], "left_semi")
-        return found.unionByName(self._parked(frequent_pairs)) if self._any_wide else found
+        """The scope, ``basket``, ``item1`` and ``item2`` for each basket that holds one of the frequent pairs."""
+        found = lookup(self._proposed(), frequent_pairs, [*_PAIR, *self._scope], "left_semi")
+        return found if self._wide is None else found.unionByName(self._parked(frequent_pairs))
 
     def _proposed(self) -> DataFrame:
         """The pairs that are active together in a basket, once per such basket."""
-        pairs = _pair_narrow(self._narrow)
-        return pairs.unionByName(_pair_in_tiles(self._wide.where(~F.col("parked")))) if self._any_wide else pairs
+        pairs = _pair_in_rows(self._narrow, self._scope)
+        if self._wide is None:
+            return pairs
+        return pairs.unionByName(_pair_in_tiles(self._wide.where(~F.col("parked")), self._scope))
 
     def _parked(self, pairs: DataFrame) -> DataFrame:
         """The baskets of the given pairs in which one item or both are parked."""
+        scope = self._scope
 
         def found_through(own: str, other: str, partners: DataFrame) -> DataFrame:
-            parked = self._wide.where("parked").select("basket", F.col("item").alias(own))
-            partners = partners.select("basket", F.col("item").alias(other))
-            return lookup(pairs.select(own, other), parked, own).join(partners, ["basket", other], "left_semi")
+            parked = self._wide.where("parked").select(*scope, "basket", F.col("item").alias(own))
+            partners = partners.select(*scope, "basket", F.col("item").alias(other))
+            visits = lookup(pairs.select(*scope, own, other), parked, [own, *scope])
+            return visits.join(partners, [*scope, "basket", other], "left_semi")
 
         active = self._wide.where(~F.col("parked"))
         return union_all([found_through("item1", "item2", self._wide), found_through("item2", "item1", active)])
 
 
-def top_pairs(members: DataFrame, k: int) -> DataFrame:
-    """The ``k`` pairs that share the most baskets, ties to the lower items.
+def top_pairs(
+    members: DataFrame,
+    k: int,
+    scope: Sequence[str] = (),
+    eligible: Callable[[DataFrame], DataFrame] = lambda members: members,
+) -> DataFrame:
+    """The ``k`` pairs of each scope that share the most baskets, ties to the lower items.
+
+    ``members`` is a stored table and may hold copies. Only the rows that ``eligible`` keeps count;
+    that test can be costly, so it is put off until the items that can win are known.
 
-    The pairs among the commonest items give a count that every winner must reach. If no other item
-    is in that many baskets they are the winners; otherwise the count prunes the full search.
+    The pairs among the commonest items set a ``floor`` that every winner must reach. If no other item
+    has that many rows they are the winners; otherwise the floor prunes the full search.
     """
-    ranking = [F.desc("together"), "item1", "item2"]
-    commonest = members.groupBy("item").count().orderBy(F.desc("count"), "item").take(NARROW_BASKET + 1)
-    leaders, runner_up = commonest[:NARROW_BASKET], commonest[NARROW_BASKET:]
-    among_leaders = _pair_narrow(members.where(F.col("item").isin([row["item"] for row in leaders])))
-    best, floor = materialize_and_measure(
-        among_leaders.groupBy("item1", "item2").agg(F.count("*").alias("together")).orderBy(*ranking).limit(k),
-        F.when(F.count("*") == k, F.min("together")).otherwise(1),
+    item, ranking = ["item", *scope], [F.desc("together"), *_PAIR]
+    counts = materialize(members.groupBy(item).count())
+
+    def rows_of(items: DataFrame) -> DataFrame:
+        return eligible(lookup(members, items, item, "left_semi", hot_in=members))
+
+    leaders = materialize(top_rows(counts, scope, [F.desc("count"), "item"], NARROW_BASKET))
+    best = materialize(top_rows(_count_pairs(_pair_in_rows(rows_of(leaders), scope), scope), scope, ranking, k))
+    unsettled = (
+        union_all([leaders, best])
+        .groupBy(*scope)
+        .agg(
+            F.when(F.count("together") == k, F.min("together")).otherwise(1).alias("floor"),
+            F.when(F.count("count") == NARROW_BASKET, F.min("count")).alias("reach_of_others"),
+        )
+        .where(F.col("reach_of_others") >= F.col("floor"))
     )
-    if all(row["count"] < floor for row in runner_up):
-        return best.orderBy(*ranking)
+    floor = unsettled.agg(F.min("floor")).first()[0]
+    if floor is None:
+        return top_rows(best, scope, ranking, k)
 
-    pairs = PairCounter(members, max(floor, 2)).frequent_pairs()
+    with_floors = lookup(counts, materialize(unsettled), scope) if scope else counts.withColumn("floor", F.lit(floor))
+    contenders = materialize(rows_of(with_floors.where(F.col("count") >= F.col("floor"))).distinct())
+    found = [best, PairCounter(contenders, max(floor, 2), scope).frequent_pairs()]
     if floor == 1:
         # Pairs seen once win by their items alone, and a basket's lowest k pairs use only its lowest k + 1 items.
-        once = _pair_narrow(top_per_group(members, ["basket"], ["item"], k + 1)).select("item1", "item2", F.lit(1))
-        pairs = pairs.union(once).groupBy("item1", "item2").agg(F.max("together").alias("together"))
-    return pairs.orderBy(*ranking).limit(k)
+        lowest = top_per_group(contenders, ["basket", *scope], ["item"], k + 1)
+        found.append(_pair_in_rows(lowest, scope).withColumn("together", F.lit(1)))
+    pairs = union_all(found).groupBy(*scope, *_PAIR).agg(F.max("together").alias("together"))
+    return top_rows(pairs, scope, ranking, k)
+
+
+def _count_pairs(pairs: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return pairs.groupBy(*scope, *_PAIR).agg(F.count("*").alias("together"))
+
+
+def _wide_baskets(members: DataFrame, scope: Sequence[str]) -> DataFrame | None:
+    """The baskets that must not be paired within a row, with their ``width``; None if there are none."""
+    width = F.col("width")
+    widths = members.groupBy("basket", *scope).agg(F.count("*").alias("width"))
+    middling = F.when(width.between(NARROW_BASKET + 1, RARE_BASKET), width).otherwise(0)
+    are_rare = F.sum(middling * middling) <= NARROW_BASKET * F.sum(width)
+    limit, widest = widths.agg(F.when(are_rare, RARE_BASKET).otherwise(NARROW_BASKET), F.max(width)).first()
+    return materialize(widths.where(width > limit)) if (widest or 0) > limit else None
 
 
-def _park_widest(members: DataFrame, baskets: int) -> DataFrame:
+def _park_widest(members: DataFrame, baskets: int, scope: Sequence[str]) -> DataFrame:
     """Mark each item's widest baskets as ``parked``. Parking fewer than allowed is just as exact."""
-    widest = top_per_group(members, ["item"], [F.desc("width"), "basket"], min(baskets, MAX_PARTIAL_TOP_K))
-    marked = members.join(widest.select("basket", "item", "rank"), ["basket", "item"], "left")
-    return marked.select("basket", "item", F.col("rank").isNotNull().alias("parked"))
+    member = ["basket", "item", *scope]
+    widest = top_per_group(members, ["item", *scope], [F.desc("width"), "basket"], min(baskets, MAX_PARTIAL_TOP_K))
+    marked = members.join(widest.select(*member, "rank"), member, "left")
+    return marked.select(*member, F.col("rank").isNotNull().alias("parked"))
 
 
-def _pair_narrow(members: DataFrame) -> DataFrame:
-    """Pair up each basket within one row. The caller has bounded its number of items by a small constant."""
-    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    firsts = baskets.select("basket", "items", F.posexplode("items").alias("place", "item1"))
+def _pair_in_rows(members: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Pair up each basket within one row. The caller has bounded its distinct items by a small constant."""
+    baskets = members.groupBy(*scope, "basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    firsts = baskets.select("*", F.posexplode("items").alias("place", "item1"))
     later = F.slice("items", F.col("place") + 2, F.size("items"))
-    return firsts.select("basket", "item1", F.explode(later).alias("item2"))
+    return firsts.select(*scope, "basket", "item1", F.explode(later).alias("item2"))
 
 
-def _pair_in_tiles(members: DataFrame) -> DataFrame:
+def _pair_in_tiles(members: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Pair what stays active in wide baskets, two tiles at a time, spread over all tasks."""
-    tile_counts = members.groupBy("basket").agg(F.ceil(F.count("*") / NARROW_BASKET).alias("tiles"))
+    basket = ["basket", *scope]
+    tile_counts = members.groupBy(basket).agg(F.ceil(F.count("*") / NARROW_BASKET).alias("tiles"))
     tiles = (
-        lookup(members, tile_counts, "basket")
-        .groupBy("basket", F.pmod(F.xxhash64("item"), "tiles").alias("tile"))
+        lookup(members, tile_counts, basket)
+        .groupBy(*basket, F.pmod(F.xxhash64("item"), "tiles").alias("tile"))
         .agg(F.collect_list("item").alias("items"))
     )
     meetings = lookup(
         tiles.withColumn("other_tile", F.explode(F.sequence(F.lit(0), "tile"))),
-        tiles.toDF("basket", "other_tile", "other_items"),
-        ["basket", "other_tile"],
-    ).repartition(shuffle_partitions(members.sparkSession), "basket", "tile", "other_tile")
+        tiles.toDF(*basket, "other_tile", "other_items"),
+        [*basket, "other_tile"],
+    ).repartition(shuffle_partitions(members.sparkSession), *basket, "tile", "other_tile")
     return (
         meetings.withColumn("one", F.explode("items"))
         .withColumn("other", F.explode("other_items"))
         .where((F.col("tile") != F.col("other_tile")) | (F.col("one") < F.col("other")))
-        .select("basket", F.least("one", "other").alias("item1"), F.greatest("one", "other").alias("item2"))
+        .select(*basket, F.least("one", "other").alias("item1"), F.greatest("one", "other").alias("item2"))
     )

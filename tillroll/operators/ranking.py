@@ -26,6 +26,13 @@ def top_per_group(
     return frame.withColumn(rank, position).where(F.col(rank) <= k)
 
 
+def top_rows(frame: DataFrame, scope: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first ``k`` rows in order: of each group in ``scope``, or without one of the whole frame."""
+    if not scope:
+        return frame.orderBy(*order).limit(k)
+    return top_per_group(frame, scope, order, k, "_rank").drop("_rank")
+
+
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by ``order``. It is an aggregate, so hot keys shrink before the shuffle."""
     others = [name for name in frame.columns if name not in (*keys, *order)]

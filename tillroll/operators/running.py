@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import or_zero
 from tillroll.operators.joins import lookup
+from tillroll.operators.skew import hot_keys
 from tillroll.sources.scratch import materialize_and_measure
 
 
@@ -52,32 +53,39 @@ def last_of(value: Column) -> Fold:
     )
 
 
-def with_preceding(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
+def with_preceding(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], *, hot_in: DataFrame | None = None, **folds: Fold
+) -> DataFrame:
     """Add one column per fold, computed over the rows of the same key that come before each row.
 
     ``order`` is ascending and should tell a key's rows apart: rows that tie stay in one slice.
-    Without keys the whole frame is one sequence.
+    Without keys the whole frame is one sequence. If the first key has no hot value in ``hot_in``, a
+    stored table that the rows come from, nothing needs slicing and a plain window does the work.
     """
+    nothing_carried = {f"_{name}": F.lit(None) for name in folds}
+
+    def folded(rows: DataFrame, *groups: str) -> DataFrame:
+        earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        results = (
+            fold.merge(F.col(f"_{name}"), fold.in_window(fold.value).over(earlier)).alias(name)
+            for name, fold in folds.items()
+        )
+        return rows.select(*frame.columns, *results)
+
+    if hot_in is not None and not hot_keys(hot_in, keys[0]):
+        return folded(frame.withColumns(nothing_carried), *keys)
+
     # Range bounds come from a sample, so the slices are stored before they are read more than once.
     sliced, last_slice = materialize_and_measure(
         frame.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice", "0 AS _whole"),
         F.max("_slice"),
     )
     keys = list(keys) or ["_whole"]
-    if last_slice:
-        carried = F.broadcast(_carried_into_slices(sliced, keys, order, folds))
-        sliced = lookup(sliced, carried, [*keys, "_slice"], "left", match_nulls=True)
-        sliced = sliced.repartitionById(last_slice + 1, F.col("_slice"))
-    else:
-        sliced = sliced.withColumns({f"_{name}": F.lit(None) for name in folds})
-    earlier = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return sliced.select(
-        *frame.columns,
-        *(
-            fold.merge(F.col(f"_{name}"), fold.in_window(fold.value).over(earlier)).alias(name)
-            for name, fold in folds.items()
-        ),
-    )
+    if not last_slice:
+        return folded(sliced.withColumns(nothing_carried), *keys)
+    carried = F.broadcast(_carried_into_slices(sliced, keys, order, folds))
+    sliced = lookup(sliced, carried, [*keys, "_slice"], "left", match_nulls=True)
+    return folded(sliced.repartitionById(last_slice + 1, F.col("_slice")), *keys, "_slice")
 
 
 def _carried_into_slices(

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.components import both_ways
 from tillroll.operators.joins import lookup
 from tillroll.operators.pairs import PairCounter
 from tillroll.sources.scratch import materialize
@@ -21,6 +22,12 @@ MISS_RATE = 0.01
 # Bands are computed this many to a row, which keeps the generated code small.
 BANDS_PER_ROW = 12
 
+# A larger set is hashed in pieces of about this many members, in as many tasks.
+MEMBERS_PER_PIECE = 10_000
+
+# The number of 64-bit words in the bitmap that sums up a set's members.
+BITMAP_WORDS = 8
+
 
 def similar_pairs(sets: DataFrame, min_size: int, min_similarity: float) -> DataFrame:
     """``item1``, ``item2``, their ``shared`` members and their Jaccard ``similarity``.
@@ -31,27 +38,55 @@ def similar_pairs(sets: DataFrame, min_size: int, min_similarity: float) -> Data
     least_shared = math.ceil(2 * min_size * min_similarity / (1 + min_similarity))
     if least_shared < 2 or min_similarity > 1:
         raise ValueError("The similarity must be at most 1, and with the size must call for two shared members or more")
-    sizes = materialize(sets.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_size))
-    buckets = _buckets(lookup(sets, sizes, "item", "left_semi"), min_similarity, least_shared)
-    proposed = PairCounter(materialize(buckets), min_baskets=1).frequent_pairs()
+    summaries = materialize(_summarise(sets).where(F.col("size") >= min_size))
+    sized = lookup(sets, summaries.select("item", "size"), "item", hot_in=sets)
+    proposed = PairCounter(materialize(_buckets(sized, min_similarity, least_shared)), min_baskets=1).frequent_pairs()
     for side in "12":
-        proposed = lookup(proposed, sizes.toDF(f"item{side}", f"size{side}"), f"item{side}")
+        proposed = lookup(proposed, summaries.toDF(*(f"{name}{side}" for name in summaries.columns)), f"item{side}")
 
-    size1, size2 = F.col("size1"), F.col("size2")
-    smaller, larger = F.when(size1 <= size2, F.col("item1")), F.when(size1 <= size2, F.col("item2"))
-    comparable = proposed.where(F.least(size1, size2) >= min_similarity * F.greatest(size1, size2)).withColumns(
-        {"item": smaller.otherwise(F.col("item2")), "larger": larger.otherwise(F.col("item1"))}
-    )
+    pair = ["item1", "item2", "size1", "size2"]
+    plausible = materialize(proposed.where(_similarity(_most_shared()) >= min_similarity).select(pair))
     return (
-        lookup(comparable, sets, "item")
-        .join(sets.select(F.col("item").alias("larger"), "member"), ["larger", "member"], "left_semi")
-        .groupBy("item1", "item2", size1, size2)
-        .agg(F.count("*").alias("shared"), (F.count("*") / (size1 + size2 - F.count("*"))).alias("similarity"))
+        _shared_members(plausible, sets)
+        .groupBy(pair)
+        .agg(F.count("*").alias("shared"), _similarity(F.count("*")).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
         .drop("size1", "size2")
     )
 
 
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("size1") + F.col("size2") - shared)
+
+
+def _summarise(sets: DataFrame) -> DataFrame:
+    """Each item's ``size``, and a ``bitmap`` in which each of its members sets one bit."""
+    bits = sets.select("item", F.pmod(F.hash("member"), F.lit(64 * BITMAP_WORDS)).alias("bit"))
+    words = (F.expr(f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0))") for word in range(BITMAP_WORDS))
+    return bits.groupBy("item").agg(F.count("*").alias("size"), F.array(*words).alias("bitmap"))
+
+
+def _most_shared() -> Column:
+    """The most members that a pair can share (the bitmap filter of Sandes, Teodoro and Melo, 2020).
+
+    Each bit in which the bitmaps differ stands for a member that only one of the two sets has.
+    """
+    one, other = F.col("bitmap1"), F.col("bitmap2")
+    unshared = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in range(BITMAP_WORDS))
+    return F.least("size1", "size2", F.floor((F.col("size1") + F.col("size2") - unshared) / 2))
+
+
+def _shared_members(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each stored pair once per shared member. The smaller set's members are looked up in the larger set."""
+    involved = both_ways(pairs.select("item1", "item2")).select(F.col("node").alias("item")).distinct()
+    sets = lookup(sets, involved, "item", "left_semi", hot_in=sets)
+    by_size = pairs.selectExpr(
+        "*", "if(size1 <= size2, item1, item2) AS item", "if(size1 <= size2, item2, item1) AS larger"
+    )
+    larger_sets = sets.select(F.col("item").alias("larger"), "member")
+    return lookup(by_size, sets, "item").join(larger_sets, ["larger", "member"], "left_semi")
+
+
 def _buckets(sets: DataFrame, min_similarity: float, least_shared: int) -> DataFrame:
     """Put each item into one ``basket`` per band of two MinHash values.
 
@@ -65,11 +100,12 @@ def _buckets(sets: DataFrame, min_similarity: float, least_shared: int) -> DataF
     meets_in_band = min_similarity**2 * (1 - 1 / least_shared)
     bands = math.log(MISS_RATE) / math.log1p(-meets_in_band)
     code = F.xxhash64("member")
-    rows = sets.select(
-        "item",
-        code.alias("code"),
-        F.when(F.col("member").isin(broadest), 0).otherwise(code.bitwiseAND(0xFFFF)).alias("tag"),
-        F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / BANDS_PER_ROW)))).alias("row"),
+    tag = F.when(F.col("member").isin(broadest), 0).otherwise(code.bitwiseAND(0xFFFF))
+    # With a set's members in one task, the minima shrink it to a few rows before they are shuffled.
+    rows = (
+        sets.select("item", "size", code.alias("code"), tag.alias("tag"))
+        .repartition("item", F.pmod("code", F.ceil(F.col("size") / MEMBERS_PER_PIECE)))
+        .withColumn("row", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / BANDS_PER_ROW)))))
     )
     minima = [f"min(shiftleft(xxhash64(code + row * 1000 + {n}), 16) | tag)" for n in range(2 * BANDS_PER_ROW)]
     paired = ", ".join(f"({first} AS first, {second} AS second)" for first, second in zip(minima[::2], minima[1::2]))

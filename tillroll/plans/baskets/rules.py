@@ -54,19 +54,19 @@ def frequent_itemsets(spark: SparkSession, source: Source, *, min_baskets: int =
     """Every set of two to ``max_size`` products that enough baskets hold, as candidates for bundles.
 
     A larger set is a pair of frequent sets that differ only in their last product. So each size is
-    found by the same pair count as the one before, with sets as the items, and with an order and a
-    common beginning as the basket.
+    found by the same pair count as the one before, held apart for each common beginning.
     """
     members = sales.baskets(open_shop(spark, source))
-    found = []
+    found, beginning = [], []
     for size in range(2, max_size + 1):
-        counter = PairCounter(members, min_baskets)
+        counter = PairCounter(members, min_baskets, scope=beginning)
         pairs = materialize(counter.frequent_pairs())
-        united = F.array("item1", "item2") if size == 2 else F.array_union("item1", "item2")
-        found.append(pairs.select(united, F.lit(size), "together").toDF("product_ids", "set_size", "basket_count"))
+        products = F.array(*beginning, "item1", "item2")
+        found.append(pairs.select(products, F.lit(size), "together").toDF("product_ids", "set_size", "basket_count"))
         if size < max_size:
+            beginning = [*beginning, f"product{size - 1}"]
             holdings = counter.baskets_of(pairs)
-            members = materialize(holdings.select(F.struct("basket", "item1").alias("basket"), united.alias("item")))
+            members = materialize(holdings.withColumnsRenamed({"item1": beginning[-1], "item2": "item"}))
     return union_all(found)
 
 

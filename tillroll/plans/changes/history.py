@@ -10,7 +10,7 @@ from tillroll.functions.terms import is_delete
 from tillroll.operators.joins import lookup, union_all
 from tillroll.operators.ranking import exact_percentiles
 from tillroll.operators.running import last_of, sum_of, with_preceding
-from tillroll.sources.scratch import scratch_path
+from tillroll.sources.scratch import materialize, scratch_path
 from tillroll.sources.shop import Shop, Source, open_shop, write_table
 
 _CHANGE_ORDER = ["changed_at", "change_id"]
@@ -25,13 +25,14 @@ def order_status_history(spark: SparkSession, source: Source, out_dir: str | Non
     shop = open_shop(spark, source)
     changed = shop.order_changes.select("order_id").distinct()
     snapshot = shop.orders.select("order_id", "status").distinct()
-    starts = _state_starts(union_all([_states(shop), lookup(snapshot, changed, "order_id", "left_semi")]))
+    starts = _state_starts(shop, union_all([_states(shop), lookup(snapshot, changed, "order_id", "left_semi")]))
 
     # Each start ends the period before it. One more row, sorted last, stands for the open end.
     ends = with_preceding(
         union_all([starts.withColumn("is_current", F.lit(False)), changed.withColumn("is_current", F.lit(True))]),
         ["order_id"],
         ["is_current", *_CHANGE_ORDER],
+        hot_in=shop.order_changes,
         period=last_of(F.struct("status", F.col("changed_at").alias("valid_from"))),
         version=sum_of(F.lit(1)),
     )
@@ -45,15 +46,17 @@ def order_status_history(spark: SparkSession, source: Source, out_dir: str | Non
 
 def order_status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How often orders moved between two statuses, with the exact median and p90 of the time it took."""
-    starts = _state_starts(_states(open_shop(spark, source)).dropna(subset="status"))
-    neighbours = with_preceding(starts, ["order_id"], _CHANGE_ORDER, origin=last_of(F.struct("status", "changed_at")))
+    shop = open_shop(spark, source)
+    starts = _state_starts(shop, _states(shop).dropna(subset="status"))
+    origin = last_of(F.struct("status", "changed_at"))
+    neighbours = with_preceding(starts, ["order_id"], _CHANGE_ORDER, hot_in=shop.order_changes, origin=origin)
     moves = neighbours.where(F.col("origin").isNotNull()).select(
         "order_id",
         F.col("origin.status").alias("from_status"),
         F.col("status").alias("to_status"),
         seconds_between(F.col("origin.changed_at"), F.col("changed_at")).alias("seconds"),
     )
-    route = ["from_status", "to_status"]
+    moves, route = materialize(moves), ["from_status", "to_status"]
     orders = moves.groupBy(*route).agg(F.count_distinct("order_id").alias("order_count"))
     durations = exact_percentiles(moves, route, "seconds", {"median_seconds": 50, "p90_seconds": 90})
     return durations.join(orders, route).select(
@@ -67,8 +70,8 @@ def _states(shop: Shop) -> DataFrame:
     return shop.order_changes.select("order_id", *_CHANGE_ORDER, status.alias("status")).distinct()
 
 
-def _state_starts(states: DataFrame) -> DataFrame:
+def _state_starts(shop: Shop, states: DataFrame) -> DataFrame:
     """Of each run of equal statuses the first. Rows without a time, from the snapshot, come first."""
     state = F.struct("status")
-    marked = with_preceding(states, ["order_id"], _CHANGE_ORDER, previous=last_of(state))
+    marked = with_preceding(states, ["order_id"], _CHANGE_ORDER, hot_in=shop.order_changes, previous=last_of(state))
     return marked.where(~F.col("previous").eqNullSafe(state)).drop("previous")

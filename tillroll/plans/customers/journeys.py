@@ -20,13 +20,12 @@ from tillroll.sources.shop import Source, open_shop
 
 def customer_order_sequence(spark: SparkSession, source: Source) -> DataFrame:
     """Number each customer's completed orders, with the days since the last one and the spend so far."""
-    orders = sales.completed_orders(
-        open_shop(spark, source), "customer_id", "order_date", "total_amount", where=is_dated() & has_customer()
-    )
+    shop = open_shop(spark, source)
     return with_preceding(
-        orders,
+        sales.completed_orders(shop, "customer_id", "order_date", "total_amount", where=is_dated() & has_customer()),
         ["customer_id"],
         ["order_date", "order_id"],
+        hot_in=shop.orders,
         orders_before=sum_of(F.lit(1)),
         previous_date=max_of(F.col("order_date")),
         spent_before=sum_of(F.col("total_amount")),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +85,12 @@ def loaded_shop(spark: SparkSession, out_dir: str, storefront: str) -> Shop:
     return Shop(lambda table: store.read(table, [storefront]))
 
 
+def loaded_shops(spark: SparkSession, out_dir: str, storefronts: Collection[str] | None = None) -> Shop:
+    """The stored tables of some storefronts, by default all, as a source for the standard reports."""
+    store = storefront_store(spark, out_dir)
+    return Shop(lambda table: store.read(table, storefronts), scope=["storefront"])
+
+
 def _with_outcome(counts: DataFrame, dry_run: bool) -> DataFrame:
     faults = [F.when(F.col("files") == 0, "no_file"), *(F.when(F.col(name) > 0, name) for name in FAULTS)]
     fixed = F.when(F.col("loadable") & F.lit(not dry_run), F.col("wrong_totals")).otherwise(0)

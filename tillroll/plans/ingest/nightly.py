@@ -8,43 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.model import DEFAULT_AS_OF
-from tillroll.operators.joins import union_all
-from tillroll.plans.ingest.load import load_exports, loaded_shop
+from tillroll.plans.ingest.load import load_exports, loaded_shops
 from tillroll.plans.reports.standard import standard_reports
 from tillroll.session import concurrently
 from tillroll.sources.csv_exports import CsvSource
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.store import TableStore
 
-_SEGMENT_REPORT = (
-    "storefront string, customer_segment string, total_orders bigint, unique_customers bigint, "
-    "avg_order_value decimal(18,2), total_revenue decimal(18,2)"
-)
-
 
 def ingest_and_report(
     spark: SparkSession, source: CsvSource, out_dir: str | None = None, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Load the exports, write the ten reports from the stored tables, and return the segment report.
 
-    The reports are tables under ``<out_dir>/reports``, partitioned by storefront. A refused
-    storefront keeps its earlier tables and reports. Both steps replace their output in one go, so
-    a stopped run is simply started again.
+    Each report is one plan for all storefronts, and is kept as a table under ``<out_dir>/reports``,
+    partitioned by storefront. A refused storefront keeps its earlier tables and reports. Both steps
+    replace their output in one go, so a stopped run is simply started again.
     """
     out_dir = out_dir or scratch_path(spark, "nightly")
     store = TableStore(spark, f"{out_dir}/reports", F.col("storefront"), rebalance=False)
     accepted = store.partitions_of(load_exports(spark, source, out_dir).where("loadable"))
-    if not accepted:
-        return spark.createDataFrame([], _SEGMENT_REPORT)
-
-    shops = {storefront: loaded_shop(spark, out_dir, storefront) for storefront in accepted}
+    shops = loaded_shops(spark, out_dir, accepted)
     reports = standard_reports(as_of)
+    results = concurrently(spark, lambda report: report(spark, shops), reports.values())
+    store.publish({name: _storefront_first(rows) for name, rows in zip(reports, results)}, accepted)
+    return store.read("aov_by_segment", accepted)
 
-    def for_all_storefronts(name: str) -> DataFrame:
-        def for_one(storefront: str) -> DataFrame:
-            return reports[name](spark, shops[storefront]).select(F.lit(storefront).alias("storefront"), "*")
-
-        return union_all(concurrently(spark, for_one, shops))
 
-    store.publish(dict(zip(reports, concurrently(spark, for_all_storefronts, reports))), accepted)
-    return store.read("aov_by_segment", accepted)
+def _storefront_first(rows: DataFrame) -> DataFrame:
+    return rows.select("storefront", *rows.drop("storefront").columns)

@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 SCEPTICAL_BUYERS = 5
 MIN_AFFINITY = 0.03
 
+# Affinities are summed as whole multiples of this, which is fast and doesn't depend on the order of the rows.
+AFFINITY_STEP = 1e-6
+
 # The popularity places that one row lists before they are spread over tasks.
 PLACES_PER_ROW = 1000
 
@@ -61,12 +64,13 @@ def recommend_products(
     candidates = materialize(_by_popularity(owned, bestsellers))
     suggested = lookup(owned.toDF("customer_id", "owned"), _affinities(purchases.where("is_past"), candidates), "owned")
     baseline = materialize(_most_bought(owned, candidates, k))
+    score = or_zero("affinity") * AFFINITY_STEP + MIN_AFFINITY / (1 + F.col("place"))
     scored = (
         union_all([suggested, baseline, owned.withColumn("is_owned", F.lit(True))])
         .groupBy(*_PICK)
         .agg(F.sum("affinity").alias("affinity"), F.max("place").alias("place"), F.max("is_owned").alias("is_owned"))
         .where(F.col("is_owned").isNull())
-        .select(*_PICK, "place", (or_zero("affinity") + MIN_AFFINITY / (1 + F.col("place"))).alias("score"))
+        .select(*_PICK, "place", score.alias("score"))
     )
     picks = top_per_group(scored, ["customer_id"], [F.desc("score"), "place"], k, "pick_rank")
     picks = write_table(picks.select("customer_id", "pick_rank", "product_id", "score"), f"{out_dir}/recommendations")
@@ -84,13 +88,13 @@ def _by_popularity(owned: DataFrame, bestsellers: int) -> DataFrame:
 
 
 def _affinities(purchases: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The ``affinity`` of an ``owned`` product to a candidate. It is a decimal, so its sums are repeatable."""
+    """The ``affinity`` of an ``owned`` product to a candidate, in units of ``AFFINITY_STEP``."""
     members = lookup(purchases, candidates, "product_id", "left_semi").select("order_id", "product_id")
     pairs = both_ways(PairCounter(materialize(members.toDF("basket", "item")), min_baskets=2).frequent_pairs())
     pairs = pairs.toDF("owned", "product_id", "together")
     affinity = (F.col("together") - 1) / (F.col("buyers") + SCEPTICAL_BUYERS)
     rules = lookup(pairs, candidates.select(F.col("product_id").alias("owned"), "buyers"), "owned")
-    rules = rules.where(affinity >= MIN_AFFINITY).withColumn("affinity", affinity.cast("decimal(18,6)"))
+    rules = rules.where(affinity >= MIN_AFFINITY).withColumn("affinity", (affinity / AFFINITY_STEP).cast("bigint"))
     return lookup(rules, candidates.select("product_id", "place"), "product_id")
 
 

@@ -12,46 +12,24 @@ from tillroll.functions.terms import any_null, has_valid_rating
 from tillroll.model import CORE_TABLES, Table
 from tillroll.operators.joins import union_all
 from tillroll.plans.quality.totals import dq_order_totals
-from tillroll.sources.shop import Source, open_shop
+from tillroll.sources.shop import Shop, Source, open_shop
 
 
 def dq_row_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """The number of rows in each of the five tables."""
-    shop = open_shop(spark, source)
-    return union_all(
-        shop.table(table.name).select(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
-        for table in CORE_TABLES
-    )
+    """The number of rows in each of the five tables, as a cheap check after a delivery."""
+    return _table_counts(open_shop(spark, source)).select("table_name", "row_count")
 
 
 def dq_null_keys(spark: SparkSession, source: Source) -> DataFrame:
     """For each table with foreign keys, the number of rows in which any of them is null."""
-    shop = open_shop(spark, source)
-    return union_all(
-        shop.table(table.name).select(
-            F.lit(table.name).alias("table_name"),
-            F.count_if(any_null(table.parents)).alias("null_rows"),
-        )
-        for table in CORE_TABLES
-        if table.parents
-    )
+    counts = _table_counts(open_shop(spark, source))
+    return counts.select("table_name", F.col("null_keys").alias("null_rows")).where(F.col("null_rows").isNotNull())
 
 
 def dq_fk_orphans(spark: SparkSession, source: Source) -> DataFrame:
-    """The foreign key values without a parent, null included, and the number of rows behind each.
-
-    Both sides are reduced to their distinct keys before they meet, so a hot key is one row.
-    """
+    """The foreign key values without a parent, null included, and the number of rows behind each."""
     shop = open_shop(spark, source)
-    return union_all(
-        shop.table(table.name)
-        .groupBy(key)
-        .agg(F.count("*").alias("violations"))
-        .join(shop.table(parent).select(key).distinct(), key, "left_anti")
-        .select(_qualified(table, key).alias("fk_column"), _as_text(key), "violations")
-        for table in CORE_TABLES
-        for key, parent in table.parents.items()
-    )
+    return union_all(_missing_parents(shop, table) for table in CORE_TABLES if _children_of(table))
 
 
 def dq_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,15 +69,44 @@ def dq_integrity_report(spark: SparkSession, source: Source) -> DataFrame:
     Foreign keys without orphans are left out.
     """
     shop = open_shop(spark, source)
-    sections = {
-        "row_count": dq_row_counts(spark, shop),
-        "null_keys": dq_null_keys(spark, shop),
-        "orphans": dq_fk_orphans(spark, shop).groupBy("fk_column").sum("violations"),
-        "wrong_totals": dq_order_totals(spark, shop).select(F.lit("orders"), F.count("*")),
-    }
+    counts = _table_counts(shop).unpivot("table_name", ["row_count", "null_keys"], "check_name", "value").dropna()
+    orphans = dq_fk_orphans(spark, shop).groupBy("fk_column").sum("violations")
+    sections = [
+        counts.select("check_name", "table_name", "value"),
+        orphans.select(F.lit("orphans"), "*"),
+        dq_order_totals(spark, shop).select(F.lit("wrong_totals"), F.lit("orders"), F.count("*")),
+    ]
+    return union_all(section.toDF("check_name", "subject", "value") for section in sections)
+
+
+def _table_counts(shop: Shop) -> DataFrame:
+    """Per ``table_name`` its ``row_count`` and its rows with ``null_keys``, which is null without foreign keys."""
     return union_all(
-        section.toDF("subject", "value").select(F.lit(name).alias("check_name"), "subject", "value")
-        for name, section in sections.items()
+        shop.table(table.name).select(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            (F.count_if(any_null(table.parents)) if table.parents else F.lit(None)).alias("null_keys"),
+        )
+        for table in CORE_TABLES
+    )
+
+
+def _children_of(parent: Table) -> list[str]:
+    return [table.name for table in CORE_TABLES if parent.name in table.parents.values()]
+
+
+def _missing_parents(shop: Shop, parent: Table) -> DataFrame:
+    """One aggregate counts each key in the parent and in all its children, so a hot key shrinks before the shuffle."""
+    key, children = parent.key, _children_of(parent)
+    tables = [parent.name, *children]
+    return (
+        union_all(shop.table(name).select(key, F.lit(True).alias(name)) for name in tables)
+        .groupBy(key)
+        .agg(*(F.count(name).alias(name) for name in tables))
+        .where((F.col(parent.name) == 0) | F.col(key).isNull())
+        .unpivot(key, children, "child", "violations")
+        .where(F.col("violations") > 0)
+        .select(F.concat("child", F.lit(f".{key}")).alias("fk_column"), _as_text(key), "violations")
     )
 
 

@@ -13,6 +13,7 @@ from tillroll.model import MAX_LINES_PER_ORDER, MAX_QUANTITY, ORDERS, STATUSES
 from tillroll.operators.joins import lookup, union_all
 from tillroll.operators.ranking import latest_per_key
 from tillroll.operators.running import last_of, with_preceding
+from tillroll.operators.skew import distinct_within
 from tillroll.plans import sales
 from tillroll.sources.shop import Source, open_shop
 
@@ -21,8 +22,7 @@ def dq_order_rules(spark: SparkSession, source: Source) -> DataFrame:
     """One row per order and business rule that it breaks."""
     shop = open_shop(spark, source)
     per_product = (
-        shop.order_items.select("order_item_id", "order_id", "product_id", "quantity")
-        .distinct()
+        distinct_within(shop.order_items.drop("unit_price"), ["order_id"], hot_in=shop.order_items)
         .groupBy("order_id", "product_id")
         .agg(F.count("*").alias("lines"), F.bool_or(~F.col("quantity").between(1, MAX_QUANTITY)).alias("odd"))
     )
@@ -76,7 +76,9 @@ def dq_change_rules(spark: SparkSession, source: Source) -> DataFrame:
     changed = shop.order_changes.select("order_id").distinct()
     snapshot = lookup(shop.orders, changed, "order_id", "left_semi", hot_in=shop.orders).distinct()
     timeline = union_all([changes, snapshot.withColumn("op", F.lit("insert")).select("order_id", state)])
-    steps = with_preceding(timeline, ["order_id"], ["changed_at", "change_id"], before=last_of(F.col("state")))
+    steps = with_preceding(
+        timeline, ["order_id"], ["changed_at", "change_id"], hot_in=shop.order_changes, before=last_of(F.col("state"))
+    )
 
     existed, inserts = F.coalesce("before.exists", F.lit(False)), F.col("op") == "insert"
     rules = {

@@ -15,9 +15,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import total
+from tillroll.functions.money import amount
 from tillroll.model import AMOUNT, CORE_TABLES, DEFAULT_AS_OF, Table
-from tillroll.operators.pairs import top_pairs
 from tillroll.plans import sales
 from tillroll.session import apply_defaults, concurrently
 from tillroll.sources.scratch import materialize, scratch_path
@@ -41,7 +40,7 @@ STANDARD_MEASURES = {
 
 # Views for what plain SQL could only do with a self-join that a very large order would blow up.
 DERIVED_VIEWS: Mapping[str, Callable[[Shop], DataFrame]] = {
-    "top_product_pairs": lambda shop: top_pairs(sales.baskets(shop), 10).toDF("product1_id", "product2_id", "together"),
+    "top_product_pairs": lambda shop: sales.top_product_pairs(shop, k=10),
 }
 
 _OUTCOME_SCHEMA = (
@@ -103,7 +102,7 @@ def sql_report_batch(
                 if statement.mentions(view):
                     derive(shop).createOrReplaceTempView(view)
             result = write_table(session.sql(statement.sql, {"as_of": as_of}), f"{out_dir}/{statement.name}")
-            return "ok", *result.agg(F.count("*"), total(statement.measure or F.lit(0))).first(), None
+            return "ok", *result.agg(F.count("*"), amount(F.sum(statement.measure or F.lit(0)))).first(), None
         except (PySparkException, Py4JJavaError) as error:
             message = str(getattr(error, "java_exception", error)).strip().partition("\n")[0] or type(error).__name__
             log.warning("Statement %s failed: %s", statement.name, message)

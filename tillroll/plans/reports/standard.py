@@ -1,4 +1,8 @@
-"""The ten standard business reports. Every ranking has a full tie-break, so reruns agree."""
+"""The ten standard business reports.
+
+Every ranking has a full tie-break, so reruns agree. Given tables that hold several shops, a report
+serves all of them in one plan, and its rows also carry the columns of the shops' ``scope``.
+"""
 
 from __future__ import annotations
 
@@ -11,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import midnight, month_label, month_start, months_before
-from tillroll.functions.money import or_zero, percent, ratio
+from tillroll.functions.money import money_sum, or_zero, percent, ratio
 from tillroll.functions.terms import customer_segment, is_completed, line_revenue
 from tillroll.model import AMOUNT, DEFAULT_AS_OF, TOTAL_TOLERANCE
-from tillroll.operators.pairs import top_pairs
+from tillroll.operators.joins import union_all
+from tillroll.operators.ranking import top_rows
 from tillroll.plans import sales
-from tillroll.sources.scratch import materialize, materialize_and_measure
-from tillroll.sources.shop import Source, open_shop
+from tillroll.sources.scratch import materialize
+from tillroll.sources.shop import Source, open_shops
 
 # How many times more orders than wanted ``top_orders_detail`` tries first.
 SHORTLIST_FACTOR = 20
@@ -46,15 +51,16 @@ def top_customers_by_spend(
 
     The period has no upper bound, so orders dated after the as-of day count.
     """
-    shop = open_shop(spark, source)
+    shop = open_shops(spark, source)
     recent = F.col("order_date") >= midnight(months_before(as_of, months))
     spend = (
         sales.completed_orders(shop, "customer_id", "total_amount", where=recent)
-        .groupBy("customer_id")
-        .agg(F.sum("total_amount").cast(AMOUNT).alias("total_spend"), F.count("*").alias("order_count"))
+        .groupBy(shop.keyed("customer_id"))
+        .agg(money_sum("total_amount").alias("total_spend"), F.count("*").alias("order_count"))
     )
-    customers = shop.customers.select("customer_id", "name", "email", "country")
-    return customers.join(spend, "customer_id").orderBy(F.desc("total_spend"), "customer_id").limit(k)
+    customers = shop.customers.select(shop.keyed("customer_id", "name", "email", "country"))
+    spenders = customers.join(spend, shop.keyed("customer_id"))
+    return top_rows(spenders, shop.scope, [F.desc("total_spend"), "customer_id"], k)
 
 
 def monthly_category_revenue(
@@ -64,15 +70,15 @@ def monthly_category_revenue(
 
     The period starts on a day and not with a month, so its first month is usually partial.
     """
-    shop = open_shop(spark, source)
+    shop = open_shops(spark, source)
     recent = F.col("order_date") >= midnight(months_before(as_of, months))
     orders = sales.completed_orders(shop, month_start("order_date").alias("month"), where=recent)
     return (
         sales.with_product(shop, sales.lines_of(shop, orders), "category")
-        .groupBy("month", "category")
-        .agg(F.sum(line_revenue()).cast(AMOUNT).alias("revenue"))
+        .groupBy(shop.keyed("month", "category"))
+        .agg(money_sum(line_revenue()).alias("revenue"))
         .withColumn("month", month_label("month"))
-        .orderBy(F.desc("month"), F.desc("revenue"), F.asc_nulls_last("category"))
+        .orderBy(*shop.scope, F.desc("month"), F.desc("revenue"), F.asc_nulls_last("category"))
     )
 
 
@@ -81,43 +87,43 @@ def product_pairs(spark: SparkSession, source: Source, *, k: int = 10) -> DataFr
 
     A pair counts once per order. Pairs are told apart by id, the lower first, and shown by name.
     """
-    shop = open_shop(spark, source)
-    pairs = top_pairs(sales.baskets(shop), k)
+    shop = open_shops(spark, source)
+    pairs = sales.top_product_pairs(shop, k)
     for side in "12":
-        names = shop.products.select("product_id", "name").toDF(f"item{side}", f"product{side}_name")
-        pairs = names.join(F.broadcast(pairs), f"item{side}")  # at most k rows
-    ranked = pairs.orderBy(F.desc("together"), "item1", "item2").limit(k)
-    return ranked.select("product1_name", "product2_name", F.col("together").alias("times_bought_together"))
+        product = {"product_id": f"product{side}_id", "name": f"product{side}_name"}
+        names = shop.products.select(shop.keyed(*product)).withColumnsRenamed(product)
+        pairs = names.join(F.broadcast(pairs), shop.keyed(f"product{side}_id"))  # at most k rows per shop
+    ranked = top_rows(pairs, shop.scope, [F.desc("together"), "product1_id", "product2_id"], k)
+    return ranked.select(shop.keyed("product1_name", "product2_name", F.col("together").alias("times_bought_together")))
 
 
 def top_rated_products(spark: SparkSession, source: Source, *, min_reviews: int = 10, k: int = 10) -> DataFrame:
     """The best-rated products among those with enough valid reviews, ranked by the rounded mean."""
-    shop = open_shop(spark, source)
-    return (
-        shop.products.select("product_id", "name", "category")
-        .join(sales.product_ratings(shop), "product_id", "left")
+    shop = open_shops(spark, source)
+    rated = (
+        shop.products.select(shop.keyed("product_id", "name", "category"))
+        .join(sales.product_ratings(shop), shop.keyed("product_id"), "left")
         .withColumn("review_count", or_zero("review_count"))
         .where(F.col("review_count") >= min_reviews)
-        .orderBy(F.desc("avg_rating"), F.desc("review_count"), "product_id")
-        .limit(k)
     )
+    return top_rows(rated, shop.scope, [F.desc("avg_rating"), F.desc("review_count"), "product_id"], k)
 
 
 def cohort_repeat_rate(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each signup month's customers with more than one completed order, latest first."""
-    shop = open_shop(spark, source)
-    orders = sales.completed_orders(shop, "customer_id").groupBy("customer_id").count()
+    shop = open_shops(spark, source)
+    orders = sales.completed_orders(shop, "customer_id").groupBy(shop.keyed("customer_id")).count()
     repeaters = F.count_if(F.col("count") > 1)
     return (
-        shop.customers.join(orders, "customer_id", "left")
-        .groupBy(month_start("signup_date").alias("cohort_month"))
+        shop.customers.join(orders, shop.keyed("customer_id"), "left")
+        .groupBy(shop.keyed(month_start("signup_date").alias("cohort_month")))
         .agg(
             F.count("*").alias("total_customers"),
             repeaters.alias("repeat_customers"),
             percent(repeaters, F.count("*")).alias("repeat_rate_pct"),
         )
         .withColumn("cohort_month", month_label("cohort_month"))
-        .orderBy(F.desc("cohort_month"))
+        .orderBy(*shop.scope, F.desc("cohort_month"))
     )
 
 
@@ -128,57 +134,56 @@ def order_total_mismatches(
 
     Orders without priced lines have nothing to compare with; ``dq_order_totals`` finds those.
     """
-    orders = sales.orders_with_line_totals(open_shop(spark, source), "customer_id", "order_date")
+    shop = open_shops(spark, source)
+    orders = sales.orders_with_line_totals(shop, "customer_id", "order_date")
     difference = F.abs(F.col("total_amount") - F.col("line_total"))
     return (
         orders.where(difference > F.lit(tolerance))
         .select(
-            "order_id",
-            "customer_id",
-            "order_date",
+            *shop.keyed("order_id", "customer_id", "order_date"),
             F.col("total_amount").alias("order_total"),
             F.col("line_total").cast(AMOUNT).alias("calculated_total"),
             difference.cast(AMOUNT).alias("difference"),
         )
-        .orderBy(F.desc("difference"), "order_id")
+        # A sort reads its input twice. This shuffle keeps that from redoing the join of all orders.
+        .hint("rebalance")
+        .orderBy(*shop.scope, F.desc("difference"), "order_id")
     )
 
 
 def product_return_rate(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
     """The products with the highest share of returned orders, among orders of any status."""
-    shop = open_shop(spark, source)
-    returned = sales.product_returns(shop).where(F.col("returned_orders") > 0)
-    return (
-        shop.products.select("product_id", "name", "category")
-        .join(returned, "product_id")
+    shop = open_shops(spark, source)
+    returned = (
+        shop.products.select(shop.keyed("product_id", "name", "category"))
+        .join(sales.product_returns(shop).where(F.col("returned_orders") > 0), shop.keyed("product_id"))
         .withColumn("return_rate_pct", percent(F.col("returned_orders"), F.col("total_orders")))
-        .orderBy(F.desc("return_rate_pct"), F.desc("returned_orders"), "product_id")
-        .limit(k)
     )
+    return top_rows(returned, shop.scope, [F.desc("return_rate_pct"), F.desc("returned_orders"), "product_id"], k)
 
 
 def aov_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """The average completed order of premium and of regular customers, the higher first."""
-    shop = open_shop(spark, source)
+    shop = open_shops(spark, source)
     buyers = (
         sales.completed_orders(shop, "customer_id", "total_amount")
-        .groupBy("customer_id")
+        .groupBy(shop.keyed("customer_id"))
         .agg(
             F.count("*").alias("orders"),
             F.count("total_amount").alias("priced_orders"),
-            F.sum("total_amount").cast(AMOUNT).alias("spend"),
+            money_sum("total_amount").alias("spend"),
         )
     )
     return (
-        buyers.join(shop.customers, "customer_id")
-        .groupBy(customer_segment())
+        buyers.join(shop.customers, shop.keyed("customer_id"))
+        .groupBy(shop.keyed(customer_segment()))
         .agg(
             F.sum("orders").alias("total_orders"),
             F.count("*").alias("unique_customers"),
-            ratio(F.sum("spend"), F.sum("priced_orders")).alias("avg_order_value"),
-            F.sum("spend").cast(AMOUNT).alias("total_revenue"),
+            ratio(money_sum("spend"), F.sum("priced_orders")).alias("avg_order_value"),
+            money_sum("spend").alias("total_revenue"),
         )
-        .orderBy(F.desc("avg_order_value"), "customer_segment")
+        .orderBy(*shop.scope, F.desc("avg_order_value"), "customer_segment")
     )
 
 
@@ -189,26 +194,25 @@ def category_yoy_growth(
 
     A category that sold nothing this year has null growth and ranks last.
     """
-    shop = open_shop(spark, source)
+    shop = open_shops(spark, source)
     start, end = midnight(date(as_of.year - 1, 1, 1)), midnight(date(as_of.year + 1, 1, 1))
     both_years = (F.col("order_date") >= start) & (F.col("order_date") < end)
     orders = sales.completed_orders(shop, F.year("order_date").alias("year"), where=both_years)
     years = {"current_year_revenue": as_of.year, "previous_year_revenue": as_of.year - 1}
     per_product = (
         sales.lines_of(shop, orders)
-        .groupBy("product_id")
-        .agg(*(F.sum(F.when(F.col("year") == year, line_revenue())).alias(name) for name, year in years.items()))
+        .groupBy(shop.keyed("product_id"))
+        .agg(*(money_sum(F.when(F.col("year") == year, line_revenue())).alias(name) for name, year in years.items()))
     )
     current, previous = map(F.col, years)
-    return (
-        per_product.join(shop.products, "product_id")
-        .groupBy("category")
-        .agg(*(F.sum(name).cast(AMOUNT).alias(name) for name in years))
+    growth = (
+        per_product.join(shop.products, shop.keyed("product_id"))
+        .groupBy(shop.keyed("category"))
+        .agg(*(money_sum(name).alias(name) for name in years))
         .where(previous > 0)
         .withColumn("yoy_growth_pct", percent(current - previous, previous, AMOUNT))
-        .orderBy(F.desc("yoy_growth_pct"), F.asc_nulls_last("category"))
-        .limit(k)
     )
+    return top_rows(growth, shop.scope, [F.desc("yoy_growth_pct"), F.asc_nulls_last("category")], k)
 
 
 def top_orders_detail(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
@@ -218,39 +222,36 @@ def top_orders_detail(spark: SparkSession, source: Source, *, k: int = 10) -> Da
     names are listed for ``k`` orders only. A shortlist of the largest orders nearly always holds
     them, and then no large table is shuffled; if it doesn't, all orders are searched.
     """
-    shop = open_shop(spark, source)
-    completed, ranking = shop.orders.where(is_completed()), [F.desc("total_amount"), "order_id"]
+    shop = open_shops(spark, source)
+    order, ranking = shop.keyed("order_id"), [F.desc("total_amount"), "order_id"]
+    completed = shop.orders.where(is_completed())
 
-    def best_of(orders: DataFrame) -> tuple[DataFrame, int]:
+    def best_of(orders: DataFrame) -> DataFrame:
         lines = sales.with_product(shop, sales.delivered_lines(shop, orders))
-        filled = orders.join(lines.select("order_id").distinct(), "order_id", "left_semi")
+        filled = orders.join(lines.select(order).distinct(), order, "left_semi")
         eligible = sales.with_customer(shop, filled, "name", "email", "country")
-        return materialize_and_measure(eligible.orderBy(*ranking).limit(k), F.count("*"))
+        return materialize(top_rows(eligible, shop.scope, ranking, k))
 
-    winners, found = best_of(materialize(completed.orderBy(*ranking).limit(SHORTLIST_FACTOR * k).distinct()))
-    if found < k:
-        winners, _ = best_of(completed.distinct())
+    shortlist = materialize(top_rows(completed, shop.scope, ranking, SHORTLIST_FACTOR * k).distinct())
+    winners = best_of(shortlist)
+    places = union_all([shortlist, winners.withColumn("won", F.lit(True))]).groupBy(*shop.scope)
+    if not places.agg(F.count("won").alias("filled")).where(F.col("filled") < k).isEmpty():
+        winners = best_of(completed.distinct())
 
-    lines = sales.lines_of(shop, winners.select("order_id"))
     contents = (
-        sales.with_product(shop, lines, "name")
-        .groupBy("order_id")
+        sales.with_product(shop, sales.lines_of(shop, winners.select(order)), "name")
+        .groupBy(order)
         .agg(
             F.expr("listagg(name, ', ') WITHIN GROUP (ORDER BY order_item_id)").alias("product_names"),
             F.count_distinct("product_id").alias("product_count"),
         )
     )
-    return (
-        winners.join(contents, "order_id")
-        .select(
-            "order_id",
-            *(F.col(name).alias(f"customer_{name}") for name in ("name", "email", "country")),
-            "product_names",
-            "product_count",
-            "order_date",
-            "status",
-            F.col("total_amount").alias("order_total"),
-        )
-        .orderBy(F.desc("order_total"), "order_id")
-        .limit(k)
+    return top_rows(winners.join(contents, order), shop.scope, ranking, k).select(
+        *order,
+        *(F.col(name).alias(f"customer_{name}") for name in ("name", "email", "country")),
+        "product_names",
+        "product_count",
+        "order_date",
+        "status",
+        F.col("total_amount").alias("order_total"),
     )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.terms import has_valid_rating, is_completed, is_returned, line_revenue, mean_rating
 from tillroll.operators.joins import lookup
+from tillroll.operators.pairs import top_pairs
+from tillroll.operators.skew import distinct_within
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop
 
@@ -14,12 +16,12 @@ from tillroll.sources.shop import Shop
 def completed_orders(shop: Shop, *columns: Column | str, where: Column | None = None) -> DataFrame:
     """``order_id`` and the given columns of each completed order that meets ``where``."""
     wanted = is_completed() if where is None else is_completed() & where
-    return shop.orders.where(wanted).select("order_id", *columns).distinct()
+    return shop.orders.where(wanted).select(shop.keyed("order_id", *columns)).distinct()
 
 
 def delivered_lines(shop: Shop, orders: DataFrame, how: str = "inner") -> DataFrame:
     """The lines of the given orders with those orders' columns, copies included."""
-    return lookup(shop.order_items, orders, "order_id", how, hot_in=shop.order_items)
+    return lookup(shop.order_items, orders, shop.keyed("order_id"), how, hot_in=shop.order_items)
 
 
 def lines_of(shop: Shop, orders: DataFrame, how: str = "inner") -> DataFrame:
@@ -33,12 +35,14 @@ def lines_of(shop: Shop, orders: DataFrame, how: str = "inner") -> DataFrame:
 
 def with_product(shop: Shop, lines: DataFrame, *columns: Column | str, how: str = "inner") -> DataFrame:
     """Add columns of the product to order lines. By default, lines of unknown products are dropped."""
-    return lookup(lines, shop.products.select("product_id", *columns), "product_id", how, hot_in=shop.order_items)
+    products = shop.products.select(shop.keyed("product_id", *columns))
+    return lookup(lines, products, shop.keyed("product_id"), how, hot_in=shop.order_items)
 
 
 def with_customer(shop: Shop, orders: DataFrame, *columns: Column | str, how: str = "inner") -> DataFrame:
     """Add columns of the customer to orders. By default, orders of unknown customers are dropped."""
-    return lookup(orders, shop.customers.select("customer_id", *columns), "customer_id", how, hot_in=shop.orders)
+    customers = shop.customers.select(shop.keyed("customer_id", *columns))
+    return lookup(orders, customers, shop.keyed("customer_id"), how, hot_in=shop.orders)
 
 
 def categorised_products(shop: Shop) -> DataFrame:
@@ -57,30 +61,52 @@ def baskets(shop: Shop) -> DataFrame:
     return materialize(with_product(shop, members).toDF("basket", "item"))
 
 
+def top_product_pairs(shop: Shop, k: int) -> DataFrame:
+    """The ``k`` pairs of products that share the most ``baskets``, and in how many they are ``together``.
+
+    Only the lines of products that can be among the winners are joined to their orders.
+    """
+    known = shop.products.select(shop.keyed(F.col("product_id").alias("item")))
+    completed = completed_orders(shop).withColumnRenamed("order_id", "basket")
+    lines = shop.order_items.select(shop.keyed(F.col("order_id").alias("basket"), F.col("product_id").alias("item")))
+
+    def in_baskets(members: DataFrame) -> DataFrame:
+        members = lookup(members, known, shop.keyed("item"), "left_semi", hot_in=lines)
+        return lookup(members, completed, shop.keyed("basket"), "left_semi", hot_in=lines)
+
+    pairs = top_pairs(lines, k, shop.scope, eligible=in_baskets)
+    return pairs.withColumnsRenamed({"item1": "product1_id", "item2": "product2_id"})
+
+
 def line_totals(shop: Shop) -> DataFrame:
     """Per ``order_id`` the number of ``priced_lines`` and their ``line_total``, null without any."""
-    lines = shop.order_items.select("order_item_id", "order_id", "quantity", "unit_price").dropna().distinct()
-    return lines.groupBy("order_id").agg(
-        F.count("*").alias("priced_lines"), F.sum(line_revenue()).alias("line_total")
+    order = shop.keyed("order_id")
+    lines = shop.order_items.select(*order, "order_item_id", "quantity", "unit_price").dropna()
+    return (
+        distinct_within(lines, order, hot_in=shop.order_items)
+        .groupBy(order)
+        .agg(F.count("*").alias("priced_lines"), F.sum(line_revenue()).alias("line_total"))
     )
 
 
 def orders_with_line_totals(shop: Shop, *columns: str) -> DataFrame:
     """Each order's ``total_amount`` and given columns beside its ``line_totals``, null without lines."""
-    orders = shop.orders.select("order_id", "total_amount", *columns).distinct()
-    return orders.join(line_totals(shop), "order_id", "left")
+    order = shop.keyed("order_id")
+    orders = distinct_within(shop.orders.select(*order, "total_amount", *columns), order, hot_in=shop.orders)
+    return orders.join(line_totals(shop), order, "left")
 
 
 def product_ratings(shop: Shop) -> DataFrame:
     """Per ``product_id`` the ``review_count`` and ``avg_rating`` of its reviews with a valid rating."""
-    reviews = shop.reviews.where(has_valid_rating()).select("review_id", "product_id", "rating").distinct()
-    return reviews.groupBy("product_id").agg(F.count("*").alias("review_count"), mean_rating().alias("avg_rating"))
+    product = shop.keyed("product_id")
+    reviews = shop.reviews.where(has_valid_rating()).select("review_id", *product, "rating").distinct()
+    return reviews.groupBy(product).agg(F.count("*").alias("review_count"), mean_rating().alias("avg_rating"))
 
 
 def product_returns(shop: Shop) -> DataFrame:
     """Per ``product_id`` the known orders that hold it (``total_orders``) and its ``returned_orders``."""
-    orders = shop.orders.select("order_id", is_returned().alias("returned")).distinct()
-    holdings = delivered_lines(shop, orders).select("order_id", "product_id", "returned").distinct()
-    return holdings.groupBy("product_id").agg(
+    orders = shop.orders.select(shop.keyed("order_id", is_returned().alias("returned"))).distinct()
+    holdings = delivered_lines(shop, orders).select(*orders.columns, "product_id").distinct()
+    return holdings.groupBy(shop.keyed("product_id")).agg(
         F.count("*").alias("total_orders"), F.count_if("returned").alias("returned_orders")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import Draws
+from tillroll.functions.money import CENT
 from tillroll.model import DEFAULT_AS_OF, MAX_LINES_PER_ORDER, MAX_QUANTITY, PRICE, TIMESTAMP
 from tillroll.plans.synthetic import vocabulary
 from tillroll.sources.shop import Shop
@@ -188,4 +189,4 @@ class ShopGenerator:
 
 
 def _money(cents: Column) -> Column:
-    return (cents * Decimal("0.01")).cast(PRICE)
+    return (cents * CENT).cast(PRICE)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.functions.terms import premium_flag
@@ -18,10 +18,15 @@ class Shop:
 
     Customers and products hold each key once. All other rows are delivered at least once, so rows
     with equal keys are copies, and jobs drop them after narrowing to the columns they need.
+
+    The tables can also hold several shops with ids of their own. ``scope`` then names the columns
+    that tell the shops apart, and the standard reports give their result for each of them.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], scope: Sequence[str] = ()):
+        self.scope = tuple(scope)
         self._open_table = cache(open_table)
+        self._typed = cache(self._with_standard_types)
 
     @classmethod
     def landed(cls, spark: SparkSession, folder: str) -> Shop:
@@ -38,16 +43,17 @@ class Shop:
         """Tables given as DataFrames. Only those that a job reads are needed."""
         return cls(frames.__getitem__)
 
+    def keyed(self, *columns: Column | str) -> list[Column | str]:
+        """The columns and the scope: what to select, join or group by so that shops never mix."""
+        return [*columns, *self.scope]
+
     def table(self, name: str) -> DataFrame:
         """The table exactly as it is held."""
         return self._open_table(name)
 
     def typed(self, name: str) -> DataFrame:
         """The table's standard columns, with the premium flag as a boolean."""
-        rows = self.table(name).select(*TABLES[name].columns)
-        if ("is_premium", "string") in rows.dtypes:
-            return rows.withColumn("is_premium", premium_flag())
-        return rows
+        return self._typed(name)
 
     def unique(self, name: str) -> DataFrame:
         """The typed table with every row once."""
@@ -81,13 +87,27 @@ class Shop:
     def price_changes(self) -> DataFrame:
         return self.typed("price_changes")
 
+    def _with_standard_types(self, name: str) -> DataFrame:
+        rows = self.table(name).select(self.keyed(*TABLES[name].columns))
+        if ("is_premium", "string") in rows.dtypes:
+            return rows.withColumn("is_premium", premium_flag())
+        return rows
+
 
 # What a job reads: a folder of landed tables, or tables that are already open.
 Source = str | Shop
 
 
 def open_shop(spark: SparkSession, source: Source) -> Shop:
-    """The shop behind a job's ``source`` argument, in a session that is ready for the job."""
+    """The single shop behind a job's ``source`` argument, in a session that is ready for the job."""
+    shop = open_shops(spark, source)
+    if shop.scope:
+        raise ValueError(f"This job reads one shop at a time, but the tables are divided by {', '.join(shop.scope)}")
+    return shop
+
+
+def open_shops(spark: SparkSession, source: Source) -> Shop:
+    """Like ``open_shop``, for a job that keeps the shops of a ``scope`` apart."""
     apply_defaults(spark)
     return source if isinstance(source, Shop) else Shop.landed(spark, source)
 

@@ -127,13 +127,13 @@ def _add_spells(store: TableStore, new: DataFrame, batch: int) -> None:
 
 
 def _join_spells(spells: DataFrame) -> DataFrame:
-    """Join each customer's spells that overlap or lie within ``BURST_GAP`` of each other."""
+    """Join each customer's stored spells that overlap or lie within ``BURST_GAP`` of each other."""
     keys, order = ["customer_id"], ["first_order_at", "order_id"]
     begins = F.col("first_order_at")
-    reached = with_preceding(spells, keys, order, busy_until=max_of(F.col("last_order_at")))
+    reached = with_preceding(spells, keys, order, hot_in=spells, busy_until=max_of(F.col("last_order_at")))
     opens = F.when(F.col("busy_until").isNull() | (begins > F.col("busy_until") + BURST_GAP), begins)
     return (
-        with_preceding(reached, keys, order, opened=max_of(opens))
+        with_preceding(reached, keys, order, hot_in=spells, opened=max_of(opens))
         .groupBy("customer_id", F.coalesce(opens, "opened").alias("first_order_at"))
         .agg(
             F.max("last_order_at").alias("last_order_at"),
