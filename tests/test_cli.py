@@ -22,6 +22,8 @@ def test_generate_load_and_report(spark, tmp_path, capsys):
     assert main(["top_customers_by_spend", warehouse, *options]) == 0
     assert spark.read.parquet(result).count() == 3
     assert "total_spend" in capsys.readouterr().out
+    assert main(["aov_by_segment", warehouse, "--all-storefronts"]) == 0
+    assert "default" in capsys.readouterr().out
 
 
 def test_a_refused_export_or_a_failed_statement_ends_with_status_1(tmp_path, land, out_dir):

@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from tests.support.tables import assert_same_rows, query, rows_of
+from tests.support.tables import assert_same_rows, line, order, query, rows_of
 from tillroll.operators.communities import modularity_communities
 from tillroll.operators.components import connected_components
 from tillroll.operators.pagerank import weighted_pagerank
@@ -86,11 +86,23 @@ def test_product_communities_cover_the_network_and_beat_the_categories(spark, sa
     community = {product: group for product, group, _ in rows}
     categories = dict(query(sample_dir, "SELECT product_id, category FROM shop_products"))
 
-    assert sorted(row[0] for row in rows) == sorted({node for edge in edges for node in edge[:2]})
+    all_edges = query(sample_dir, LINKS.replace(">= 2", ">= 1"))
+    assert sorted(row[0] for row in rows) == sorted({node for edge in all_edges for node in edge[:2]})
     assert {(group, size) for _, group, size in rows} == set(Counter(community.values()).items())
     assert modularity(edges, community) > max(0.5, modularity(edges, categories))
 
 
+def test_a_product_without_a_strong_link_goes_where_its_baskets_point(spark, land):
+    baskets = [[2, 3], [2, 3], [4, 5], [4, 5], [1, 2, 3, 4], [6, 7], [8]]
+    folder = land(
+        products=[{"product_id": product} for product in range(1, 9)],
+        orders=[order(number) for number in range(len(baskets))],
+        order_items=[line(number, product) for number, products in enumerate(baskets) for product in products],
+    )
+    expected = [(product, group[0], len(group)) for group in ([1, 2, 3], [4, 5], [6, 7]) for product in group]
+    assert_same_rows(rows_of(product_communities(spark, folder)), expected)
+
+
 @pytest.mark.parametrize("job", [copurchase_pagerank, product_communities])
 def test_no_links_give_no_rows(spark, empty_dir, job):
     assert rows_of(job(spark, empty_dir)) == []

@@ -84,6 +84,8 @@ def test_a_refused_export_keeps_its_tables_and_an_accepted_one_replaces_them(spa
     north, south = (loaded_shop(spark, out_dir, name) for name in ("north", "south"))
     assert [table.count() for table in (north.orders, north.reviews, south.orders, south.reviews)] == [3, 1, 3, 0]
     assert_same_rows(rows_of(south.customers, "name", "is_premium"), [('Ann, "the first"', True), ("", False)])
+    with pytest.raises(LookupError, match="nroth"):
+        loaded_shop(spark, out_dir, "nroth")
 
 
 def test_a_dry_run_writes_nothing(spark, tmp_path, out_dir):

@@ -9,9 +9,12 @@ import pytest
 
 from tests.support.plans import final_plan
 from tests.support.tables import assert_same_rows, line, order, query, rows_of
+from tillroll.catalog import plain_sql
 from tillroll.model import CORE_TABLES, ORDERS
 from tillroll.plans import warehouse
-from tillroll.plans.quality import dq_fk_orphans
+from tillroll.plans.products import product_scorecard
+from tillroll.plans.quality import derive_order_totals, dq_fk_orphans
+from tillroll.plans.reports import top_customers_by_spend
 from tillroll.plans.warehouse.exports import export_csv
 from tillroll.plans.warehouse.layout import OVERSIZED_ORDER, arrange_tables, orders_between
 from tillroll.sources.shop import Shop
@@ -25,6 +28,15 @@ def test_a_rebuild_stores_each_row_once_and_nothing_from_before(spark, sample_di
         assert_same_rows(rows_of(Shop.stored(spark, out_dir).table(table.name)), expected)
 
 
+def test_rebuilt_tables_give_the_same_results_with_fewer_shuffles(spread_spark, awkward_dir, out_dir):
+    warehouse.table_rebuild(spread_spark, awkward_dir, out_dir)
+    stored = Shop.stored(spread_spark, out_dir)
+    for job in (product_scorecard, derive_order_totals, top_customers_by_spend):
+        assert_same_rows(rows_of(job(spread_spark, stored)), query(awkward_dir, plain_sql(job)))
+    rebuilt, landed = (final_plan(top_customers_by_spend(spread_spark, source)) for source in (stored, awkward_dir))
+    assert rebuilt.count("Exchange") < landed.count("Exchange")
+
+
 @pytest.mark.parametrize("job", [warehouse.table_layout, warehouse.order_line_fact, warehouse.order_documents_export])
 def test_a_rerun_leaves_no_month_of_the_earlier_run(spark, land, out_dir, job):
     session = spark.newSession()

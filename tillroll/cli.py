@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tillroll.catalog import Job, jobs
-from tillroll.plans.ingest.load import load_exports, loaded_shop
-from tillroll.plans.reports.batch import Statement
+from tillroll.plans.ingest.load import load_exports, loaded_shop, loaded_shops
+from tillroll.plans.reports.batch import STANDARD_MEASURES, Statement
 from tillroll.plans.synthetic.dataset import write_dataset
 from tillroll.session import build_session
 from tillroll.sources.scratch import materialize
@@ -45,7 +45,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in {"generate": write_dataset, "load": load_exports, **jobs()}.items():
         text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=text.partition("\n\n")[0].replace("%", "%%"), description=text)
+        command = commands.add_parser(
+            name,
+            help=text.partition("\n\n")[0].replace("%", "%%"),
+            description=text,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         _add_job_options(command, job)
         command.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")
@@ -74,11 +79,15 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             kinds = command.add_mutually_exclusive_group()
             kinds.add_argument("--storefront", help="source is the output of a load; read this storefront")
             kinds.add_argument("--stored", action="store_true", help="source holds rebuilt or extracted tables")
+            if job.__name__ in STANDARD_MEASURES:
+                kinds.add_argument("--all-storefronts", action="store_true", help="report on each loaded storefront")
 
 
 def _job_arguments(spark: SparkSession, arguments: dict) -> dict:
     if storefront := arguments.pop("storefront", None):
         arguments["source"] = loaded_shop(spark, arguments["source"], storefront)
+    if arguments.pop("all_storefronts", False):
+        arguments["source"] = loaded_shops(spark, arguments["source"])
     if arguments.pop("stored", False):
         arguments["source"] = Shop.stored(spark, arguments["source"])
     if "batch_bytes" in arguments:

@@ -36,7 +36,7 @@ class Draws:
         return self.between(name, 1, _CHANCE_STEPS) <= int(probability * _CHANCE_STEPS)
 
     def one_of(self, name: str, options: Sequence[Any] | Column) -> Column:
-        """A uniform pick from a list or an array column."""
+        """A uniform pick from a list or an array column. One name picks the same place in equally long lists."""
         options = options if isinstance(options, Column) else F.array(*map(F.lit, options))
         return F.element_at(options, self.between(name, 1, F.size(options)).cast("int"))
 

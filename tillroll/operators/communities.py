@@ -43,20 +43,13 @@ def modularity_communities(
 
 
 def _move_nodes(links: DataFrame, chance: float, passes: int, draws: Draws) -> DataFrame:
-    """Start each node in a community of its own and let the nodes move until none wants to."""
+    """Start each node in a community of its own and give the nodes so many chances to move."""
     nodes = materialize(links.groupBy("node").agg(F.sum("weight").alias("strength"), F.col("node").alias("community")))
     between_nodes = links.where(F.col("node") != F.col("neighbour"))
     for number in range(passes):
         may_move = draws.chance(f"pass {number}", MOVING_SHARE)
-        moved = _best_communities(between_nodes, nodes, chance).select(
-            "node",
-            "strength",
-            F.when(may_move, F.col("best")).otherwise(F.col("home")).alias("community"),
-            (F.col("best") != F.col("home")).alias("restless"),
-        )
-        nodes, any_restless = materialize_and_measure(moved, F.bool_or("restless"))
-        if not any_restless:
-            break
+        community = F.when(may_move, F.col("best")).otherwise(F.col("home")).alias("community")
+        nodes = materialize(_best_communities(between_nodes, nodes, chance).select("node", "strength", community))
     return nodes.select("node", "community")
 
 

@@ -14,6 +14,7 @@ from tillroll.operators.pagerank import weighted_pagerank
 from tillroll.operators.pairs import PairCounter
 from tillroll.plans import sales
 from tillroll.plans.baskets.rules import with_basket_counts
+from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Source, open_shop
 
 
@@ -33,7 +34,12 @@ def copurchase_components(
 def copurchase_pagerank(
     spark: SparkSession, source: Source, *, min_baskets: int = 2, damping: float = 0.85, tolerance: float = 0.01
 ) -> DataFrame:
-    """How central each linked product is, with links weighted by their shared baskets."""
+    """How central each linked product is, with links weighted by their shared baskets.
+
+    Central products lead shoppers on to many others, which makes them good entry points. Products are
+    linked if they share ``min_baskets`` baskets. Scores average 1 and are within ``tolerance`` of
+    exact.
+    """
     pairs = PairCounter(sales.baskets(open_shop(spark, source)), min_baskets).frequent_pairs()
     return weighted_pagerank(pairs, damping, tolerance).withColumnRenamed("node", "product_id")
 
@@ -41,14 +47,47 @@ def copurchase_pagerank(
 def product_communities(
     spark: SparkSession, source: Source, *, min_baskets: int = 2, resolution: float = 1.0
 ) -> DataFrame:
-    """Divide all linked products into densely linked communities, for store navigation and bundles.
+    """Divide all products ever bought with another into communities, for store navigation and bundles.
 
-    A community is named after its lowest product. A higher ``resolution`` gives smaller ones.
+    The communities are the densely linked parts of the network of products that share ``min_baskets``
+    baskets; fewer are mostly chance. A product without such a link goes where its baskets point. A
+    community is named after its lowest product, and a higher ``resolution`` gives smaller ones.
     """
-    pairs = PairCounter(sales.baskets(open_shop(spark, source)), min_baskets).frequent_pairs()
-    return _with_group_size(modularity_communities(pairs, resolution=resolution), "community")
+    baskets = sales.baskets(open_shop(spark, source))
+    pairs = PairCounter(baskets, min_baskets).frequent_pairs()
+    linked = materialize(modularity_communities(pairs, resolution=resolution).toDF("item", "community"))
+    return _with_group_size(linked.union(_place_unlinked(baskets, linked)), "community")
+
+
+def _place_unlinked(baskets: DataFrame, linked: DataFrame) -> DataFrame:
+    """Give each product that isn't ``linked`` the community that leads most of its baskets.
+
+    A basket is led by the community with most products in it, so no pairs are formed. One without
+    any linked product is led by its highest product, which thereby founds a community.
+    """
+    unlinked = materialize(lookup(baskets, linked, "item", "left_anti", hot_in=baskets))
+    visited = lookup(baskets, unlinked.select("basket").distinct(), "basket", "left_semi", hot_in=baskets)
+    choice = [F.col("community").isNotNull().alias("is_linked"), F.coalesce("community", "item").alias("community")]
+    winner = F.max(F.struct("is_linked", "count", "community"))
+    leaders = (
+        lookup(visited, linked, "item", "left", hot_in=baskets)
+        .groupBy("basket", *choice)
+        .count()
+        .groupBy("basket")
+        .agg(winner.alias("leader"), F.sum("count").alias("width"))
+        .where(F.col("width") > 1)
+    )
+    return (
+        lookup(unlinked, leaders.select("basket", "leader.is_linked", "leader.community"), "basket", hot_in=unlinked)
+        .groupBy("item", "is_linked", "community")
+        .count()
+        .groupBy("item")
+        .agg(winner["community"].alias("community"))
+    )
 
 
-def _with_group_size(members: DataFrame, group: str) -> DataFrame:
-    members = members.toDF("product_id", f"{group}_id")
-    return lookup(members, members.groupBy(f"{group}_id").agg(F.count("*").alias(f"{group}_size")), f"{group}_id")
+def _with_group_size(members: DataFrame, kind: str) -> DataFrame:
+    """Each product with the lowest product of its group as ``<kind>_id``, and the ``<kind>_size``."""
+    members = materialize(members.toDF("product_id", "group"))
+    groups = members.groupBy("group").agg(F.min("product_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
+    return lookup(members, groups, "group", hot_in=members).drop("group")

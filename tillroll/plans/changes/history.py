@@ -45,7 +45,11 @@ def order_status_history(spark: SparkSession, source: Source, out_dir: str | Non
 
 
 def order_status_transitions(spark: SparkSession, source: Source) -> DataFrame:
-    """How often orders moved between two statuses, with the exact median and p90 of the time it took."""
+    """How often orders moved between two statuses, with the exact median and p90 of the time it took.
+
+    It shows where fulfilment stalls. A delete is the status ``deleted``. Changes without a status, or
+    that repeat the one before, are no moves, and the snapshot plays no part because it has no times.
+    """
     shop = open_shop(spark, source)
     starts = _state_starts(shop, _states(shop).dropna(subset="status"))
     origin = last_of(F.struct("status", "changed_at"))

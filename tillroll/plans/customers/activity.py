@@ -20,7 +20,11 @@ TRAILING_DAYS = (1, 7, 30)
 
 
 def cohort_retention_matrix(spark: SparkSession, source: Source) -> DataFrame:
-    """For each signup month and each month after it, the share of the cohort that bought, and for how much."""
+    """For each signup month and each month after it, the share of the cohort that bought, and for how much.
+
+    ``month_offset`` counts calendar months from signup, so cohorts can be compared at the same age.
+    Only completed orders count. Months without one, and those before the signup month, give no row.
+    """
     shop = open_shop(spark, source)
     members = shop.customers.select("customer_id", month_start("signup_date").alias("cohort")).dropna()
     monthly = (
@@ -46,7 +50,12 @@ def cohort_retention_matrix(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def customer_growth_accounting(spark: SparkSession, source: Source) -> DataFrame:
-    """Each month's buyers as new, retained or reactivated, and last month's buyers who lapsed."""
+    """Each month's buyers as new, retained or reactivated, and last month's buyers who lapsed.
+
+    It shows whether growth comes from winning customers or from keeping them. Retained buyers also
+    completed an order in the month before; reactivated ones come back after a gap. Months without any
+    buyer are listed too.
+    """
     visits = _visits(open_shop(spark, source), month_start("order_date"))
     months = materialize(
         visits.groupBy("period").agg(

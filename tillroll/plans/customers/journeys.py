@@ -19,7 +19,11 @@ from tillroll.sources.shop import Source, open_shop
 
 
 def customer_order_sequence(spark: SparkSession, source: Source) -> DataFrame:
-    """Number each customer's completed orders, with the days since the last one and the spend so far."""
+    """Number each customer's completed orders, with the days since the last one and the spend so far.
+
+    It is the base for questions about first and second orders. Orders of one instant are told apart by
+    id, and an account with very many orders is spread over many tasks.
+    """
     shop = open_shop(spark, source)
     return with_preceding(
         sales.completed_orders(shop, "customer_id", "order_date", "total_amount", where=is_dated() & has_customer()),

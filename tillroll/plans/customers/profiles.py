@@ -18,12 +18,17 @@ from tillroll.sources.shop import Shop, Source, open_shop
 
 
 def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Every customer's orders, spend, returns, breadth of purchases, favourite category and reviews."""
+    """Every customer's orders, spend, returns, breadth of purchases, favourite category and reviews.
+
+    It is one profile row for service and marketing tools. Spend, dates and products come from completed
+    orders. The favourite category is the one with most lines, ties to the lower name. Customers who
+    never ordered have zeros.
+    """
     shop = open_shop(spark, source)
     orders = (
         shop.orders.where(is_completed() | is_returned())
         .drop("shipping_country")
-        .distinct()
+        .transform(shop.without_copies)
         .groupBy("customer_id")
         .agg(
             F.count_if(is_completed()).alias("completed_orders"),

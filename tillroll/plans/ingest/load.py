@@ -31,7 +31,12 @@ def ingest_csv_exports(spark: SparkSession, source: CsvSource, out_dir: str | No
 
 
 def ingest_dry_run(spark: SparkSession, source: CsvSource) -> DataFrame:
-    """What would stop each export's load, and how many totals need repair. Nothing is loaded."""
+    """What would stop each export's load, and how many totals need repair. Nothing is loaded.
+
+    The checks are those of the real load, counted per storefront and table. An export is ``loadable``
+    if every table has a file and no bad header, malformed record, repeated key or sku, rating outside
+    the scale or orphan.
+    """
     return load_exports(spark, source, None, dry_run=True).drop("null_keys", "fixed_totals", "faults")
 
 
@@ -82,13 +87,15 @@ def storefront_store(spark: SparkSession, out_dir: str) -> TableStore:
 def loaded_shop(spark: SparkSession, out_dir: str, storefront: str) -> Shop:
     """One storefront's stored tables, as a source for any other job."""
     store = storefront_store(spark, out_dir)
-    return Shop(lambda table: store.read(table, [storefront]))
+    if not any(store.has(table.name) and storefront in store.folders(table.name) for table in CORE_TABLES):
+        raise LookupError(f"{out_dir} holds no loaded rows of the storefront {storefront!r}")
+    return Shop(lambda table: store.read(table, [storefront]), has_copies=False)
 
 
 def loaded_shops(spark: SparkSession, out_dir: str, storefronts: Collection[str] | None = None) -> Shop:
     """The stored tables of some storefronts, by default all, as a source for the standard reports."""
     store = storefront_store(spark, out_dir)
-    return Shop(lambda table: store.read(table, storefronts), scope=["storefront"])
+    return Shop(lambda table: store.read(table, storefronts), scope=["storefront"], has_copies=False)
 
 
 def _with_outcome(counts: DataFrame, dry_run: bool) -> DataFrame:

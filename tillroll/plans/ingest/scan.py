@@ -11,7 +11,11 @@ from tillroll.sources.csv_files import FILE_KEY
 
 
 def csv_header_check(spark: SparkSession, source: CsvSource) -> DataFrame:
-    """Whether each file names exactly its table's columns, and which tables have no file at all."""
+    """Whether each file names exactly its table's columns, and which tables have no file at all.
+
+    It parses no data record, so a sender can be told at once. Names are compared exactly and in any
+    order. The ``verdict`` is ``missing_file``, ``missing_columns``, ``extra_columns`` or ``ok``.
+    """
     exports = open_exports(spark, source)
     verdict = (
         F.when(F.col("file_name").isNull(), "missing_file")

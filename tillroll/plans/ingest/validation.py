@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from tillroll.functions.money import or_zero
 from tillroll.functions.terms import any_null, has_valid_rating, has_wrong_total, line_revenue
 from tillroll.model import CORE_TABLES, ORDERS, REVIEWS, Table
 from tillroll.operators.joins import lookup, union_all
+from tillroll.session import concurrently
 from tillroll.sources.csv_exports import CsvExports
 
 # Any of these refuses an export. Wrong totals don't, because the load repairs them.
@@ -36,12 +37,12 @@ def validate(exports: CsvExports, scans: Mapping[str, DataFrame]) -> DataFrame:
     Records under an invalid header are ignored. Keys, ratings and totals are checked among the
     well-formed records only.
     """
+    spark = exports.files.sparkSession
     sound = {name: rows.where(F.col("problem").isNull()) for name, rows in scans.items()}
     findings = [
         exports.expected_tables(),
         exports.files.select(*_SUBJECT, F.lit(True).alias("files"), (~F.col("header_ok")).alias("bad_headers")),
-        *(_record_findings(table, scans[table.name]) for table in CORE_TABLES),
-        *(finding for table in CORE_TABLES for finding in _constraint_findings(table, sound)),
+        *concurrently(spark, lambda table: _table_findings(table, scans[table.name], sound), CORE_TABLES),
     ]
     sums = (or_zero(F.sum(F.col(name).cast("bigint"))).alias(name) for name in COUNTS)
     is_clean = (F.col("files") > 0) & (F.greatest(*FAULTS) == 0)
@@ -68,23 +69,25 @@ def with_line_total(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return lookup(orders, worth, ["order_id", "storefront"], "left", hot_in=orders)
 
 
-def _record_findings(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("problem").eqNullSafe("bad_header")).select(
+def _table_findings(table: Table, scan: DataFrame, sound: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows to be summed: one per record with a flag for each finding, and one per key with its surplus records."""
+    rows, broken = scan, {"orphans": F.col("is_orphan")}
+    if table is REVIEWS:
+        broken["bad_ratings"] = ~has_valid_rating()
+    if table is ORDERS:
+        rows = with_line_total(scan, sound["order_items"])
+        broken["wrong_totals"] = has_wrong_total()
+    parent_keys = {parent: sound[parent].select("storefront", key).distinct() for key, parent in table.parents.items()}
+    problem = F.col("problem")
+    records = with_orphan_flag(rows.where(~problem.eqNullSafe("bad_header")), scan, table, parent_keys).select(
         *_SUBJECT,
         F.lit(True).alias("records"),
-        F.col("problem").isNotNull().alias("malformed"),
-        (any_null(table.parents) & (F.col("problem") == "bad_value")).alias("null_keys"),
+        problem.isNotNull().alias("malformed"),
+        (any_null(table.parents) & (problem == "bad_value")).alias("null_keys"),
+        *((problem.isNull() & test).alias(name) for name, test in broken.items()),
     )
-
-
-def _constraint_findings(table: Table, sound: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
-    rows = sound[table.name]
-    for key in (table.key, *table.unique):
-        yield rows.groupBy(*_SUBJECT, key).agg((F.count("*") - 1).alias("duplicate_keys")).drop(key)
-    if table.parents:
-        keys = {parent: sound[parent].select("storefront", key).distinct() for key, parent in table.parents.items()}
-        yield with_orphan_flag(rows, rows, table, keys).select(*_SUBJECT, F.col("is_orphan").alias("orphans"))
-    if table is REVIEWS:
-        yield rows.select(*_SUBJECT, (~has_valid_rating()).alias("bad_ratings"))
-    if table is ORDERS:
-        yield with_line_total(rows, sound["order_items"]).select(*_SUBJECT, has_wrong_total().alias("wrong_totals"))
+    repeats = (
+        sound[table.name].groupBy(*_SUBJECT, key).agg((F.count("*") - 1).alias("duplicate_keys")).drop(key)
+        for key in (table.key, *table.unique)
+    )
+    return union_all([records, *repeats])

@@ -28,13 +28,18 @@ FEATURES = ("category_risk", "product_risk", "worst_product_risk", "customer_ris
 def order_return_risk(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Learn from the orders before the cutoff day, and give each later one its chance of being returned."""
+    """Learn from the orders before the cutoff day, and give each later one its chance of being returned.
+
+    A logistic regression weighs the earlier return rates of the order's categories, products and
+    customer, with its breadth and value. It is stored at ``<out_dir>/return_model`` for
+    ``score_return_risk``.
+    """
     shop = open_shop(spark, source)
     model_dir = f"{out_dir or scratch_path(spark, 'models')}/return_model"
     orders = (
         shop.orders.where(is_dated() & (is_completed() | is_returned()))
         .select("order_id", "customer_id", "order_date", "total_amount", is_returned().alias("was_returned"))
-        .distinct()
+        .transform(shop.without_copies)
     )
     is_past = F.col("order_date") < midnight(cutoff)
     fit_return_model(shop, orders.where(is_past), model_dir)

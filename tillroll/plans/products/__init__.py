@@ -2,6 +2,7 @@
 
 from tillroll.plans.products.catalogue import (
     product_abc_classes,
+    product_excess_returns,
     product_scorecard,
     top_categories,
     top_products_per_category,
@@ -14,6 +15,7 @@ __all__ = [
     "category_price_elasticity",
     "line_price_audit",
     "product_abc_classes",
+    "product_excess_returns",
     "product_scorecard",
     "review_complaint_terms",
     "top_categories",

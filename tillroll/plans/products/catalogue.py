@@ -26,12 +26,16 @@ def top_categories(spark: SparkSession, source: Source, *, k: int = 3) -> DataFr
 
 
 def product_scorecard(spark: SparkSession, source: Source) -> DataFrame:
-    """Sales, margin at catalogue cost, return rate and rating of every product, sold or not."""
+    """Sales, margin at catalogue cost, return rate and rating of every product, sold or not.
+
+    It is the sheet for range decisions. Units and revenue come from completed orders, the return rate
+    from orders of any status, and the rating from reviews within the scale.
+    """
     shop = open_shop(spark, source)
     orders = shop.orders.select("order_id", is_completed().alias("completed"), is_returned().alias("returned"))
     sold = F.when(F.col("completed") & F.col("unit_price").isNotNull(), F.col("quantity"))
     traded = (
-        sales.lines_of(shop, orders.distinct())
+        sales.lines_of(shop, shop.without_copies(orders))
         .groupBy("order_id", "product_id", "returned")
         .agg(F.sum(sold).alias("units"), total(sold * F.col("unit_price")).alias("revenue"))
         .groupBy("product_id")
@@ -60,6 +64,27 @@ def product_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def product_excess_returns(spark: SparkSession, source: Source) -> DataFrame:
+    """The products that are returned more often than the rest of their category, and how surely so.
+
+    A plain return rate puts one return in one order first. Here ``z_score`` is the excess over the
+    ``expected_returns`` in standard deviations, so it grows with the evidence. The rate of the other
+    products starts from one return in two orders, which keeps it defined in the smallest category.
+    """
+    shop = open_shop(spark, source)
+    counts = materialize(shop.products.select("product_id", "category").join(sales.product_returns(shop), "product_id"))
+    orders, returns = F.col("total_orders"), F.col("returned_orders")
+    categories = counts.groupBy("category").agg(F.sum(orders).alias("all_orders"), F.sum(returns).alias("all_returns"))
+    rate = (F.col("all_returns") - returns + 1) / (F.col("all_orders") - orders + 2)
+    expected = orders * rate
+    z_score = (returns - expected) / F.sqrt(expected * (1 - rate))
+    return (
+        lookup(counts, materialize(categories), "category", match_nulls=True)
+        .where(returns > expected)
+        .select(*counts.columns, expected.alias("expected_returns"), z_score.alias("z_score"))
+    )
+
+
 def top_products_per_category(spark: SparkSession, source: Source, *, k: int = 5) -> DataFrame:
     """Each category's best sellers per month, with their rank in the month before, however low.
 
@@ -88,7 +113,11 @@ def top_products_per_category(spark: SparkSession, source: Source, *, k: int = 5
 def product_abc_classes(
     spark: SparkSession, source: Source, *, a_share: Decimal = Decimal("0.80"), b_share: Decimal = Decimal("0.95")
 ) -> DataFrame:
-    """Class each product with revenue A, B or C by the share of all revenue that ranks above it."""
+    """Class each product with revenue A, B or C by the share of all revenue that ranks above it.
+
+    By default class A makes the first 80% of completed orders' revenue and B the next 15%, which says
+    where stock and attention matter most. The running total is exact and is never computed in one task.
+    """
     shop = open_shop(spark, source)
     lines = sales.lines_of(shop, sales.completed_orders(shop))
     earned = lines.groupBy("product_id").agg(total(line_revenue()).alias("revenue")).where(F.col("revenue") > 0)

@@ -15,9 +15,13 @@ from tillroll.sources.shop import Shop, Source, open_shop
 
 
 def line_price_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """The lines not charged at the list price in force at their order, or sold before any listing."""
+    """The lines not charged at the list price in force at their order, or sold before any listing.
+
+    It finds discounts and pricing faults in orders of any status. The price in force is the latest one
+    in the price feed at or before the order; ``price_gap`` is what was charged above it.
+    """
     shop = open_shop(spark, source)
-    orders = shop.orders.where(is_dated()).select("order_id", "order_date").distinct()
+    orders = shop.without_copies(shop.orders.where(is_dated()).select("order_id", "order_date"))
     lines = sales.lines_of(shop, orders).drop("quantity").dropna(subset=["product_id", "unit_price"])
     findings = _with_value_in_force(shop, lines, "price").where(~F.col("unit_price").eqNullSafe(F.col("price")))
     return findings.select(

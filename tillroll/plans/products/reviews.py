@@ -19,12 +19,17 @@ LOW_RATING = 2
 
 
 def verified_purchase_reviews(spark: SparkSession, source: Source) -> DataFrame:
-    """Link each review to its author's latest earlier purchase of the product, kept or returned."""
+    """Link each review to its author's latest earlier purchase of the product, kept or returned.
+
+    Reviews without one are not ``is_verified`` and deserve less trust. One order can verify several
+    reviews, and nulls match nothing.
+    """
     shop = open_shop(spark, source)
     keys = ["customer_id", "product_id"]
-    reviews = shop.reviews.select("review_id", *keys, "created_at").distinct()
+    reviews = shop.without_copies(shop.reviews.select("review_id", *keys, "created_at"))
     orders = shop.orders.where(is_completed() | is_returned()).select("order_id", "customer_id", "order_date")
-    purchases = sales.delivered_lines(shop, orders.distinct()).select(*keys, "order_date", "order_id").distinct()
+    lines = sales.delivered_lines(shop, shop.without_copies(orders))
+    purchases = lines.select(*keys, "order_date", "order_id").distinct()
     reviewed = lookup(purchases, shop.reviews.select(*keys).distinct(), keys, hot_in=shop.orders)
     return as_of_join(reviews, reviewed, keys, at="created_at", since="order_date", tiebreak="order_id").select(
         "review_id",
@@ -35,12 +40,16 @@ def verified_purchase_reviews(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def review_complaint_terms(spark: SparkSession, source: Source, *, min_complaints: int = 5, k: int = 20) -> DataFrame:
-    """Per category, the words whose reviews are most often low-rated. A word counts once per review."""
+    """Per category, the words whose reviews are most often low-rated. A word counts once per review.
+
+    They point to what goes wrong with a kind of product. A word is a run of letters anywhere in the
+    lower-cased text, and needs ``min_complaints`` reviews of one or two stars to be ranked.
+    """
     shop = open_shop(spark, source)
     reviews = shop.reviews.where(has_valid_rating()).select("review_id", "product_id", "rating", "review_text")
     terms = (
         lookup(reviews, sales.categorised_products(shop), "product_id", hot_in=shop.reviews)
-        .distinct()
+        .transform(shop.without_copies)
         .withColumn("term", F.explode(F.array_distinct(review_words())))
         .groupBy("category", "term")
         .agg(F.count("*").alias("review_count"), F.count_if(F.col("rating") <= LOW_RATING).alias("low_count"))

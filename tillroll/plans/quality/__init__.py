@@ -11,12 +11,14 @@ from tillroll.plans.quality.constraints import (
 )
 from tillroll.plans.quality.profile import dq_column_profile
 from tillroll.plans.quality.rules import dq_change_rules, dq_order_rules, dq_product_rules
-from tillroll.plans.quality.totals import derive_order_totals, dq_order_totals, repair_order_totals
+from tillroll.plans.quality.totals import derive_order_totals, dq_order_totals, order_total_causes, repair_order_totals
+from tillroll.plans.quality.volume import dq_daily_volume
 
 __all__ = [
     "derive_order_totals",
     "dq_change_rules",
     "dq_column_profile",
+    "dq_daily_volume",
     "dq_duplicate_keys",
     "dq_fk_orphans",
     "dq_integrity_report",
@@ -27,5 +29,6 @@ __all__ = [
     "dq_product_rules",
     "dq_rating_range",
     "dq_row_counts",
+    "order_total_causes",
     "repair_order_totals",
 ]

@@ -27,13 +27,20 @@ def dq_null_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def dq_fk_orphans(spark: SparkSession, source: Source) -> DataFrame:
-    """The foreign key values without a parent, null included, and the number of rows behind each."""
+    """The foreign key values without a parent, null included, and the number of rows behind each.
+
+    The values say which parents to ask the sender for. A parent counts even if it is an orphan itself.
+    """
     shop = open_shop(spark, source)
     return union_all(_missing_parents(shop, table) for table in CORE_TABLES if _children_of(table))
 
 
 def dq_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """The primary key values and skus that occur in more than one row."""
+    """The primary key values and skus that occur in more than one row.
+
+    A loaded table has none. In landed tables they show how much is delivered twice, since identical
+    rows count separately. Nulls are never duplicates.
+    """
     shop = open_shop(spark, source)
     return union_all(
         shop.table(table.name)

@@ -13,16 +13,20 @@ from tillroll.model import MAX_LINES_PER_ORDER, MAX_QUANTITY, ORDERS, STATUSES
 from tillroll.operators.joins import lookup, union_all
 from tillroll.operators.ranking import latest_per_key
 from tillroll.operators.running import last_of, with_preceding
-from tillroll.operators.skew import distinct_within
 from tillroll.plans import sales
 from tillroll.sources.shop import Source, open_shop
 
 
 def dq_order_rules(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per order and business rule that it breaks."""
+    """One row per order and business rule that it breaks.
+
+    The rules: ``unknown_status``; a ``line_count`` outside 1 to 6; a ``repeated_product``; a line
+    outside the ``quantity_range`` of 1 to 5; shipping to an ``other_country`` than the customer's; and
+    a date ``before_signup``. Orders of every status are checked.
+    """
     shop = open_shop(spark, source)
     per_product = (
-        distinct_within(shop.order_items.drop("unit_price"), ["order_id"], hot_in=shop.order_items)
+        sales.once_by_order(shop, shop.order_items.drop("unit_price"), shop.order_items)
         .groupBy("order_id", "product_id")
         .agg(F.count("*").alias("lines"), F.bool_or(~F.col("quantity").between(1, MAX_QUANTITY)).alias("odd"))
     )

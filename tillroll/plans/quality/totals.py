@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_partition
 from tillroll.functions.money import amount, or_zero
-from tillroll.functions.terms import has_wrong_total
+from tillroll.functions.terms import has_wrong_total, line_revenue
 from tillroll.model import AMOUNT, TOTAL_TOLERANCE
 from tillroll.plans import sales
 from tillroll.sources.scratch import materialize, scratch_path
@@ -30,15 +30,56 @@ class Repair:
 
 
 def dq_order_totals(spark: SparkSession, source: Source, *, tolerance: Decimal = TOTAL_TOLERANCE) -> DataFrame:
-    """Every order total that a repair would change. An order without lines is worth 0."""
+    """Every order total that a repair would change. An order without lines is worth 0.
+
+    A total is wrong if it is more than the tolerance from the sum of its lines. Null totals are left to
+    ``dq_not_null``.
+    """
     orders = sales.orders_with_line_totals(open_shop(spark, source))
     return orders.where(has_wrong_total(tolerance)).select(
         "order_id", F.col("total_amount").alias("current_total"), amount("line_total").alias("calculated_total")
     )
 
 
+def order_total_causes(spark: SparkSession, source: Source, *, tolerance: Decimal = TOTAL_TOLERANCE) -> DataFrame:
+    """Each wrong total with its likely ``cause``, so that the fault can be fixed where it arises.
+
+    The cause is the first that fits: the order has ``no_priced_lines``; its total is a ``placeholder``
+    of 0, has the ``wrong_sign`` or is given ``in_cents``; the gap is that of a ``line_left_out`` or a
+    ``line_counted_twice``, or is ``small_change`` below 1. Anything else is ``unexplained``.
+    """
+    shop = open_shop(spark, source)
+    wrong = materialize(sales.orders_with_line_totals(shop).where(has_wrong_total(tolerance)))
+    stated, worth = F.col("total_amount"), F.col("line_total")
+    line_faults = (
+        sales.delivered_lines(shop, wrong)
+        .groupBy("order_id")
+        .agg(
+            F.bool_or(stated == worth - line_revenue()).alias("left_out"),
+            F.bool_or(stated == worth + line_revenue()).alias("counted_twice"),
+        )
+    )
+    cause = (
+        F.when(worth.isNull(), "no_priced_lines")
+        .when(stated == 0, "placeholder")
+        .when(stated == -worth, "wrong_sign")
+        .when(stated == 100 * worth, "in_cents")
+        .when(F.col("left_out"), "line_left_out")
+        .when(F.col("counted_twice"), "line_counted_twice")
+        .when(F.abs(stated - worth) < 1, "small_change")
+        .otherwise("unexplained")
+    )
+    return wrong.join(line_faults, "order_id", "left").select(
+        "order_id", stated.alias("current_total"), amount(worth).alias("calculated_total"), cause.alias("cause")
+    )
+
+
 def derive_order_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Each order's total as its priced lines give it. Without any, the stated total stays."""
+    """Each order's total as its priced lines give it. Without any, the stated total stays.
+
+    This fills in placeholders and missing totals. Unlike a repair it has no tolerance, and it changes
+    no stored table.
+    """
     return sales.orders_with_line_totals(open_shop(spark, source)).select(
         "order_id",
         or_zero("priced_lines").alias("priced_lines"),

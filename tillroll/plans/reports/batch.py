@@ -127,7 +127,8 @@ def _offer_tables(shop: Shop, session: SparkSession, statements: Sequence[Statem
 
     def offer(table: Table) -> None:
         rows = shop.unique(table.name)
-        if table.redelivered and sum(statement.mentions(table.name) for statement in statements) > 1:
+        readers = sum(statement.mentions(table.name) for statement in statements)
+        if shop.has_copies and table.redelivered and readers > 1:
             rows = materialize(rows)
         # A global view is the way to hand a plan from one session to another.
         handover = f"tillroll_{uuid.uuid4().hex}"
@@ -136,4 +137,4 @@ def _offer_tables(shop: Shop, session: SparkSession, statements: Sequence[Statem
         session.catalog.dropGlobalTempView(handover)
 
     concurrently(session, offer, CORE_TABLES)
-    return Shop(session.table)
+    return Shop(session.table, has_copies=False)

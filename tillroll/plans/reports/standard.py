@@ -98,7 +98,11 @@ def product_pairs(spark: SparkSession, source: Source, *, k: int = 10) -> DataFr
 
 
 def top_rated_products(spark: SparkSession, source: Source, *, min_reviews: int = 10, k: int = 10) -> DataFrame:
-    """The best-rated products among those with enough valid reviews, ranked by the rounded mean."""
+    """The best-rated products among those with enough valid reviews, ranked by the rounded mean.
+
+    Ratings outside the scale are ignored, and several reviews by one customer all count. Ties go to the
+    product with more reviews.
+    """
     shop = open_shops(spark, source)
     rated = (
         shop.products.select(shop.keyed("product_id", "name", "category"))
@@ -110,7 +114,11 @@ def top_rated_products(spark: SparkSession, source: Source, *, min_reviews: int
 
 
 def cohort_repeat_rate(spark: SparkSession, source: Source) -> DataFrame:
-    """The share of each signup month's customers with more than one completed order, latest first."""
+    """The share of each signup month's customers with more than one completed order, latest first.
+
+    It compares how well the months' signups were turned into loyal buyers. Customers who never ordered
+    stay in their cohort, and those without a signup date form one of their own.
+    """
     shop = open_shops(spark, source)
     orders = sales.completed_orders(shop, "customer_id").groupBy(shop.keyed("customer_id")).count()
     repeaters = F.count_if(F.col("count") > 1)
@@ -152,7 +160,11 @@ def order_total_mismatches(
 
 
 def product_return_rate(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
-    """The products with the highest share of returned orders, among orders of any status."""
+    """The products with the highest share of returned orders, among orders of any status.
+
+    A return is a status of the whole order, so it counts against every product in it. There is no
+    minimum volume; ``product_excess_returns`` weighs the evidence.
+    """
     shop = open_shops(spark, source)
     returned = (
         shop.products.select(shop.keyed("product_id", "name", "category"))
@@ -163,7 +175,11 @@ def product_return_rate(spark: SparkSession, source: Source, *, k: int = 10) ->
 
 
 def aov_by_segment(spark: SparkSession, source: Source) -> DataFrame:
-    """The average completed order of premium and of regular customers, the higher first."""
+    """The average completed order of premium and of regular customers, the higher first.
+
+    It shows whether the premium programme goes with larger orders. The mean is per order with a total,
+    and ``unique_customers`` counts buyers only. Orders of unknown customers are left out.
+    """
     shop = open_shops(spark, source)
     buyers = (
         sales.completed_orders(shop, "customer_id", "total_amount")

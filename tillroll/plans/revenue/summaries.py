@@ -81,7 +81,11 @@ def daily_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def order_value_percentiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Exact percentiles of the order value per customer segment, which outliers don't distort."""
+    """Exact percentiles of the order value per customer segment, which outliers don't distort.
+
+    They cover known customers' completed orders that have a total. Each is a real total, by nearest
+    rank.
+    """
     shop = open_shop(spark, source)
     orders = sales.completed_orders(shop, "customer_id", "total_amount", where=F.col("total_amount").isNotNull())
     segmented = sales.with_customer(shop, orders, customer_segment())

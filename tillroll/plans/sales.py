@@ -16,7 +16,7 @@ from tillroll.sources.shop import Shop
 def completed_orders(shop: Shop, *columns: Column | str, where: Column | None = None) -> DataFrame:
     """``order_id`` and the given columns of each completed order that meets ``where``."""
     wanted = is_completed() if where is None else is_completed() & where
-    return shop.orders.where(wanted).select(shop.keyed("order_id", *columns)).distinct()
+    return shop.without_copies(shop.orders.where(wanted).select(shop.keyed("order_id", *columns)))
 
 
 def delivered_lines(shop: Shop, orders: DataFrame, how: str = "inner") -> DataFrame:
@@ -30,7 +30,12 @@ def lines_of(shop: Shop, orders: DataFrame, how: str = "inner") -> DataFrame:
     Copies are dropped after the join, which has already brought them together, so the largest table
     is shuffled once. Only if a hot order had to be spread does dropping them take a second shuffle.
     """
-    return delivered_lines(shop, orders, how).distinct()
+    return shop.without_copies(delivered_lines(shop, orders, how))
+
+
+def once_by_order(shop: Shop, rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Rows from ``table``, the orders or the lines, each once and ready to be joined or grouped by order."""
+    return distinct_within(rows, shop.keyed("order_id"), hot_in=table) if shop.has_copies else rows
 
 
 def with_product(shop: Shop, lines: DataFrame, *columns: Column | str, how: str = "inner") -> DataFrame:
@@ -83,7 +88,7 @@ def line_totals(shop: Shop) -> DataFrame:
     order = shop.keyed("order_id")
     lines = shop.order_items.select(*order, "order_item_id", "quantity", "unit_price").dropna()
     return (
-        distinct_within(lines, order, hot_in=shop.order_items)
+        once_by_order(shop, lines, shop.order_items)
         .groupBy(order)
         .agg(F.count("*").alias("priced_lines"), F.sum(line_revenue()).alias("line_total"))
     )
@@ -92,20 +97,20 @@ def line_totals(shop: Shop) -> DataFrame:
 def orders_with_line_totals(shop: Shop, *columns: str) -> DataFrame:
     """Each order's ``total_amount`` and given columns beside its ``line_totals``, null without lines."""
     order = shop.keyed("order_id")
-    orders = distinct_within(shop.orders.select(*order, "total_amount", *columns), order, hot_in=shop.orders)
+    orders = once_by_order(shop, shop.orders.select(*order, "total_amount", *columns), shop.orders)
     return orders.join(line_totals(shop), order, "left")
 
 
 def product_ratings(shop: Shop) -> DataFrame:
     """Per ``product_id`` the ``review_count`` and ``avg_rating`` of its reviews with a valid rating."""
     product = shop.keyed("product_id")
-    reviews = shop.reviews.where(has_valid_rating()).select("review_id", *product, "rating").distinct()
+    reviews = shop.without_copies(shop.reviews.where(has_valid_rating()).select("review_id", *product, "rating"))
     return reviews.groupBy(product).agg(F.count("*").alias("review_count"), mean_rating().alias("avg_rating"))
 
 
 def product_returns(shop: Shop) -> DataFrame:
     """Per ``product_id`` the known orders that hold it (``total_orders``) and its ``returned_orders``."""
-    orders = shop.orders.select(shop.keyed("order_id", is_returned().alias("returned"))).distinct()
+    orders = shop.without_copies(shop.orders.select(shop.keyed("order_id", is_returned().alias("returned"))))
     holdings = delivered_lines(shop, orders).select(*orders.columns, "product_id").distinct()
     return holdings.groupBy(shop.keyed("product_id")).agg(
         F.count("*").alias("total_orders"), F.count_if("returned").alias("returned_orders")

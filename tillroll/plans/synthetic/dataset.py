@@ -63,7 +63,7 @@ def _write_and_read_back(spark: SparkSession, out_dir: str, customers: int, seed
         rows = spark.read.csv(f"{out_dir}/{table.name}", table.schema, header=True, mode="FAILFAST")
         return table.name, materialize(rows)
 
-    return Shop.of(**dict(concurrently(spark, read, CORE_TABLES)))
+    return Shop(dict(concurrently(spark, read, CORE_TABLES)).get, has_copies=False)
 
 
 def _summarise(spark: SparkSession, written: Shop, out_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from datetime import date
-from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +22,7 @@ from tillroll.sources.shop import Shop
 
 PREMIUM_SHARE = 0.25
 PRICE_CENTS = (999, 99_999)
-COST_SHARES = (Decimal("0.3"), Decimal("0.7"))
+COST_PERCENTS = (30, 70)
 REVIEW_LENGTH = (5, 20)
 
 # The shares of customers who write reviews, and of products that get any.
@@ -69,13 +68,14 @@ class ShopGenerator:
     def customers(self) -> DataFrame:
         number = F.col("number")
         draws = self._draws(number)
-        first = draws.one_of("first_name", vocabulary.FIRST_NAMES)
-        last = draws.one_of("last_name", vocabulary.LAST_NAMES)
+        names = {"first_name": vocabulary.FIRST_NAMES, "last_name": vocabulary.LAST_NAMES}
+        name = (draws.one_of(part, words) for part, words in names.items())
+        mailbox = (draws.one_of(part, [word.lower() for word in words]) for part, words in names.items())
         domain = draws.one_of("domain", vocabulary.EMAIL_DOMAINS)
         return self._numbered(self.size.customers, "number").select(
             self._customer_id(number),
-            F.concat_ws(" ", first, last).alias("name"),
-            F.lower(F.concat(first, F.lit("."), last, F.lit("@"), domain)).alias("email"),
+            F.concat_ws(" ", *name).alias("name"),
+            F.concat_ws("@", F.concat_ws(".", *mailbox), domain).alias("email"),
             self._past_day(draws, "signup").alias("signup_date"),
             self._country(number).alias("country"),
             draws.chance("premium", PREMIUM_SHARE).alias("is_premium"),
@@ -85,20 +85,25 @@ class ShopGenerator:
         product = F.col("product_id")
         draws = self._draws(product)
         starts = vocabulary.NAME_STARTS_BY_CATEGORY
-        category = draws.one_of("category", list(starts))
         starts_of = F.create_map(*(F.lit(part) for name, words in starts.items() for part in (name, list(words))))
-        name = [draws.one_of("name", starts_of[category]), F.initcap(category), draws.between("model", 1, 1000)]
+        category, price = F.col("category"), F.col("price_cents")
+        title = draws.one_of("category", [name.title() for name in starts])
+        name = [draws.one_of("name", starts_of[category]), title, draws.between("model", 1, 1000)]
         sku = [draws.between("sku", 10_000, 99_999), draws.one_of("sku_letter", "ABC"), product]
-        price = self._price_cents(product)
-        cost = draws.between("cost", F.ceil(price * COST_SHARES[0]), F.floor(price * COST_SHARES[1]))
-        return self._numbered(self.size.products, "product_id").select(
-            product,
-            F.format_string("SKU-%05d-%s-%04d", *sku).alias("sku"),
-            F.format_string("%s %s Item %d", *name).alias("name"),
-            category.alias("category"),
-            _money(price).alias("price"),
-            _money(cost).alias("cost"),
-            self._past_day(draws, "product").alias("created_at"),
+        least_cost, most_cost = (price * percent / 100 for percent in COST_PERCENTS)
+        return (
+            self._numbered(self.size.products, "product_id")
+            .withColumn("category", draws.one_of("category", list(starts)))
+            .withColumn("price_cents", self._price_cents(product))
+            .select(
+                product,
+                F.format_string("SKU-%05d-%s-%04d", *sku).alias("sku"),
+                F.format_string("%s %s Item %d", *name).alias("name"),
+                category,
+                _money(price).alias("price"),
+                _money(draws.between("cost", F.ceil(least_cost), F.floor(most_cost))).alias("cost"),
+                self._past_day(draws, "product").alias("created_at"),
+            )
         )
 
     def orders(self) -> DataFrame:
@@ -132,18 +137,17 @@ class ShopGenerator:
 
     def reviews(self) -> DataFrame:
         draws = self._draws(F.col("review_id"))
-        words = F.transform(
-            F.sequence(F.lit(1), draws.between("length", *REVIEW_LENGTH)),
+        first_word = draws.within(F.lit(1)).one_of("word", [word.capitalize() for word in vocabulary.REVIEW_WORDS])
+        other_words = F.transform(
+            F.sequence(F.lit(2), draws.between("length", *REVIEW_LENGTH)),
             lambda place: draws.within(place).one_of("word", vocabulary.REVIEW_WORDS),
         )
-        sentence = F.concat_ws(" ", F.initcap(F.get("words", 0)), F.slice("words", 2, REVIEW_LENGTH[1]))
-        reviews = self._numbered(self.size.reviews, "review_id").withColumn("words", words)
-        return reviews.select(
+        return self._numbered(self.size.reviews, "review_id").select(
             "review_id",
             self._from_pool(draws, "subject", self.size.products, REVIEWED_PRODUCTS).alias("product_id"),
             self._customer_id(self._from_pool(draws, "author", self.size.customers, REVIEWING_CUSTOMERS)),
             draws.weighted("rating", vocabulary.RATING_WEIGHTS).alias("rating"),
-            F.concat(sentence, F.lit(".")).alias("review_text"),
+            F.concat(F.concat_ws(" ", first_word, other_words), F.lit(".")).alias("review_text"),
             self._past_day(draws, "review").alias("created_at"),
         )
 

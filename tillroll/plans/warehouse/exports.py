@@ -42,7 +42,7 @@ def order_documents_export(spark: SparkSession, source: Source, out_dir: str | N
     in one task's memory.
     """
     shop = open_shop(spark, source)
-    lines = sales.lines_of(shop, shop.orders.select("order_id").distinct())
+    lines = sales.lines_of(shop, shop.without_copies(shop.orders.select("order_id")))
     line = F.struct("order_item_id", "product_id", "product_name", "quantity", "unit_price")
     lines_per_order = (
         sales.with_product(shop, lines, F.col("name").alias("product_name"), how="left")
@@ -50,8 +50,9 @@ def order_documents_export(spark: SparkSession, source: Source, out_dir: str | N
         .agg(F.sort_array(F.collect_list(line)).alias("lines"))
     )
     customer = F.struct("name", "email", "country").alias("customer")
+    orders = shop.without_copies(shop.orders.drop("shipping_country"))
     documents = (
-        sales.with_customer(shop, shop.orders.drop("shipping_country").distinct(), customer, how="left")
+        sales.with_customer(shop, orders, customer, how="left")
         .join(lines_per_order, "order_id", "left")
         .withColumn("lines", F.coalesce("lines", F.array()))
         .drop("customer_id")
@@ -74,7 +75,7 @@ def customer_subset_extract(
 
     def extract(table: str, key: str, wanted: DataFrame) -> DataFrame:
         rows = lookup(shop.typed(table), wanted.select(key), key, "left_semi", hot_in=shop.table(table))
-        return write_table(rows.distinct(), f"{out_dir}/{table}")
+        return write_table(shop.without_copies(rows), f"{out_dir}/{table}")
 
     chosen = Draws(seed, (F.col("customer_id"),)).chance("subset", share)
     customers = write_table(shop.customers.where(chosen), f"{out_dir}/customers")

@@ -37,7 +37,7 @@ def order_line_fact(spark: SparkSession, source: Source, out_dir: str | None = N
     It is written to ``<out_dir>/order_lines`` with a folder per ``order_month``.
     """
     shop = open_shop(spark, source)
-    orders = shop.orders.select("order_id", "customer_id", "order_date", "status").distinct()
+    orders = shop.without_copies(shop.orders.select("order_id", "customer_id", "order_date", "status"))
     customer = (F.col("country").alias("customer_country"), customer_segment())
     lines = sales.lines_of(shop, sales.with_customer(shop, orders, *customer, how="left"), how="left")
     fact = sales.with_product(shop, lines, "category", "cost", how="left").select(

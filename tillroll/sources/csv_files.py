@@ -41,8 +41,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
     Nulls and empty text become empty fields, flags ``True`` or ``False``, and timestamps ISO 8601.
     """
-    flags = {name: F.initcap(F.col(name).cast("string")) for name, kind in rows.dtypes if kind == "boolean"}
-    rows.withColumns(flags).write.options(
+    flags = [name for name, kind in rows.dtypes if kind == "boolean"]
+    spelled = {name: F.when(F.col(name), "True").when(~F.col(name), "False") for name in flags}
+    rows.withColumns(spelled).write.options(
         header=True,
         encoding="UTF-8",
         lineSep="\n",

@@ -17,14 +17,16 @@ class Shop:
     """The five tables and the two change feeds of a shop. Each is opened when it is first used.
 
     Customers and products hold each key once. All other rows are delivered at least once, so rows
-    with equal keys are copies, and jobs drop them after narrowing to the columns they need.
+    with equal keys are copies, and jobs drop them after narrowing to the columns they need. Tables
+    that were loaded or rebuilt have none; with ``has_copies`` off, jobs save the shuffles for that.
 
     The tables can also hold several shops with ids of their own. ``scope`` then names the columns
     that tell the shops apart, and the standard reports give their result for each of them.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame], scope: Sequence[str] = ()):
+    def __init__(self, open_table: Callable[[str], DataFrame], *, scope: Sequence[str] = (), has_copies: bool = True):
         self.scope = tuple(scope)
+        self.has_copies = has_copies
         self._open_table = cache(open_table)
         self._typed = cache(self._with_standard_types)
 
@@ -35,8 +37,8 @@ class Shop:
 
     @classmethod
     def stored(cls, spark: SparkSession, folder: str) -> Shop:
-        """Tables that ``write_tables`` wrote, each at ``<folder>/<table>``."""
-        return cls(lambda name: spark.read.parquet(f"{folder}/{name}"))
+        """Rebuilt or extracted tables, each at ``<folder>/<table>`` with every row once."""
+        return cls(lambda name: spark.read.parquet(f"{folder}/{name}"), has_copies=False)
 
     @classmethod
     def of(cls, **frames: DataFrame) -> Shop:
@@ -57,7 +59,11 @@ class Shop:
 
     def unique(self, name: str) -> DataFrame:
         """The typed table with every row once."""
-        return self.typed(name).distinct() if TABLES[name].redelivered else self.typed(name)
+        return self.without_copies(self.typed(name)) if TABLES[name].redelivered else self.typed(name)
+
+    def without_copies(self, rows: DataFrame) -> DataFrame:
+        """Rows from one of the tables, each once. They must include its primary key."""
+        return rows.distinct() if self.has_copies else rows
 
     @property
     def customers(self) -> DataFrame:

@@ -79,7 +79,10 @@ def stream_order_book(
 def stream_product_ratings(
     spark: SparkSession, source: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each product's number of valid reviews, mean rating and latest review as reviews arrive."""
+    """Keep each product's number of valid reviews, mean rating and latest review as reviews arrive.
+
+    A review counts once however often it comes, and the latest is the latest by its own date.
+    """
     out_dir = out_dir or scratch_path(spark, "ratings")
     latest = F.max(F.struct("created_at", "review_id", "rating"))
     ratings = (
@@ -103,7 +106,11 @@ def stream_product_ratings(
 def stream_sliding_sales(
     spark: SparkSession, source: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep orders, returns and revenue per shipping country for the seven days from each midnight."""
+    """Keep orders, returns and revenue per shipping country for the seven days from each midnight.
+
+    Each order lies in seven periods and counts once in each, however late or often it comes. Revenue is
+    that of completed orders; the order count covers every status.
+    """
     out_dir = out_dir or scratch_path(spark, "sliding-sales")
     week = F.window("order_date", "7 days", "1 day")
     periods = (
