@@ -12,7 +12,7 @@ from tillroll import build_session
 from tillroll.session import apply_defaults
 
 # The tests run many tiny queries, which end long before the JVM's optimising compiler pays off.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:MetaspaceSize=1g -Xms2g"
 
 
 @pytest.fixture(scope="session")
