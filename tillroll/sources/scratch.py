@@ -8,17 +8,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillroll.sources.files import OwnFolder
 
 _short_lived: ContextVar[OwnFolder | None] = ContextVar("short_lived_scratch", default=None)
+_stages: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
     return context.getCheckpointDir()
@@ -35,28 +37,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    workspace = _short_lived.get() or _workspace(spark, shared_folder(spark))
-    return f"{workspace.location}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_current_workspace(spark).location}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Give the block scratch space of its own that goes when the block ends, as a stream's batch needs."""
-    folder = OwnFolder(spark, shared_folder(spark), "tillroll-batch")
-    token = _short_lived.set(folder)
+def short_lived_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give the block scratch space of its own that goes when the block ends.
+
+    The block gets a function that materializes a frame outside that space, for a result that must outlast it.
+    """
+    outside, inside = _current_workspace(spark), OwnFolder(spark, shared_folder(spark), "tillroll-step")
+    token = _short_lived.set(inside)
     try:
-        yield
+        yield lambda frame: _materialize_in(outside, frame, frame.sparkSession)
     finally:
         _short_lived.reset(token)
-        folder.remove()
+        inside.remove()
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the frame once and return it as a table without lineage, if wished in another session."""
     spark = spark or frame.sparkSession
-    path = scratch_path(spark, "stage")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _materialize_in(_current_workspace(spark), frame, spark)
 
 
 def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -65,6 +67,40 @@ def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFram
     return table, table.agg(measure).first()[0]
 
 
+def materialize_bucketed(frame: DataFrame, key: str, buckets: int, options: Mapping[str, str]) -> DataFrame:
+    """Like ``materialize``, but a later join or grouping on ``key`` finds the rows in place.
+
+    Spark writes buckets only through its catalog. The entry is dropped at once; the frame keeps what it said.
+    """
+    spark = frame.sparkSession
+    stage = OwnFolder(spark, _current_workspace(spark).location, "stage")
+    name = stage.name.replace("-", "_")
+    frame.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=f"{stage.absolute}/rows", **options)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    _stages[table] = stage
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of materialized tables that nothing will read again. Any other frame is left alone."""
+    for table in tables:
+        if stage := _stages.pop(table, None):
+            stage.remove()
+
+
+def _materialize_in(workspace: OwnFolder, frame: DataFrame, spark: SparkSession) -> DataFrame:
+    stage = OwnFolder(spark, workspace.location, "stage")
+    frame.write.parquet(f"{stage.location}/rows")
+    table = spark.read.schema(frame.schema).parquet(f"{stage.location}/rows")
+    _stages[table] = stage
+    return table
+
+
+def _current_workspace(spark: SparkSession) -> OwnFolder:
+    return _short_lived.get() or _workspace(spark, shared_folder(spark))
+
+
 @cache
 def _workspace(spark: SparkSession, parent: str) -> OwnFolder:
     folder = OwnFolder(spark, parent, "tillroll")
