@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import frame, prose, tricky_texts, words_of
 from tests.support.plans import final_plan
 from tillroll.llm.support import arrays, blocks, documents
+from tillroll.llm.support.blocks import Features
 from tillroll.llm.support.tokenizers import JsonTokenizer, PieceTokenizer, RankTokenizer, SharedTokenizer, WordCache
 
 
@@ -93,7 +94,7 @@ def test_frequencies_cover_all_blocks_and_only_messages_are_shuffled(spread_spar
 
     def words(block):
         starts, lengths, bounds = arrays.word_spans(block["data"], block["offsets"])
-        return blocks.Features(arrays.hash_spans(block["data"], starts, lengths), arrays.owners_of(bounds))
+        return Features(arrays.hash_spans(block["data"], starts, lengths), arrays.owners_of(bounds))
 
     def graded(block, features, grades):
         return pa.table({"grades": grades.reshape(-1, 4).astype(np.int64).tolist()})

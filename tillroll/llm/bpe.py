@@ -15,8 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.support import blocks
 from tillroll.llm.support.arrays import as_lists, cut, flatten, hash_values, offsets_of
+from tillroll.llm.support.blocks import (
+    Block,
+    block_row,
+    block_schema,
+    bucket_count,
+    build_blocks,
+    exchange,
+    id_arrays,
+    id_column,
+)
 from tillroll.llm.support.documents import doc_id, session_of, valid_text
 from tillroll.llm.support.tokenizers import RankTokenizer, SharedTokenizer
 
@@ -45,19 +54,19 @@ def encode(docs: DataFrame, ranks_path: str, block_bytes: int = BLOCK_BYTES) ->
         order = np.argsort(-np.bincount(codes))
         ended = pc.binary_join_element_wise(coded.dictionary.take(order), b"", bytes([_END_OF_WORD]))
         positions = np.argsort(order).astype(np.int32)[codes]
-        return blocks.block_row(
-            len(order), words=flatten(ended)[0], positions=positions, bounds=bounds, **blocks.id_arrays(batch)
+        return block_row(
+            len(order), words=flatten(ended)[0], positions=positions, bounds=bounds, **id_arrays(batch)
         )
 
-    schema = blocks.block_schema(("words", "positions", "bounds", "ids", "unnamed"))
-    stored = blocks.build_blocks(docs.select(doc_id(), valid_text()), explode, schema, block_bytes)
-    buckets = blocks.bucket_count(stored)
+    schema = block_schema(("words", "positions", "bounds", "ids", "unnamed"))
+    stored = build_blocks(docs.select(doc_id(), valid_text()), explode, schema, block_bytes)
+    buckets = bucket_count(stored)
 
-    def route(block: blocks.Block) -> tuple[pa.Array, np.ndarray]:
+    def route(block: Block) -> tuple[pa.Array, np.ndarray]:
         words = _cut_after(block["words"], _END_OF_WORD)
         return words, (hash_values(words) % buckets).astype(np.int64)
 
-    def ask(block: blocks.Block) -> pa.Array:
+    def ask(block: Block) -> pa.Array:
         words, owners = route(block)
         data, offsets = flatten(words.take(np.argsort(owners, kind="stable")))
         return cut(data, offsets[offsets_of(np.bincount(owners, minlength=buckets))])
@@ -71,15 +80,15 @@ def encode(docs: DataFrame, ranks_path: str, block_bytes: int = BLOCK_BYTES) ->
         ids, offsets = flatten(by_word.take(coded.indices), id_type)
         return cut(ids, offsets[np.searchsorted(flatten(words)[1], bounds)])
 
-    def reassemble(block: blocks.Block, _: np.ndarray, replies: pa.Array) -> pa.Table:
+    def reassemble(block: Block, _: np.ndarray, replies: pa.Array) -> pa.Table:
         answered, _ = flatten(replies, id_type)
         ends = np.flatnonzero(answered == end_of_ids)
         as_asked = cut(answered[answered != end_of_ids], np.append(0, ends - np.arange(len(ends))))
         by_word = as_asked.take(np.argsort(np.argsort(route(block)[1], kind="stable")))
         ids, offsets = flatten(by_word.take(block["positions"]), id_type)
-        return pa.table({"doc_id": blocks.id_column(block), "ids": as_lists(ids.astype(np.int32), offsets[block["bounds"]])})
+        return pa.table({"doc_id": id_column(block), "ids": as_lists(ids.astype(np.int32), offsets[block["bounds"]])})
 
-    return blocks.exchange(stored, ask, answer, reassemble, "doc_id long, ids array<int>", asks_with=["words"])
+    return exchange(stored, ask, answer, reassemble, "doc_id long, ids array<int>", asks_with=["words"])
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.llm import bpe, chat, language
+from tillroll.llm import bpe, language
+from tillroll.llm.chat import read_trained_texts, read_turns
 from tillroll.llm.decontamination import with_contamination
 from tillroll.llm.near_duplicates import similarity_classes
 from tillroll.llm.repetition import with_quality
@@ -79,10 +80,10 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
         n_turns = loss_chars = formatted_chars = 0
         for part in parts:
             formatted_chars += len(part["formatted"])
-            for role, text in chat.read_turns(part["formatted"]):
+            for role, text in read_turns(part["formatted"]):
                 turns.update(f"{role}\n{text}\n".encode())
                 n_turns += 1
-            for text in chat.read_trained_texts(part["formatted"], part["loss_mask"]):
+            for text in read_trained_texts(part["formatted"], part["loss_mask"]):
                 trained.update(text.encode())
                 loss_chars += len(text)
         return conv_id, n_turns, turns.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars

@@ -20,8 +20,29 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.metric_join import similarity_links
 from tillroll.llm.set_space import Threshold
-from tillroll.llm.support import arrays, blocks, documents
-from tillroll.llm.support.blocks import Block, Features
+from tillroll.llm.support.arrays import (
+    changes,
+    cut,
+    flatten,
+    hash_spans,
+    mix,
+    offsets_of,
+    owners_of,
+    portions,
+    ranges,
+    sums_of,
+    word_spans,
+)
+from tillroll.llm.support.blocks import Block, Features, id_column, key_column, text_blocks, with_frequencies
+from tillroll.llm.support.documents import (
+    PORTION_BYTES,
+    doc_id,
+    row_key,
+    session_of,
+    text_bytes,
+    unused_name,
+    workspace,
+)
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize, release
@@ -46,9 +67,9 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 8
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Of each class, one row with the smallest id, unchanged. Of rows equal in id and text, only one stays."""
-    key = documents.unused_name()
+    key = unused_name()
     leaders = _classes(docs, shingle_words, percent).where("key = leader.key").groupBy("key").count().toDF(key, "rows")
-    kept = lookup(docs.withColumn(key, documents.row_key()), leaders.select(key), key, "left_semi")
+    kept = lookup(docs.withColumn(key, row_key()), leaders.select(key), key, "left_semi")
     return (kept if leaders.where("rows > 1").isEmpty() else kept.dropDuplicates([key])).drop(key)
 
 
@@ -56,11 +77,11 @@ def _classes(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Each row's ``key``, ``doc_id``, ``n_shingles``, ``n_links``, and the id and key of its class's ``leader``."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be at least 1, and percent from 1 to 100")
-    with documents.workspace(documents.session_of(docs)) as keep:
-        texts = docs.select(documents.row_key().alias("key"), documents.doc_id(), documents.text_bytes())
-        stored = blocks.text_blocks(texts, bytes_per_item=5)
+    with workspace(session_of(docs)) as keep:
+        texts = docs.select(row_key().alias("key"), doc_id(), text_bytes())
+        stored = text_blocks(texts, bytes_per_item=5)
         profiles = materialize(
-            blocks.with_frequencies(
+            with_frequencies(
                 stored,
                 lambda block: _shingles(block, shingle_words),
                 lambda block, shingles, grades: _profiles(block, shingles, grades, percent),
@@ -102,32 +123,32 @@ def _by_point(points: DataFrame, links: DataFrame) -> DataFrame:
 
 def _shingles(block: Block, words: int) -> Features:
     """Each text's distinct shingle hashes, in ascending order."""
-    texts, found, sizes = arrays.cut(block["data"], block["offsets"]), [], []
-    for part in arrays.portions(np.diff(block["offsets"]), documents.PORTION_BYTES // 4):
-        hashes, bounds = _shingle_hashes(*arrays.flatten(texts[part]), words)
+    texts, found, sizes = cut(block["data"], block["offsets"]), [], []
+    for part in portions(np.diff(block["offsets"]), PORTION_BYTES // 4):
+        hashes, bounds = _shingle_hashes(*flatten(texts[part]), words)
         for first, last in pairwise(bounds.tolist()):
             hashes[first:last].sort()
-        distinct = arrays.changes(hashes) | arrays.changes(arrays.owners_of(bounds))
+        distinct = changes(hashes) | changes(owners_of(bounds))
         found.append(hashes[distinct])
-        sizes.append(arrays.sums_of(distinct, bounds))
-    offsets = arrays.offsets_of(np.concatenate(sizes))
-    return Features(np.concatenate(found), arrays.owners_of(offsets), (offsets,))
+        sizes.append(sums_of(distinct, bounds))
+    offsets = offsets_of(np.concatenate(sizes))
+    return Features(np.concatenate(found), owners_of(offsets), (offsets,))
 
 
 def _shingle_hashes(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     lowered = np.frombuffer(data.tobytes().lower(), np.uint8)
-    starts, lengths, bounds = arrays.word_spans(lowered, offsets)
+    starts, lengths, bounds = word_spans(lowered, offsets)
 
     # Each text is followed by blanks, which fill up the one shingle of a text with too few words.
     counts, firsts = np.diff(bounds), bounds[:-1] + (words - 1) * np.arange(len(bounds) - 1)
     padded = np.zeros(len(starts) + (words - 1) * len(counts), np.uint64)
-    padded[arrays.ranges(firsts, counts)] = arrays.hash_spans(lowered, starts, lengths)
+    padded[ranges(firsts, counts)] = hash_spans(lowered, starts, lengths)
     hashes = np.zeros(len(padded) - words + 1, np.uint64)
     for place in range(words):
         hashes *= 0x9E3779B97F4A7C15
         hashes += padded[place : place + len(hashes)]
     shingles = np.maximum(counts - words + 1, counts > 0)
-    return arrays.mix(hashes[arrays.ranges(firsts, shingles)]), arrays.offsets_of(shingles)
+    return mix(hashes[ranges(firsts, shingles)]), offsets_of(shingles)
 
 
 def _profiles(block: Block, shingles: Features, grades: np.ndarray, percent: int) -> pa.Table:
@@ -137,7 +158,7 @@ def _profiles(block: Block, shingles: Features, grades: np.ndarray, percent: int
     """
     (offsets,) = shingles.details
     sizes = np.diff(offsets)
-    needed, unshared = sizes * (100 - percent) // 100 + 1, arrays.sums_of(grades == 0, offsets)
+    needed, unshared = sizes * (100 - percent) // 100 + 1, sums_of(grades == 0, offsets)
     points, elements, rarest = ([None] * len(sizes) for _ in range(3))
     for text in np.flatnonzero((sizes > 0) & (unshared < needed)):
         own = slice(offsets[text], offsets[text + 1])
@@ -146,8 +167,8 @@ def _profiles(block: Block, shingles: Features, grades: np.ndarray, percent: int
         points[text] = xxhash.xxh3_128_digest(elements[text])
     return pa.table(
         {
-            "key": blocks.key_column(block["keys"]),
-            "doc_id": blocks.id_column(block),
+            "key": key_column(block["keys"]),
+            "doc_id": id_column(block),
             "n_shingles": sizes,
             "point": pa.array(points, pa.binary()),
             "elements": pa.array(elements, pa.binary()),

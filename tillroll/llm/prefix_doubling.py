@@ -19,8 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.support import arrays, blocks
-from tillroll.llm.support.blocks import Block
+from tillroll.llm.support.arrays import as_lists, cut, dense_ranks, flatten, merge_spans, words_at
+from tillroll.llm.support.blocks import (
+    Block,
+    block_row,
+    block_schema,
+    bucket_count,
+    build_blocks,
+    exchange,
+    key_column,
+    store_blocks,
+)
 from tillroll.sources.scratch import release
 
 BLOCK_POSITIONS = 1 << 20
@@ -35,7 +44,7 @@ _SAMPLE_STEP, _OVERSAMPLING = 512, 32
 # The segments of a block lie end to end. ``codes`` has a number per position: 0 if the suffix has
 # dropped out, else 1 plus the index of its rank in the block's ascending ``ranks``.
 _SEGMENT_FIELDS = ("offsets", "keys", "ids", "starts")
-_STATE_SCHEMA = f"{blocks.block_schema(('codes', 'ranks', *_SEGMENT_FIELDS))}, top_range long, top_place long, sample array<binary>"
+_STATE_SCHEMA = f"{block_schema(('codes', 'ranks', *_SEGMENT_FIELDS))}, top_range long, top_place long, sample array<binary>"
 
 
 def later_occurrences(segments: DataFrame, length: int) -> DataFrame:
@@ -53,23 +62,23 @@ def later_occurrences(segments: DataFrame, length: int) -> DataFrame:
     # A spare byte after each segment keeps a pair from reaching into the next one.
     padded = segments.withColumn("text", F.concat("text", F.lit(b"\0")))
     side_by_side = padded.repartitionByRange("anchor", "key", "start").sortWithinPartitions("anchor")
-    state = blocks.build_blocks(
+    state = build_blocks(
         side_by_side, lambda batch: _first_state(batch, depths[-1], offsets[0]), _STATE_SCHEMA, BLOCK_POSITIONS
     )
     for offset, next_offset in pairwise(offsets):
         if state.where("items > 0").isEmpty():
             return segments.sparkSession.createDataFrame([], SPAN_SCHEMA)
-        previous, state = state, blocks.store_blocks(_rerank(state, offset, next_offset))
+        previous, state = state, store_blocks(_rerank(state, offset, next_offset))
         release(previous)
     return _mark_later(state, offsets[-1], length)
 
 
 def _first_state(batch: pa.RecordBatch, depth: int, offset: int) -> pa.Table:
-    data, offsets = arrays.flatten(batch["text"])
-    ranks, index = arrays.dense_ranks(arrays.words_at(data, ">u8") >> 8 * (8 - depth))
+    data, offsets = flatten(batch["text"])
+    ranks, index = dense_ranks(words_at(data, ">u8") >> 8 * (8 - depth))
     codes = index.astype(np.int32) + 1
     codes[offsets[1:, None] - 1 - np.arange(depth)] = 0
-    keys, _ = arrays.flatten(batch["key"], "V16")
+    keys, _ = flatten(batch["key"], "V16")
     segments = {"offsets": offsets, "keys": keys, "ids": batch["doc_id"].to_numpy(), "starts": batch["start"].to_numpy()}
     return _state_row(segments, codes, ranks, offset)
 
@@ -79,10 +88,10 @@ def _state_row(segments: Block, codes: np.ndarray, ranks: np.ndarray, offset: in
     tied = _tied(codes, offset)
     some = tied[::_SAMPLE_STEP]
     sample = np.unique(_sort_keys(ranks[codes[some] - 1], ranks[codes[some + offset] - 1]))
-    row = blocks.block_row(len(tied), codes=codes, ranks=ranks, **{field: segments[field] for field in _SEGMENT_FIELDS})
+    row = block_row(len(tied), codes=codes, ranks=ranks, **{field: segments[field] for field in _SEGMENT_FIELDS})
     row = row.append_column("top_range", [[int(ranks.max(initial=0)) >> 32]])
     row = row.append_column("top_place", [[int((ranks & 0xFFFFFFFF).max(initial=0))]])
-    return row.append_column("sample", arrays.as_lists(blocks.key_column(sample), np.array([0, len(sample)])))
+    return row.append_column("sample", as_lists(key_column(sample), np.array([0, len(sample)])))
 
 
 def _rerank(state: DataFrame, offset: int, next_offset: int) -> DataFrame:
@@ -95,20 +104,20 @@ def _rerank(state: DataFrame, offset: int, next_offset: int) -> DataFrame:
 
     def rank(messages: pa.Array) -> pa.Array:
         """Each pair's place in the range, and in the lowest bit whether another block has it too."""
-        items, bounds = arrays.flatten(messages, item_type)
+        items, bounds = flatten(messages, item_type)
         places = _places(items)
-        return arrays.cut(places.astype(np.uint32) << 1 | (np.bincount(places) > 1)[places], bounds)
+        return cut(places.astype(np.uint32) << 1 | (np.bincount(places) > 1)[places], bounds)
 
     def finish(block: Block, ranges: np.ndarray, replies: pa.Array) -> pa.Table:
         positions, index, _, _ = _pairs(block, offset)
-        answers, bounds = arrays.flatten(replies, np.uint32)
+        answers, bounds = flatten(replies, np.uint32)
         ranks = np.repeat(ranges.astype(np.uint64) << 32, np.diff(bounds)) | answers >> 1
         ties = (answers & 1 > 0) | (np.bincount(index) > 1)
         codes = np.zeros(len(block["codes"]), np.int32)
         codes[positions] = (np.cumsum(ties, dtype=np.int32) * ties)[index]
         return _state_row(block, codes, ranks[ties], next_offset)
 
-    return blocks.exchange(state, ask, rank, finish, _STATE_SCHEMA, asks_with=("codes", "ranks"))
+    return exchange(state, ask, rank, finish, _STATE_SCHEMA, asks_with=("codes", "ranks"))
 
 
 def _mark_later(state: DataFrame, offset: int, length: int) -> DataFrame:
@@ -125,20 +134,20 @@ def _mark_later(state: DataFrame, offset: int, length: int) -> DataFrame:
         return send(firsts, seconds, smallest(np.repeat(block["ids"], np.diff(block["offsets"]))[positions], index))
 
     def compare(messages: pa.Array) -> pa.Array:
-        items, bounds = arrays.flatten(messages, item_type)
+        items, bounds = flatten(messages, item_type)
         places, ids = _places(items), np.ascontiguousarray(items["doc_id"])
-        return arrays.cut(ids > smallest(ids, places)[places], bounds)
+        return cut(ids > smallest(ids, places)[places], bounds)
 
     def finish(block: Block, _: np.ndarray, replies: pa.Array) -> pa.Table:
         positions, index, _, _ = _pairs(block, offset)
         ids = np.repeat(block["ids"], np.diff(block["offsets"]))[positions]
-        later = positions[arrays.flatten(replies, bool)[0][index] | (ids > smallest(ids, index)[index])]
-        starts, ends = arrays.merge_spans(later, later + length)
+        later = positions[flatten(replies, bool)[0][index] | (ids > smallest(ids, index)[index])]
+        starts, ends = merge_spans(later, later + length)
         owners = np.searchsorted(block["offsets"], starts, "right") - 1
         shift = (block["starts"] - block["offsets"][:-1])[owners]
-        return pa.table({"key": blocks.key_column(block["keys"][owners]), "start": starts + shift, "end": ends + shift})
+        return pa.table({"key": key_column(block["keys"][owners]), "start": starts + shift, "end": ends + shift})
 
-    return blocks.exchange(state, ask, compare, finish, SPAN_SCHEMA)
+    return exchange(state, ask, compare, finish, SPAN_SCHEMA)
 
 
 def _sorter(state: DataFrame, *payload: tuple[str, str]) -> tuple[np.dtype, Callable[..., pa.Array]]:
@@ -148,10 +157,10 @@ def _sorter(state: DataFrame, *payload: tuple[str, str]) -> tuple[np.dtype, Call
     """
     totals = state.agg(F.max("top_range"), F.max("top_place"), F.sum(F.size("sample"))).first()
     top_range, top_place, offered = (total or 0 for total in totals)
-    fraction = min(1.0, _OVERSAMPLING * blocks.bucket_count(state) / max(offered, 1))
+    fraction = min(1.0, _OVERSAMPLING * bucket_count(state) / max(offered, 1))
     offers = state.select(F.explode("sample").alias("pair")).sample(fraction, seed=0).distinct().orderBy("pair")
     chosen = offers.where(F.monotonically_increasing_id() % _OVERSAMPLING == 0).toArrow()
-    splitters = state.sparkSession.sparkContext.broadcast(np.sort(arrays.flatten(chosen["pair"], "S16")[0]))
+    splitters = state.sparkSession.sparkContext.broadcast(np.sort(flatten(chosen["pair"], "S16")[0]))
 
     stride = top_place + 1
     rank_type = "<u4" if (top_range + 1) * stride <= 1 << 32 else "<u8"
@@ -163,7 +172,7 @@ def _sorter(state: DataFrame, *payload: tuple[str, str]) -> tuple[np.dtype, Call
         for name, values in zip(item_type.names, (*without_gaps, *more)):
             items[name] = values
         inner = np.searchsorted(_sort_keys(firsts, seconds), splitters.value)
-        return arrays.cut(items, np.concatenate([[0], inner, [len(items)]]))
+        return cut(items, np.concatenate([[0], inner, [len(items)]]))
 
     return item_type, send
 
@@ -177,7 +186,7 @@ def _pairs(block: Block, offset: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     """The tied positions, the index of each one's pair, and the two ranks of the sorted distinct pairs."""
     codes, ranks = block["codes"], block["ranks"]
     positions, bits = _tied(codes, offset), len(ranks).bit_length()
-    pairs, index = arrays.dense_ranks(codes[positions].astype(np.int64) << bits | codes[offset:][positions])
+    pairs, index = dense_ranks(codes[positions].astype(np.int64) << bits | codes[offset:][positions])
     return positions, index, ranks[(pairs >> bits) - 1], ranks[(pairs & (1 << bits) - 1) - 1]
 
 
@@ -185,8 +194,8 @@ def _places(items: np.ndarray) -> np.ndarray:
     """The place of each pair among the sorted distinct pairs."""
     first, second = (items[name] for name in ("first", "second"))
     if first.itemsize > 4:
-        first, second = arrays.dense_ranks(first)[1], arrays.dense_ranks(second)[1]
-    return arrays.dense_ranks((first - first.min()).astype(np.uint64) * (int(second.max()) + 1) + second.astype(np.uint64))[1]
+        first, second = dense_ranks(first)[1], dense_ranks(second)[1]
+    return dense_ranks((first - first.min()).astype(np.uint64) * (int(second.max()) + 1) + second.astype(np.uint64))[1]
 
 
 def _sort_keys(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:

@@ -14,7 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.support import arrays
+from tillroll.llm.support.arrays import (
+    as_lists,
+    changes,
+    cut,
+    dense_ranks,
+    flatten,
+    merge_spans,
+    offsets_of,
+    owners_of,
+    sums_of,
+    word_spans,
+)
 from tillroll.llm.support.documents import per_text, session_of, text_bytes, with_fields
 
 # Characters of markup and tables that prose seldom has.
@@ -77,7 +88,7 @@ def longest_repeats(symbols: np.ndarray) -> np.ndarray:
     *levels, final = _rank_levels(symbols)
     suffix_array = np.empty(len(symbols), np.int64)
     suffix_array[final[:-1] - 1] = np.arange(len(symbols))
-    alike = np.flatnonzero(~arrays.changes(symbols[suffix_array]))
+    alike = np.flatnonzero(~changes(symbols[suffix_array]))
     upper, lower, common = suffix_array[alike - 1], suffix_array[alike], np.zeros(len(alike), np.int64)
     for power, ranks in reversed(list(enumerate(levels))):
         common += (ranks[upper + common] == ranks[lower + common]) * (1 << power)
@@ -92,12 +103,12 @@ def _rank_levels(symbols: np.ndarray) -> list[np.ndarray]:
     ranks = np.append(np.ones(size, np.int32), np.int32(0))
     tied, keys = np.arange(size), symbols
     while len(tied):
-        _, groups = arrays.dense_ranks(keys)
+        _, groups = dense_ranks(keys)
         sizes = np.bincount(groups)
-        before, parents = arrays.offsets_of(sizes)[:-1], np.empty(len(sizes), np.int32)
+        before, parents = offsets_of(sizes)[:-1], np.empty(len(sizes), np.int32)
         parents[groups] = ranks[tied]
         ranks = ranks.copy()
-        ranks[tied] = (parents + before - np.maximum.accumulate(before * arrays.changes(parents)))[groups]
+        ranks[tied] = (parents + before - np.maximum.accumulate(before * changes(parents)))[groups]
         tied = tied[(sizes > 1)[groups]]
         keys = ranks[tied].astype(np.int64) * (size + 1) + ranks[tied + (1 << len(levels))]
         levels.append(ranks)
@@ -105,32 +116,32 @@ def _rank_levels(symbols: np.ndarray) -> list[np.ndarray]:
 
 
 def _measure(texts: pa.Array, min_repeat_words: int) -> pa.Array:
-    data, offsets = arrays.flatten(texts)
-    starts, lengths, bounds = arrays.word_spans(data, offsets)
+    data, offsets = flatten(texts)
+    starts, lengths, bounds = word_spans(data, offsets)
     edges = np.append(np.column_stack([starts, starts + lengths]), len(data))
-    coded = arrays.cut(data, edges)[::2].dictionary_encode()
+    coded = cut(data, edges)[::2].dictionary_encode()
     continued = np.searchsorted(starts, np.flatnonzero(data & 0xC0 == 0x80), "right") - 1
     chars = lengths - np.bincount(continued, minlength=len(starts))
 
     # Each text gets symbols of its own, so one suffix array serves them all and no repeat crosses texts.
-    owners = arrays.owners_of(bounds)
+    owners = owners_of(bounds)
     longest = longest_repeats(owners.astype(np.int64) * len(coded.dictionary) + coded.indices.to_numpy())
     ends = np.arange(len(longest)) + longest
-    maximal = arrays.changes(ends)
+    maximal = changes(ends)
     longest_by_text = np.zeros(len(texts), np.int64)
     np.maximum.at(longest_by_text, owners, longest)
 
     def union(min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The merged spans in word numbers of the whole portion, and the offsets of each text's spans."""
         repeats = np.flatnonzero(maximal & (longest >= min_words))
-        first, last = arrays.merge_spans(repeats + owners[repeats], ends[repeats] + owners[repeats])
+        first, last = merge_spans(repeats + owners[repeats], ends[repeats] + owners[repeats])
         span_bounds = np.searchsorted(first, bounds + np.arange(len(bounds)))
-        spacing = arrays.owners_of(span_bounds)
+        spacing = owners_of(span_bounds)
         return first - spacing, last - spacing, span_bounds
 
     short_first, short_last, short_bounds = union(SHORT_REPEAT_WORDS)
     first, last, span_bounds = union(min_repeat_words)
-    base, chars_before = bounds[arrays.owners_of(span_bounds)], arrays.offsets_of(chars)
+    base, chars_before = bounds[owners_of(span_bounds)], offsets_of(chars)
     spans = pa.StructArray.from_arrays([first - base, last - base], ["start", "end"])
     plain = texts.to_pylist()
     measures = {
@@ -138,10 +149,10 @@ def _measure(texts: pa.Array, min_repeat_words: int) -> pa.Array:
         "word_chars": np.diff(chars_before[bounds]),
         "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in plain],
         "n_dup_lines": [_duplicate_lines(text) for text in plain],
-        "n_repeat_words": arrays.sums_of(short_last - short_first, short_bounds),
-        "repeated_chars": arrays.sums_of(chars_before[last] - chars_before[first], span_bounds),
+        "n_repeat_words": sums_of(short_last - short_first, short_bounds),
+        "repeated_chars": sums_of(chars_before[last] - chars_before[first], span_bounds),
         "longest_repeat": longest_by_text,
-        "repeated_spans": arrays.as_lists(spans, span_bounds),
+        "repeated_spans": as_lists(spans, span_bounds),
     }
     return pa.record_batch(measures).to_struct_array()
 

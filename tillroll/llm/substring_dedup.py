@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.prefix_doubling import later_occurrences
-from tillroll.llm.support import arrays, blocks, documents
-from tillroll.llm.support.blocks import Block, Features
+from tillroll.llm.support.arrays import changes, mix, owners_of, words_at
+from tillroll.llm.support.blocks import Block, Features, key_column, text_blocks, with_frequencies
+from tillroll.llm.support.documents import doc_id, row_key, session_of, text_bytes, text_digest, unused_name, workspace
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize, release
 
@@ -38,20 +39,20 @@ def with_repeats_removed(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    key, found = documents.unused_name(), documents.unused_name()
-    n_bytes = F.length(documents.text_bytes()).cast("long")
-    takes_part = documents.doc_id().isNotNull() & (n_bytes >= min_bytes)
+    key, found = unused_name(), unused_name()
+    n_bytes = F.length(text_bytes()).cast("long")
+    takes_part = doc_id().isNotNull() & (n_bytes >= min_bytes)
     spans_of_firsts = _spans_of_first_copies(docs.where(takes_part), min_bytes).toDF(key, found)
 
     whole = F.array(F.struct(F.lit(0), n_bytes)).cast(_SPANS)
     spans = F.when(takes_part, F.coalesce(found, whole)).otherwise(F.array())
     cut_out = F.arrow_udf(_cut_out, f"n_removed long, removed_spans {_SPANS}, kept_bytes binary, repaired string")
-    joined = lookup(docs.withColumn(key, documents.row_key()), spans_of_firsts, key, "left")
+    joined = lookup(docs.withColumn(key, row_key()), spans_of_firsts, key, "left")
 
     # Only texts that lose a part, and not all, go through Python.
     partly, result = F.size(found) > 0, F.col(found)
-    cut = joined.withColumn(found, cut_out.asNondeterministic()(F.when(partly, documents.text_bytes()), spans))
-    kept_bytes = F.when(result["n_removed"] > 0, result["kept_bytes"]).otherwise(documents.text_bytes())
+    cut = joined.withColumn(found, cut_out.asNondeterministic()(F.when(partly, text_bytes()), spans))
+    kept_bytes = F.when(result["n_removed"] > 0, result["kept_bytes"]).otherwise(text_bytes())
     added = {
         "n_bytes": n_bytes,
         "n_removed": result["n_removed"],
@@ -72,13 +73,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
 def _spans_of_first_copies(docs: DataFrame, length: int) -> DataFrame:
     """The ``key`` of the first document with each text, and the unmerged spans that it loses."""
-    with documents.workspace(documents.session_of(docs)) as keep:
-        by_text = docs.groupBy(documents.text_digest().alias("digest")).agg(F.min("doc_id").alias("doc_id"))
-        firsts = materialize(by_text.select(documents.row_key(F.col("digest")).alias("key")))
-        texts = docs.select(documents.row_key().alias("key"), documents.doc_id(), documents.text_bytes())
-        stored = blocks.text_blocks(lookup(texts, firsts, "key", "left_semi"), bytes_per_item=max(1, length // 5))
+    with workspace(session_of(docs)) as keep:
+        by_text = docs.groupBy(text_digest().alias("digest")).agg(F.min("doc_id").alias("doc_id"))
+        firsts = materialize(by_text.select(row_key(F.col("digest")).alias("key")))
+        texts = docs.select(row_key().alias("key"), doc_id(), text_bytes())
+        stored = text_blocks(lookup(texts, firsts, "key", "left_semi"), bytes_per_item=max(1, length // 5))
         segments = materialize(
-            blocks.with_frequencies(
+            with_frequencies(
                 stored,
                 lambda block: _winnow(block, length),
                 lambda block, runs, grades: _shared_segments(block, runs, grades > 0, length),
@@ -96,22 +97,22 @@ def _winnow(block: Block, length: int) -> Features:
     found = []
     for base in range(0, len(data) - length + 1, _STRETCH):
         minima = _window_minima(data[base : base + _STRETCH + length - 1], length)
-        opens = arrays.changes(minima)
+        opens = changes(minima)
         opens[offsets[slice(*np.searchsorted(offsets, [base, base + len(minima)]))] - base] = True
         firsts = np.flatnonzero(opens)
         found.append((minima[firsts], base + firsts))
     hashes, firsts = (np.concatenate(column) for column in zip(*found))
-    owners = arrays.owners_of(np.searchsorted(firsts, offsets))
+    owners = owners_of(np.searchsorted(firsts, offsets))
     ends = np.minimum(np.append(firsts[1:], len(data)), (offsets[1:] - length + 1)[owners])
     inside = np.flatnonzero(firsts < ends)
-    return Features(arrays.mix(hashes[inside]), owners[inside], (firsts[inside], ends[inside]))
+    return Features(mix(hashes[inside]), owners[inside], (firsts[inside], ends[inside]))
 
 
 def _window_minima(data: np.ndarray, length: int) -> np.ndarray:
     """For each window, the smallest hash of the strings in it that have about two thirds of its length."""
     gram = max(1, length * 2 // 3 - 1)
     width = min(gram, 8)
-    hashes = arrays.mix(arrays.words_at(data, "<u8")[: len(data) - width + 1] << 8 * (8 - width))
+    hashes = mix(words_at(data, "<u8")[: len(data) - width + 1] << 8 * (8 - width))
     while width < gram:
         step = min(width, gram - width)
         # A different odd factor at each width keeps the order of the parts in the hash.
@@ -127,11 +128,11 @@ def _window_minima(data: np.ndarray, length: int) -> np.ndarray:
 def _shared_segments(block: Block, runs: Features, shared: np.ndarray, length: int) -> pa.Table:
     """The bytes under each stretch of windows that another text may have, with their smallest hash as ``anchor``."""
     hashes, owners, firsts, ends = (values[shared] for values in (runs.hashes, runs.owners, *runs.details))
-    opens = (firsts != np.roll(ends, 1)) | (firsts % _STRETCH == 0) | arrays.changes(owners)
+    opens = (firsts != np.roll(ends, 1)) | (firsts % _STRETCH == 0) | changes(owners)
     starts, stops, owners = firsts[opens], ends[np.roll(opens, -1)] + length - 1, owners[opens]
     return pa.table(
         {
-            "key": blocks.key_column(block["keys"][owners]),
+            "key": key_column(block["keys"][owners]),
             "doc_id": block["ids"][owners],
             "start": starts - block["offsets"][owners],
             "anchor": np.minimum.reduceat(hashes, np.flatnonzero(opens)).view(np.int64),
