@@ -4,10 +4,3 @@ The operators take a DataFrame of documents with a whole-number ``doc_id`` and a
 operator says otherwise, a null text is an empty one, every row is a document of its own whatever its
 id, an empty table gives an empty result, and a result column replaces an input column of its name.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the task, so executors need the third-party libraries but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
