@@ -46,6 +46,8 @@ def spread_spark(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Landed tables of a shop with ten thousand orders."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

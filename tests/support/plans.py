@@ -1,8 +1,10 @@
-"""Looking at the plans that Spark actually ran."""
+"""Looking at the plans that Spark actually ran, and at what they left behind."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def executed_plan(frame: DataFrame) -> str:
@@ -13,3 +15,8 @@ def executed_plan(frame: DataFrame) -> str:
 def final_plan(frame: DataFrame) -> str:
     frame.collect()
     return executed_plan(frame)
+
+
+def staged_tables(spark: SparkSession) -> set[Path]:
+    """The intermediate tables that now take up space in the shared folder."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/stage-*"))

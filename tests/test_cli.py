@@ -1,3 +1,5 @@
+from datetime import datetime, timezone
+
 import pytest
 
 from tests.support.csv_rules import spoiled_exports, write_files
@@ -38,3 +40,9 @@ def test_a_refused_export_or_a_failed_statement_ends_with_status_1(tmp_path, lan
 def test_a_stream_takes_its_pace_from_the_options(land, capsys):
     assert main(["stream_orders_ingest", land(orders=[order(1)]), "--batch-bytes", "1"]) == 0
     assert "missing_value" in capsys.readouterr().out
+
+
+def test_a_scheduled_run_can_report_as_of_today():
+    before = datetime.now(timezone.utc).date()
+    as_of = build_parser().parse_args(["top_customers_by_spend", "somewhere", "--as-of", "today"]).as_of
+    assert before <= as_of <= datetime.now(timezone.utc).date()

@@ -1,14 +1,17 @@
+import re
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tests.support.csv_rules import SOUND_EXPORT, Exports, as_records, spoiled_exports, write_files
+from tests.support.plans import final_plan, staged_tables
 from tests.support.tables import assert_same_rows, query, rows_of
 from tillroll.model import CORE_TABLES, DEFAULT_AS_OF
 from tillroll.plans import ingest
-from tillroll.plans.ingest.load import load_exports, loaded_shop, storefront_store
-from tillroll.plans.reports.standard import standard_reports
+from tillroll.plans.ingest.load import load_exports, loaded_shop, loaded_shops, storefront_store
+from tillroll.plans.ingest.quarantine import forgiving_dir
+from tillroll.plans.reports.standard import standard_reports, top_customers_by_spend
 from tillroll.sources.csv_exports import open_exports
 from tillroll.sources.store import TableStore
 
@@ -54,7 +57,7 @@ def test_load(spark, exports):
 def test_every_record_is_either_loaded_or_quarantined(spark, exports, out_dir):
     source, rules = exports
     assert_same_rows(rows_of(ingest.ingest_with_quarantine(spark, source, out_dir)), rules.quarantine())
-    loaded = sum(storefront_store(spark, out_dir).read(table.name).count() for table in CORE_TABLES)
+    loaded = sum(storefront_store(spark, forgiving_dir(out_dir)).read(table.name).count() for table in CORE_TABLES)
     assert loaded + len(rules.quarantine()) == sum(map(len, rules.records.values()))
 
 
@@ -65,7 +68,7 @@ def test_a_forgiving_load_repairs_totals_from_loaded_lines_and_replaces_its_outp
     rejected = ingest.ingest_with_quarantine(spark, write_files(tmp_path / "new", {"new": without_kite}), out_dir)
 
     assert rows_of(rejected) == [("new", "order_items", "order_items-a.csv", 3, "orphan", "2,1,2,2,2.5")]
-    orders = storefront_store(spark, out_dir).read("orders")
+    orders = storefront_store(spark, forgiving_dir(out_dir)).read("orders")
     assert_same_rows(rows_of(orders, "storefront", "total_amount"), [("new", 20), ("new", 10), ("new", 0)])
 
 
@@ -111,3 +114,17 @@ def test_the_nightly_run_reports_on_each_accepted_storefront_and_can_be_repeated
 
 def test_a_night_without_exports_reports_nothing(spark, empty_dir):
     assert rows_of(ingest.ingest_and_report(spark, empty_dir)) == []
+
+
+def test_a_second_load_returns_no_order_of_a_refused_export_and_keeps_its_tables(spark, tmp_path, out_dir):
+    load_exports(spark, write_files(tmp_path / "monday", {"north": SOUND_EXPORT, "south": SOUND_EXPORT}), out_dir)
+    tuesday = write_files(tmp_path / "tuesday", {"north": spoiled_exports()["orphan"], "south": SOUND_EXPORT})
+    before = staged_tables(spark)
+
+    assert rows_of(ingest.ingest_csv_exports(spark, tuesday, out_dir), "storefront") == [("south",)] * 3
+    ingest.ingest_with_quarantine(spark, write_files(tmp_path / "wednesday", {"west": SOUND_EXPORT}), out_dir)
+
+    assert_same_rows(rows_of(loaded_shops(spark, out_dir).orders, "storefront"), [("north",), ("south",)] * 3)
+    assert staged_tables(spark) == before
+    plan = final_plan(top_customers_by_spend(spark, loaded_shops(spark, out_dir)))
+    assert re.search(r"PartitionFilters: \[[^]]*order_month", plan)

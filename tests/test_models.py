@@ -189,3 +189,10 @@ def test_a_shop_without_history_still_gets_an_answer(spark, land, name):
     scoring = ("customer_lifetime_value", "order_return_risk", "predict_review_ratings", "review_sentiment_model")
     assert len(rows) == (name in scoring)
     assert all(math.isfinite(row[-1]) for row in rows)
+
+
+def test_a_fit_that_reaches_the_iteration_limit_says_so(spark, sample_dir, monkeypatch, caplog):
+    monkeypatch.setattr("tillroll.operators.fitting.MAX_ITERATIONS", 1)
+    for job in (models.customer_behaviour_clusters, models.customer_repurchase_model, models.customer_lifetime_value):
+        job(spark, sample_dir)
+    assert all(f"The {model} did not converge" in caplog.text for model in ("segments", "classifier", "likelihood"))

@@ -10,7 +10,8 @@ from tillroll.operators.joins import lookup, rows_with_keys
 from tillroll.operators.ranking import top_per_group
 from tillroll.operators.running import sum_of, with_preceding
 from tillroll.operators.skew import distinct_within
-from tillroll.plans.reports import monthly_category_revenue
+from tillroll.plans.quality import dq_integrity_report
+from tillroll.plans.reports import monthly_category_revenue, top_orders_detail
 from tillroll.plans.synthetic.generator import ShopGenerator, ShopSize
 from tillroll.session import apply_defaults
 from tillroll.sources.shop import Shop
@@ -99,3 +100,32 @@ def test_the_range_of_wanted_keys_reaches_the_scan(cluster, sample_dir):
 def test_generating_a_shop_needs_no_shuffle(cluster):
     generator = ShopGenerator(cluster, ShopSize.for_customers(10))
     assert not any("Exchange" in final_plan(rows) for rows in (generator.orders(), generator.order_items()))
+
+
+def test_one_old_key_adds_a_narrow_range(cluster, sample_dir):
+    wanted = cluster.range(9000, 9010).union(cluster.range(3, 4)).toDF("order_id")
+    plan = final_plan(rows_with_keys(Shop.landed(cluster, sample_dir).orders, wanted, "order_id"))
+    assert "LessThanOrEqual(order_id,3)" in plan and "GreaterThanOrEqual(order_id,9000)" in plan
+
+
+def test_a_lookup_salts_a_hot_key_that_comes_from_one_task(cluster):
+    facts = cluster.range(ROWS, numPartitions=1).selectExpr("if(id % 2 = 0, 7, id) AS key", "id")
+    assert largest_task_share(lookup(facts, cluster.range(ROWS).toDF("key"), "key", hot_in=facts)) < 0.1
+
+
+def test_the_integrity_report_scans_the_lines_twice(cluster, sample_dir):
+    assert final_plan(dq_integrity_report(cluster, sample_dir)).count("shop_order_items") == 2
+
+
+def test_the_top_orders_scan_the_lines_once(spark, sample_dir):
+    shop, scanned = Shop.landed(spark, sample_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    lines = shop.order_items.mapInArrow(counted, shop.order_items.schema)
+    watched = Shop.of(orders=shop.orders, customers=shop.customers, products=shop.products, order_items=lines)
+    assert len(top_orders_detail(spark, watched).collect()) == 10
+    assert scanned.value == shop.order_items.count()

@@ -1,10 +1,11 @@
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from tests.support.tables import assert_same_rows, order, query, rows_of
 from tillroll.catalog import jobs, plain_sql
-from tillroll.plans.reports.batch import STANDARD_MEASURES, Statement, sql_report_batch
+from tillroll.plans.reports.batch import STANDARD_MEASURES, Statement, sql_report_batch, standard_statements
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -52,3 +53,20 @@ def test_a_rerun_replaces_results_and_leaves_the_callers_views_alone(spark, land
 def test_a_name_cannot_lead_out_of_the_output_folder(name):
     with pytest.raises(ValueError, match="folder name"):
         Statement(name, "SELECT 1")
+
+
+def test_a_statement_decides_how_many_pairs_it_gets(spark, sample_dir, out_dir):
+    (pairs,) = (statement for statement in standard_statements() if statement.name == "product_pairs")
+    statements = [replace(pairs, parameters={"k": 50}), Statement("view", "SELECT * FROM top_product_pairs LIMIT 50")]
+    assert rows_of(sql_report_batch(spark, sample_dir, out_dir, statements=statements), "row_count") == [(50,), (50,)]
+
+    expected = query(sample_dir, plain_sql(jobs()["product_pairs"]).replace("LIMIT 10", "LIMIT 50"))
+    assert_same_rows(rows_of(spark.read.parquet(f"{out_dir}/product_pairs")), expected)
+    assert_same_rows(rows_of(spark.read.parquet(f"{out_dir}/view"), "together"), [row[2:] for row in expected])
+
+
+def test_a_failed_statement_leaves_its_earlier_result(spark, land, out_dir):
+    statements = [Statement("ids", "SELECT order_id FROM orders WHERE assert_true(order_id < 2) IS NULL")]
+    for order_id, status in ((1, "ok"), (2, "failed")):
+        outcomes = sql_report_batch(spark, land(orders=[order(order_id)]), out_dir, statements=statements)
+        assert (rows_of(outcomes, "status"), rows_of(spark.read.parquet(f"{out_dir}/ids"))) == ([(status,)], [(1,)])

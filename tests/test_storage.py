@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.faults import stop_at_publish
+from tests.support.plans import staged_tables
 from tests.support.tables import assert_same_rows, rows_of
 from tillroll.session import apply_defaults, concurrently
-from tillroll.sources.scratch import materialize, scratch_path, shared_folder, short_lived_scratch
+from tillroll.sources.parquet import REPLACED, write_table
+from tillroll.sources.scratch import materialize, release, scratch_path, shared_folder, short_lived_scratch
 from tillroll.sources.store import TableStore
 
 
@@ -86,3 +88,20 @@ def test_settings_of_the_sessions_owner_are_kept(spark):
     session, key = spark.newSession(), "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
     session.conf.set(key, "9")
     assert apply_defaults(session).conf.get(key) == "9"
+
+
+def test_a_released_table_is_gone_and_a_kept_one_outlasts_its_block(spark, out_dir):
+    before = staged_tables(spark)
+    with short_lived_scratch(spark) as keep:
+        kept = keep(materialize(spark.range(3)))
+    assert kept.count() == 3 and len(staged_tables(spark) - before) == 1
+    written = write_table(kept, out_dir)
+    release(kept, written)
+    assert staged_tables(spark) == before and written.count() == 3
+
+
+def test_a_replaced_table_is_set_aside_and_can_be_built_from_itself(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    assert write_table(write_table(spark.range(3), path).where("id > 0"), path).count() == 2
+    (earlier,) = (tmp_path / REPLACED).iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 3

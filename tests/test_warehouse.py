@@ -1,6 +1,8 @@
 import csv
 import json
 import math
+import re
+import shutil
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -12,11 +14,17 @@ from tests.support.tables import assert_same_rows, line, order, query, rows_of
 from tillroll.catalog import plain_sql
 from tillroll.model import CORE_TABLES, ORDERS
 from tillroll.plans import warehouse
+from tillroll.plans.changes import order_status_history
 from tillroll.plans.products import product_scorecard
 from tillroll.plans.quality import derive_order_totals, dq_fk_orphans
-from tillroll.plans.reports import top_customers_by_spend
+from tillroll.plans.reports import (
+    category_yoy_growth,
+    monthly_category_revenue,
+    order_total_mismatches,
+    top_customers_by_spend,
+)
 from tillroll.plans.warehouse.exports import export_csv
-from tillroll.plans.warehouse.layout import OVERSIZED_ORDER, arrange_tables, orders_between
+from tillroll.plans.warehouse.layout import OVERSIZED_ORDER, arrange_tables
 from tillroll.sources.shop import Shop
 
 
@@ -50,7 +58,7 @@ def test_arranged_tables_prune_months_and_join_without_a_shuffle(spread_spark, s
     orders = stored.table("orders")
 
     assert "Exchange" not in final_plan(orders.join(stored.order_items, "order_id"))
-    spring = orders_between(stored, date(2025, 3, 10), date(2025, 4, 5))
+    spring = stored.orders_from(date(2025, 3, 10), date(2025, 4, 6))
     assert "PartitionFilters: [isnotnull(order_month" in final_plan(spring)
     assert spring.count() == orders.where("order_date >= '2025-03-10' AND order_date < '2025-04-06'").count() > 0
 
@@ -107,3 +115,40 @@ def test_the_sample_is_a_tenth_everywhere_and_does_not_depend_on_other_customers
     sample = chosen(customers)
     assert [abs(count - 400) < 5 * math.sqrt(360) for count in Counter(key[0] for key in sample).values()] == [True] * 2
     assert chosen(customers[:4000][::-1]) == {key for key in sample if key.startswith("A")}
+
+
+def test_reports_prune_months_and_join_in_place_when_arranged_tables_are_opened_again(spark, sample_dir, tmp_path):
+    arrange_tables(spark, sample_dir, str(tmp_path / "first"), buckets=4)
+    # No catalog has seen the copy, as none would in a later application.
+    folder = str(shutil.copytree(tmp_path / "first", tmp_path / "owner's copy"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    for job in (top_customers_by_spend, monthly_category_revenue, category_yoy_growth, order_total_mismatches):
+        result = job(session, Shop.stored(session, folder))
+        plan = final_plan(result)
+        assert job is order_total_mismatches or re.search(r"PartitionFilters: \[[^]]*order_month", plan)
+        assert "hashpartitioning(order_id" not in plan and "hashpartitioning(_lookup_order_id" not in plan
+        assert_same_rows(rows_of(result), query(sample_dir, plain_sql(job)))
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (warehouse.table_rebuild, "order_items"),
+        (warehouse.table_layout, "order_items"),
+        (warehouse.order_line_fact, "order_lines"),
+        (order_status_history, "status_history"),
+    ],
+)
+def test_a_failed_rebuild_leaves_the_earlier_tables(spark, land, out_dir, job, table):
+    job(spark, land(orders=[order(1)], order_items=[line(1, 1)]), out_dir)
+    folder = land(orders=[order(2)], order_items=[line(2, 1)])
+    # Deliberately corrupted for the test.
+    Path(folder, "shop_orders.parquet", "part-broken.parquet").write_text("not Parquet")
+
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        job(spark, folder, out_dir)
+
+    assert rows_of(spark.read.parquet(f"{out_dir}/{table}"), "order_id") == [(1,)]
+    assert not list(Path(out_dir).glob("_draft*"))

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -72,13 +72,14 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument("--poll-seconds", type=float, help="keep running and look for files this often")
         elif default is False:
             command.add_argument(option, action="store_true")
+        elif isinstance(default, date):
+            command.add_argument(option, type=_day, default=default, help="a day, or 'today' (default: %(default)s)")
         else:
-            parse = date.fromisoformat if isinstance(default, date) else type(default)
-            command.add_argument(option, type=parse, default=default, help="(default: %(default)s)")
+            command.add_argument(option, type=type(default), default=default, help="(default: %(default)s)")
         if parameter.annotation == "Source":
             kinds = command.add_mutually_exclusive_group()
             kinds.add_argument("--storefront", help="source is the output of a load; read this storefront")
-            kinds.add_argument("--stored", action="store_true", help="source holds rebuilt or extracted tables")
+            kinds.add_argument("--stored", action="store_true", help="source holds rebuilt, arranged or extracted tables")
             if job.__name__ in STANDARD_MEASURES:
                 kinds.add_argument("--all-storefronts", action="store_true", help="report on each loaded storefront")
 
@@ -95,6 +96,11 @@ def _job_arguments(spark: SparkSession, arguments: dict) -> dict:
     return arguments
 
 
+def _day(text: str) -> date:
+    """An ISO date, or the current day in UTC."""
+    return datetime.now(timezone.utc).date() if text == "today" else date.fromisoformat(text)
+
+
 def _statement(path: str) -> Statement:
     try:
         return Statement.from_file(Path(path))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from itertools import combinations
 
@@ -11,8 +12,17 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
+# Fits end on their tolerance, usually within a tenth of this. The limit only stops one that never settles.
+MAX_ITERATIONS = 500
+
 _PROBE = 1e-3
-_MAX_NEWTON_STEPS = 40
+
+
+def report_if_unsettled(model: str, iterations: int) -> None:
+    if iterations >= MAX_ITERATIONS:
+        log.warning("The %s did not converge within %d iterations", model, MAX_ITERATIONS)
 
 
 def fit_classifier(examples: DataFrame, width: int, path: str, *, penalty: float) -> None:
@@ -25,8 +35,9 @@ def fit_classifier(examples: DataFrame, width: int, path: str, *, penalty: float
         array_to_vector(F.array_repeat(F.lit(0.0), width)), "id"
     )
     training = examples.select("features", F.col("label").cast("bigint")).union(prior)
-    learner = LogisticRegression(family="binomial", regParam=penalty, maxIter=30, tol=1e-4)
-    learner.fit(training).write().overwrite().save(path)
+    model = LogisticRegression(family="binomial", regParam=penalty, maxIter=MAX_ITERATIONS, tol=1e-4).fit(training)
+    report_if_unsettled("classifier", model.summary.totalIterations)
+    model.write().overwrite().save(path)
 
 
 def with_probability(rows: DataFrame, path: str, name: str) -> DataFrame:
@@ -55,7 +66,7 @@ def maximise_likelihood(cases: DataFrame, log_likelihood: Column, start: Mapping
         return np.array([sums.get(number, 0.0) - 0.05 * np.sum((p - origin) ** 2) for number, p in enumerate(points)])
 
     best, values, reach = origin, probe(origin), 1.5
-    for _ in range(_MAX_NEWTON_STEPS):
+    for _ in range(MAX_ITERATIONS):
         step = _newton_step(values, len(start), planes)
         step *= reach / max(np.abs(step).max(), reach)
         if np.abs(step).max() < 0.02:
@@ -65,6 +76,8 @@ def maximise_likelihood(cases: DataFrame, log_likelihood: Column, start: Mapping
             best, values = best + step, trial
         else:
             reach = np.abs(step).max() / 3
+    else:
+        report_if_unsettled("likelihood", MAX_ITERATIONS)
     return dict(zip(start, np.exp(best).tolist()))
 
 

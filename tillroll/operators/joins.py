@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillroll.operators.skew import hot_keys, is_small
 from tillroll.session import shuffle_partitions
 
+# The wanted keys of a scan are summed up in at most this many ranges.
+KEY_RANGES = 64
+
 
 def lookup(
     facts: DataFrame,
@@ -51,9 +56,19 @@ def lookup(
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a large stored table whose numeric ``key`` occurs in a smaller one.
 
-    The range of the wanted keys is pushed into the scan, so that Parquet skips what lies outside it.
+    The ranges in which the wanted keys lie are pushed into the scan, so that Parquet skips what lies
+    between them. One old key among recent ones adds one narrow range.
     """
-    in_range = table.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
+    low, high = (value or 0 for value in wanted.agg(F.min(key), F.max(key)).first())
+    width = (high - low) // KEY_RANGES + 1
+    cells = wanted.select(key).dropna().groupBy(F.expr(f"`{key}` div {width}")).agg(F.min(key), F.max(key))
+    ranges: list[list[int]] = []
+    for _, first, last in sorted(cells.collect()):
+        if ranges and first - ranges[-1][1] <= width:
+            ranges[-1][1] = last
+        else:
+            ranges.append([first, last])
+    in_range = table.where(reduce(or_, (F.col(key).between(*ends) for ends in ranges), F.lit(False)))
     return lookup(in_range, wanted.select(key).distinct(), key, "left_semi", hot_in=in_range)
 
 
@@ -63,10 +78,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _salted(facts: DataFrame, dimension: DataFrame, key: str, hot: Sequence[Any]) -> tuple[DataFrame, DataFrame]:
-    """A hot key's facts get a ``_salt`` by the task that they come from, and its dimension rows every salt."""
+    """A hot key's facts get a ``_salt``, and its dimension rows every salt.
+
+    The salt comes from a fact's first other number, usually its id, which spreads the rows of one task,
+    and from its task, which spreads copies. Hashing whole rows would make Spark read every column.
+    """
+    numbers = [f"`{item.name}`" for item in facts.schema if isinstance(item.dataType, NumericType) and item.name != key]
+    draw = F.hash(F.lit(0), *numbers[:1]).cast("bigint") + F.spark_partition_id()
     is_hot = F.col(key).isin(*hot) | F.col(key).isNull()
     salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
     return (
-        facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts)),
+        facts.withColumn("_salt", F.pmod(draw, salts).cast("int")),
         dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import lru_cache
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +44,13 @@ def distinct_within(rows: DataFrame, keys: Sequence[str], hot_in: DataFrame) ->
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether Spark's estimate of the frame's size is within the session's limit for broadcasts."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether Spark's estimate of the frame's size is within the session's limit for broadcasts.
+
+    PySpark has no public way to ask. Where the private one is missing, every frame counts as large,
+    which costs a look for hot keys and changes no result.
+    """
+    try:
+        limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    except (AttributeError, Py4JError):
+        return False

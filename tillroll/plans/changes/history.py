@@ -10,8 +10,9 @@ from tillroll.functions.terms import is_delete
 from tillroll.operators.joins import lookup, union_all
 from tillroll.operators.ranking import exact_percentiles
 from tillroll.operators.running import last_of, sum_of, with_preceding
+from tillroll.sources.parquet import write_table
 from tillroll.sources.scratch import materialize, scratch_path
-from tillroll.sources.shop import Shop, Source, open_shop, write_table
+from tillroll.sources.shop import Shop, Source, open_shop
 
 _CHANGE_ORDER = ["changed_at", "change_id"]
 

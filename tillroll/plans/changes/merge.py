@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_partition
@@ -60,6 +60,11 @@ def change_versions(changes: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["order_id"], ["changed_at", "change_id"])
 
 
+def age() -> Column:
+    """What orders the versions of one order. The snapshot's comes first."""
+    return F.struct("changed_at", "change_id")
+
+
 def live_orders(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("is_deleted"))
 
@@ -70,12 +75,11 @@ def plan_merge(store: TableStore, changes: DataFrame) -> Merge | None:
     Outside the touched months, only the ids and ages of the stored orders are read.
     """
     incoming = materialize(change_versions(changes))
-    age = F.struct("changed_at", "change_id")
     held = rows_with_keys(store.read("orders"), incoming, "order_id").select(
-        "order_id", age.alias("held_age"), store.partition.alias("held_month")
+        "order_id", age().alias("held_age"), store.partition.alias("held_month")
     )
     newer, months = materialize_and_measure(
-        incoming.join(held, "order_id", "left").where(F.col("held_age").isNull() | (age > F.col("held_age"))),
+        incoming.join(held, "order_id", "left").where(F.col("held_age").isNull() | (age() > F.col("held_age"))),
         F.array_union(F.collect_set("held_month"), F.collect_set(store.partition)),
     )
     if not months:

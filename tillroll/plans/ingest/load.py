@@ -8,26 +8,30 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import or_zero
-from tillroll.functions.terms import has_wrong_total, premium_flag
+from tillroll.functions.dates import month_label
+from tillroll.functions.terms import premium_flag
 from tillroll.model import AMOUNT, CORE_TABLES
-from tillroll.plans.ingest.validation import FAULTS, validate, with_line_total
+from tillroll.operators.joins import lookup
+from tillroll.plans.ingest.validation import FAULTS, validate
+from tillroll.session import shuffle_partitions
 from tillroll.sources.csv_exports import CsvSource, open_exports
-from tillroll.sources.scratch import materialize, scratch_path
-from tillroll.sources.shop import Shop, write_table
+from tillroll.sources.parquet import write_table
+from tillroll.sources.scratch import scratch_path, short_lived_scratch
+from tillroll.sources.shop import Shop
 from tillroll.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
 
 def ingest_csv_exports(spark: SparkSession, source: CsvSource, out_dir: str | None = None) -> DataFrame:
-    """Load every sound export, refuse the others, and return the stored orders.
+    """Load every sound export, refuse the others, and return the stored orders of the accepted ones.
 
     ``was_fixed`` marks the totals that the load repaired. See ``load_exports`` for what is written.
     """
     out_dir = out_dir or scratch_path(spark, "ingest")
-    load_exports(spark, source, out_dir)
-    return storefront_store(spark, out_dir).read("orders")
+    report = load_exports(spark, source, out_dir)
+    store = storefront_store(spark, out_dir)
+    return store.read("orders", store.partitions_of(report.where("loadable"))).drop("order_month")
 
 
 def ingest_dry_run(spark: SparkSession, source: CsvSource) -> DataFrame:
@@ -49,39 +53,44 @@ def load_exports(spark: SparkSession, source: CsvSource, out_dir: str | None, *,
     """
     if out_dir is None and not dry_run:
         raise ValueError("Only a dry run can do without an output folder")
-    exports = open_exports(spark, source)
-    scans = exports.scan_all()
-    report = _with_outcome(validate(exports, scans), dry_run)
-    if dry_run:
-        return report
-
-    report = materialize(report)
-    accepted = set()
-    for row in report.collect():  # five rows per storefront
-        if row.loadable:
-            accepted.add(row.storefront)
-        elif row.faults:
-            log.warning("Refused %s: %s has %s", row.storefront, row.table_name, ", ".join(row.faults))
-    rows = {name: scan.where(F.col("storefront").isin(accepted)) for name, scan in scans.items()}
-    storefront_store(spark, out_dir).publish(as_stored_tables(rows), accepted)
-    return write_table(report, f"{out_dir}/integrity_report")
-
-
-def as_stored_tables(rows: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five tables as they are kept: by storefront, with a boolean flag and repaired totals."""
+    with short_lived_scratch(spark) as keep:
+        exports = open_exports(spark, source)
+        scans = exports.scan_all()
+        counts, wrong_totals = validate(exports, scans)
+        report = _with_outcome(counts, dry_run)
+        if dry_run:
+            return keep(report)
+
+        outcome, accepted = report.toArrow(), set()  # five rows per storefront
+        for row in outcome.to_pylist():
+            if row["loadable"]:
+                accepted.add(row["storefront"])
+            elif row["faults"]:
+                log.warning("Refused %s: %s has %s", row["storefront"], row["table_name"], ", ".join(row["faults"]))
+        rows = {name: scan.where(F.col("storefront").isin(accepted)) for name, scan in scans.items()}
+        storefront_store(spark, out_dir).publish(as_stored_tables(rows, wrong_totals), accepted)
+    return write_table(spark.createDataFrame(outcome).coalesce(1), f"{out_dir}/integrity_report")
+
+
+def as_stored_tables(rows: Mapping[str, DataFrame], wrong_totals: DataFrame) -> dict[str, DataFrame]:
+    """The five tables as they are kept: by storefront, with a boolean flag, repaired totals and ``order_month``."""
     tables = {table.name: rows[table.name].select("storefront", *table.columns) for table in CORE_TABLES}
     # Lines worth more than an amount can hold leave the total as it is, so they can't stop the other exports.
-    correction = F.when(has_wrong_total(), or_zero("line_total").try_cast(AMOUNT))
+    correction = F.col("worth").try_cast(AMOUNT)
     repair = {"total_amount": F.coalesce(correction, "total_amount"), "was_fixed": correction.isNotNull()}
-    return tables | {
-        "customers": tables["customers"].withColumn("is_premium", premium_flag()),
-        "orders": with_line_total(tables["orders"], tables["order_items"]).withColumns(repair).drop("line_total"),
-    }
+    orders = (
+        lookup(tables["orders"], wrong_totals, ["order_id", "storefront"], "left")
+        .withColumns({**repair, "order_month": month_label("order_date")})
+        .drop("worth")
+    )
+    # Ranges give a small month one file and spread a large one over many tasks.
+    by_month = orders.repartitionByRange(shuffle_partitions(orders.sparkSession), "storefront", "order_month", "order_id")
+    return tables | {"customers": tables["customers"].withColumn("is_premium", premium_flag()), "orders": by_month}
 
 
 def storefront_store(spark: SparkSession, out_dir: str) -> TableStore:
-    """The tables that loads into ``out_dir`` have stored, partitioned by storefront."""
-    return TableStore(spark, f"{out_dir}/tables", F.col("storefront"), rebalance=False)
+    """The tables that loads into ``out_dir`` have stored, partitioned by storefront, and the orders by month too."""
+    return TableStore(spark, f"{out_dir}/tables", F.col("storefront"), rebalance=False, subfolders="order_month")
 
 
 def loaded_shop(spark: SparkSession, out_dir: str, storefront: str) -> Shop:

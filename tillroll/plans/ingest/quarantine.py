@@ -11,11 +11,11 @@ from tillroll.functions.terms import has_valid_rating
 from tillroll.model import CORE_TABLES, REVIEWS, Table
 from tillroll.operators.joins import lookup, union_all
 from tillroll.plans.ingest.load import as_stored_tables, storefront_store
-from tillroll.plans.ingest.validation import with_orphan_flag
+from tillroll.plans.ingest.validation import with_orphan_flag, wrong_totals
 from tillroll.session import concurrently
 from tillroll.sources.csv_exports import CsvSource, open_exports
 from tillroll.sources.csv_files import RECORD_KEY
-from tillroll.sources.scratch import materialize, scratch_path
+from tillroll.sources.scratch import materialize, scratch_path, short_lived_scratch
 
 
 def ingest_with_quarantine(spark: SparkSession, source: CsvSource, out_dir: str | None = None) -> DataFrame:
@@ -23,9 +23,21 @@ def ingest_with_quarantine(spark: SparkSession, source: CsvSource, out_dir: str
 
     The stored tables keep all constraints: of a repeated key the first record stays, and the
     children of a rejected record are rejected too. The five tables and the table ``quarantine``
-    under ``<out_dir>/tables`` are replaced together.
+    are replaced together. They lie in ``forgiving_dir(out_dir)``, apart from what a strict load stores.
     """
-    scans = open_exports(spark, source).scan_all(keep_text=True)
+    store = storefront_store(spark, forgiving_dir(out_dir or scratch_path(spark, "quarantine")))
+    with short_lived_scratch(spark):
+        store.publish(_sort_out(spark, open_exports(spark, source).scan_all(keep_text=True)))
+    return store.read("quarantine")
+
+
+def forgiving_dir(out_dir: str) -> str:
+    """Where a forgiving load into ``out_dir`` keeps its tables. ``loaded_shop`` opens them from there."""
+    return f"{out_dir}/forgiving"
+
+
+def _sort_out(spark: SparkSession, scans: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five tables and the ``quarantine``. Parents are checked before their children."""
     checked: dict[str, DataFrame] = {}
     while waiting := [table for table in CORE_TABLES if table.name not in checked]:
         ready = [table for table in waiting if all(parent in checked for parent in table.parents.values())]
@@ -36,10 +48,9 @@ def ingest_with_quarantine(spark: SparkSession, source: CsvSource, out_dir: str
         rows.where(~_is_sound()).select(*RECORD_KEY, F.col("problem").alias("reason"), "record_text")
         for rows in checked.values()
     )
-    loaded = as_stored_tables({name: rows.where(_is_sound()) for name, rows in checked.items()})
-    store = storefront_store(spark, out_dir or scratch_path(spark, "quarantine"))
-    store.publish(loaded | {"quarantine": rejected})
-    return store.read("quarantine")
+    sound = {name: rows.where(_is_sound()) for name, rows in checked.items()}
+    wrong = materialize(wrong_totals(sound["orders"], sound["order_items"]))
+    return as_stored_tables(sound, wrong) | {"quarantine": rejected}
 
 
 def _check(table: Table, scan: DataFrame, checked: Mapping[str, DataFrame]) -> DataFrame:

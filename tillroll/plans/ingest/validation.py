@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tillroll.model import CORE_TABLES, ORDERS, REVIEWS, Table
 from tillroll.operators.joins import lookup, union_all
 from tillroll.session import concurrently
 from tillroll.sources.csv_exports import CsvExports
+from tillroll.sources.scratch import materialize
 
 # Any of these refuses an export. Wrong totals don't, because the load repairs them.
 FAULTS = ("bad_headers", "malformed", "duplicate_keys", "bad_ratings", "orphans")
@@ -31,23 +33,36 @@ COUNTS = (
 _SUBJECT = ["storefront", "table_name"]
 
 
-def validate(exports: CsvExports, scans: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``COUNTS`` of each storefront and table, and whether the storefront's export is ``loadable``.
+class Validation(NamedTuple):
+    """The ``COUNTS`` of each storefront and table with ``loadable``, and the stored ``wrong_totals`` behind them."""
+
+    counts: DataFrame
+    wrong_totals: DataFrame
+
+
+def validate(exports: CsvExports, scans: Mapping[str, DataFrame]) -> Validation:
+    """Check the exports. Line totals and parent keys are each computed once, for all that needs them.
 
     Records under an invalid header are ignored. Keys, ratings and totals are checked among the
     well-formed records only.
     """
     spark = exports.files.sparkSession
     sound = {name: rows.where(F.col("problem").isNull()) for name, rows in scans.items()}
+    keys = {table.name: _key_counts(sound[table.name], table.key) for table in CORE_TABLES}
+    parents = sorted({parent for table in CORE_TABLES for parent in table.parents.values()})
+    shared = [wrong_totals(sound["orders"], sound["order_items"]), *(keys[parent] for parent in parents)]
+    wrong, *parent_keys = concurrently(spark, materialize, shared)
+    keys |= dict(zip(parents, parent_keys))
     findings = [
         exports.expected_tables(),
         exports.files.select(*_SUBJECT, F.lit(True).alias("files"), (~F.col("header_ok")).alias("bad_headers")),
-        *concurrently(spark, lambda table: _table_findings(table, scans[table.name], sound), CORE_TABLES),
+        wrong.select("storefront", F.lit(ORDERS.name).alias("table_name"), F.lit(True).alias("wrong_totals")),
+        *concurrently(spark, lambda table: _table_findings(table, scans[table.name], keys), CORE_TABLES),
     ]
     sums = (or_zero(F.sum(F.col(name).cast("bigint"))).alias(name) for name in COUNTS)
     is_clean = (F.col("files") > 0) & (F.greatest(*FAULTS) == 0)
     counts = union_all(findings).groupBy(*_SUBJECT).agg(*sums)
-    return counts.withColumn("loadable", F.bool_and(is_clean).over(Window.partitionBy("storefront")))
+    return Validation(counts.withColumn("loadable", F.bool_and(is_clean).over(Window.partitionBy("storefront"))), wrong)
 
 
 def with_orphan_flag(rows: DataFrame, scan: DataFrame, table: Table, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
@@ -57,37 +72,37 @@ def with_orphan_flag(rows: DataFrame, scan: DataFrame, table: Table, parent_keys
     """
     flagged = rows.withColumn("is_orphan", F.lit(False))
     for key, parent in table.parents.items():
-        parents = parent_keys[parent].withColumn("found", F.lit(True))
+        parents = parent_keys[parent].select("storefront", key, F.lit(True).alias("found"))
         flagged = lookup(flagged, parents, [key, "storefront"], "left", hot_in=scan)
         flagged = flagged.withColumn("is_orphan", F.col("is_orphan") | F.col("found").isNull()).drop("found")
     return flagged
 
 
-def with_line_total(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add what each order's lines in the same storefront are worth; null without lines."""
-    worth = lines.groupBy("storefront", "order_id").agg(F.sum(line_revenue()).alias("line_total"))
-    return lookup(orders, worth, ["order_id", "storefront"], "left", hot_in=orders)
+def wrong_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each order whose total is off, with what its lines in the same storefront are ``worth``."""
+    totals = lines.groupBy("storefront", "order_id").agg(F.sum(line_revenue()).alias("line_total"))
+    compared = lookup(orders, totals, ["order_id", "storefront"], "left", hot_in=orders)
+    return compared.where(has_wrong_total()).select("storefront", "order_id", or_zero("line_total").alias("worth"))
 
 
-def _table_findings(table: Table, scan: DataFrame, sound: Mapping[str, DataFrame]) -> DataFrame:
+def _key_counts(rows: DataFrame, key: str) -> DataFrame:
+    """Each value of a key once per storefront, with its surplus records as ``duplicate_keys``."""
+    return rows.groupBy("storefront", key).agg((F.count("*") - 1).alias("duplicate_keys"))
+
+
+def _table_findings(table: Table, scan: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
     """Rows to be summed: one per record with a flag for each finding, and one per key with its surplus records."""
-    rows, broken = scan, {"orphans": F.col("is_orphan")}
+    broken = {"orphans": F.col("is_orphan")}
     if table is REVIEWS:
         broken["bad_ratings"] = ~has_valid_rating()
-    if table is ORDERS:
-        rows = with_line_total(scan, sound["order_items"])
-        broken["wrong_totals"] = has_wrong_total()
-    parent_keys = {parent: sound[parent].select("storefront", key).distinct() for key, parent in table.parents.items()}
     problem = F.col("problem")
-    records = with_orphan_flag(rows.where(~problem.eqNullSafe("bad_header")), scan, table, parent_keys).select(
-        *_SUBJECT,
+    records = with_orphan_flag(scan.where(~problem.eqNullSafe("bad_header")), scan, table, keys).select(
+        "storefront",
         F.lit(True).alias("records"),
         problem.isNotNull().alias("malformed"),
         (any_null(table.parents) & (problem == "bad_value")).alias("null_keys"),
         *((problem.isNull() & test).alias(name) for name, test in broken.items()),
     )
-    repeats = (
-        sound[table.name].groupBy(*_SUBJECT, key).agg((F.count("*") - 1).alias("duplicate_keys")).drop(key)
-        for key in (table.key, *table.unique)
-    )
-    return union_all([records, *repeats])
+    repeats = [keys[table.name], *(_key_counts(scan.where(problem.isNull()), column) for column in table.unique)]
+    findings = union_all([records, *(counts.select("storefront", "duplicate_keys") for counts in repeats)])
+    return findings.withColumn("table_name", F.lit(table.name))

@@ -19,15 +19,18 @@ from tillroll.operators.ranking import top_per_group
 from tillroll.operators.running import sum_of, with_preceding
 from tillroll.plans import sales
 from tillroll.session import shuffle_partitions
+from tillroll.sources.parquet import write_table
 from tillroll.sources.scratch import materialize, scratch_path
-from tillroll.sources.shop import Source, open_shop, write_table
+from tillroll.sources.shop import Source, open_shop
 
 log = logging.getLogger(__name__)
 
 # A product's affinity to another is the share of its buyers' baskets with both, after discounting one
-# meeting as luck and adding some sceptical buyers. Below the minimum it is noise and counts as none.
+# meeting as luck and adding some sceptical buyers.
 SCEPTICAL_BUYERS = 5
-MIN_AFFINITY = 0.03
+
+# Popularity adds this to a product's score, divided by one more than its place.
+POPULARITY_WEIGHT = 0.03
 
 # Affinities are summed as whole multiples of this, which is fast and doesn't depend on the order of the rows.
 AFFINITY_STEP = 1e-6
@@ -64,7 +67,7 @@ def recommend_products(
     candidates = materialize(_by_popularity(owned, bestsellers))
     suggested = lookup(owned.toDF("customer_id", "owned"), _affinities(purchases.where("is_past"), candidates), "owned")
     baseline = materialize(_most_bought(owned, candidates, k))
-    score = or_zero("affinity") * AFFINITY_STEP + MIN_AFFINITY / (1 + F.col("place"))
+    score = or_zero("affinity") * AFFINITY_STEP + POPULARITY_WEIGHT / (1 + F.col("place"))
     scored = (
         union_all([suggested, baseline, owned.withColumn("is_owned", F.lit(True))])
         .groupBy(*_PICK)
@@ -94,7 +97,7 @@ def _affinities(purchases: DataFrame, candidates: DataFrame) -> DataFrame:
     pairs = pairs.toDF("owned", "product_id", "together")
     affinity = (F.col("together") - 1) / (F.col("buyers") + SCEPTICAL_BUYERS)
     rules = lookup(pairs, candidates.select(F.col("product_id").alias("owned"), "buyers"), "owned")
-    rules = rules.where(affinity >= MIN_AFFINITY).withColumn("affinity", (affinity / AFFINITY_STEP).cast("bigint"))
+    rules = rules.withColumn("affinity", F.ceil(affinity / AFFINITY_STEP))
     return lookup(rules, candidates.select("product_id", "place"), "product_id")
 
 

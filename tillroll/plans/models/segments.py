@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import amount
 from tillroll.model import DEFAULT_AS_OF
+from tillroll.operators import fitting
 from tillroll.plans.customers.profiles import recency_frequency_spend
+from tillroll.sources.parquet import write_table
 from tillroll.sources.scratch import materialize_and_measure, scratch_path
-from tillroll.sources.shop import Source, open_shop, write_table
+from tillroll.sources.shop import Source, open_shop
 
 MEASURES = ("recency_days", "frequency", "monetary")
 
@@ -49,7 +51,8 @@ def _with_segment(buyers: DataFrame, k: int, seed: int) -> DataFrame:
     moments = buyers.select(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     standardised = ((log - mean) / (deviation or 1) for log, (mean, deviation) in zip(logs, moments))
     points = buyers.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.005).fit(points)
+    model = KMeans(k=k, seed=seed, maxIter=fitting.MAX_ITERATIONS, tol=0.005).fit(points)
+    fitting.report_if_unsettled("segments", model.summary.numIter)
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: centres[cluster][MEASURES.index("monetary")])
     segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")

@@ -8,12 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.terms import any_null, has_valid_rating
-from tillroll.model import CORE_TABLES, Table
+from tillroll.functions.money import or_zero
+from tillroll.functions.terms import any_null, has_valid_rating, has_wrong_total, line_revenue
+from tillroll.model import CORE_TABLES, ORDERS, TABLES, Table
 from tillroll.operators.joins import union_all
-from tillroll.plans.quality.totals import dq_order_totals
 from tillroll.sources.shop import Shop, Source, open_shop
 
+# What the check of totals reads besides ``order_id``.
+_TOTAL_COLUMNS = {"orders": ("total_amount",), "order_items": ("order_item_id", "quantity", "unit_price")}
+
 
 def dq_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows in each of the five tables, as a cheap check after a delivery."""
@@ -73,17 +76,44 @@ def dq_rating_range(spark: SparkSession, source: Source) -> DataFrame:
 def dq_integrity_report(spark: SparkSession, source: Source) -> DataFrame:
     """Row counts, rows with null foreign keys, orphans and wrong order totals on one page.
 
-    Foreign keys without orphans are left out.
+    Foreign keys without orphans are left out. Everything comes from one aggregate per parent key, so no
+    table is scanned more than twice.
     """
     shop = open_shop(spark, source)
-    counts = _table_counts(shop).unpivot("table_name", ["row_count", "null_keys"], "check_name", "value").dropna()
-    orphans = dq_fk_orphans(spark, shop).groupBy("fk_column").sum("violations")
-    sections = [
-        counts.select("check_name", "table_name", "value"),
-        orphans.select(F.lit("orphans"), "*"),
-        dq_order_totals(spark, shop).select(F.lit("wrong_totals"), F.lit("orders"), F.count("*")),
-    ]
-    return union_all(section.toDF("check_name", "subject", "value") for section in sections)
+    checks = union_all(_checks_by_key(shop, table) for table in CORE_TABLES if _children_of(table))
+    return checks.where((F.col("check_name") != "orphans") | (F.col("value") > 0))
+
+
+def _checks_by_key(shop: Shop, parent: Table) -> DataFrame:
+    """The orphans of one parent, and the counts of each table whose first key to a parent is this one."""
+    key, children = parent.key, _children_of(parent)
+    tables = [parent, *(TABLES[name] for name in children)]
+    counted = [table for table in tables if next(iter(table.parents), table.key) == key]
+
+    def key_rows(table: Table) -> DataFrame:
+        columns = [key, F.lit(True).alias(table.name), *(_TOTAL_COLUMNS[table.name] if parent is ORDERS else ())]
+        if table in counted and table.parents:
+            columns.append(any_null(table.parents).alias(f"{table.name}_nulls"))
+        return shop.table(table.name).select(*columns)
+
+    rows, copies = union_all(map(key_rows, tables)), F.lit(1)
+    flags, amounts = [name for name, kind in rows.dtypes if kind == "boolean"], []
+    is_missing = F.col(parent.name).isNull() | F.col(key).isNull()
+    checks = {("row_count", table.name): F.col(table.name) for table in counted}
+    checks |= {("null_keys", table.name): F.col(f"{table.name}_nulls") for table in counted if table.parents}
+    checks |= {("orphans", f"{name}.{key}"): F.when(is_missing, F.col(name)) for name in children}
+    if parent is ORDERS:
+        amounts = [F.max("total_amount").alias("total_amount"), F.sum(line_revenue()).alias("line_total")]
+        checks["wrong_totals", ORDERS.name] = has_wrong_total().cast("int")
+        if shop.has_copies:
+            rows, copies = rows.groupBy(*rows.columns).count(), F.col("count")
+
+    by_key = rows.groupBy(key).agg(*(F.sum(F.when(F.col(name), copies)).alias(name) for name in flags), *amounts)
+    results = (
+        F.struct(F.lit(check).alias("check_name"), F.lit(subject).alias("subject"), or_zero(F.sum(value)).alias("value"))
+        for (check, subject), value in checks.items()
+    )
+    return by_key.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def _table_counts(shop: Shop) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from pathlib import Path
 
@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import amount
 from tillroll.model import AMOUNT, CORE_TABLES, DEFAULT_AS_OF, Table
+from tillroll.operators.pairs import PairCounter
 from tillroll.plans import sales
 from tillroll.session import apply_defaults, concurrently
-from tillroll.sources.scratch import materialize, scratch_path
-from tillroll.sources.shop import Shop, Source, open_shop, write_table
+from tillroll.sources.parquet import write_table
+from tillroll.sources.scratch import materialize, scratch_path, short_lived_scratch
+from tillroll.sources.shop import Shop, Source, open_shop
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +40,15 @@ STANDARD_MEASURES = {
     "top_orders_detail": "order_total",
 }
 
-# Views for what plain SQL could only do with a self-join that a very large order would blow up.
+# Views for what plain SQL could only do with a self-join that leaves a very large order to one task.
+# ``top_product_pairs`` has every pair that shares a basket, so a statement takes as many as it likes.
 DERIVED_VIEWS: Mapping[str, Callable[[Shop], DataFrame]] = {
-    "top_product_pairs": lambda shop: sales.top_product_pairs(shop, k=10),
+    "top_product_pairs": lambda shop: (
+        PairCounter(sales.baskets(shop), min_baskets=1)
+        .frequent_pairs()
+        .toDF("product1_id", "product2_id", "together")
+        .orderBy(F.desc("together"), "product1_id", "product2_id")
+    ),
 }
 
 _OUTCOME_SCHEMA = (
@@ -50,11 +58,12 @@ _OUTCOME_SCHEMA = (
 
 @dataclass(frozen=True)
 class Statement:
-    """A named query. ``:as_of`` stands for the as-of day, and ``measure`` is a result column to sum."""
+    """A named query with values for its ``:name`` markers, and a result column to sum as its ``measure``."""
 
     name: str
     sql: str
     measure: str | None = None
+    parameters: Mapping[str, object] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", self.name):
@@ -82,33 +91,37 @@ def sql_report_batch(
     *,
     statements: Sequence[Statement] | None = None,
     as_of: date = DEFAULT_AS_OF,
+    k: int = 10,
 ) -> DataFrame:
     """Run the statements, by default the standard reports, and return how each one went.
 
-    They see the five tables by name with every row once, and the ``DERIVED_VIEWS``. Each whole result
-    replaces ``<out_dir>/<name>``. A failure, in analysis or while rows are computed, is recorded and
-    stops no other statement. Statements run side by side and must not depend on each other.
+    They see the five tables by name with every row once, and the ``DERIVED_VIEWS``. ``:as_of`` and ``:k``
+    have the values given here, unless a statement has its own. Each whole result replaces
+    ``<out_dir>/<name>``. A failure, in analysis or while rows are computed, is recorded, leaves the earlier
+    result in place and stops no other statement. Statements run side by side and must not depend on each other.
     """
     statements = standard_statements() if statements is None else statements
     if len({statement.name for statement in statements}) < len(statements):
         raise ValueError("Each statement needs a name of its own")
     out_dir = out_dir or scratch_path(spark, "sql-reports")
     session = _private_session(spark)
-    shop = _offer_tables(open_shop(spark, source), session, statements)
 
-    def run(statement: Statement) -> tuple:
+    def run(statement: Statement, shop: Shop) -> tuple:
         try:
             for view, derive in DERIVED_VIEWS.items():
                 if statement.mentions(view):
                     derive(shop).createOrReplaceTempView(view)
-            result = write_table(session.sql(statement.sql, {"as_of": as_of}), f"{out_dir}/{statement.name}")
+            rows = session.sql(statement.sql, {"as_of": as_of, "k": k, **statement.parameters})
+            result = write_table(rows, f"{out_dir}/{statement.name}")
             return "ok", *result.agg(F.count("*"), amount(F.sum(statement.measure or F.lit(0)))).first(), None
         except (PySparkException, Py4JJavaError) as error:
             message = str(getattr(error, "java_exception", error)).strip().partition("\n")[0] or type(error).__name__
             log.warning("Statement %s failed: %s", statement.name, message)
             return "failed", None, None, message
 
-    outcomes = zip(statements, concurrently(spark, run, statements))
+    with short_lived_scratch(spark):
+        tables = _offer_tables(open_shop(spark, source), session, statements)
+        outcomes = zip(statements, concurrently(spark, lambda statement: run(statement, tables), statements))
     rows = [(statement.name, place, *outcome) for place, (statement, outcome) in enumerate(outcomes, 1)]
     return spark.createDataFrame(rows, _OUTCOME_SCHEMA)
 

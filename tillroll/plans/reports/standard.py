@@ -14,11 +14,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import midnight, month_label, month_start, months_before
+from tillroll.functions.dates import month_label, month_start, months_before
 from tillroll.functions.money import money_sum, or_zero, percent, ratio
 from tillroll.functions.terms import customer_segment, is_completed, line_revenue
 from tillroll.model import AMOUNT, DEFAULT_AS_OF, TOTAL_TOLERANCE
-from tillroll.operators.joins import union_all
+from tillroll.operators.joins import lookup, union_all
 from tillroll.operators.ranking import top_rows
 from tillroll.plans import sales
 from tillroll.sources.scratch import materialize
@@ -52,9 +52,9 @@ def top_customers_by_spend(
     The period has no upper bound, so orders dated after the as-of day count.
     """
     shop = open_shops(spark, source)
-    recent = F.col("order_date") >= midnight(months_before(as_of, months))
+    recent = shop.orders_from(months_before(as_of, months))
     spend = (
-        sales.completed_orders(shop, "customer_id", "total_amount", where=recent)
+        sales.completed_orders(shop, "customer_id", "total_amount", among=recent)
         .groupBy(shop.keyed("customer_id"))
         .agg(money_sum("total_amount").alias("total_spend"), F.count("*").alias("order_count"))
     )
@@ -71,8 +71,8 @@ def monthly_category_revenue(
     The period starts on a day and not with a month, so its first month is usually partial.
     """
     shop = open_shops(spark, source)
-    recent = F.col("order_date") >= midnight(months_before(as_of, months))
-    orders = sales.completed_orders(shop, month_start("order_date").alias("month"), where=recent)
+    recent = shop.orders_from(months_before(as_of, months))
+    orders = sales.completed_orders(shop, month_start("order_date").alias("month"), among=recent)
     return (
         sales.with_product(shop, sales.lines_of(shop, orders), "category")
         .groupBy(shop.keyed("month", "category"))
@@ -211,9 +211,8 @@ def category_yoy_growth(
     A category that sold nothing this year has null growth and ranks last.
     """
     shop = open_shops(spark, source)
-    start, end = midnight(date(as_of.year - 1, 1, 1)), midnight(date(as_of.year + 1, 1, 1))
-    both_years = (F.col("order_date") >= start) & (F.col("order_date") < end)
-    orders = sales.completed_orders(shop, F.year("order_date").alias("year"), where=both_years)
+    both_years = shop.orders_from(date(as_of.year - 1, 1, 1), date(as_of.year + 1, 1, 1))
+    orders = sales.completed_orders(shop, F.year("order_date").alias("year"), among=both_years)
     years = {"current_year_revenue": as_of.year, "previous_year_revenue": as_of.year - 1}
     per_product = (
         sales.lines_of(shop, orders)
@@ -234,28 +233,43 @@ def category_yoy_growth(
 def top_orders_detail(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
     """The largest completed orders, with their customer and the names on their lines.
 
-    Orders need a known customer and a line of a known product. The winners are picked first, so
-    names are listed for ``k`` orders only. A shortlist of the largest orders nearly always holds
-    them, and then no large table is shuffled; if it doesn't, all orders are searched.
+    Orders need a known customer and a line of a known product. A shortlist of the largest orders nearly
+    always holds the winners; then the lines are scanned once and no large table is shuffled. Only a shop
+    whose shortlist falls short has all its orders searched. Names are listed for the winners alone.
     """
     shop = open_shops(spark, source)
     order, ranking = shop.keyed("order_id"), [F.desc("total_amount"), "order_id"]
     completed = shop.orders.where(is_completed())
 
-    def best_of(orders: DataFrame) -> DataFrame:
-        lines = sales.with_product(shop, sales.delivered_lines(shop, orders))
-        filled = orders.join(lines.select(order).distinct(), order, "left_semi")
+    def named_lines(orders: DataFrame) -> DataFrame:
+        lines = sales.delivered_lines(shop, orders.select(order).distinct())
+        return sales.with_product(shop, lines, "name").select(*order, "order_item_id", "product_id", "name")
+
+    def best_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
+        filled = orders.distinct().join(lines.select(order).distinct(), order, "left_semi")
         eligible = sales.with_customer(shop, filled, "name", "email", "country")
         return materialize(top_rows(eligible, shop.scope, ranking, k))
 
-    shortlist = materialize(top_rows(completed, shop.scope, ranking, SHORTLIST_FACTOR * k).distinct())
-    winners = best_of(shortlist)
+    shortlist = materialize(top_rows(completed, shop.scope, ranking, SHORTLIST_FACTOR * k))
+    lines = materialize(named_lines(shortlist))
+    winners = best_of(shortlist, lines)
+
     places = union_all([shortlist, winners.withColumn("won", F.lit(True))]).groupBy(*shop.scope)
-    if not places.agg(F.count("won").alias("filled")).where(F.col("filled") < k).isEmpty():
-        winners = best_of(completed.distinct())
+    falls_short = (F.count("won") < k) & (F.count_if(F.isnull("won")) == SHORTLIST_FACTOR * k)
+    short = places.agg(falls_short.alias("is_short")).where("is_short")
+    if not short.isEmpty():
+
+        def of_short_shops(rows: DataFrame, how: str) -> DataFrame:
+            return lookup(rows.withColumn("is_short", F.lit(True)), short, short.columns, how).drop("is_short")
+
+        others = of_short_shops(completed, "left_semi")
+        found = best_of(others, named_lines(others))
+        winners = of_short_shops(winners, "left_anti").unionByName(found)
+        lines = lines.unionByName(named_lines(found))
 
     contents = (
-        sales.with_product(shop, sales.lines_of(shop, winners.select(order)), "name")
+        lookup(lines, winners.select(order), order, "left_semi")
+        .distinct()
         .groupBy(order)
         .agg(
             F.expr("listagg(name, ', ') WITHIN GROUP (ORDER BY order_item_id)").alias("product_names"),

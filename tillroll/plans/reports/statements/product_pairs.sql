@@ -1,7 +1,33 @@
--- The ten product pairs most often bought in one completed order.
+-- The :k product pairs most often bought in one completed order. To change the period or statuses, edit "chosen".
+WITH chosen AS (
+    SELECT order_id FROM orders WHERE status IN ('paid', 'shipped')
+), baskets AS (
+    SELECT DISTINCT order_id, product_id FROM order_items JOIN chosen USING (order_id) JOIN products USING (product_id)
+), popularity AS (
+    SELECT product_id, count(*) AS baskets FROM baskets GROUP BY product_id
+), leading_baskets AS (
+    SELECT order_id, product_id
+    FROM baskets JOIN (SELECT product_id FROM popularity ORDER BY baskets DESC, product_id LIMIT 32 + :k) USING (product_id)
+), leading_pairs AS (
+    SELECT count(*) AS together
+    FROM leading_baskets one JOIN leading_baskets other ON one.order_id = other.order_id AND one.product_id < other.product_id
+    GROUP BY one.product_id, other.product_id
+    ORDER BY together DESC
+    LIMIT :k
+), contenders AS (
+    -- A product in fewer baskets than each of :k known pairs is in no winning pair, so large orders shrink without loss.
+    SELECT order_id, product_id
+    FROM baskets JOIN popularity USING (product_id)
+    WHERE baskets >= (SELECT if(count(*) = :k, min(together), 1) FROM leading_pairs)
+), winners AS (
+    SELECT one.product_id AS product1_id, other.product_id AS product2_id, count(*) AS together
+    FROM contenders one JOIN contenders other ON one.order_id = other.order_id AND one.product_id < other.product_id
+    GROUP BY ALL
+    ORDER BY together DESC, product1_id, product2_id
+    LIMIT :k
+)
 SELECT one.name AS product1_name, other.name AS product2_name, together AS times_bought_together
-FROM top_product_pairs
+FROM winners
 JOIN products one ON one.product_id = product1_id
 JOIN products other ON other.product_id = product2_id
 ORDER BY together DESC, product1_id, product2_id
-LIMIT 10

@@ -6,22 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.terms import has_valid_rating, is_completed, is_returned, line_revenue, mean_rating
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, union_all
 from tillroll.operators.pairs import top_pairs
 from tillroll.operators.skew import distinct_within
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop
 
 
-def completed_orders(shop: Shop, *columns: Column | str, where: Column | None = None) -> DataFrame:
-    """``order_id`` and the given columns of each completed order that meets ``where``."""
+def completed_orders(
+    shop: Shop, *columns: Column | str, where: Column | None = None, among: DataFrame | None = None
+) -> DataFrame:
+    """``order_id`` and the given columns of each completed order that meets ``where``, ``among`` some or all."""
     wanted = is_completed() if where is None else is_completed() & where
-    return shop.without_copies(shop.orders.where(wanted).select(shop.keyed("order_id", *columns)))
+    orders = shop.orders if among is None else among
+    return shop.without_copies(orders.where(wanted).select(shop.keyed("order_id", *columns)))
 
 
 def delivered_lines(shop: Shop, orders: DataFrame, how: str = "inner") -> DataFrame:
-    """The lines of the given orders with those orders' columns, copies included."""
-    return lookup(shop.order_items, orders, shop.keyed("order_id"), how, hot_in=shop.order_items)
+    """The lines of the given orders with those orders' columns, copies included.
+
+    Lines that lie in their order's bucket have no hot order among them, and are joined where they are.
+    """
+    order = shop.keyed("order_id")
+    bucketed, rest = shop.lines_by_layout if how == "inner" else (None, shop.order_items)
+    parts = [] if bucketed is None else [bucketed.join(orders, order)]
+    return union_all(parts if rest is None else [*parts, lookup(rest, orders, order, how, hot_in=rest)])
 
 
 def lines_of(shop: Shop, orders: DataFrame, how: str = "inner") -> DataFrame:
@@ -86,12 +95,12 @@ def top_product_pairs(shop: Shop, k: int) -> DataFrame:
 def line_totals(shop: Shop) -> DataFrame:
     """Per ``order_id`` the number of ``priced_lines`` and their ``line_total``, null without any."""
     order = shop.keyed("order_id")
-    lines = shop.order_items.select(*order, "order_item_id", "quantity", "unit_price").dropna()
-    return (
-        once_by_order(shop, lines, shop.order_items)
-        .groupBy(order)
-        .agg(F.count("*").alias("priced_lines"), F.sum(line_revenue()).alias("line_total"))
-    )
+
+    def totals(lines: DataFrame) -> DataFrame:
+        priced = once_by_order(shop, lines.select(*order, "order_item_id", "quantity", "unit_price").dropna(), lines)
+        return priced.groupBy(order).agg(F.count("*").alias("priced_lines"), F.sum(line_revenue()).alias("line_total"))
+
+    return union_all(totals(lines) for lines in shop.lines_by_layout if lines is not None)
 
 
 def orders_with_line_totals(shop: Shop, *columns: str) -> DataFrame:

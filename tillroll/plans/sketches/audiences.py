@@ -11,8 +11,9 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.running import sum_of, with_preceding
 from tillroll.operators.similarity import similar_pairs
 from tillroll.plans import sales
+from tillroll.sources.parquet import write_table
 from tillroll.sources.scratch import materialize, scratch_path
-from tillroll.sources.shop import Source, open_shop, write_table
+from tillroll.sources.shop import Source, open_shop
 
 # 2**14 HyperLogLog registers take 16 KB and have a standard error of 0.8%.
 HLL_BITS = 14

@@ -15,11 +15,15 @@ from tillroll.plans.quality.constraints import dq_integrity_report
 from tillroll.plans.synthetic.generator import ShopGenerator, ShopSize
 from tillroll.plans.warehouse.exports import export_csv
 from tillroll.session import concurrently
+from tillroll.sources.parquet import write_table
 from tillroll.sources.scratch import materialize, scratch_path
-from tillroll.sources.shop import Shop, Source, open_shop, write_table
+from tillroll.sources.shop import Shop, Source, open_shop
 
 log = logging.getLogger(__name__)
 
+# The columns that neither the checks nor the returned lines use. They stay in the files and are not read back.
+_UNREAD = ("name", "email", "signup_date", "sku", "created_at", "review_id", "rating", "review_text")
+
 
 def generate_shop_dataset(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, seed: int = 42, as_of: date = DEFAULT_AS_OF
@@ -61,7 +65,8 @@ def _write_and_read_back(spark: SparkSession, out_dir: str, customers: int, seed
 
     def read(table: Table) -> tuple[str, DataFrame]:
         rows = spark.read.csv(f"{out_dir}/{table.name}", table.schema, header=True, mode="FAILFAST")
-        return table.name, materialize(rows)
+        blanks = {name: F.lit(None).cast(kind) for name, kind in table.columns.items() if name in _UNREAD}
+        return table.name, materialize(rows.drop(*blanks)).withColumns(blanks)
 
     return Shop(dict(concurrently(spark, read, CORE_TABLES)).get, has_copies=False)
 

@@ -12,8 +12,9 @@ from tillroll.plans import sales
 from tillroll.session import concurrently
 from tillroll.sources.csv_exports import CsvExports
 from tillroll.sources.csv_files import read_records, write_csv
+from tillroll.sources.parquet import write_table
 from tillroll.sources.scratch import scratch_path
-from tillroll.sources.shop import Source, open_shop, write_table
+from tillroll.sources.shop import Source, open_shop
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": False}
 

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-import hashlib
 import math
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label
-from tillroll.functions.money import or_zero, total
+from tillroll.functions.money import total
 from tillroll.functions.terms import line_revenue
 from tillroll.operators.joins import lookup, union_all
+from tillroll.plans import sales
 from tillroll.session import concurrently
-from tillroll.sources.files import Folder
-from tillroll.sources.scratch import materialize, scratch_path
-from tillroll.sources.shop import Shop, Source, open_shop, write_table
+from tillroll.sources.parquet import replacing, write_bucketed
+from tillroll.sources.scratch import materialize, scratch_path, short_lived_scratch
+from tillroll.sources.shop import Shop, Source, open_shop
 
 LINES_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 16_384
 
 # One task reads a whole bucket, so the lines of an order larger than this get a partition apart.
 OVERSIZED_ORDER = 10_000
@@ -38,56 +36,41 @@ def table_layout(spark: SparkSession, source: Source, out_dir: str | None = None
     Orders meet their lines bucket by bucket, without a shuffle. Oversized orders are read past the
     buckets, file by file, so that they are spread over many tasks.
     """
-    out_dir = out_dir or scratch_path(spark, "layout")
-    stored = arrange_tables(spark, source, out_dir)
-    orders, lines = stored.table("orders").select("order_id", "order_month"), stored.table("order_items")
-    oversized = spark.read.schema(lines.schema).parquet(f"{out_dir}/order_items").where("oversized")
-
-    def per_order(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum(line_revenue()).alias("revenue"))
-
-    figures = [
-        orders.join(per_order(lines.where(~F.col("oversized"))), "order_id", "left").withColumn("counted", F.lit(1)),
-        orders.join(per_order(oversized), "order_id"),
-    ]
+    stored = arrange_tables(spark, source, out_dir or scratch_path(spark, "layout"))
+    orders = stored.table("orders").select("order_id", "order_month")
     return (
-        union_all(figures)
+        union_all([orders, sales.delivered_lines(stored, orders)])
         .groupBy("order_month")
         .agg(
-            F.count("counted").alias("order_count"),
-            or_zero(F.sum("lines")).alias("line_count"),
-            total("revenue").alias("line_revenue"),
+            F.count_if(F.col("order_item_id").isNull()).alias("order_count"),
+            F.count("order_item_id").alias("line_count"),
+            total(line_revenue()).alias("line_revenue"),
         )
     )
 
 
 def arrange_tables(spark: SparkSession, source: Source, out_dir: str, buckets: int | None = None) -> Shop:
-    """Replace the five tables under ``out_dir``, each row once, and return them as stored.
+    """Replace the five tables under ``out_dir``, each row once, and return them as ``Shop.stored`` opens them.
 
     Orders get a folder per ``order_month``. Orders and lines are bucketed alike by ``order_id``, into
     a number of buckets that follows the number of lines. The others are sorted by ``SORT_ORDERS``.
     """
     shop = open_shop(spark, source)
-    buckets = buckets or min(MAX_BUCKETS, 1 + math.ceil(shop.order_items.count() / LINES_PER_BUCKET))
+    buckets = buckets or 1 + math.ceil(shop.order_items.count() / LINES_PER_BUCKET)
 
-    def write(name: str) -> DataFrame:
-        rows, path = shop.unique(name), f"{out_dir}/{name}"
+    def write(name: str, folder: str) -> None:
+        rows, path = shop.unique(name), f"{folder}/{name}"
         if name == "orders":
             by_month = rows.withColumn("order_month", month_label("order_date"))
-            return _write_bucketed(by_month, path, "order_month", buckets)
-        if name == "order_items":
-            return _write_bucketed(_with_oversized_flag(rows, shop.order_items), path, "oversized", buckets)
-        return write_table(rows.orderBy(*SORT_ORDERS[name]), path)
+            write_bucketed(by_month, path, "order_month", "order_id", buckets)
+        elif name == "order_items":
+            write_bucketed(_with_oversized_flag(rows, shop.order_items), path, "oversized", "order_id", buckets)
+        else:
+            rows.orderBy(*SORT_ORDERS[name]).write.parquet(path)
 
-    names = ["order_items", "orders", *SORT_ORDERS]
-    return Shop.of(**dict(zip(names, concurrently(spark, write, names))))
-
-
-def orders_between(arranged: Shop, first_day: date, last_day: date) -> DataFrame:
-    """The arranged orders of a range of days. Spark cannot tell the months from the dates, so both are given."""
-    days = (first_day, last_day)
-    in_months = F.col("order_month").between(*(f"{day:%Y-%m}" for day in days))
-    return arranged.table("orders").where(in_months & F.to_date("order_date").between(*days))
+    with short_lived_scratch(spark), replacing(spark, out_dir) as draft:
+        concurrently(spark, lambda name: write(name, draft), ["order_items", "orders", *SORT_ORDERS])
+    return Shop.stored(spark, out_dir)
 
 
 def _with_oversized_flag(lines: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -95,14 +78,3 @@ def _with_oversized_flag(lines: DataFrame, delivered: DataFrame) -> DataFrame:
     large = materialize(delivered.groupBy("order_id").count().where(F.col("count") > OVERSIZED_ORDER))
     oversized = F.col("order_id").isNull() | F.col("count").isNotNull()
     return lookup(lines, large, "order_id", "left").select(*lines.columns, oversized.alias("oversized"))
-
-
-def _write_bucketed(rows: DataFrame, path: str, partition: str, buckets: int) -> DataFrame:
-    """Only the catalog remembers buckets, so the folder is entered there under a name of its own."""
-    path = Folder(rows.sparkSession, path).absolute
-    name = f"tillroll_{path.rsplit('/', 1)[-1]}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
-    bucket = F.pmod(F.hash("order_id"), F.lit(buckets))
-    by_file = rows.withColumn("bucket", bucket).hint("rebalance", partition, "bucket").drop("bucket")
-    writer = by_file.write.partitionBy(partition).bucketBy(buckets, "order_id").sortBy("order_id")
-    writer.saveAsTable(name, format="parquet", mode="overwrite", path=path, partitionOverwriteMode="static")
-    return rows.sparkSession.table(name)

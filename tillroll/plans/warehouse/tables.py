@@ -9,14 +9,18 @@ from tillroll.functions.dates import month_label
 from tillroll.functions.terms import customer_segment, is_completed, line_revenue
 from tillroll.model import AMOUNT, CORE_TABLES
 from tillroll.plans import sales
+from tillroll.session import concurrently
+from tillroll.sources.parquet import replacing, write_table
 from tillroll.sources.scratch import scratch_path
-from tillroll.sources.shop import Shop, Source, open_shop, write_partitioned, write_tables
+from tillroll.sources.shop import Shop, Source, open_shop
 
 
 def build_tables(spark: SparkSession, source: Source, out_dir: str) -> Shop:
-    """Write the five typed tables, each row once, in place of whatever an earlier build left."""
+    """Write the five typed tables, each row once. They replace an earlier build only when all five are complete."""
     shop = open_shop(spark, source)
-    return write_tables(spark, {table.name: shop.unique(table.name) for table in CORE_TABLES}, out_dir)
+    with replacing(spark, out_dir) as draft:
+        concurrently(spark, lambda table: shop.unique(table.name).write.parquet(f"{draft}/{table.name}"), CORE_TABLES)
+    return Shop.stored(spark, out_dir)
 
 
 def table_rebuild(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
@@ -58,4 +62,4 @@ def order_line_fact(spark: SparkSession, source: Source, out_dir: str | None = N
         month_label("order_date").alias("order_month"),
     )
     out_dir = out_dir or scratch_path(spark, "facts")
-    return write_partitioned(fact, f"{out_dir}/order_lines", "order_month").drop("order_month")
+    return write_table(fact, f"{out_dir}/order_lines", "order_month").drop("order_month")

@@ -16,11 +16,13 @@ Result = TypeVar("Result")
 CONCURRENT_ACTIONS = 8
 
 # None of these changes a result. They let adaptive execution split the hot keys of a join, even
-# where that costs a later step its partitioning, and keep stream state off the JVM heap.
+# where that costs a later step its partitioning, let a table have as many buckets as it needs, and
+# keep stream state off the JVM heap.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.sources.bucketing.maxBuckets": str(2**31 - 1),
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

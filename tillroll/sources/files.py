@@ -53,6 +53,13 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{self.location}/{name}")
 
+    def move_to(self, location: str) -> None:
+        """Give the folder another, unused place in the same file system."""
+        target = self._hadoop_path(location)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"Could not move {self.location} to {location}")
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.location}/{name}")
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import cache
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
+from tillroll.functions.dates import midnight
 from tillroll.functions.terms import premium_flag
 from tillroll.model import TABLES
-from tillroll.session import apply_defaults, concurrently
+from tillroll.session import apply_defaults
+from tillroll.sources.parquet import read_table
 
 
 class Shop:
@@ -37,8 +40,8 @@ class Shop:
 
     @classmethod
     def stored(cls, spark: SparkSession, folder: str) -> Shop:
-        """Rebuilt or extracted tables, each at ``<folder>/<table>`` with every row once."""
-        return cls(lambda name: spark.read.parquet(f"{folder}/{name}"), has_copies=False)
+        """Rebuilt, arranged or extracted tables, each at ``<folder>/<table>`` with every row once."""
+        return StoredShop(spark, folder)
 
     @classmethod
     def of(cls, **frames: DataFrame) -> Shop:
@@ -65,6 +68,26 @@ class Shop:
         """Rows from one of the tables, each once. They must include its primary key."""
         return rows.distinct() if self.has_copies else rows
 
+    def orders_from(self, start: date, end: date | None = None) -> DataFrame:
+        """The orders from the day ``start`` on, and before the day ``end`` if there is one.
+
+        Spark cannot tell months from dates, so orders that are stored by ``order_month`` are filtered by both.
+        """
+        orders, month = self.table("orders"), F.col("order_month")
+        days, months = F.col("order_date") >= midnight(start), month >= start.isoformat()[:7]
+        if end is not None:
+            days &= F.col("order_date") < midnight(end)
+            months &= month <= (end - timedelta(days=1)).isoformat()[:7]
+        else:
+            # The label of a year beyond 9999 starts with a plus sign.
+            months |= month.startswith("+")
+        return orders.where(days & months if "order_month" in orders.columns else days).select(*self.orders.columns)
+
+    @property
+    def lines_by_layout(self) -> tuple[DataFrame | None, DataFrame | None]:
+        """The lines with an order id: those that lie in their order's bucket, and the rest. None stands for no rows."""
+        return None, self.order_items
+
     @property
     def customers(self) -> DataFrame:
         return self.typed("customers")
@@ -100,6 +123,33 @@ class Shop:
         return rows
 
 
+class StoredShop(Shop):
+    """Plain stored tables. Where they were arranged by order, the buckets are used again."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._read = cache(lambda name, use_buckets: read_table(spark, f"{folder}/{name}", use_buckets=use_buckets))
+        super().__init__(self._open, has_copies=False)
+
+    @cached_property
+    def lines_by_layout(self) -> tuple[DataFrame | None, DataFrame | None]:
+        lines, columns = self._read("order_items", use_buckets=True), self.order_items.columns
+        if "oversized" not in lines.columns:
+            return None, self.order_items
+        return lines.where(~F.col("oversized")).select(*columns), self._oversized_lines
+
+    @cached_property
+    def _oversized_lines(self) -> DataFrame | None:
+        lines = self._read("order_items", use_buckets=False)
+        if "oversized" not in lines.columns:
+            return None
+        lines = lines.where(F.col("oversized").cast("boolean") & F.col("order_id").isNotNull()).drop("oversized")
+        return None if lines.isEmpty() else lines
+
+    def _open(self, name: str) -> DataFrame:
+        """Lines that include an oversized order are read past their buckets, where it would fall to one task."""
+        return self._read(name, use_buckets=name != "order_items" or self._oversized_lines is None)
+
+
 # What a job reads: a folder of landed tables, or tables that are already open.
 Source = str | Shop
 
@@ -120,30 +170,3 @@ def open_shops(spark: SparkSession, source: Source) -> Shop:
 
 def landed_path(folder: str, table: str) -> str:
     return f"{folder}/shop_{table}.parquet"
-
-
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A frame that Spark knows to be empty, so that it leaves it out of every plan."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def write_partitioned(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Like ``write_table``, with a folder per value of ``column``.
-
-    Rebalancing gives a small value one file and spreads a large one over many tasks.
-    """
-    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").partitionBy(column).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
-def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> Shop:
-    """Replace ``<folder>/<table>`` for each of the tables and return them as stored."""
-    stored = concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
-    return Shop.of(**dict(zip(tables, stored)))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.session import concurrently
 from tillroll.sources.files import Folder, OwnFolder
-from tillroll.sources.shop import empty_table
+from tillroll.sources.parquet import empty_table
 
 # Labels get a prefix in folder names, because Spark cannot tell an empty partition value from null.
 _PART_COLUMN, _LABEL_PREFIX = "part", "p-"
@@ -30,10 +30,20 @@ class TableStore:
 
     ``partition`` computes a row's partition label, a non-null text such as a month or a storefront.
     Readers can leave it out. Rows are shuffled by their label before they are written, which keeps
-    files few and large; turn ``rebalance`` off where they already come grouped that way.
+    files few and large; turn ``rebalance`` off where they already come grouped that way. In a table
+    that has the column ``subfolders``, each partition has a folder per value of it, which filters can skip.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition: Column | None = None, *, rebalance: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        partition: Column | None = None,
+        *,
+        rebalance: bool = True,
+        subfolders: str | None = None,
+    ):
+        self._subfolders = subfolders
         self.spark = spark
         self.root = root
         self.partition = F.lit("all") if partition is None else partition
@@ -69,7 +79,8 @@ class TableStore:
         paths = [path for label, path in folders.items() if partitions is None or label in partitions]
         if not paths:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        # Without this option Spark refuses subfolders that lie under more than one path.
+        return self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The labels of the partitions that the rows belong in."""
@@ -108,7 +119,7 @@ class TableStore:
         labelled = rows.withColumn(_PART_COLUMN, F.concat(F.lit(_LABEL_PREFIX), F.url_encode(self.partition)))
         if self._rebalance:
             labelled = labelled.hint("rebalance", _PART_COLUMN)
-        labelled.write.partitionBy(_PART_COLUMN).parquet(path)
+        labelled.write.partitionBy(_PART_COLUMN, *{self._subfolders} & set(rows.columns)).parquet(path)
         written = {
             unquote_plus(unquote(name.removeprefix(_FOLDER_PREFIX))): f"{folder.name}/{table}/{name}"
             for name in Folder(self.spark, path).names()

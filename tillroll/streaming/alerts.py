@@ -6,15 +6,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillroll.functions.dates import month_partition
 from tillroll.functions.money import amount, total
 from tillroll.functions.terms import has_customer, has_wrong_total, is_dated, is_delete, line_revenue
 from tillroll.model import ORDER_CHANGES, ORDER_ITEMS, ORDERS, TIMESTAMP
 from tillroll.operators.joins import lookup, rows_with_keys, union_all
 from tillroll.operators.running import max_of, with_preceding
-from tillroll.sources.scratch import materialize, materialize_and_measure, scratch_path
-from tillroll.sources.store import TableStore
+from tillroll.sources.scratch import materialize, scratch_path
 from tillroll.streaming.runner import CATCH_UP, Pace, first_deliveries, run_stream, table_stream
 from tillroll.streaming.sinks import AppendedTable, KeyedTable
 
@@ -66,11 +65,12 @@ def stream_order_bursts(
 ) -> DataFrame:
     """Keep the bursts of two or more orders by one customer, to catch double submissions.
 
-    Single orders are stored too, as ``spells``, because a late order can extend one or join two.
+    Single orders are stored too, at ``<out_dir>/spells``, because a late order can extend one or join two.
     Spark's session windows would need a watermark for that and would sort each customer in one task.
+    A batch writes only the spells that it begins, extends or ends.
     """
     out_dir = out_dir or scratch_path(spark, "bursts")
-    spells = (
+    orders = (
         table_stream(spark, source, ORDERS, pace)
         .where(is_dated() & has_customer())
         .select(
@@ -83,11 +83,11 @@ def stream_order_bursts(
         )
         .transform(first_deliveries, "order_id")
     )
-    store = TableStore(spark, f"{out_dir}/tables", month_partition("first_order_at"))
-    store.declare("spells", spells.schema)
-    store.declare("bursts", spells.drop("order_id").schema)
-    run_stream(spells, out_dir, pace, lambda new, batch: _add_spells(store, new, batch))
-    return store.read("bursts")
+    size = F.col("order_count")
+    spells = KeyedTable(spark, f"{out_dir}/spells", orders.schema, ["order_id"], keep=size > 0)
+    bursts = KeyedTable(spark, f"{out_dir}/tables", orders.schema, ["order_id"], keep=size > 1)
+    run_stream(orders, out_dir, pace, lambda new, batch: _add_spells(spells, bursts, new, batch))
+    return bursts.read().drop("order_id")
 
 
 def stream_overdue_shipments(
@@ -97,33 +97,38 @@ def stream_overdue_shipments(
 
     The clock is the latest change in the whole feed, so an order falls due without any further
     change of its own. Payments and closings are kept at ``<out_dir>/events``, because a late, earlier
-    payment changes which closing counts.
+    payment changes which closing counts. A batch reassesses only the orders that it changes or makes due.
     """
     out_dir = out_dir or scratch_path(spark, "overdue")
     events = AppendedTable(spark, f"{out_dir}/events", f"order_id bigint, changed_at {TIMESTAMP}, closes boolean")
-    store = TableStore(spark, f"{out_dir}/tables", month_partition("due_at"))
-    for table in ("watched", "alerts"):
-        store.declare(table, f"order_id bigint, paid_at {TIMESTAMP}, due_at {TIMESTAMP}, closed_at {TIMESTAMP}")
+    states = f"order_id bigint, paid_at {TIMESTAMP}, due_at {TIMESTAMP}, closed_at {TIMESTAMP}, is_overdue boolean"
+    alerts = KeyedTable(spark, f"{out_dir}/tables", StructType.fromDDL(states), ["order_id"], F.col("is_overdue"))
     changes = table_stream(spark, source, ORDER_CHANGES, pace).select("order_id", "changed_at", "op", "status")
-    run_stream(changes, out_dir, pace, lambda new, batch: _update_alerts(store, events, new, batch))
-    return store.read("alerts")
+    run_stream(changes, out_dir, pace, lambda new, batch: _update_alerts(alerts, events, new, batch))
+    return alerts.read().drop("is_overdue")
 
 
-def _add_spells(store: TableStore, new: DataFrame, batch: int) -> None:
-    """Merge new one-order spells with the stored spells within reach of them."""
-    if batch <= store.note("batch", -1):
+def _add_spells(spells: KeyedTable, bursts: KeyedTable, new: DataFrame, batch: int) -> None:
+    """Merge new one-order spells with the stored spells within reach of them.
+
+    A spell goes by its lowest order. One that another takes in is written again without orders. The
+    bursts are written first, so a batch that is repeated finds the spells as they were.
+    """
+    if spells.has_batch(batch):
         return
     reach = new.groupBy("customer_id").agg(
         (F.min("first_order_at") - BURST_GAP).alias("from"), (F.max("last_order_at") + BURST_GAP).alias("until")
     )
     in_reach = (F.col("last_order_at") >= F.col("from")) & (F.col("first_order_at") <= F.col("until"))
     earliest = F.lit(new.select(F.min("first_order_at").cast("string")).first()[0]).cast(TIMESTAMP)
-    recent = store.read("spells").where(F.col("last_order_at") >= earliest - BURST_GAP)
-    near = lookup(recent, reach, "customer_id", "left_semi", where=in_reach)
-    affected, months = materialize_and_measure(near.unionByName(new), F.collect_set(store.partition))
-    others = lookup(store.read("spells", months), reach, "customer_id", "left_anti", where=in_reach)
-    spells = others.unionByName(_join_spells(affected))
-    store.publish({"spells": spells, "bursts": spells.where("order_count > 1").drop("order_id")}, months, batch=batch)
+    is_recent = F.col("last_order_at") >= earliest - BURST_GAP
+    near = spells.read(lambda rows: lookup(rows.where(is_recent), reach, "customer_id", "left_semi", where=in_reach))
+    affected = materialize(union_all([near.withColumn("held_count", F.col("order_count")), new]))
+    joined = materialize(_join_spells(affected))
+    taken_in = lookup(affected.where("held_count > 0"), joined.select("order_id"), "order_id", "left_anti")
+    changed = union_all([joined, taken_in.withColumn("order_count", F.lit(0))])
+    bursts.upsert(changed.where(F.greatest("order_count", "held_count") > 1), batch)
+    spells.upsert(changed, batch)
 
 
 def _join_spells(spells: DataFrame) -> DataFrame:
@@ -144,31 +149,30 @@ def _join_spells(spells: DataFrame) -> DataFrame:
     )
 
 
-def _update_alerts(store: TableStore, events: AppendedTable, changes: DataFrame, batch: int) -> None:
-    """Reassess the changed orders, move the clock on, and republish the months that this affects."""
+def _update_alerts(alerts: KeyedTable, events: AppendedTable, changes: DataFrame, batch: int) -> None:
+    """Move the clock on, and reassess the orders that changed or whose deadline it passed."""
+    if alerts.has_batch(batch):
+        return
     closes = F.when(is_delete() | F.col("status").isin(*CLOSING_STATUSES), True).when(F.col("status") == "paid", False)
     new_events = changes.select("order_id", "changed_at", closes.alias("closes")).dropna()
-    events.append(new_events.distinct(), batch)
-    changed = new_events.select("order_id").distinct()
-    checked = materialize(_not_closed_in_time(rows_with_keys(events.read(), new_events, "order_id")))
-
-    last_clock = F.lit(store.note("clock")).cast(TIMESTAMP)
-    clock = changes.select(F.greatest(F.max("changed_at"), last_clock).cast("string")).first()[0]
-    is_due = F.col("due_at") < F.lit(clock).cast(TIMESTAMP)
-    watched = store.read("watched")
-    fell_due = watched.where(is_due & (F.col("due_at") >= last_clock))
-    months = store.partitions_of(union_all([checked, fell_due, lookup(watched, changed, "order_id", "left_semi")]))
-    watched = lookup(store.read("watched", months), changed, "order_id", "left_anti").unionByName(checked)
-    store.publish({"watched": watched, "alerts": watched.where(is_due)}, months, clock=clock)
-
-
-def _not_closed_in_time(events: DataFrame) -> DataFrame:
-    """The paid orders among the events that are still open, or were closed after their deadline."""
+    events.append(new_events.distinct().orderBy("order_id"), batch)
+
+    before = F.lit(alerts.note("clock")).cast(TIMESTAMP)
+    clock = changes.select(F.greatest(F.max("changed_at"), before).cast("string")).first()[0]
+    now, stored = F.lit(clock).cast(TIMESTAMP), events.read()
+    passed = (F.col("changed_at") >= before - SHIPPING_DEADLINE) & (F.col("changed_at") < now - SHIPPING_DEADLINE)
+    wanted = materialize(new_events.union(stored.where(~F.col("closes") & passed)).select("order_id"))
+    is_late = F.col("closed_at").isNull() | (F.col("closed_at") > F.col("due_at"))
+    states = _deadlines(rows_with_keys(stored, wanted, "order_id"))
+    alerts.upsert(states.withColumn("is_overdue", is_late & (F.col("due_at") < now)), batch, clock=clock)
+
+
+def _deadlines(events: DataFrame) -> DataFrame:
+    """When each paid order among the events was paid, was due, and was closed."""
     payments = events.where(~F.col("closes")).groupBy("order_id").agg(F.min("changed_at").alias("paid_at"))
     closing = F.when(F.col("closes") & (F.col("changed_at") >= F.col("paid_at")), F.col("changed_at"))
     return (
         lookup(events, payments, "order_id")
         .groupBy("order_id", "paid_at", (F.col("paid_at") + SHIPPING_DEADLINE).alias("due_at"))
         .agg(F.min(closing).alias("closed_at"))
-        .where(F.col("closed_at").isNull() | (F.col("closed_at") > F.col("due_at")))
     )

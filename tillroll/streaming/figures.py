@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_label, month_start
-from tillroll.functions.money import or_zero, total
+from tillroll.functions.dates import month_label
+from tillroll.functions.money import amount, or_zero, total
 from tillroll.functions.terms import has_valid_rating, is_completed, is_dated, is_returned, line_revenue, mean_rating
 from tillroll.model import ORDER_CHANGES, ORDER_ITEMS, ORDERS, REVIEWS
-from tillroll.operators.joins import rows_with_keys
+from tillroll.operators.joins import lookup, rows_with_keys
 from tillroll.plans import sales
-from tillroll.plans.changes.merge import live_orders, order_store, plan_merge, snapshot_versions
+from tillroll.plans.changes.merge import age, change_versions, live_orders, snapshot_versions
 from tillroll.sources.scratch import materialize, scratch_path
 from tillroll.sources.shop import Shop, open_shop
 from tillroll.sources.store import TableStore
 from tillroll.streaming.runner import CATCH_UP, Pace, first_deliveries, run_stream, table_stream
 from tillroll.streaming.sinks import KeyedTable
 
+_BOOK_GROUP = ["status", "shipping_country"]
+
+# A stream's own batches count from 0.
+_SNAPSHOT_BATCH = -1
+
 
 def stream_category_revenue(
     spark: SparkSession, source: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
@@ -53,27 +58,30 @@ def stream_order_book(
 ) -> DataFrame:
     """Apply the change feed to the stored orders, and keep their count and value by status and country.
 
-    The figures are stored per order month, and are republished together with the months of orders
-    that a batch rewrites.
+    A batch writes only the orders that it changes, to ``<out_dir>/orders``, and the groups that they leave
+    or join. The book takes its differences first, so a batch that is repeated finds the same ones.
     """
     out_dir = out_dir or scratch_path(spark, "order-book")
-    store = order_store(spark, f"{out_dir}/tables")
-    group = ["status", "shipping_country"]
-
-    def publish(versions: DataFrame, months: set[str] | None) -> None:
-        by_month = live_orders(versions).groupBy(month_start("order_date").alias("order_date"), *group)
-        book = by_month.agg(F.count("*").alias("orders"), total("total_amount").alias("value"))
-        store.publish({"orders": versions, "book": book}, months)
-
-    def apply(changes: DataFrame, _batch: int) -> None:
-        if merge := plan_merge(store, changes):
-            publish(merge.versions, merge.months)
-
-    if not store.has("orders"):
-        publish(snapshot_versions(open_shop(spark, source).orders), None)
+    snapshot = snapshot_versions(open_shop(spark, source).orders)
+    orders = KeyedTable(spark, f"{out_dir}/orders", snapshot.schema, ["order_id"])
+    entries = _book_entries(snapshot, 1).schema
+    book = KeyedTable(spark, f"{out_dir}/tables", entries, _BOOK_GROUP, keep=F.col("order_count") > 0)
+
+    def apply(changes: DataFrame, batch: int) -> None:
+        incoming = materialize(change_versions(changes))
+        held = orders.read(lambda rows: rows_with_keys(rows, incoming, "order_id"))
+        paired = incoming.join(held.select("order_id", age().alias("held_age"), F.struct("*").alias("held")), "order_id", "left")
+        newer = materialize(paired.where(F.col("held").isNull() | (age() > F.col("held_age"))))
+        differences = _add_up(_book_entries(newer, 1).union(_book_entries(newer.select("held.*"), -1)))
+        touched = lookup(book.read(), differences, _BOOK_GROUP, "left_semi", match_nulls=True)
+        book.upsert(_add_up(touched.union(differences)), batch)
+        orders.upsert(newer, batch)
+
+    if not book.has_batch(_SNAPSHOT_BATCH):
+        orders.upsert(snapshot.orderBy("order_id"), _SNAPSHOT_BATCH)
+        book.upsert(_add_up(_book_entries(orders.read(), 1)), _SNAPSHOT_BATCH)
     run_stream(table_stream(spark, source, ORDER_CHANGES, pace), out_dir, pace, apply)
-    book = store.read("book").groupBy(*group)
-    return book.agg(F.sum("orders").alias("order_count"), total("value").alias("order_value"))
+    return book.read()
 
 
 def stream_product_ratings(
@@ -130,6 +138,17 @@ def stream_sliding_sales(
     return table.read()
 
 
+def _book_entries(versions: DataFrame, sign: int) -> DataFrame:
+    """What each live order adds to its group, or with a ``sign`` of -1 takes from it."""
+    count, value = F.lit(sign).cast("bigint"), amount(F.col("total_amount") * sign)
+    return live_orders(versions).select(*_BOOK_GROUP, count.alias("order_count"), value.alias("order_value"))
+
+
+def _add_up(entries: DataFrame) -> DataFrame:
+    by_group = entries.groupBy(*_BOOK_GROUP)
+    return by_group.agg(F.sum("order_count").alias("order_count"), total("order_value").alias("order_value"))
+
+
 def _monthly_figures(shop: Shop, lines: DataFrame) -> DataFrame:
     """The orders are narrowed to those of the new lines first, so a small batch never shuffles them all."""
     batch = Shop.of(order_items=lines, orders=rows_with_keys(shop.orders, lines, "order_id"), products=shop.products)

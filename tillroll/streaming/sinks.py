@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.operators.ranking import latest_per_key
 from tillroll.sources.files import Folder
-from tillroll.sources.shop import empty_table, write_table
+from tillroll.sources.parquet import empty_table
 from tillroll.sources.store import TableStore
 
-# Once a keyed table consists of this many batches, the next write folds them into one.
+# Once a keyed table consists of this many batches, the next write folds the newer ones into one.
 MAX_OPEN_BATCHES = 24
 
 
@@ -27,7 +28,7 @@ class AppendedTable:
     schema: StructType | str
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        write_table(rows, f"{self.path}/batch={batch}")
+        rows.write.parquet(f"{self.path}/batch={batch}", mode="overwrite")
 
     def read(self) -> DataFrame:
         if not Folder(self.spark, self.path).exists():
@@ -46,25 +47,44 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], keep: Column | None = None
     ):
-        self._keys = keys
+        self._keys, self._columns = keys, [*schema.names, "batch"]
         self._keep = F.lit(True) if keep is None else keep
         self._store = TableStore(spark, root, F.col("batch").cast("string"), rebalance=False)
         self._store.declare("rows", StructType([*schema, StructField("batch", LongType())]))
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        if batch <= self._store.note("batch", -1):
-            return
-        number = F.lit(batch).cast("bigint")
-        rows = rows.withColumn("batch", number)
-        if len(self._store.folders("rows")) < MAX_OPEN_BATCHES:
-            self._store.publish({"rows": rows}, [str(batch)], batch=batch)
-        else:
-            folded = self._latest(self._store.read("rows").unionByName(rows))
-            self._store.publish({"rows": folded.withColumn("batch", number)}, batch=batch)
+    def has_batch(self, batch: int) -> bool:
+        return batch <= self._store.note("batch", batch - 1)
 
-    def read(self) -> DataFrame:
-        rows = self._store.read("rows")
-        return (self._latest(rows) if len(self._store.folders("rows")) > 1 else rows.where(self._keep)).drop("batch")
+    def note(self, name: str) -> Any:
+        """A value that was stored together with a batch; None before the first."""
+        return self._store.note(name)
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._keys, ["batch"]).where(self._keep)
+    def upsert(self, rows: DataFrame, batch: int, **notes: Any) -> None:
+        """Store the changed keys of a batch, each once. A batch that the table already has is ignored."""
+        if self.has_batch(batch):
+            return
+        number = F.lit(batch).cast("bigint")
+        rows = rows.withColumn("batch", number).select(*self._columns)
+        if folded := self._batches_to_fold():
+            rows = latest_per_key(self._store.read("rows", folded).unionByName(rows), self._keys, ["batch"])
+            if len(folded) == len(self._store.folders("rows")):
+                rows = rows.where(self._keep)
+        self._store.publish({"rows": rows.withColumn("batch", number)}, [*folded, str(batch)], batch=batch, **notes)
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table, or the part that ``narrow`` leaves. If that keeps a row of a key, it must keep the later ones."""
+        rows = narrow(self._store.read("rows"))
+        if len(self._store.folders("rows")) > 1:
+            rows = latest_per_key(rows, self._keys, ["batch"])
+        return rows.where(self._keep).drop("batch")
+
+    def _batches_to_fold(self) -> list[str]:
+        """The newer half, and each older batch that is no larger than all after it. A large one is seldom rewritten."""
+        labels = sorted(self._store.folders("rows"), key=int)
+        if len(labels) < MAX_OPEN_BATCHES:
+            return []
+        sizes = dict(self._store.read("rows").groupBy(self._store.partition).count().collect())
+        first = len(labels) // 2
+        while first and sizes[labels[first - 1]] <= sum(sizes[label] for label in labels[first:]):
+            first -= 1
+        return labels[first:]
