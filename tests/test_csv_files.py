@@ -4,13 +4,18 @@ import csv
 import gzip
 import io
 import random
+import re
+from pathlib import Path
 
 import pytest
 
-from tests.support.csv_rules import fields_of
+from tests.support.csv_rules import SOUND_EXPORT, Exports, as_records, fields_of, write_files
+from tests.support.plans import final_plan
 from tests.support.tables import assert_same_rows, rows_of
-from tillroll.plans.ingest import csv_header_check
-from tillroll.sources.csv_files import DEFAULT_STOREFRONT, read_lines, read_records
+from tillroll.plans.ingest import csv_header_check, csv_scan_typed, ingest_csv_exports
+from tillroll.sources.csv_files import DEFAULT_STOREFRONT, RECORD_KEY, read_lines, read_records
+from tillroll.sources.csv_records import trace_runs
+from tillroll.streaming import stream_csv_files_load
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -71,3 +76,59 @@ def test_a_file_of_zero_bytes_lacks_all_columns(spark, tmp_path):
         rows_of(verdicts, "storefront", "file_name", "verdict"),
         [("my shop", "order_items.csv", "missing_columns"), ("my shop", "order_items-2.csv", "ok")],
     )
+
+
+def plain_records(lines: list[str]) -> list[str]:
+    """Records found by trying, from each line on, to close its open quote."""
+    quoted = r'"(?:[^"]|"")*+'
+    field = rf'(?:{quoted}"(?=,|\r?$)|(?:"(?:[^"\n]|"")*+"|(?!"))[^,\n]*+)'
+    return re.findall(rf"^(?:(?>{field})(?:,(?>{field}))*+|.*)$", "\n".join(lines), re.MULTILINE)
+
+
+@pytest.mark.parametrize("block_bytes", [150, 10**6])
+def test_a_quote_that_never_closes_spoils_only_its_own_line(spark, tmp_path, block_bytes):
+    rng = random.Random(block_bytes)
+    kinds = ['1,"opens', "plain", "plain", 'has "" doubled', 'ends",2', '3,"whole",4', '","again', '"', ',"', 'x" y']
+    lines = [line for _ in range(300) for line in [rng.choice(kinds)] + ["filler"] * rng.choice([0, 0, 0, 0, 0, 40])]
+    lines += ['9,"open at the end', "last"]
+    (tmp_path / "reviews.csv").write_text("\n".join(lines))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+
+    records = sorted(rows_of(read_records(session, str(tmp_path)).dropna(), "record_no", "record_text"))
+    assert records == list(enumerate(plain_records(lines)))
+
+
+def test_files_records_and_the_stream_agree_on_a_stray_quote(spark, tmp_path, land):
+    lines = [SOUND_EXPORT["order_items-a.csv"][0], '0,1,1,1,"2.50', *(f"{n},1,1,1,2.50" for n in range(1, 101))]
+    reviews = ["review_id,product_id,customer_id,rating,review_text,created_at", '1,1,ann,5,"never closed,2025-01-01']
+    exports = {"north": {"order_items.csv": lines, "reviews.csv": reviews}}
+    folder = write_files(tmp_path / "in", exports)
+    records = [dict(zip([*RECORD_KEY, "record_text"], record)) for record in as_records(exports)]
+
+    for source in (folder, land(csv_records=records)):
+        problems = rows_of(csv_scan_typed(spark, source, table="order_items"), "problem")
+        assert_same_rows(problems, [("bad_value",), *[(None,)] * 100])
+        assert rows_of(csv_scan_typed(spark, source), "problem") == [("bad_value",)]
+    assert rows_of(stream_csv_files_load(spark, folder), "loaded", "rejected") == [(100, 1)]
+
+
+def test_single_line_records_reach_the_parser_without_a_shuffle(spark, tmp_path):
+    folder = write_files(tmp_path, {"north": SOUND_EXPORT})
+    assert "Exchange" not in final_plan(trace_runs(read_lines(spark.read, folder)))
+    shuffles = re.findall(r"Exchange \w+partitioning.*\n(.*)", final_plan(csv_scan_typed(spark, folder)))
+    assert all("partial_listagg" in below for below in shuffles) and len(shuffles) <= 1
+
+
+def test_no_csv_file_is_passed_over_in_silence(spark, tmp_path, caplog):
+    folder = Path(write_files(tmp_path, {"renamed": SOUND_EXPORT, "misplaced": SOUND_EXPORT}))
+    (folder / "renamed/order_items-a.csv").rename(folder / "renamed/order_items_a.CSV")
+    (folder / "renamed/coupons.csv").write_text("code")
+    (folder / "misplaced/Order_Items 3.csv.part").write_text(SOUND_EXPORT["order_items-a.csv"][0])
+
+    loaded = rows_of(ingest_csv_exports(spark, str(folder)))
+
+    assert_same_rows(loaded, Exports(as_records({"renamed": SOUND_EXPORT})).loaded_orders())
+    assert "Refused misplaced: order_items has bad_headers" in caplog.text
+    assert "renamed/coupons.csv" in caplog.text and "Order_Items 3.csv.part" in caplog.text

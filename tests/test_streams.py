@@ -1,16 +1,19 @@
 """Streams must end with the same result whatever the batches, their order, and the stops between them."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.awkward_shop import awkward_tables
 from tests.support.csv_rules import Exports, as_records, spoiled_exports, write_files
-from tests.support.faults import stop_after_batch
+from tests.support.faults import stop_after_batch, stop_at_publish
 from tests.support.tables import add_file, assert_same_rows, change, line, order, query, rows_of
 from tillroll import streaming
 from tillroll.catalog import plain_sql
+from tillroll.sources.store import TableStore
 from tillroll.streaming import sinks
 from tillroll.streaming.runner import Pace
 
@@ -109,3 +112,54 @@ def test_a_problem_is_closed_when_the_other_side_arrives(spark, land, out_dir):
     add_file(folder, "orders", [order(2, "10.01")])
     add_file(folder, "order_items", [line(1, 1)])
     assert rows_of(streaming.stream_order_reconciliation(spark, folder, out_dir)) == []
+
+
+def test_a_file_of_zero_bytes_gets_one_ledger_row_also_after_a_restart(spark, tmp_path, out_dir):
+    session, inbox = spark.newSession(), tmp_path / "in box" / "north"
+    session.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "2")
+    inbox.mkdir(parents=True)
+    (inbox / "order_items-1.csv").touch()
+    with stop_after_batch():
+        streaming.stream_csv_files_load(session, str(inbox.parent), out_dir)
+    (inbox / "order_items-2.csv").touch()
+    for _ in range(2):
+        ledger = streaming.stream_csv_files_load(session, str(inbox.parent), out_dir)
+        assert_same_rows(rows_of(ledger), [("north", f"order_items-{n}.csv", False, 0, 0, 0) for n in (1, 2)])
+
+
+@pytest.mark.parametrize(
+    "job", [streaming.stream_order_book, streaming.stream_order_bursts, streaming.stream_overdue_shipments]
+)
+def test_ten_changes_to_a_large_store_write_few_rows(spark, land, out_dir, job):
+    orders = [order(n, 1, customer=f"c{n // 2}") for n in range(5000)]
+    folder = land(orders=orders, order_changes=[change(f"2025-12-0{1 + n % 9}", row) for n, row in enumerate(orders)])
+    job(spark, folder, out_dir)
+    before = set(Path(out_dir).rglob("*.parquet"))
+
+    add_file(folder, "orders", [order(-n, 1, customer=f"c{n}") for n in range(1, 2500, 250)])
+    add_file(folder, "order_changes", [change("2025-12-09", order(n, 2, "shipped")) for n in range(0, 5000, 500)])
+
+    assert_same_rows(rows_of(job(spark, folder, out_dir)), query(folder, plain_sql(job)))
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in set(Path(out_dir).rglob("*.parquet")) - before) <= 40
+
+
+@pytest.mark.parametrize("job", [streaming.stream_order_book, streaming.stream_order_bursts])
+def test_a_stop_between_the_two_tables_of_a_batch_counts_nothing_twice(spark, land, out_dir, job):
+    folder = land(orders=[order(2, 5), order(3, 7)])
+    job(spark, folder, out_dir)
+    add_file(folder, "order_changes", [change("2025-12-01", order(2, 6, "shipped")), change("2025-12-01", order(1, 9))])
+    add_file(folder, "orders", [order(1, 9)])
+    with stop_at_publish(2):
+        job(spark, folder, out_dir)
+    assert_same_rows(rows_of(job(spark, folder, out_dir)), query(folder, plain_sql(job)))
+
+
+def test_folding_leaves_a_large_old_batch_alone_and_keeps_what_cancels_its_rows(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_OPEN_BATCHES", 3)
+    large = spark.range(100).withColumn("value", F.lit(1))
+    table = sinks.KeyedTable(spark, out_dir, large.schema, ["id"], keep=F.col("value") > 0)
+    table.upsert(large, 0)
+    for batch in range(1, 5):
+        table.upsert(spark.range(batch, batch + 1).withColumn("value", F.lit(0)), batch)
+    assert table.read().count() == 96
+    assert {"0", "4"} <= set(TableStore(spark, out_dir).folders("rows")) < set("01234")

@@ -30,9 +30,9 @@ def split_record(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
+    """The text that a field stands for; null if it opens a quote and does not end with one."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    return F.when(field.like('"%"'), inner).when(~field.startswith('"'), field)
 
 
 def parse_value(text: Column, kind: str) -> Column:

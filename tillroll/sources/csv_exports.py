@@ -92,11 +92,12 @@ def _read_headers(records: DataFrame) -> DataFrame:
     """An absent or empty header names nothing, and of a repeated name the last counts."""
     header = F.col("record_text")
     columns_of = F.create_map(*(F.lit(part) for table in CORE_TABLES for part in (table.name, list(table.columns))))
+    names = F.transform(split_record(header), lambda field: F.coalesce(unquote(field), field))
     named = (
         records.select(*FILE_KEY)
         .distinct()
         .join(records.where((F.col("record_no") == 0) & (header != "")), FILE_KEY, "left")
-        .withColumn("names", F.coalesce(F.transform(split_record(header), unquote), F.array()))
+        .withColumn("names", F.coalesce(names, F.array()))
         .withColumn("expected", columns_of[F.col("table_name")])
     )
     missing, extra = F.array_except("expected", "names"), F.array_except("names", "expected")

@@ -6,25 +6,30 @@ afterwards. One huge file is thus read by as many tasks as many small ones.
 
 A file's place says what it holds. The storefront folder can be left out for a single export::
 
-    <storefront>/<table>.csv
-    <storefront>/<table>-<anything>.csv
-    <storefront>/<table>/<anything>.csv
+    <storefront>/<table><anything>.csv
+    <storefront>/<table>/<any path>.csv
+
+No CSV file is passed over in silence. One that lies elsewhere is logged, and if its name starts with a
+table's, it counts as a file of that table without a header, which refuses its export.
 """
 
 from __future__ import annotations
 
+import logging
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillroll.functions.money import or_zero
 from tillroll.model import CORE_TABLES
+from tillroll.sources.csv_records import assemble_records, settle_blocks, trace_runs
 from tillroll.sources.files import Folder
 from tillroll.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FILE_KEY = ["storefront", "table_name", "file_name"]
 RECORD_KEY = [*FILE_KEY, "record_no"]
 RECORD_SCHEMA = "storefront string, table_name string, file_name string, record_no bigint, record_text string"
@@ -33,7 +38,11 @@ RECORD_SCHEMA = "storefront string, table_name string, file_name string, record_
 DEFAULT_STOREFRONT = "default"
 
 _TABLE_NAMES = "|".join(table.name for table in CORE_TABLES)
-_PLACE = rf"\A(?:([^/]+)/)??(({_TABLE_NAMES})(?:[-/][^/]*)?\.csv(?:\.gz|\.bz2)?)\z"
+_PLACE = rf"\A(?:([^/]+)/)??(({_TABLE_NAMES})(?:[^/]*|(?:\.csv)?/.*)\.(?i:csv)(?:\.gz|\.bz2)?)\z"
+_MISPLACED = rf"(?i)\A(?:([^/]+)/)?((?:.*/)?({_TABLE_NAMES})[^/]*)\z"
+
+# The log names at most this many of the files that fit no table.
+_LOGGED_FILES = 20
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -58,109 +67,44 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_records(spark: SparkSession, folder: str, subfolder: str = "") -> DataFrame:
     """Every record of the five tables' files in the folder, or in one subfolder, in ``RECORD_SCHEMA``.
 
-    Record 0 is the header. Each file also gets an empty record without a number, which is skipped
-    like any empty record but makes a file of zero bytes show up as one that lacks its header.
+    Record 0 is the header. The text is scanned once, and stored in the shared folder.
     """
     lines = read_lines(spark.read, f"{folder}/{subfolder}")
     paths = spark.createDataFrame(pa.table({"path": pa.array(lines.inputFiles(), pa.string())}))
-    listed = _with_file_key(paths, folder).select(*FILE_KEY, F.lit("").alias("record_text"))
-    return materialize(assemble_records(lines, folder).unionByName(listed, allowMissingColumns=True))
+    return records_of(materialize(trace_runs(lines)), paths, folder)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of all CSV files under the folder, with their file's ``path`` and their ``block``."""
-    text = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv*", lineSep="\n").text(folder)
+    text = reader.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]*", lineSep="\n").text(folder)
     return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line")
 
 
-def assemble_records(lines: DataFrame, folder: str) -> DataFrame:
-    """Join lines of the folder, straight from ``read_lines``, into records in ``RECORD_SCHEMA``.
+def records_of(traced: DataFrame, paths: DataFrame, folder: str) -> DataFrame:
+    """The records of the folder's files at ``paths`` in ``RECORD_SCHEMA``, from their stored ``trace_runs``.
 
-    Whether a block starts inside a quoted field is not known at first. Each block is summed up for
-    both cases, and a pass over those summaries, one row per block, decides which case holds.
+    Each file also gets an empty record without a number, which is skipped like any empty record but
+    makes a file of zero bytes, or a misplaced one, show up as one that lacks its header.
     """
-    in_block = Window.partitionBy("path", "block").orderBy("line_no")
-    lines = lines.withColumns({"line_no": F.monotonically_increasing_id(), **_quote_effect(F.col("line"))})
-    lines = _with_quote_state(lines, in_block)
-
-    continues = _continues_record(F.col("block_in_quotes"))
-    ends_in_quotes = (continues & ~F.col("resets")) != (F.col("flips") % 2 == 1)
-    records_begun = F.count_if(~continues).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    numbered = lines.join(_with_file_key(_block_starts(lines), folder), ["path", "block"]).withColumns(
-        {"record_no": F.col("records_before") + records_begun - 1, "is_piece": continues | ends_in_quotes}
-    )
-    joined = (
-        numbered.where("is_piece")
-        .groupBy(*FILE_KEY, "record_no")
-        .agg(F.expr(r"listagg(line, '\n') WITHIN GROUP (ORDER BY block, line_no)").alias("line"))
-    )
-    records = numbered.where(~F.col("is_piece")).select(*joined.columns).union(joined)
-    line = F.col("line")
-    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return records.select(*FILE_KEY, "record_no", text.alias("record_text"))
+    files = _with_file_key(paths, folder)
+    strays = files.where(~F.col("fits"))
+    if named := [row.place for row in strays.take(_LOGGED_FILES)]:
+        log.warning("%d files under %s fit no table and are not loaded: %s", strays.count(), folder, ", ".join(named))
+    blocks = materialize(_with_file_key(settle_blocks(traced), folder).where("fits").drop("path", "place"))
+    listed = files.where(F.col("table_name") != "").select(*FILE_KEY, F.lit("").alias("record_text"))
+    return assemble_records(traced, blocks, FILE_KEY).unionByName(listed, allowMissingColumns=True)
 
 
 def _with_file_key(rows: DataFrame, folder: str) -> DataFrame:
-    """Add the ``FILE_KEY`` that each ``path`` stands for, and drop the files of other tables."""
+    """Add each ``path``'s ``place`` in the folder, whether that ``fits`` the layout, and its ``FILE_KEY``."""
     depth = urlparse(Folder(rows.sparkSession, folder).uri).path.rstrip("/").count("/")
     below_folder = F.regexp_replace("path", rf"\A[^:/]+:(//[^/]*)?+(/[^/]*){{{depth}}}/", "")
     placed = rows.withColumn("place", F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B"))))
-    storefront = F.nullif(F.regexp_extract("place", _PLACE, 1), F.lit(""))
-    return placed.where(F.col("place").rlike(_PLACE)).select(
-        *rows.columns,
-        F.coalesce(storefront, F.lit(DEFAULT_STOREFRONT)).alias("storefront"),
-        F.regexp_extract("place", _PLACE, 3).alias("table_name"),
-        F.regexp_extract("place", _PLACE, 2).alias("file_name"),
-    )
-
-
-def _quote_effect(line: Column) -> dict[str, Column]:
-    """What a line does to the question "are we inside quotes?".
-
-    Doubled quotes change nothing. A quote after a comma or at the start ``flips`` the answer. After
-    any other quote we are outside, because it either closed a field or was plain text: it ``resets``
-    the answer, and only the flips after it count.
-    """
-    quoted, undoubled = line.contains('"'), F.replace(line, F.lit('""'))
-    after_last_reset = F.regexp_replace(undoubled, r'(?s)\A.*[^,]"', "")
-    return {
-        "resets": quoted & undoubled.rlike('[^,]"'),
-        "flips": F.when(quoted, F.regexp_count(after_last_reset, F.lit('"'))).otherwise(0),
-    }
-
-
-def _with_quote_state(steps: DataFrame, ordered: WindowSpec) -> DataFrame:
-    """Whether each step, a line or a block, begins ``in_quotes`` if the first one doesn't.
-
-    After a reset the answer is ``settled``: it no longer depends on how the first step began.
-    """
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    at_last_reset = F.max(F.when(F.col("resets"), F.col("flips_before"))).over(earlier)
-    return steps.withColumn("flips_before", or_zero(F.sum("flips").over(earlier))).withColumns(
-        {
-            "in_quotes": (F.col("flips_before") - or_zero(at_last_reset)) % 2 == 1,
-            "settled": at_last_reset.isNotNull(),
-        }
-    )
-
-
-def _continues_record(block_in_quotes: Column) -> Column:
-    return F.col("in_quotes") != (block_in_quotes & ~F.col("settled"))
-
-
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block, whether it starts inside quotes and how many records of its file began before it."""
-    blocks = lines.groupBy("path", "block").agg(
-        F.bool_or("resets").alias("resets"),
-        (F.sum("flips") - or_zero(F.max(F.when(F.col("resets"), F.col("flips_before"))))).alias("flips"),
-        F.count_if(~_continues_record(F.lit(False))).alias("records_if_outside"),
-        F.count_if(~_continues_record(F.lit(True))).alias("records_if_inside"),
-    )
-    in_file = Window.partitionBy("path").orderBy("block")
-    records = F.when(F.col("in_quotes"), F.col("records_if_inside")).otherwise(F.col("records_if_outside"))
-    return _with_quote_state(blocks, in_file).select(
-        "path",
-        "block",
-        F.col("in_quotes").alias("block_in_quotes"),
-        (F.sum(records).over(in_file) - records).alias("records_before"),
+    fits = F.col("place").rlike(_PLACE)
+    storefront, file_name, table_name = (
+        F.when(fits, F.regexp_extract("place", _PLACE, group)).otherwise(F.regexp_extract("place", _MISPLACED, group))
+        for group in (1, 2, 3)
     )
+    storefront = F.coalesce(F.nullif(storefront, F.lit("")), F.lit(DEFAULT_STOREFRONT))
+    key = {"storefront": storefront, "table_name": F.lower(table_name), "file_name": file_name}
+    return placed.withColumns({"fits": fits, **key})

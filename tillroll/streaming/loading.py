@@ -10,10 +10,11 @@ from tillroll.functions.terms import any_null, line_revenue
 from tillroll.model import ORDER_ITEMS, ORDERS
 from tillroll.operators.joins import lookup, union_all
 from tillroll.sources.csv_exports import CsvExports
-from tillroll.sources.csv_files import RECORD_KEY, RECORD_SCHEMA, assemble_records, read_lines
+from tillroll.sources.csv_files import RECORD_KEY, RECORD_SCHEMA, read_lines, records_of
+from tillroll.sources.csv_records import trace_runs
 from tillroll.sources.scratch import materialize, scratch_path
 from tillroll.sources.shop import Shop
-from tillroll.streaming.runner import CATCH_UP, Pace, first_deliveries, run_stream, table_stream
+from tillroll.streaming.runner import CATCH_UP, Pace, files_of_batch, first_deliveries, run_stream, table_stream
 from tillroll.streaming.sinks import AppendedTable
 
 _LEDGER_SCHEMA = (
@@ -28,15 +29,16 @@ def stream_csv_files_load(
     """Load the order-line CSV files that appear in a folder of exports, and return the ledger of files.
 
     Well-formed records go to ``<out_dir>/order_items`` and the others, with their reason, to
-    ``<out_dir>/quarantine``. Keys are not checked. A file must be complete when it appears.
+    ``<out_dir>/quarantine``. Keys are not checked. A file must be complete when it appears; an empty one
+    has no valid header.
     """
     out_dir = out_dir or scratch_path(spark, "csv-stream")
     loaded = AppendedTable(spark, f"{out_dir}/order_items", f"storefront string, {ORDER_ITEMS.schema}")
     quarantine = AppendedTable(spark, f"{out_dir}/quarantine", f"{RECORD_SCHEMA}, reason string")
     ledger = AppendedTable(spark, f"{out_dir}/ledger", _LEDGER_SCHEMA)
 
-    def load(records: DataFrame, batch: int) -> None:
-        exports = CsvExports(records)
+    def load(traced: DataFrame, batch: int) -> None:
+        exports = CsvExports(records_of(traced, files_of_batch(spark, out_dir, batch), source))
         lines = materialize(exports.scan(ORDER_ITEMS).withColumn("is_sound", F.col("problem").isNull()))
         rejected = lines.where(~F.col("is_sound")).withColumnRenamed("problem", "reason")
         loaded.append(lines.where("is_sound").select("storefront", *ORDER_ITEMS.columns), batch)
@@ -45,7 +47,7 @@ def stream_csv_files_load(
 
     # The filter on the path keeps Spark from opening the files of the other tables.
     text = read_lines(pace.reader(spark), source).where(F.col("path").contains(f"/{ORDER_ITEMS.name}"))
-    run_stream(text, out_dir, pace, load, prepare=lambda lines: assemble_records(lines, source))
+    run_stream(text, out_dir, pace, load, prepare=trace_runs)
     return ledger.read()
 
 

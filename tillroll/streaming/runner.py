@@ -8,10 +8,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.model import Table
 from tillroll.session import apply_defaults
+from tillroll.sources.files import Folder
 from tillroll.sources.scratch import materialize, short_lived_scratch
 from tillroll.sources.shop import landed_path
 
@@ -62,6 +64,16 @@ def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
 
 
+def files_of_batch(spark: SparkSession, out_dir: str, batch: int) -> DataFrame:
+    """The ``path`` of every file that a stream with one source has given to a batch, even if it has no rows.
+
+    They are taken from the source's own log in the checkpoint, so a repeated batch finds the same ones.
+    """
+    entry = f"{out_dir}/checkpoint/sources/0/{batch}"
+    entry = entry if Folder(spark, entry).exists() else f"{entry}.compact"
+    return spark.read.json(entry, "path string, batchId long").where(F.col("batchId") == batch).select("path")
+
+
 def run_stream(
     rows: DataFrame,
     out_dir: str,
