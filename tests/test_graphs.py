@@ -5,6 +5,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from tests.support.plans import staged_tables
 from tests.support.tables import assert_same_rows, line, order, query, rows_of
 from tillroll.operators.communities import modularity_communities
 from tillroll.operators.components import connected_components
@@ -106,3 +107,12 @@ def test_a_product_without_a_strong_link_goes_where_its_baskets_point(spark, lan
 @pytest.mark.parametrize("job", [copurchase_pagerank, product_communities])
 def test_no_links_give_no_rows(spark, empty_dir, job):
     assert rows_of(job(spark, empty_dir)) == []
+
+
+def test_a_long_ring_is_merged_over_as_many_levels_as_it_needs(spark):
+    # Two levels leave arcs of about five nodes and a modularity near 0.8. The best arcs have 24 nodes.
+    ring = [(node, (node + 1) % 600, 1) for node in range(600)]
+    before = staged_tables(spark)
+    community = dict(modularity_communities(spark.createDataFrame(ring, "a int, b int, w int").coalesce(1)).collect())
+    assert modularity(ring, community) > 0.9
+    assert len(staged_tables(spark) - before) == 1

@@ -12,7 +12,7 @@ from tillroll.operators.as_of import SHORT_HISTORY, as_of_join
 from tillroll.operators.pairs import NARROW_BASKET, RARE_BASKET, PairCounter, top_pairs
 from tillroll.operators.ranking import exact_percentiles
 from tillroll.operators.running import last_of, max_of, sum_of, with_preceding
-from tillroll.operators.similarity import similar_pairs
+from tillroll.operators.similarity import proposed_pairs, similar_pairs
 from tillroll.sources.scratch import materialize
 
 
@@ -170,7 +170,29 @@ def test_similar_pairs_are_found_although_some_members_are_in_every_set(spread_s
     table = stored(spread_spark, [(item, m) for item, members in sets.items() for m in members], "item int, member int")
 
     found = rows_of(similar_pairs(table, 10, 0.25))
-    assert len({row[:2] for row in found}) == len(found) >= 0.95 * len(qualifying) > 50
+    assert len({row[:2] for row in found}) == len(found) == len(qualifying) > 50
     for a, b, shared, similarity in found:
         assert shared == qualifying[a, b]
         assert similarity == pytest.approx(shared / len(sets[a] | sets[b]))
+
+
+@pytest.mark.parametrize("broad_members", [6, 11])
+def test_members_of_every_set_propose_no_pair_that_they_could_not_make_similar(spark, broad_members):
+    def proposals(items: int) -> int:
+        places = spark.range(items * 30).selectExpr("id div 30 AS item", "id % 30 AS place")
+        member = f"if(place < {broad_members}, -1 - place, pmod(xxhash64(item, place), {items * 10}))"
+        return proposed_pairs(materialize(places.selectExpr("item", f"{member} AS member").distinct()), 10, 0.25).count()
+
+    few, many = proposals(1000), proposals(4000)
+    assert many < 4.4 * few and many < 40 * 4000
+
+
+@pytest.mark.parametrize("threshold", [0.1, 0.25, 0.6])
+def test_similar_pairs_of_very_different_sizes_are_all_found(spread_spark, monkeypatch, threshold):
+    monkeypatch.setattr("tillroll.operators.similarity.ITEMS_PER_TILE", 7)
+    rng = random.Random(3)
+    sets = [set(rng.sample(range(40), rng.choice([1, 2, 4, 8, 16, 30]))) for _ in range(70)]
+    rows = [(item, member) for item, members in enumerate(sets) for member in members]
+    found = similar_pairs(stored(spread_spark, rows, "item int, member int"), 1, threshold)
+    pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(70), 2))
+    assert_same_rows(rows_of(found), [(a, b, both, both / either) for a, b, both, either in pairs if both / either >= threshold])

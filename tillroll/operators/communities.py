@@ -1,60 +1,85 @@
 """Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008).
 
 Nodes move to the neighbouring community that they are tied to most beyond chance. Then each community
-becomes one node, and the same is done on that smaller graph. The correction for chance keeps a hub
-from pulling everything into one community, as it would under plain label propagation.
+becomes one node, and the same is done on that smaller graph, until modularity stops rising. The correction
+for chance keeps a hub from pulling everything into one community, as it would under plain label propagation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import Draws
+from tillroll.functions.money import or_zero
 from tillroll.operators.components import both_ways
 from tillroll.operators.joins import lookup, union_all
-from tillroll.sources.scratch import materialize, materialize_and_measure
+from tillroll.sources.scratch import materialize, materialize_and_measure, release, short_lived_scratch
 
-# If all nodes moved at once, neighbours would swap places for ever. This share may move in a pass.
+# If all nodes moved at once, neighbours would swap places for ever. This share may move at first.
 MOVING_SHARE = 0.7
 
 
 def modularity_communities(
-    edges: DataFrame, *, resolution: float = 1.0, levels: int = 2, passes: int = 5, seed: int = 42
+    edges: DataFrame, *, resolution: float = 1.0, tolerance: float = 0.001, seed: int = 42
 ) -> DataFrame:
-    """Each ``node`` with its ``community``, named after its lowest node.
+    """A stored table of each ``node`` with its ``community``, named after its lowest node.
 
     ``edges`` holds each link once, as two ends and a positive weight. A higher ``resolution`` gives
-    smaller communities. The result depends on the links and the seed alone.
+    smaller communities. The search ends when a whole level adds no more than ``tolerance`` to the
+    modularity. The result depends on the links and the seed alone.
+    """
+    if tolerance <= 0:
+        raise ValueError("The tolerance must be positive")
+    with short_lived_scratch(edges.sparkSession) as keep:
+        links, total = materialize_and_measure(both_ways(edges.toDF("one", "other", "weight")), F.sum("weight"))
+        members = links.select("node", F.col("node").alias("community")).distinct()
+        for level in count():
+            found, rise = _move_nodes(links, total or 1, resolution, tolerance, Draws(seed, (F.col("node"), F.lit(level))))
+            spent = (members, links, found)
+            homes = found.select(F.col("node").alias("merged"), F.col("home").alias("community"))
+            members = materialize(lookup(members.toDF("node", "merged"), homes, "merged").drop("merged"))
+            if rise <= tolerance:
+                break
+            links = materialize(_merge_communities(links, homes))
+            release(*spent)
+        lowest = members.groupBy("community").agg(F.min("node").alias("lowest"))
+        return keep(lookup(members, lowest, "community").select("node", F.col("lowest").alias("community")))
+
+
+def _move_nodes(links: DataFrame, total: float, resolution: float, tolerance: float, draws: Draws) -> tuple[DataFrame, float]:
+    """Each ``node`` with its ``home``, and by how much modularity rose from every node being alone.
+
+    Moves made at the same time can undo each other. A pass that does harm is taken back, and after one
+    that gains little, half as many nodes may move, until all that they could gain is within the tolerance.
     """
-    links, total_weight = materialize_and_measure(both_ways(edges.toDF("one", "other", "weight")), F.sum("weight"))
-    chance = resolution / (total_weight or 1)
-    members = None
-    for level in range(levels):
-        found = _move_nodes(links, chance, passes, Draws(seed, (F.col("node"), F.lit(level))))
-        if members is None:
-            members = found
-        else:
-            members = lookup(members.toDF("node", "merged"), found.toDF("merged", "community"), "merged").drop("merged")
-        if level < levels - 1:
-            links = materialize(_merge_communities(links, found))
-    lowest = members.groupBy("community").agg(F.min("node").alias("lowest"))
-    return lookup(members, lowest, "community").select("node", F.col("lowest").alias("community"))
-
-
-def _move_nodes(links: DataFrame, chance: float, passes: int, draws: Draws) -> DataFrame:
-    """Start each node in a community of its own and give the nodes so many chances to move."""
-    nodes = materialize(links.groupBy("node").agg(F.sum("weight").alias("strength"), F.col("node").alias("community")))
     between_nodes = links.where(F.col("node") != F.col("neighbour"))
-    for number in range(passes):
-        may_move = draws.chance(f"pass {number}", MOVING_SHARE)
-        community = F.when(may_move, F.col("best")).otherwise(F.col("home")).alias("community")
-        nodes = materialize(_best_communities(between_nodes, nodes, chance).select("node", "strength", community))
-    return nodes.select("node", "community")
+    sums = F.struct(*(F.round(or_zero(F.sum(name)) / total, 10).alias(name) for name in ("at_home", "at_best")))
+
+    def assess(nodes: DataFrame) -> tuple[DataFrame, Row]:
+        return materialize_and_measure(_best_communities(between_nodes, nodes, resolution / total), sums)
+
+    nodes, scores = assess(links.groupBy("node").agg(F.sum("weight").alias("strength"), F.col("node").alias("community")))
+    share, passes = MOVING_SHARE, count()
+    while share * (scores.at_best - scores.at_home) > tolerance:
+        community = F.when(draws.chance(f"pass {next(passes)}", share), F.col("best")).otherwise(F.col("home"))
+        moved, new_scores = assess(nodes.select("node", "strength", community.alias("community")))
+        if new_scores.at_home - scores.at_home <= tolerance:
+            share /= 2
+        if new_scores.at_home > scores.at_home:
+            nodes, scores, moved = moved, new_scores, nodes
+        release(moved)
+    return nodes, scores.at_home
 
 
 def _best_communities(links: DataFrame, nodes: DataFrame, chance: float) -> DataFrame:
-    """Each node's ``home`` community and the ``best`` one for it. On a tie it stays at home."""
+    """Each node's ``home`` community and the ``best`` one for it. On a tie it stays at home.
+
+    ``at_home`` and ``at_best`` are its ties to those beyond chance. Up to a constant, modularity is the
+    sum of ``at_home`` over the total weight.
+    """
     reached = lookup(links, nodes.select(F.col("node").alias("neighbour"), "community"), "neighbour")
     ties = (
         union_all([reached, nodes.select("node", "community", F.lit(0).alias("weight"))])
@@ -68,7 +93,11 @@ def _best_communities(links: DataFrame, nodes: DataFrame, chance: float) -> Data
     return (
         lookup(lookup(ties, volumes, "community"), homes, "node")
         .groupBy("node", "strength", "home")
-        .agg(F.max_by("community", F.struct(gain, at_home, "community")).alias("best"))
+        .agg(
+            F.max_by("community", F.struct(gain, at_home, "community")).alias("best"),
+            F.max(F.when(at_home, gain)).alias("at_home"),
+            F.max(gain).alias("at_best"),
+        )
     )
 
 

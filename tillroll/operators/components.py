@@ -9,7 +9,7 @@ where a task holds whole neighbourhoods. A hub's edges can lie in any number of
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.sources.scratch import materialize, materialize_and_measure
+from tillroll.sources.scratch import materialize, materialize_and_measure, release, short_lived_scratch
 
 # A task holds this many Arrow batches of edges in memory at a time: by default half a million edges.
 BATCHES_PER_CHUNK = 50
@@ -26,22 +26,25 @@ _ENDS = ("one", "other")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of an undirected graph with its ``component``: the lowest node connected to it.
+    """A stored table of each ``node`` of an undirected graph with its ``component``: the lowest node connected to it.
 
     ``edges`` has two columns of the same type and no nulls.
     """
-    edges = materialize(edges.toDF(*_ENDS).hint("rebalance", "one"))
-    merges, remaining = [], True
-    while remaining:
-        merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
-        edges, remaining = materialize_and_measure(_contract(edges, merges[-1]), F.count("*"))
-
-    roots = merges.pop()
-    for merge in reversed(merges):
-        followed = lookup(merge, roots.toDF("leader", "root"), "leader", "left", hot_in=merge)
-        roots = materialize(followed.select("node", F.coalesce("root", "leader").alias("leader")))
-    lowest = roots.groupBy("leader").agg(F.min("node").alias("component"))
-    return lookup(roots, lowest, "leader", hot_in=roots).select("node", "component")
+    with short_lived_scratch(edges.sparkSession) as keep:
+        edges = materialize(edges.toDF(*_ENDS).hint("rebalance", "one"))
+        # Later passes see only the first one's leaders, so their merges are combined before all nodes follow them.
+        first = leaders = materialize(_choose_leaders(edges, seed=0))
+        later = None
+        for seed in count(1):
+            contracted, remaining = materialize_and_measure(_contract(edges, leaders), F.count("*"))
+            release(edges, *({leaders} - {first, later}))
+            if not remaining:
+                break
+            edges, leaders = contracted, materialize(_choose_leaders(contracted, seed))
+            later = leaders if later is None else _follow(later, leaders)
+        roots = first if later is None else _follow(first, later)
+        lowest = roots.groupBy("leader").agg(F.min("node").alias("component"))
+        return keep(lookup(roots, lowest, "leader", hot_in=roots).select("node", "component"))
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -76,6 +79,14 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return choices.groupBy("node").agg(F.min(ranked)["leader"].alias("leader"))
 
 
+def _follow(merges: DataFrame, later: DataFrame) -> DataFrame:
+    """A stored table in place of ``merges``, in which each leader has given way to its own in ``later``."""
+    followed = lookup(merges, later.toDF("leader", "root"), "leader", "left", hot_in=merges)
+    combined = materialize(followed.select("node", F.coalesce("root", "leader").alias("leader")))
+    release(merges)
+    return combined
+
+
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges that still join two different leaders, each once."""
     led = edges

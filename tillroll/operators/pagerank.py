@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.components import both_ways
 from tillroll.operators.joins import lookup, union_all
-from tillroll.sources.scratch import materialize, materialize_and_measure
+from tillroll.sources.scratch import materialize, materialize_and_measure, release
 
 # Up to this many passes run as one plan, which shuffles the links once for all of them.
 PASSES_PER_PLAN = 6
@@ -37,9 +37,11 @@ def weighted_pagerank(edges: DataFrame, damping: float, tolerance: float) -> Dat
 
     boosts, passes = _boosts(damping), PASSES_PER_PLAN
     while True:
+        previous = nodes
         for boost in islice(boosts, passes):
             nodes = _step(links, nodes, damping, boost)
         nodes, error = materialize_and_measure(nodes, _error_bound(tolerance, damping, 0.25 / mean_strength))
+        release(previous)
         if error is None or error <= tolerance:
             return nodes.select("node", "neighbours", "score")
         shrinkage_per_pass = damping / (1 + math.sqrt(1 - damping**2))

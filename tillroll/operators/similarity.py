@@ -1,51 +1,45 @@
-"""Pairs of items with similar sets of members, by MinHash and locality-sensitive hashing.
+"""Pairs of items with similar sets of members, found exactly by prefix filtering (Xiao et al., 2008).
 
-Hashing only proposes pairs. Each is then checked exactly, so a reported pair is always right, and a
-qualifying pair is missed only with a small probability.
+Each set is ordered from its rarest member to its commonest. A pair is proposed through a member only if
+that and all commoner ones would be enough to make the pair similar. Members of nearly every set come last,
+so however many they are, they propose nothing unless they alone could make a pair qualify.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.components import both_ways
 from tillroll.operators.joins import lookup
-from tillroll.operators.pairs import PairCounter
-from tillroll.sources.scratch import materialize
-
-# The chance of missing a pair that lies exactly on the threshold. It falls fast above it.
-MISS_RATE = 0.01
+from tillroll.operators.running import sum_of, with_preceding
+from tillroll.sources.scratch import materialize, short_lived_scratch
 
-# Bands are computed this many to a row, which keeps the generated code small.
-BANDS_PER_ROW = 12
+# A member of more sets than this proposes its pairs in tiles of about this many, in as many tasks.
+ITEMS_PER_TILE = 1_000
 
-# A larger set is hashed in pieces of about this many members, in as many tasks.
-MEMBERS_PER_PIECE = 10_000
+# Sets only meet sets of a size that could fit, in classes that each span this factor.
+SIZE_CLASS_RATIO = 1.5
 
 # The number of 64-bit words in the bitmap that sums up a set's members.
-BITMAP_WORDS = 8
+BITMAP_WORDS = 4
+
+# Bounds are wider by this factor, so that rounding never loses a pair.
+_SLACK = 1 + 1e-9
 
 
 def similar_pairs(sets: DataFrame, min_size: int, min_similarity: float) -> DataFrame:
-    """``item1``, ``item2``, their ``shared`` members and their Jaccard ``similarity``.
+    """Every ``item1`` and ``item2`` that are similar enough, their ``shared`` members and their Jaccard ``similarity``.
 
     ``sets`` is a stored table of distinct ``(item, member)`` rows. Items with fewer than ``min_size``
     members are left out.
     """
-    least_shared = math.ceil(2 * min_size * min_similarity / (1 + min_similarity))
-    if least_shared < 2 or min_similarity > 1:
-        raise ValueError("The similarity must be at most 1, and with the size must call for two shared members or more")
-    summaries = materialize(_summarise(sets).where(F.col("size") >= min_size))
-    sized = lookup(sets, summaries.select("item", "size"), "item", hot_in=sets)
-    proposed = PairCounter(materialize(_buckets(sized, min_similarity, least_shared)), min_baskets=1).frequent_pairs()
-    for side in "12":
-        proposed = lookup(proposed, summaries.toDF(*(f"{name}{side}" for name in summaries.columns)), f"item{side}")
-
     pair = ["item1", "item2", "size1", "size2"]
-    plausible = materialize(proposed.where(_similarity(_most_shared()) >= min_similarity).select(pair))
+    with short_lived_scratch(sets.sparkSession) as keep:
+        proposed = proposed_pairs(sets, min_size, min_similarity).where(_similarity(_most_shared()) >= min_similarity)
+        ends = [F.struct(F.col(f"item{side}").alias("item"), F.col(f"size{side}").alias("size")) for side in "12"]
+        low, high = F.least(*ends), F.greatest(*ends)
+        plausible = keep(proposed.select(low["item"], high["item"], low["size"], high["size"]).toDF(*pair).distinct())
     return (
         _shared_members(plausible, sets)
         .groupBy(pair)
@@ -55,6 +49,40 @@ def similar_pairs(sets: DataFrame, min_size: int, min_similarity: float) -> Data
     )
 
 
+def proposed_pairs(sets: DataFrame, min_size: int, min_similarity: float) -> DataFrame:
+    """The ``item``, ``size`` and ``bitmap`` of a smaller set (1) and a larger one (2), once per member that proposes them."""
+    if not 0 < min_similarity <= 1:
+        raise ValueError("The similarity must be above 0 and at most 1")
+    summaries = materialize(_summarise(sets).where(F.col("size") >= min_size))
+    sized = lookup(sets, summaries.select("item", "size"), "item", hot_in=sets)
+    breadths = sets.groupBy("member").agg(F.count("*").alias("breadth"))
+    known = materialize(lookup(sized, breadths, "member", hot_in=sets).withColumn("member", F.xxhash64("member")))
+    ordered = with_preceding(known, ["item"], ["breadth", "member"], hot_in=known, rarer=sum_of(F.lit(1)))
+
+    # The largest set that this member and the commoner ones could make similar to this one.
+    size, reach = F.col("size"), F.col("reach")
+    reaching = ordered.withColumn("reach", (size - F.col("rarer")) * (1 + 1 / min_similarity) * _SLACK - size)
+    useful = materialize(reaching.where((F.col("breadth") > 1) & (reach >= size * min_similarity)))
+    postings, tiles = lookup(useful, summaries.drop("size"), "item", hot_in=known), F.ceil(F.col("breadth") / ITEMS_PER_TILE)
+
+    def size_class(members: Column) -> Column:
+        return F.floor(F.log(SIZE_CLASS_RATIO, members))
+
+    def side(rows: DataFrame, number: int) -> DataFrame:
+        own = (F.col(name).alias(f"{name}{number}") for name in ("item", "size", "bitmap", "reach"))
+        return rows.select("member", "size_class", "tile", *own)
+
+    smaller = (
+        postings.where(reach >= size)
+        .withColumn("size_class", F.explode(F.sequence(size_class(size), size_class(reach))))
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    )
+    larger = postings.withColumns({"size_class": size_class(size), "tile": F.pmod(F.xxhash64("item"), tiles)})
+    in_order = (F.col("size1") < F.col("size2")) | (F.col("size1") == F.col("size2")) & (F.col("item1") < F.col("item2"))
+    within_reach = (F.col("size2") <= F.col("reach1")) & (F.col("size1") <= F.col("reach2"))
+    return side(smaller, 1).join(side(larger, 2), ["member", "size_class", "tile"]).where(in_order & within_reach)
+
+
 def _similarity(shared: Column) -> Column:
     return shared / (F.col("size1") + F.col("size2") - shared)
 
@@ -85,34 +113,3 @@ def _shared_members(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
     larger_sets = sets.select(F.col("item").alias("larger"), "member")
     return lookup(by_size, sets, "item").join(larger_sets, ["larger", "member"], "left_semi")
-
-
-def _buckets(sets: DataFrame, min_similarity: float, least_shared: int) -> DataFrame:
-    """Put each item into one ``basket`` per band of two MinHash values.
-
-    A band counts only if its two minima come from different members, which their low bits tell. A
-    single common member then never makes two items meet. A qualifying pair shares at least
-    ``least_shared`` members, so the broadest ``least_shared - 1`` can be treated as one and the same:
-    members of nearly every set cannot fill a bucket between them either.
-    """
-    breadth = sets.groupBy("member").count().orderBy(F.desc("count"), "member")
-    broadest = [row.member for row in breadth.take(least_shared - 1)]
-    meets_in_band = min_similarity**2 * (1 - 1 / least_shared)
-    bands = math.log(MISS_RATE) / math.log1p(-meets_in_band)
-    code = F.xxhash64("member")
-    tag = F.when(F.col("member").isin(broadest), 0).otherwise(code.bitwiseAND(0xFFFF))
-    # With a set's members in one task, the minima shrink it to a few rows before they are shuffled.
-    rows = (
-        sets.select("item", "size", code.alias("code"), tag.alias("tag"))
-        .repartition("item", F.pmod("code", F.ceil(F.col("size") / MEMBERS_PER_PIECE)))
-        .withColumn("row", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / BANDS_PER_ROW)))))
-    )
-    minima = [f"min(shiftleft(xxhash64(code + row * 1000 + {n}), 16) | tag)" for n in range(2 * BANDS_PER_ROW)]
-    paired = ", ".join(f"({first} AS first, {second} AS second)" for first, second in zip(minima[::2], minima[1::2]))
-    return (
-        rows.groupBy("item", "row")
-        .agg(F.expr(f"array({paired})").alias("bands"))
-        .select("item", F.inline("bands"))
-        .where(F.col("first").bitwiseXOR(F.col("second")).bitwiseAND(0xFFFF) != 0)
-        .select(F.xxhash64("first", "second").alias("basket"), "item")
-    )

@@ -14,7 +14,7 @@ from tillroll.operators.pagerank import weighted_pagerank
 from tillroll.operators.pairs import PairCounter
 from tillroll.plans import sales
 from tillroll.plans.baskets.rules import with_basket_counts
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, short_lived_scratch
 from tillroll.sources.shop import Source, open_shop
 
 
@@ -25,10 +25,11 @@ def copurchase_components(
 
     A link is strong if the shared baskets are at least ``min_share`` of each product's own.
     """
-    baskets = sales.baskets(open_shop(spark, source))
-    pairs = with_basket_counts(PairCounter(baskets, min_baskets).frequent_pairs(), baskets, "item1", "item2")
-    strong = pairs.where(F.col("together") >= F.greatest("item1_baskets", "item2_baskets") * min_share)
-    return _with_group_size(connected_components(strong.select("item1", "item2")), "family")
+    with short_lived_scratch(spark) as keep:
+        baskets = sales.baskets(open_shop(spark, source))
+        pairs = with_basket_counts(PairCounter(baskets, min_baskets).frequent_pairs(), baskets, "item1", "item2")
+        strong = pairs.where(F.col("together") >= F.greatest("item1_baskets", "item2_baskets") * min_share)
+        return keep(_with_group_size(connected_components(strong.select("item1", "item2")), "family"))
 
 
 def copurchase_pagerank(
@@ -40,23 +41,26 @@ def copurchase_pagerank(
     linked if they share ``min_baskets`` baskets. Scores average 1 and are within ``tolerance`` of
     exact.
     """
-    pairs = PairCounter(sales.baskets(open_shop(spark, source)), min_baskets).frequent_pairs()
-    return weighted_pagerank(pairs, damping, tolerance).withColumnRenamed("node", "product_id")
+    with short_lived_scratch(spark) as keep:
+        pairs = PairCounter(sales.baskets(open_shop(spark, source)), min_baskets).frequent_pairs()
+        return keep(weighted_pagerank(pairs, damping, tolerance).withColumnRenamed("node", "product_id"))
 
 
 def product_communities(
-    spark: SparkSession, source: Source, *, min_baskets: int = 2, resolution: float = 1.0
+    spark: SparkSession, source: Source, *, min_baskets: int = 2, resolution: float = 1.0, tolerance: float = 0.001
 ) -> DataFrame:
     """Divide all products ever bought with another into communities, for store navigation and bundles.
 
     The communities are the densely linked parts of the network of products that share ``min_baskets``
     baskets; fewer are mostly chance. A product without such a link goes where its baskets point. A
-    community is named after its lowest product, and a higher ``resolution`` gives smaller ones.
+    community is named after its lowest product, and a higher ``resolution`` gives smaller ones. The
+    search goes on until modularity rises by no more than ``tolerance``.
     """
-    baskets = sales.baskets(open_shop(spark, source))
-    pairs = PairCounter(baskets, min_baskets).frequent_pairs()
-    linked = materialize(modularity_communities(pairs, resolution=resolution).toDF("item", "community"))
-    return _with_group_size(linked.union(_place_unlinked(baskets, linked)), "community")
+    with short_lived_scratch(spark) as keep:
+        baskets = sales.baskets(open_shop(spark, source))
+        pairs = PairCounter(baskets, min_baskets).frequent_pairs()
+        linked = modularity_communities(pairs, resolution=resolution, tolerance=tolerance).toDF("item", "community")
+        return keep(_with_group_size(materialize(linked.union(_place_unlinked(baskets, linked))), "community"))
 
 
 def _place_unlinked(baskets: DataFrame, linked: DataFrame) -> DataFrame:
@@ -87,7 +91,7 @@ def _place_unlinked(baskets: DataFrame, linked: DataFrame) -> DataFrame:
 
 
 def _with_group_size(members: DataFrame, kind: str) -> DataFrame:
-    """Each product with the lowest product of its group as ``<kind>_id``, and the ``<kind>_size``."""
-    members = materialize(members.toDF("product_id", "group"))
+    """Each product of a stored table with its group's lowest product as ``<kind>_id``, and the ``<kind>_size``."""
+    members = members.toDF("product_id", "group")
     groups = members.groupBy("group").agg(F.min("product_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
     return lookup(members, groups, "group", hot_in=members).drop("group")
