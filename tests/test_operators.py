@@ -181,7 +181,8 @@ def test_members_of_every_set_propose_no_pair_that_they_could_not_make_similar(s
     def proposals(items: int) -> int:
         places = spark.range(items * 30).selectExpr("id div 30 AS item", "id % 30 AS place")
         member = f"if(place < {broad_members}, -1 - place, pmod(xxhash64(item, place), {items * 10}))"
-        return proposed_pairs(materialize(places.selectExpr("item", f"{member} AS member").distinct()), 10, 0.25).count()
+        sets = materialize(places.selectExpr("item", f"{member} AS member").distinct())
+        return proposed_pairs(sets, 10, 0.25).count()
 
     few, many = proposals(1000), proposals(4000)
     assert many < 4.4 * few and many < 40 * 4000
@@ -195,4 +196,5 @@ def test_similar_pairs_of_very_different_sizes_are_all_found(spread_spark, monke
     rows = [(item, member) for item, members in enumerate(sets) for member in members]
     found = similar_pairs(stored(spread_spark, rows, "item int, member int"), 1, threshold)
     pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(70), 2))
-    assert_same_rows(rows_of(found), [(a, b, both, both / either) for a, b, both, either in pairs if both / either >= threshold])
+    expected = [(a, b, both, both / either) for a, b, both, either in pairs if both / either >= threshold]
+    assert_same_rows(rows_of(found), expected)

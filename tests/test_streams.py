@@ -136,8 +136,12 @@ def test_ten_changes_to_a_large_store_write_few_rows(spark, land, out_dir, job):
     job(spark, folder, out_dir)
     before = set(Path(out_dir).rglob("*.parquet"))
 
-    add_file(folder, "orders", [order(-n, 1, customer=f"c{n}") for n in range(1, 2500, 250)])
-    add_file(folder, "order_changes", [change("2025-12-09", order(n, 2, "shipped")) for n in range(0, 5000, 500)])
+    news = {
+        "orders": [order(-n, 1, customer=f"c{n}") for n in range(1, 2500, 250)],
+        "order_changes": [change("2025-12-09", order(n, 2, "shipped")) for n in range(0, 5000, 500)],
+    }
+    (streamed,) = STREAMED_TABLES[job]
+    add_file(folder, streamed, news[streamed])
 
     assert_same_rows(rows_of(job(spark, folder, out_dir)), query(folder, plain_sql(job)))
     assert 0 < sum(pq.read_metadata(file).num_rows for file in set(Path(out_dir).rglob("*.parquet")) - before) <= 40

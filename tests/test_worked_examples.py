@@ -34,7 +34,8 @@ def test_equal_values_get_equal_rfm_scores(spark, land):
     ]
     assert_result(
         customers.customer_rfm_scores(spark, land(customers=[{"customer_id": key} for key in "abcdef"], orders=orders)),
-        f"customer_id string, recency_days int, frequency long, monetary {MONEY}, r_score int, f_score int, m_score int",
+        f"customer_id string, recency_days int, frequency long, monetary {MONEY}, "
+        "r_score int, f_score int, m_score int",
         [
             ("a", 1, 1, 10, 4, 1, 3),
             ("b", 1, 1, 10, 4, 1, 3),
@@ -92,13 +93,19 @@ def test_a_buyer_leaves_a_rolling_period_on_its_eighth_or_thirty_first_day(spark
 
 
 def test_growth_accounting_across_a_new_year_and_an_empty_month(spark, land):
-    visits = [("a", "2024-12"), ("b", "2024-12"), ("a", "2025-01"), ("c", "2025-01"), ("a", "2025-03"), ("d", "2025-03")]
+    buyers = {"2024-12": "ab", "2025-01": "ac", "2025-03": "ad"}
+    visits = [(key, month) for month, keys in buyers.items() for key in keys]
     folder = land(orders=[order(n, date=f"{month}-31", customer=key) for n, (key, month) in enumerate(visits)] * 2)
     kinds = ("active", "new", "retained", "reactivated", "lapsed")
     assert_result(
         customers.customer_growth_accounting(spark, folder),
         ", ".join(["month string", *(f"{kind}_customers long" for kind in kinds)]),
-        [("2024-12", 2, 2, 0, 0, 0), ("2025-01", 2, 1, 1, 0, 1), ("2025-02", 0, 0, 0, 0, 2), ("2025-03", 2, 1, 0, 1, 0)],
+        [
+            ("2024-12", 2, 2, 0, 0, 0),
+            ("2025-01", 2, 1, 1, 0, 1),
+            ("2025-02", 0, 0, 0, 0, 2),
+            ("2025-03", 2, 1, 0, 1, 0),
+        ],
     )
 
 
@@ -108,7 +115,8 @@ def test_the_cube_tells_real_nulls_from_subtotals(spark, land):
         orders=[order(1, date=None)],
         order_items=[line(1, 1, 2, 5), *[line(1, 2, 3, None)] * 2, line(1, 99)],
     )
-    by_category = [row for level in (0, 1, 4, 5) for row in [(level, None, "toys", None, 10, 2, 1), (level, *[None] * 3, 0, 3, 1)]]
+    categories = [(None, "toys", None, 10, 2, 1), (None, None, None, 0, 3, 1)]
+    by_category = [(level, *row) for level in (0, 1, 4, 5) for row in categories]
     assert_result(
         revenue.revenue_cube(spark, folder),
         f"rolled_up int, month string, category string, shipping_country string, revenue {MONEY}, units long, "

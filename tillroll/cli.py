@@ -6,14 +6,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from tillroll.catalog import Job, jobs
+from tillroll.functions.dates import today
 from tillroll.plans.ingest.load import load_exports, loaded_shop, loaded_shops
 from tillroll.plans.reports.batch import STANDARD_MEASURES, Statement
+from tillroll.plans.reports.monthly import close_months
 from tillroll.plans.synthetic.dataset import write_dataset
 from tillroll.session import build_session
 from tillroll.sources.scratch import materialize
@@ -43,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Load, check and analyse an online shop's data.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in {"generate": write_dataset, "load": load_exports, **jobs()}.items():
+    for name, job in {"generate": write_dataset, "load": load_exports, "close": close_months, **jobs()}.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
@@ -72,14 +74,17 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument("--poll-seconds", type=float, help="keep running and look for files this often")
         elif default is False:
             command.add_argument(option, action="store_true")
-        elif isinstance(default, date):
-            command.add_argument(option, type=_day, default=default, help="a day, or 'today' (default: %(default)s)")
+        elif name == "as_of" or isinstance(default, date):
+            hint = "a date or 'today' (default: %(default)s)"
+            command.add_argument(option, type=_day, default=default or "today", help=hint)
+        elif isinstance(default, tuple):
+            command.add_argument(option, nargs="+", default=default, help="(default: %(default)s)")
         else:
             command.add_argument(option, type=type(default), default=default, help="(default: %(default)s)")
         if parameter.annotation == "Source":
             kinds = command.add_mutually_exclusive_group()
             kinds.add_argument("--storefront", help="source is the output of a load; read this storefront")
-            kinds.add_argument("--stored", action="store_true", help="source holds rebuilt, arranged or extracted tables")
+            kinds.add_argument("--stored", action="store_true", help="source holds rebuilt or arranged tables")
             if job.__name__ in STANDARD_MEASURES:
                 kinds.add_argument("--all-storefronts", action="store_true", help="report on each loaded storefront")
 
@@ -98,7 +103,7 @@ def _job_arguments(spark: SparkSession, arguments: dict) -> dict:
 
 def _day(text: str) -> date:
     """An ISO date, or the current day in UTC."""
-    return datetime.now(timezone.utc).date() if text == "today" else date.fromisoformat(text)
+    return today() if text == "today" else date.fromisoformat(text)
 
 
 def _statement(path: str) -> Statement:

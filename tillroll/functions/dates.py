@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from tillroll.model import TIMESTAMP
 
 
+def today() -> date:
+    """The current day in UTC."""
+    return datetime.now(timezone.utc).date()
+
+
 def months_before(day: date, months: int) -> date:
     """Step back whole months. A day that the target month lacks spills over into the next one."""
     year, month = divmod(day.year * 12 + day.month - 1 - months, 12)

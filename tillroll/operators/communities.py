@@ -37,7 +37,8 @@ def modularity_communities(
         links, total = materialize_and_measure(both_ways(edges.toDF("one", "other", "weight")), F.sum("weight"))
         members = links.select("node", F.col("node").alias("community")).distinct()
         for level in count():
-            found, rise = _move_nodes(links, total or 1, resolution, tolerance, Draws(seed, (F.col("node"), F.lit(level))))
+            draws = Draws(seed, (F.col("node"), F.lit(level)))
+            found, rise = _move_nodes(links, total or 1, resolution, tolerance, draws)
             spent = (members, links, found)
             homes = found.select(F.col("node").alias("merged"), F.col("home").alias("community"))
             members = materialize(lookup(members.toDF("node", "merged"), homes, "merged").drop("merged"))
@@ -49,7 +50,9 @@ def modularity_communities(
         return keep(lookup(members, lowest, "community").select("node", F.col("lowest").alias("community")))
 
 
-def _move_nodes(links: DataFrame, total: float, resolution: float, tolerance: float, draws: Draws) -> tuple[DataFrame, float]:
+def _move_nodes(
+    links: DataFrame, total: float, resolution: float, tolerance: float, draws: Draws
+) -> tuple[DataFrame, float]:
     """Each ``node`` with its ``home``, and by how much modularity rose from every node being alone.
 
     Moves made at the same time can undo each other. A pass that does harm is taken back, and after one
@@ -61,7 +64,8 @@ def _move_nodes(links: DataFrame, total: float, resolution: float, tolerance: fl
     def assess(nodes: DataFrame) -> tuple[DataFrame, Row]:
         return materialize_and_measure(_best_communities(between_nodes, nodes, resolution / total), sums)
 
-    nodes, scores = assess(links.groupBy("node").agg(F.sum("weight").alias("strength"), F.col("node").alias("community")))
+    alone = links.groupBy("node").agg(F.sum("weight").alias("strength"), F.col("node").alias("community"))
+    nodes, scores = assess(alone)
     share, passes = MOVING_SHARE, count()
     while share * (scores.at_best - scores.at_home) > tolerance:
         community = F.when(draws.chance(f"pass {next(passes)}", share), F.col("best")).otherwise(F.col("home"))

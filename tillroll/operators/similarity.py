@@ -50,7 +50,7 @@ def similar_pairs(sets: DataFrame, min_size: int, min_similarity: float) -> Data
 
 
 def proposed_pairs(sets: DataFrame, min_size: int, min_similarity: float) -> DataFrame:
-    """The ``item``, ``size`` and ``bitmap`` of a smaller set (1) and a larger one (2), once per member that proposes them."""
+    """The ``item``, ``size`` and ``bitmap`` of a smaller set (1) and a larger (2), once per proposing member."""
     if not 0 < min_similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1")
     summaries = materialize(_summarise(sets).where(F.col("size") >= min_size))
@@ -63,7 +63,8 @@ def proposed_pairs(sets: DataFrame, min_size: int, min_similarity: float) -> Dat
     size, reach = F.col("size"), F.col("reach")
     reaching = ordered.withColumn("reach", (size - F.col("rarer")) * (1 + 1 / min_similarity) * _SLACK - size)
     useful = materialize(reaching.where((F.col("breadth") > 1) & (reach >= size * min_similarity)))
-    postings, tiles = lookup(useful, summaries.drop("size"), "item", hot_in=known), F.ceil(F.col("breadth") / ITEMS_PER_TILE)
+    postings = lookup(useful, summaries.drop("size"), "item", hot_in=known)
+    tiles = F.ceil(F.col("breadth") / ITEMS_PER_TILE)
 
     def size_class(members: Column) -> Column:
         return F.floor(F.log(SIZE_CLASS_RATIO, members))
@@ -78,7 +79,7 @@ def proposed_pairs(sets: DataFrame, min_size: int, min_similarity: float) -> Dat
         .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     )
     larger = postings.withColumns({"size_class": size_class(size), "tile": F.pmod(F.xxhash64("item"), tiles)})
-    in_order = (F.col("size1") < F.col("size2")) | (F.col("size1") == F.col("size2")) & (F.col("item1") < F.col("item2"))
+    in_order = F.expr("size1 < size2 OR size1 = size2 AND item1 < item2")
     within_reach = (F.col("size2") <= F.col("reach1")) & (F.col("size1") <= F.col("reach2"))
     return side(smaller, 1).join(side(larger, 2), ["member", "size_class", "tile"]).where(in_order & within_reach)
 

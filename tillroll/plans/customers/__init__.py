@@ -8,6 +8,7 @@ from tillroll.plans.customers.activity import (
 from tillroll.plans.customers.identity import customer_identity_clusters
 from tillroll.plans.customers.journeys import category_purchase_sequences, customer_order_sequence
 from tillroll.plans.customers.profiles import customer_rfm_scores, customer_summary
+from tillroll.plans.customers.waits import time_to_second_order
 
 __all__ = [
     "category_purchase_sequences",
@@ -18,4 +19,5 @@ __all__ = [
     "customer_rfm_scores",
     "customer_summary",
     "rolling_active_customers",
+    "time_to_second_order",
 ]

@@ -84,7 +84,8 @@ def as_stored_tables(rows: Mapping[str, DataFrame], wrong_totals: DataFrame) ->
         .drop("worth")
     )
     # Ranges give a small month one file and spread a large one over many tasks.
-    by_month = orders.repartitionByRange(shuffle_partitions(orders.sparkSession), "storefront", "order_month", "order_id")
+    tasks = shuffle_partitions(orders.sparkSession)
+    by_month = orders.repartitionByRange(tasks, "storefront", "order_month", "order_id")
     return tables | {"customers": tables["customers"].withColumn("is_premium", premium_flag()), "orders": by_month}
 
 

@@ -7,6 +7,7 @@ from tillroll.plans.products.catalogue import (
     top_categories,
     top_products_per_category,
 )
+from tillroll.plans.products.price_changes import price_change_impact
 from tillroll.plans.products.pricing import category_margin_monthly, category_price_elasticity, line_price_audit
 from tillroll.plans.products.reviews import review_complaint_terms, verified_purchase_reviews
 
@@ -14,6 +15,7 @@ __all__ = [
     "category_margin_monthly",
     "category_price_elasticity",
     "line_price_audit",
+    "price_change_impact",
     "product_abc_classes",
     "product_excess_returns",
     "product_scorecard",

@@ -9,6 +9,7 @@ from tillroll.plans.quality.constraints import (
     dq_rating_range,
     dq_row_counts,
 )
+from tillroll.plans.quality.placeholders import repair_foreign_keys
 from tillroll.plans.quality.profile import dq_column_profile
 from tillroll.plans.quality.rules import dq_change_rules, dq_order_rules, dq_product_rules
 from tillroll.plans.quality.totals import derive_order_totals, dq_order_totals, order_total_causes, repair_order_totals
@@ -30,5 +31,6 @@ __all__ = [
     "dq_rating_range",
     "dq_row_counts",
     "order_total_causes",
+    "repair_foreign_keys",
     "repair_order_totals",
 ]

@@ -109,11 +109,8 @@ def _checks_by_key(shop: Shop, parent: Table) -> DataFrame:
             rows, copies = rows.groupBy(*rows.columns).count(), F.col("count")
 
     by_key = rows.groupBy(key).agg(*(F.sum(F.when(F.col(name), copies)).alias(name) for name in flags), *amounts)
-    results = (
-        F.struct(F.lit(check).alias("check_name"), F.lit(subject).alias("subject"), or_zero(F.sum(value)).alias("value"))
-        for (check, subject), value in checks.items()
-    )
-    return by_key.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    results = F.array(*(F.struct(*map(F.lit, names), or_zero(F.sum(value))) for names, value in checks.items()))
+    return by_key.agg(results.alias("results")).select(F.inline("results")).toDF("check_name", "subject", "value")
 
 
 def _table_counts(shop: Shop) -> DataFrame:

@@ -1,6 +1,7 @@
 """The ten standard reports, and batches of a user's own SQL reports."""
 
 from tillroll.plans.reports.batch import sql_report_batch
+from tillroll.plans.reports.monthly import monthly_report_close
 from tillroll.plans.reports.standard import (
     aov_by_segment,
     category_yoy_growth,
@@ -19,6 +20,7 @@ __all__ = [
     "category_yoy_growth",
     "cohort_repeat_rate",
     "monthly_category_revenue",
+    "monthly_report_close",
     "order_total_mismatches",
     "product_pairs",
     "product_return_rate",

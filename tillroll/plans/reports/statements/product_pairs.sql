@@ -14,11 +14,19 @@ WITH chosen AS (
     GROUP BY one.product_id, other.product_id
     ORDER BY together DESC
     LIMIT :k
+), bar AS (
+    SELECT if(count(*) = :k, min(together), 1) AS bar FROM leading_pairs
 ), contenders AS (
     -- A product in fewer baskets than each of :k known pairs is in no winning pair, so large orders shrink without loss.
     SELECT order_id, product_id
     FROM baskets JOIN popularity USING (product_id)
-    WHERE baskets >= (SELECT if(count(*) = :k, min(together), 1) FROM leading_pairs)
+    WHERE baskets >= greatest((SELECT bar FROM bar), 2)
+    UNION
+    -- Pairs seen once win by their ids alone, and an order's lowest :k pairs use only its lowest :k + 1 products.
+    SELECT order_id, product_id
+    FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY product_id) AS place
+          FROM baskets WHERE (SELECT bar FROM bar) = 1)
+    WHERE place <= :k + 1
 ), winners AS (
     SELECT one.product_id AS product1_id, other.product_id AS product2_id, count(*) AS together
     FROM contenders one JOIN contenders other ON one.order_id = other.order_id AND one.product_id < other.product_id

@@ -78,8 +78,8 @@ def approx_similar_products(
 ) -> DataFrame:
     """Pairs of products bought by largely the same customers, in any of their orders.
 
-    ``similarity`` is the share of the buyers of either who bought both. The values are exact; a
-    small share of the pairs near the threshold can be missed.
+    ``similarity`` is the share of the buyers of either who bought both. No pair is missed, and the values
+    are exact. Accounts that bought nearly everything count like any other.
     """
     shop = open_shop(spark, source)
     lines = sales.delivered_lines(shop, sales.completed_orders(shop, "customer_id", where=has_customer()))

@@ -97,7 +97,8 @@ class _Reading:
         marked = np.flatnonzero(opens | (effects != _CONTINUES))
         turns = marked[opens[marked] | np.append(True, opens[marked])[:-1]]
         starts, states = [0], [(self.head, self.merged)]
-        for row, place, effect, may_open in zip(*(a.tolist() for a in (turns, places[turns], effects[turns], opens[turns]))):
+        details = (values[turns].tolist() for values in (places, effects, opens))
+        for row, place, effect, may_open in zip(turns.tolist(), *details):
             if self.head != _NONE and effect == _CLOSES:
                 self.head, self.merged, row = _NONE, self.merged + place - self.head, row + 1
             elif self.head == _NONE or effect == _FAILS:

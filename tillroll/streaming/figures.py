@@ -70,7 +70,8 @@ def stream_order_book(
     def apply(changes: DataFrame, batch: int) -> None:
         incoming = materialize(change_versions(changes))
         held = orders.read(lambda rows: rows_with_keys(rows, incoming, "order_id"))
-        paired = incoming.join(held.select("order_id", age().alias("held_age"), F.struct("*").alias("held")), "order_id", "left")
+        held = held.select("order_id", age().alias("held_age"), F.struct("*").alias("held"))
+        paired = incoming.join(held, "order_id", "left")
         newer = materialize(paired.where(F.col("held").isNull() | (age() > F.col("held_age"))))
         differences = _add_up(_book_entries(newer, 1).union(_book_entries(newer.select("held.*"), -1)))
         touched = lookup(book.read(), differences, _BOOK_GROUP, "left_semi", match_nulls=True)
