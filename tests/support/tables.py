@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime
@@ -28,6 +29,7 @@ _ARROW_TYPES = {
 _COLUMNS = {name: table.columns for name, table in TABLES.items()} | {
     "csv_records": dict(column.split() for column in RECORD_SCHEMA.split(", "))
 }
+_SAME_KINDS = {"varchar": "string", **dict.fromkeys(["integer", "bigint", "hugeint"], "int")}
 _ids = count(1)
 
 
@@ -74,16 +76,22 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def query(folder: str, sql: str) -> list[tuple]:
     """Run DuckDB SQL over a folder of landed tables."""
-    return query_with_names(folder, sql)[1]
+    return query_with_columns(folder, sql)[1]
 
 
-def query_with_names(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+def query_with_columns(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     with duckdb.connect() as database:
         for name in _COLUMNS:
             path = Path(landed_path(folder, name))
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(f"shop_{name}")
         result = database.execute(sql)
-        return [column[0] for column in result.description], [_plain(row) for row in result.fetchall()]
+        return kinds_of(column[:2] for column in result.description), [_plain(row) for row in result.fetchall()]
+
+
+def kinds_of(columns: Iterable[tuple]) -> list[tuple[str, str]]:
+    """Each column's name and its Spark or DuckDB type, without the widths on which the two differ."""
+    kinds = ((name, re.match(r"[a-z]+", str(kind).lower())[0], str(kind).endswith("[]")) for name, kind in columns)
+    return [(name, "array" if is_list else _SAME_KINDS.get(kind, kind)) for name, kind, is_list in kinds]
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:

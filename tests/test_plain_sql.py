@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support.plans import executed_plan
-from tests.support.tables import assert_same_rows, query_with_names, rows_of
+from tests.support.tables import assert_same_rows, kinds_of, query_with_columns, rows_of
 from tillroll.catalog import jobs, plain_sql
 
 JOBS = {name: job for name, job in jobs().items() if plain_sql(job)}
@@ -21,7 +21,7 @@ def results(request):
 
     def run(job, spark, folder):
         frame = job(spark, folder)
-        return frame.columns, rows_of(frame), executed_plan(frame)
+        return kinds_of(frame.dtypes), rows_of(frame), executed_plan(frame)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -39,7 +39,7 @@ def results(request):
 def test_job_agrees_with_its_sql(request, results, name, folder):
     sql = plain_sql(JOBS[name])
     columns, rows, plan = results[name, folder].result()
-    expected_columns, expected = query_with_names(request.getfixturevalue(folder), sql)
+    expected_columns, expected = query_with_columns(request.getfixturevalue(folder), sql)
 
     assert columns == expected_columns
     assert_same_rows(rows, expected)

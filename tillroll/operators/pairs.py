@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import lookup, union_all
 from tillroll.operators.ranking import MAX_PARTIAL_TOP_K, top_per_group, top_rows
 from tillroll.session import shuffle_partitions
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, pin
 
 # A basket of up to this many items is paired within its row. Wider ones are cut into tiles this wide.
 NARROW_BASKET = 32
@@ -109,8 +109,8 @@ def top_pairs(
     def rows_of(items: DataFrame) -> DataFrame:
         return eligible(lookup(members, items, item, "left_semi", hot_in=members))
 
-    leaders = materialize(top_rows(counts, scope, [F.desc("count"), "item"], NARROW_BASKET))
-    best = materialize(top_rows(_count_pairs(_pair_in_rows(rows_of(leaders), scope), scope), scope, ranking, k))
+    leaders = pin(top_rows(counts, scope, [F.desc("count"), "item"], NARROW_BASKET))
+    best = pin(top_rows(_count_pairs(_pair_in_rows(rows_of(leaders), scope), scope), scope, ranking, k))
     unsettled = (
         union_all([leaders, best])
         .groupBy(*scope)

@@ -16,7 +16,7 @@ from tillroll.plans.ingest.validation import FAULTS, validate
 from tillroll.session import shuffle_partitions
 from tillroll.sources.csv_exports import CsvSource, open_exports
 from tillroll.sources.parquet import write_table
-from tillroll.sources.scratch import scratch_path, short_lived_scratch
+from tillroll.sources.scratch import pin, scratch_path, short_lived_scratch
 from tillroll.sources.shop import Shop
 from tillroll.sources.store import TableStore
 
@@ -53,23 +53,23 @@ def load_exports(spark: SparkSession, source: CsvSource, out_dir: str | None, *,
     """
     if out_dir is None and not dry_run:
         raise ValueError("Only a dry run can do without an output folder")
-    with short_lived_scratch(spark) as keep:
+    with short_lived_scratch(spark):
         exports = open_exports(spark, source)
         scans = exports.scan_all()
         counts, wrong_totals = validate(exports, scans)
-        report = _with_outcome(counts, dry_run)
+        report = pin(_with_outcome(counts, dry_run))  # five rows per storefront
         if dry_run:
-            return keep(report)
-
-        outcome, accepted = report.toArrow(), set()  # five rows per storefront
-        for row in outcome.to_pylist():
-            if row["loadable"]:
-                accepted.add(row["storefront"])
-            elif row["faults"]:
-                log.warning("Refused %s: %s has %s", row["storefront"], row["table_name"], ", ".join(row["faults"]))
+            return report
+
+        accepted = set()
+        for row in report.collect():
+            if row.loadable:
+                accepted.add(row.storefront)
+            elif row.faults:
+                log.warning("Refused %s: %s has %s", row.storefront, row.table_name, ", ".join(row.faults))
         rows = {name: scan.where(F.col("storefront").isin(accepted)) for name, scan in scans.items()}
         storefront_store(spark, out_dir).publish(as_stored_tables(rows, wrong_totals), accepted)
-    return write_table(spark.createDataFrame(outcome).coalesce(1), f"{out_dir}/integrity_report")
+    return write_table(report.coalesce(1), f"{out_dir}/integrity_report")
 
 
 def as_stored_tables(rows: Mapping[str, DataFrame], wrong_totals: DataFrame) -> dict[str, DataFrame]:

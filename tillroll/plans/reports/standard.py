@@ -21,7 +21,7 @@ from tillroll.model import AMOUNT, DEFAULT_AS_OF, TOTAL_TOLERANCE
 from tillroll.operators.joins import lookup, union_all
 from tillroll.operators.ranking import top_rows
 from tillroll.plans import sales
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, pin
 from tillroll.sources.shop import Source, open_shops
 
 # How many times more orders than wanted ``top_orders_detail`` tries first.
@@ -248,9 +248,9 @@ def top_orders_detail(spark: SparkSession, source: Source, *, k: int = 10) -> Da
     def best_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
         filled = orders.distinct().join(lines.select(order).distinct(), order, "left_semi")
         eligible = sales.with_customer(shop, filled, "name", "email", "country")
-        return materialize(top_rows(eligible, shop.scope, ranking, k))
+        return pin(top_rows(eligible, shop.scope, ranking, k))
 
-    shortlist = materialize(top_rows(completed, shop.scope, ranking, SHORTLIST_FACTOR * k))
+    shortlist = pin(top_rows(completed, shop.scope, ranking, SHORTLIST_FACTOR * k))
     lines = materialize(named_lines(shortlist))
     winners = best_of(shortlist, lines)
 

@@ -12,7 +12,7 @@ from tillroll.plans import sales
 from tillroll.session import concurrently
 from tillroll.sources.csv_exports import CsvExports
 from tillroll.sources.csv_files import read_records, write_csv
-from tillroll.sources.parquet import write_table
+from tillroll.sources.parquet import replacing, write_table
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.shop import Source, open_shop
 
@@ -23,7 +23,8 @@ def export_csv(spark: SparkSession, source: Source, out_dir: str) -> None:
     """Write the five tables, as they are, to ``<out_dir>/<table>``: an export that the loader reads."""
     shop = open_shop(spark, source)
     tables = {table.name: shop.table(table.name).select(*table.columns) for table in CORE_TABLES}
-    concurrently(spark, lambda name: write_csv(tables[name], f"{out_dir}/{name}"), tables)
+    with replacing(spark, out_dir) as draft:
+        concurrently(spark, lambda name: write_csv(tables[name], f"{draft}/{name}"), tables)
 
 
 def csv_write_roundtrip(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
@@ -58,9 +59,10 @@ def order_documents_export(spark: SparkSession, source: Source, out_dir: str | N
         .withColumn("lines", F.coalesce("lines", F.array()))
         .drop("customer_id")
     )
-    path = f"{out_dir or scratch_path(spark, 'documents')}/order_documents"
-    documents.write.options(**_JSON_OPTIONS).json(path, mode="overwrite")
-    return spark.read.options(**_JSON_OPTIONS).json(path, documents.schema, mode="FAILFAST")
+    out_dir = out_dir or scratch_path(spark, "documents")
+    with replacing(spark, out_dir) as draft:
+        documents.write.options(**_JSON_OPTIONS).json(f"{draft}/order_documents")
+    return spark.read.options(**_JSON_OPTIONS).json(f"{out_dir}/order_documents", documents.schema, mode="FAILFAST")
 
 
 def customer_subset_extract(

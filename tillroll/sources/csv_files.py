@@ -46,7 +46,7 @@ _LOGGED_FILES = 20
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder with UTF-8 CSV files that each have a header.
+    """Write a new folder of UTF-8 CSV files that each have a header.
 
     Nulls and empty text become empty fields, flags ``True`` or ``False``, and timestamps ISO 8601.
     """
@@ -61,7 +61,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    ).csv(path, mode="overwrite")
+    ).csv(path)
 
 
 def read_records(spark: SparkSession, folder: str, subfolder: str = "") -> DataFrame:

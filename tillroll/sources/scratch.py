@@ -67,6 +67,11 @@ def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFram
     return table, table.agg(measure).first()[0]
 
 
+def pin(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and hold it in the plan itself. Its rows must be bounded, as those of a top-k are."""
+    return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)
+
+
 def materialize_bucketed(frame: DataFrame, key: str, buckets: int, options: Mapping[str, str]) -> DataFrame:
     """Like ``materialize``, but a later join or grouping on ``key`` finds the rows in place.
 
@@ -91,7 +96,7 @@ def release(*tables: DataFrame) -> None:
 
 def _materialize_in(workspace: OwnFolder, frame: DataFrame, spark: SparkSession) -> DataFrame:
     stage = OwnFolder(spark, workspace.location, "stage")
-    frame.write.parquet(f"{stage.location}/rows")
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{stage.location}/rows")
     table = spark.read.schema(frame.schema).parquet(f"{stage.location}/rows")
     _stages[table] = stage
     return table
