@@ -21,7 +21,7 @@ CLASHING_NAMES = "key row digest size shard slot ids words seed place block poin
 
 tricky_texts = strategies.lists(
     strategies.sampled_from(
-        [*"ab.,'1 \n\t", "  ", " the", "'s", "é", "Á", "à", "\x1c", "\x85", "\xa0", " ", " ", " ", "　"]
+        [*"ab.,'1 \n\t", "  ", " the", "'s", *"éÁà×÷", "\x1c", "\x85", "\xa0", " ", " ", " ", "　"]
         + [" ", "\N{LOWER ONE EIGHTH BLOCK}", "中", "🙂", "\0", "<|endoftext|>", "<s>"]
     ),
     max_size=25,

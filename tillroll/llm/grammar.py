@@ -11,6 +11,8 @@ from tillroll.llm.support.arrays import dense_ranks, offsets_of
 # An odd number near 2**32 divided by the golden ratio: multiplying by it scatters 32-bit numbers one to one.
 _SCATTER = 0x9E3779B1
 
+_ABSORBED = -1
+
 
 class Grammar(NamedTuple):
     """The first symbols are the ids themselves, and one more symbol follows for each rule.
@@ -34,11 +36,11 @@ class Grammar(NamedTuple):
                 inside = (places < len(ids)) & (places + self.lengths[symbols] > 0)
                 symbols, places = symbols[inside], places[inside]
             done, pending = np.flatnonzero(symbols < terminals), np.flatnonzero(symbols >= terminals)
-            ids[places[done]] = symbols[done]
-            rules, places = symbols[pending] - terminals, places[pending]
-            lefts = self.lefts[rules]
-            symbols = np.concatenate([lefts, self.rights[rules]])
-            places = np.concatenate([places, places + self.lengths[lefts]])
+            ids[places.take(done)] = symbols.take(done)
+            rules, places = symbols.take(pending) - terminals, places.take(pending)
+            lefts = self.lefts.take(rules)
+            symbols = np.concatenate([lefts, self.rights.take(rules)])
+            places = np.concatenate([places, places + self.lengths.take(lefts)])
         return ids
 
 
@@ -48,42 +50,52 @@ def compress(ids: np.ndarray, min_count: int) -> Grammar:
     Each pass replaces every frequent pair that is more frequent than the two pairs that overlap it, so
     there are few passes. A rare pair stays rare until one of its symbols changes, and is not counted again.
     """
-    sequence = ids.astype(np.int32)
+    sequence, size = ids.astype(np.int32), len(ids)
     lengths = np.ones(sequence.max(initial=-1) + 1, np.int32)
     lefts = rights = np.empty(0, np.int32)
-    places = np.arange(len(sequence) - 1)
-    while len(places):
-        pairs, kinds = dense_ranks(sequence[places].astype(np.int64) * len(lengths) + sequence[1:][places])
-        counts = np.bincount(kinds)
-        frequent = np.flatnonzero((counts >= min_count)[kinds])
-        places, kinds = places[frequent], kinds[frequent]
-        priorities = counts << 32 | np.arange(len(pairs)) * _SCATTER & 0xFFFFFFFF
-        winners = _beat_their_neighbours(places, priorities[kinds])
+    # A symbol stays where its first id was, so the next one is as far on as it is long.
+    previous, to_count = np.arange(-1, size, dtype=np.int32), np.arange(size) < size - 1
+    while len(places := np.flatnonzero(to_count)):
+        firsts = sequence[places]
+        nexts = places + lengths.take(firsts)
+        if nexts[-1] == size:
+            to_count[places[-1]], places, firsts, nexts = False, places[:-1], firsts[:-1], nexts[:-1]
+        pairs, numbers = _number_frequent(firsts.astype(np.int64) * len(lengths) + sequence[nexts], min_count)
+        to_count[places] = numbers > 0
+        winners = _beat_their_neighbours(numbers, overlaps=nexts[:-1] == places[1:])
 
         # A pair that lost most of its places waits for the next count, as it may no longer deserve a rule.
-        ruled = 2 * np.bincount(kinds[winners], minlength=len(pairs)) >= min_count
-        winners = winners[ruled[kinds[winners]]]
-        replaced = places[winners]
-        left, right = (half.astype(np.int32) for half in np.divmod(pairs[ruled], len(lengths)))
-        sequence[replaced] = (len(lengths) - 1 + np.cumsum(ruled))[kinds[winners]]
+        ruled = 2 * np.bincount(numbers[winners], minlength=len(pairs) + 1) >= min_count
+        winners = winners[ruled.take(numbers[winners])]
+        replaced, absorbed = places[winners], nexts[winners]
+        symbols = (len(lengths) - 1 + np.cumsum(ruled, dtype=np.int32)).take(numbers[winners])
+        left, right = (half.astype(np.int32) for half in np.divmod(pairs[ruled[1:]], len(lengths)))
         lefts, rights = np.append(lefts, left), np.append(rights, right)
         lengths = np.append(lengths, lengths[left] + lengths[right])
 
-        recount, stays = np.zeros(len(sequence), bool), np.ones(len(sequence), bool)
-        recount[places] = recount[np.maximum(replaced - 1, 0)] = True
-        stays[replaced + 1] = False
-        kept = np.flatnonzero(stays)
-        sequence, places = sequence[kept], np.flatnonzero(recount[kept[:-1]])
-    return Grammar(sequence, lefts, rights, lengths)
-
-
-def _beat_their_neighbours(places: np.ndarray, priorities: np.ndarray) -> np.ndarray:
-    """The indexes of the pairs that no overlapping pair outranks. In a run of one symbol, every other pair wins."""
-    overlaps = np.diff(places) == 1
-    wins = np.ones(len(places), bool)
-    wins[1:] &= ~overlaps | (priorities[1:] >= priorities[:-1])
-    wins[:-1] &= ~overlaps | (priorities[:-1] >= priorities[1:])
-    in_run = np.flatnonzero(overlaps & (priorities[1:] == priorities[:-1])) + 1
+        sequence[replaced], sequence[absorbed] = symbols, _ABSORBED
+        previous[replaced + lengths.take(symbols)] = replaced
+        to_count[absorbed], to_count[np.maximum(previous[replaced], 0)] = False, True
+    return Grammar(sequence.compress(sequence != _ABSORBED), lefts, rights, lengths)
+
+
+def _number_frequent(keys: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent keys, rarest first, and each key's number among them from 1, or 0."""
+    distinct, kinds = dense_ranks(keys)
+    counts = np.bincount(kinds)
+    frequent = np.flatnonzero(counts >= min_count)
+    frequent = frequent[np.argsort(counts[frequent] << 32 | frequent * _SCATTER & 0xFFFFFFFF)]
+    numbers = np.zeros(len(distinct), np.int32)
+    numbers[frequent] = np.arange(1, len(frequent) + 1)
+    return distinct[frequent], numbers.take(kinds)
+
+
+def _beat_their_neighbours(numbers: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+    """The indexes of the frequent pairs that no overlapping pair outranks. In a run of one symbol, every other wins."""
+    wins = numbers > 0
+    in_run = np.flatnonzero(overlaps & wins[1:] & (numbers[1:] == numbers[:-1])) + 1
+    wins[1:] &= ~overlaps | (numbers[1:] >= numbers[:-1])
+    wins[:-1] &= ~overlaps | (numbers[:-1] >= numbers[1:])
     run_starts = np.maximum.accumulate(np.where(np.diff(in_run, prepend=-1) > 1, in_run - 1, 0))
     wins[in_run[(in_run - run_starts) % 2 == 1]] = False
     return np.flatnonzero(wins)

@@ -102,7 +102,7 @@ def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     firsts = changes(packed)
     ranks = np.empty(len(keys), np.int32)
     ranks[positions] = np.cumsum(firsts, dtype=np.int32) - 1
-    return packed[firsts].astype(keys.dtype, copy=False), ranks
+    return packed.compress(firsts).astype(keys.dtype, copy=False), ranks
 
 
 def mix(values: np.ndarray) -> np.ndarray:

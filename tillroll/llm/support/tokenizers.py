@@ -81,13 +81,20 @@ class JsonTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self.split = _split_byte_level if self._is_plain_byte_level(json.loads(content)) else _keep_whole
+        self._model, self._letters = self._tokenizer.model, _Letters(self._tokenizer.pre_tokenizer)
+        self._by_word = self._is_plain_byte_level(json.loads(content))
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        return _split_byte_level(texts) if self._by_word else _keep_whole(texts)
 
     def encode(self, word: bytes) -> list[int]:
-        return self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        """A word of letters is one pre-token, and goes straight to the library's model, which is four times as fast."""
+        text = word.decode()
+        if self._by_word and (spelled := self._letters.spell(text)):
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    @staticmethod
-    def _is_plain_byte_level(config: dict) -> bool:
+    def _is_plain_byte_level(self, config: dict) -> bool:
         splitter, added = config["pre_tokenizer"] or {}, config["added_tokens"]
         added_words, _ = _split_byte_level(pa.array([token["content"] for token in added], pa.string()))
         return (
@@ -96,10 +103,29 @@ class JsonTokenizer:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and len(added_words) == len(added)
-            and not any(token["rstrip"] or token["single_word"] for token in added)
+            and not any(token["rstrip"] or token["single_word"] or self._letters.spell(token["content"]) for token in added)
         )
 
 
+class _Letters(dict):
+    """How a byte-level pre-tokenizer spells each code point that it takes for a letter. It is asked once for each."""
+
+    _SPACE, _NO_LETTER = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}", " "
+
+    def __init__(self, splitter: tokenizers.pre_tokenizers.PreTokenizer):
+        super().__init__()
+        self._splitter = splitter
+
+    def __missing__(self, point: int) -> str:
+        pieces = self._splitter.pre_tokenize_str(f"a{chr(point)}")
+        return self.setdefault(point, pieces[0][0][1:] if len(pieces) == 1 else self._NO_LETTER)
+
+    def spell(self, text: str) -> str | None:
+        """The spelling of letters after at most one space; None for any other text."""
+        spelled = self._SPACE + text[1:].translate(self) if text.startswith(" ") else text.translate(self)
+        return None if self._NO_LETTER in spelled else spelled
+
+
 class PieceTokenizer:
     """A ``.model`` file of SentencePiece."""
 
@@ -169,13 +195,17 @@ class WordCache(dict):
 
 
 def _split_byte_level(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut where white space begins, and between an ASCII letter and a comma or full stop."""
+    """Cut where white space begins, after a lone line feed, and between a Latin letter and a comma or full stop."""
     data, offsets = flatten(texts)
     blank, letter = is_blank(data), (data | 0x20) - np.uint8(ord("a")) < 26
     opens = np.zeros(len(data) + 1, bool)
-    opens[1:-1] = blank[1:] & ~blank[:-1] | ((data[1:] == ord(",")) | (data[1:] == ord("."))) & letter[:-1]
+    opens[1:-1] = blank[1:] & ~blank[:-1]
     after_wide = np.flatnonzero(opens[2:-1] & (data[1:-1] >= 0x80))
     opens[after_wide[np.isin(data[after_wide], _WIDE_BLANK_BYTES)] + 2] = False
+    opens[1:-1] |= opens[:-2] & (data[:-1] == ord("\n")) & letter[1:]
+    # All characters whose UTF-8 begins with 0xC3 are letters, but for the multiplication and division signs.
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    opens[1:-1] |= letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     opens[offsets] = True
     cuts = np.flatnonzero(opens)
     return cut(data, cuts), np.searchsorted(cuts, offsets)
