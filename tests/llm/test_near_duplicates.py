@@ -70,8 +70,9 @@ def test_crowds_and_chains_that_do_not_fit_a_task(spread_spark, monkeypatch):
         *(edited(" ".join(draw.sample(passages, 3)), [n], n) for n in range(150)),
     ]
     draw.shuffle(texts)
-    docs = list(enumerate(texts))
-    assert_same_rows(rows_of(similarity_classes(frame(spread_spark, docs))), plain_classes(docs))
+    docs, expected = frame(spread_spark, enumerate(texts)), plain_classes(list(enumerate(texts)))
+    assert_same_rows(rows_of(similarity_classes(docs)), expected)
+    assert_same_rows(rows_of(drop_near_duplicates(docs), "doc_id"), {row[2:3] for row in expected})
 
 
 def test_other_shingles_and_thresholds(spark):

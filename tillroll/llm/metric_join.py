@@ -4,8 +4,8 @@ A region has sets that are at ``home`` in it and a ``window`` of all sets that t
 split it into cells, each set is at home with its nearest pivot, and sets near a boundary are copied into
 the windows beyond it. Spark splits regions until they fit a task, and the task goes on splitting.
 
-No pivots separate a crowd of near copies. Those close to the crowd's centre form a ball in which the
-triangle inequality links every pair without a comparison. What is left of a crowd is cut into tiles.
+No pivots separate a crowd of near copies. Those close to the crowd's centre form a ball, whose members
+are never compared with each other. What is left of a crowd is cut into tiles.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.set_space import PIVOTS, SHRINK, Threshold, overlaps
+from tillroll.llm.set_space import PIVOTS, SHRINK, Threshold, consensus, distances, overlaps
 from tillroll.operators.joins import lookup, union_all
+from tillroll.operators.ranking import top_per_group
 from tillroll.sources.scratch import materialize, materialize_and_measure
 
 # A task holds about this many elements at once. A set counts as a thousandth of that at least.
@@ -29,15 +30,15 @@ _CARRIED = ("point", "copies", "elements", "earlier", "ball")
 _LINK_SCHEMA = "point binary, links long, joined array<binary>"
 
 
-def similarity_links(points: DataFrame, threshold: Threshold) -> DataFrame:
+def similarity_links(points: DataFrame, threshold: Threshold, count_links: bool) -> DataFrame:
     """Rows of a ``point``, a number of ``links``, and other points that it is ``joined`` to.
 
     ``points`` is a stored table with an id as ``point``, its packed ``elements``, the number of ``copies``
     that it stands for, and the sorted ``regions`` to begin with; any two points that link must share one.
-    A point's ``links`` add up to the copies of all other points that it links with. The pairs are not
-    listed: ``joined`` has only enough of them to connect the same points.
+    The pairs are not listed: ``joined`` has only enough of them to connect the same points. With
+    ``count_links``, a point's ``links`` add up to the copies of all other points that it links with.
     """
-    points = _with_balls(points, threshold)
+    points = _with_balls(points, threshold, count_links)
     members = points.select("*", F.posexplode("regions").alias("number", "region")).withColumns(
         {
             "earlier": F.slice("regions", 1, F.col("number")),
@@ -55,21 +56,33 @@ def similarity_links(points: DataFrame, threshold: Threshold) -> DataFrame:
     return compared.unionByName(certain)
 
 
-def _with_balls(points: DataFrame, threshold: Threshold) -> DataFrame:
-    """Add ``ball``: the point's largest region, if that is crowded and the point lies close to its centre."""
+def _with_balls(points: DataFrame, threshold: Threshold, count_links: bool) -> DataFrame:
+    """Add ``ball``: the point's largest region, if that is crowded and the point lies close to its centre.
+
+    For counting, a ball has half the radius, so that the triangle inequality links all its pairs. For merely
+    connecting, it can take all that link with the most central point.
+    """
     members = points.withColumn("region", F.explode("regions"))
     loads = members.groupBy("region").agg(_load()).where(F.col("load") > TASK_ELEMENTS)
     crowded, count = materialize_and_measure(loads, F.count("*"))
     if not count:
         return points.withColumn("ball", F.lit(_NO_BALL).cast("long"))
 
-    def close_to_centre(chunk: pa.Table, sample: pa.Array) -> pa.Table:
-        close = chunk.filter(threshold.near_consensus(chunk["elements"].combine_chunks(), sample))
-        return pa.table({"point": close["point"], "ball": close["region"]})
-
-    largest = lookup(members, crowded, "region").groupBy("point").agg(F.max(F.struct("load", "region")).alias("top"))
-    candidates = materialize(lookup(points.select("point", "elements"), largest.select("point", "top.*"), "point"))
-    balls = _against_sample(candidates, candidates, close_to_centre, "point binary, ball long")
+    def members_of_ball(chunk: pa.Table, sample: pa.Array) -> pa.Table:
+        sets = chunk["elements"].combine_chunks()
+        inside = threshold.near_consensus(sets, sample) if count_links else threshold.links(sets, sample)[:, 0]
+        return pa.table({"point": chunk["point"], "ball": chunk["region"]}).filter(inside)
+
+    def most_central(chunk: pa.Table, sample: pa.Array) -> pa.Table:
+        far = distances(chunk["elements"].combine_chunks(), consensus(sample))[:, 0]
+        return chunk.select(["region", "load", "point", "elements"]).append_column("far", [far]).take([far.argmin()])
+
+    largest = F.max_by(F.struct("region", "load", "point", "elements"), F.struct("load", "region")).alias("seat")
+    pool = candidates = materialize(lookup(members, crowded, "region").groupBy("point").agg(largest).select("seat.*"))
+    if not count_links:
+        central = _against_sample(candidates, candidates, most_central, f"{candidates.schema.toDDL()}, far double")
+        pool = top_per_group(central, ["region"], ["far", "point"], 1)
+    balls = _against_sample(candidates, pool, members_of_ball, "point binary, ball long")
     return materialize(lookup(points, balls, "point", "left").fillna({"ball": _NO_BALL}))
 
 
@@ -123,8 +136,8 @@ def _against_sample(
     def with_sample(chunk: pa.Table, sample: pa.Table) -> pa.Table:
         return judge(chunk, sample.sort_by("elements")["elements"].combine_chunks())
 
-    by_chunk = (side.groupBy("region", "chunk") for side in (chunked, materialize(samples)))
-    return next(by_chunk).cogroup(next(by_chunk)).applyInArrow(with_sample, schema)
+    by_chunk = chunked.groupBy("region", "chunk").cogroup(materialize(samples).groupBy("region", "chunk"))
+    return by_chunk.applyInArrow(with_sample, schema)
 
 
 def _tiles(members: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ from tillroll.llm.support.documents import (
     workspace,
 )
 from tillroll.operators.components import connected_components
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, union_all
 from tillroll.sources.scratch import materialize, release
 
 _PROFILE_SCHEMA = "key binary, doc_id long, n_shingles long, point binary, elements binary, rarest array<long>"
@@ -61,20 +61,21 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     A null or wordless text has no shingle and no link. Repeated rows link with each other, and a shared
     id alone links nothing. Other columns are not read.
     """
-    classes = _classes(docs, shingle_words, percent)
+    classes = _classes(docs, shingle_words, percent, count_links=True)
     return classes.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Of each class, one row with the smallest id, unchanged. Of rows equal in id and text, only one stays."""
     key = unused_name()
-    leaders = _classes(docs, shingle_words, percent).where("key = leader.key").groupBy("key").count().toDF(key, "rows")
+    classes = _classes(docs, shingle_words, percent, count_links=False)
+    leaders = classes.where("key = leader.key").groupBy("key").count().toDF(key, "rows")
     kept = lookup(docs.withColumn(key, row_key()), leaders.select(key), key, "left_semi")
     return (kept if leaders.where("rows > 1").isEmpty() else kept.dropDuplicates([key])).drop(key)
 
 
-def _classes(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Each row's ``key``, ``doc_id``, ``n_shingles``, ``n_links``, and the id and key of its class's ``leader``."""
+def _classes(docs: DataFrame, shingle_words: int, percent: int, count_links: bool) -> DataFrame:
+    """Each row's ``key``, ``doc_id``, ``n_shingles``, the id and key of its ``leader``, and if counted its ``n_links``."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be at least 1, and percent from 1 to 100")
     with workspace(session_of(docs)) as keep:
@@ -92,11 +93,13 @@ def _classes(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 
         own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
         alike = (F.first(name).alias(name) for name in ("elements", "rarest"))
-        by_set = profiles.where(F.col("point").isNotNull()).groupBy("point")
-        points = materialize(by_set.agg(F.count("*").alias("copies"), F.min(own).alias("first"), *alike))
-        links = materialize(similarity_links(materialize(_with_first_regions(points)), Threshold(percent)))
+        may_link = profiles.where(F.col("point").isNotNull())
+        by_set = may_link.groupBy("point").agg(F.count("*").alias("copies"), F.min(own).alias("first"), *alike)
+        points = materialize(by_set)
+        links = materialize(similarity_links(materialize(_with_first_regions(points)), Threshold(percent), count_links))
 
-        judged = lookup(profiles.drop("elements", "rarest"), _by_point(points, links), "point", "left", hot_in=profiles)
+        placed = lookup(may_link, _by_point(points, links), "point", hot_in=may_link)
+        judged = union_all([placed, profiles.where(F.col("point").isNull())])
         n_links, leader = F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("leader", own).alias("leader")
         return keep(judged.select("key", "doc_id", "n_shingles", n_links, leader))
 
@@ -113,10 +116,15 @@ def _with_first_regions(points: DataFrame) -> DataFrame:
 def _by_point(points: DataFrame, links: DataFrame) -> DataFrame:
     """The ``n_links`` and ``leader`` of the documents behind each point."""
     components = connected_components(links.select("point", F.explode("joined"))).toDF("point", "component")
-    counts = links.groupBy("point").agg(F.sum("links").alias("links"))
-    linked = lookup(lookup(points, components, "point", "left"), counts, "point", "left")
-    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    members = materialize(linked.select("point", "first", n_links, F.coalesce("component", "point").alias("component")))
+    members = materialize(
+        union_all([points.select("point", "first", (F.col("copies") - 1).alias("links")), links.drop("joined"), components])
+        .groupBy("point")
+        .agg(
+            F.min("first").alias("first"),
+            F.sum("links").alias("n_links"),
+            F.coalesce(F.min("component"), "point").alias("component"),
+        )
+    )
     leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
     return lookup(members, leaders, "component", hot_in=members).select("point", "n_links", "leader")
 

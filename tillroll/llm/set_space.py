@@ -51,6 +51,13 @@ def distances(lefts: pa.Array, rights: pa.Array) -> np.ndarray:
     return 1 - shared / united
 
 
+def consensus(sample: pa.Array) -> pa.Array:
+    """One set, of the elements that most of the sample hold."""
+    elements, counts = np.unique(flatten(sample, np.uint64)[0], return_counts=True)
+    centre = elements[2 * counts > len(sample)]
+    return cut(centre, np.array([0, len(centre)]))
+
+
 @dataclass(frozen=True)
 class Threshold:
     """Two sets link when their intersection is at least ``percent`` of their union."""
@@ -71,10 +78,8 @@ class Threshold:
         return 100 * shared >= self.percent * united
 
     def near_consensus(self, sets: pa.Array, sample: pa.Array) -> np.ndarray:
-        """Which sets lie within half the radius of what most of the sample holds. Any two of those link."""
-        elements, counts = np.unique(flatten(sample, np.uint64)[0], return_counts=True)
-        centre = elements[2 * counts > len(sample)]
-        shared, united = overlaps(sets, cut(centre, np.array([0, len(centre)])))
+        """Which sets lie within half the radius of the sample's ``consensus``. Any two of those link."""
+        shared, united = overlaps(sets, consensus(sample))
         return (200 * (united - shared) <= (100 - self.percent) * united)[:, 0]
 
     def pivots(self, sample: pa.Array) -> pa.Array:
