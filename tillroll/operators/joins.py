@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType
 
 from tillroll.operators.skew import hot_keys, is_small
 from tillroll.session import shuffle_partitions
@@ -80,10 +80,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def _salted(facts: DataFrame, dimension: DataFrame, key: str, hot: Sequence[Any]) -> tuple[DataFrame, DataFrame]:
     """A hot key's facts get a ``_salt``, and its dimension rows every salt.
 
-    The salt comes from a fact's first other number, usually its id, which spreads the rows of one task,
+    The salt comes from a fact's first other whole number, usually its id, which spreads the rows of one task,
     and from its task, which spreads copies. Hashing whole rows would make Spark read every column.
     """
-    numbers = [f"`{item.name}`" for item in facts.schema if isinstance(item.dataType, NumericType) and item.name != key]
+    whole = (item.name for item in facts.schema if isinstance(item.dataType, IntegralType))
+    numbers = [f"`{name}`" for name in whole if name != key]
     draw = F.hash(F.lit(0), *numbers[:1]).cast("bigint") + F.spark_partition_id()
     is_hot = F.col(key).isin(*hot) | F.col(key).isNull()
     salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
