@@ -52,7 +52,8 @@ def later_occurrences(segments: DataFrame, length: int) -> DataFrame:
 
     ``segments`` is a stored table of a document's ``key`` and ``doc_id``, and a piece of its ``text`` with
     the ``start`` of that piece. Segments with the same ``anchor`` are put side by side, so that what they
-    share is sent once; a common anchor is spread over as many tasks as it needs. Spans may overlap.
+    share is sent once; a common anchor is spread over as many tasks as it needs. The table is released
+    as soon as it has been read. Spans may overlap.
     """
     depths = [length, -(-length // 2)]
     while depths[-1] > _FIRST_RANK_BYTES:
@@ -65,6 +66,7 @@ def later_occurrences(segments: DataFrame, length: int) -> DataFrame:
     state = build_blocks(
         side_by_side, lambda batch: _first_state(batch, depths[-1], offsets[0]), _STATE_SCHEMA, BLOCK_POSITIONS
     )
+    release(segments)
     for offset, next_offset in pairwise(offsets):
         if state.where("items > 0").isEmpty():
             return segments.sparkSession.createDataFrame([], SPAN_SCHEMA)
@@ -117,7 +119,7 @@ def _rerank(state: DataFrame, offset: int, next_offset: int) -> DataFrame:
         codes[positions] = (np.cumsum(ties, dtype=np.int32) * ties)[index]
         return _state_row(block, codes, ranks[ties], next_offset)
 
-    return exchange(state, ask, rank, finish, _STATE_SCHEMA, asks_with=("codes", "ranks"))
+    return exchange(state, ask, rank, finish, _STATE_SCHEMA, ("codes", "ranks"), (item_type.itemsize, 4))
 
 
 def _mark_later(state: DataFrame, offset: int, length: int) -> DataFrame:
@@ -147,7 +149,7 @@ def _mark_later(state: DataFrame, offset: int, length: int) -> DataFrame:
         shift = (block["starts"] - block["offsets"][:-1])[owners]
         return pa.table({"key": key_column(block["keys"][owners]), "start": starts + shift, "end": ends + shift})
 
-    return exchange(state, ask, compare, finish, SPAN_SCHEMA)
+    return exchange(state, ask, compare, finish, SPAN_SCHEMA, item_bytes=(item_type.itemsize, 1))
 
 
 def _sorter(state: DataFrame, *payload: tuple[str, str]) -> tuple[np.dtype, Callable[..., pa.Array]]:

@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,9 @@ LARGE_CELLS = {
     "compression": "none",
 }
 
+# Messages are compressed one by one, which only pays from this size on.
+_PACKED_MESSAGE_BYTES = 2048
+
 _COUNTED_HASH = np.dtype([("hash", "<u4"), ("holders", "u1")])
 
 
@@ -134,6 +138,7 @@ def exchange(
     finish: Callable[[Block, np.ndarray, pa.Array], pa.Table],
     schema: str,
     asks_with: Sequence[str] = (),
+    item_bytes: tuple[int, int] = (1, 1),
 ) -> DataFrame:
     """The rows that stored blocks make of the answers to their questions.
 
@@ -141,6 +146,8 @@ def exchange(
       ``asks_with`` names arrays, only those are read for it.
     - ``answer(messages)`` gets all messages for one bucket and gives a reply to each.
     - ``finish(block, buckets, replies)`` gets the replies in the order of their buckets, and gives rows of ``schema``.
+
+    ``item_bytes`` are the widths of an item and of its answer. Knowing them, sorted numbers compress to half or less.
     """
     fields = [name for name, kind in blocks.dtypes if kind == "binary"]
     asks_with = asks_with or fields
@@ -150,16 +157,17 @@ def exchange(
             messages = ask({field: unpack(row[field]) for field in asks_with})
             buckets = np.flatnonzero(byte_lengths(messages))
             sender = np.full(len(buckets), row["block"], np.int64)
-            yield pa.record_batch({"block": sender, "bucket": buckets, "message": messages.take(buckets)})
+            yield pa.record_batch({"block": sender, "bucket": buckets, **_seal(messages.take(buckets), item_bytes[0])})
 
     def reply(messages: pa.Table) -> pa.Table:
-        return messages.set_column(2, "message", answer(messages["message"].combine_chunks()))
+        replies = _seal(answer(_unseal(messages)), item_bytes[1])
+        return pa.table({"block": messages["block"], "bucket": messages["bucket"], **replies})
 
     def receive(stored: pa.Table, replies: pa.Table) -> pa.Table:
         block, replies = {field: unpack(stored[field][0].as_py()) for field in fields}, replies.sort_by("bucket")
-        return finish(block, replies["bucket"].to_numpy(), replies["message"].combine_chunks())
+        return finish(block, replies["bucket"].to_numpy(), _unseal(replies))
 
-    envelope = "block long, bucket long, message binary"
+    envelope = "block long, bucket long, message binary, packed boolean"
     questions = blocks.select("block", *asks_with).mapInArrow(send, envelope)
     answers = questions.groupBy("bucket").applyInArrow(reply, envelope)
     return blocks.select("block", *fields).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(receive, schema)
@@ -201,4 +209,16 @@ def with_frequencies(
         features = extract(block)
         return finish(block, features, flatten(replies)[0][slots_of(features)[1]])
 
-    return exchange(blocks, ask, answer, grade, schema)
+    return exchange(blocks, ask, answer, grade, schema, item_bytes=(_COUNTED_HASH.itemsize, 1))
+
+
+def _seal(messages: pa.Array, item_bytes: int) -> dict[str, pa.Array]:
+    large = pc.greater_equal(pc.binary_length(messages), _PACKED_MESSAGE_BYTES)
+    packed = (pack(np.frombuffer(message, f"V{item_bytes}")) for message in messages.filter(large).to_pylist())
+    return {"message": pc.replace_with_mask(messages, large, pa.array(packed, pa.binary())), "packed": large}
+
+
+def _unseal(rows: pa.Table) -> pa.Array:
+    messages, large = (rows[name].combine_chunks() for name in ("message", "packed"))
+    plain = (unpack(message).tobytes() for message in messages.filter(large).to_pylist())
+    return pc.replace_with_mask(messages, large, pa.array(plain, pa.binary()))
