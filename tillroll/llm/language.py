@@ -23,8 +23,11 @@ UNDETERMINED = "und"
 # Prototypes are gathered and broadcast, so labels that cannot be languages are refused.
 MAX_LANGUAGES = 2_000
 
-# Texts are bundled in groups of at most this many bytes or texts, and n-grams this many at a time.
-_GROUP_BYTES, _GROUP_TEXTS, _GRAMS_AT_ONCE = 256 << 10, 128, 512
+# The n-grams of a group of at most this many bytes or texts are numbered together.
+_GROUP_BYTES, _GROUP_TEXTS = 1 << 20, 1024
+
+# One matrix product adds this many n-grams to this many profiles, which fits the processor's cache.
+_GRAMS_AT_ONCE, _PROFILES_AT_ONCE = 128, 48
 
 _BLANK = ord(" ")
 
@@ -42,7 +45,20 @@ class Space:
             raise ValueError("dimensions must be a multiple of 64, and at least 64 per letter of an n-gram")
 
     def bundle(self, texts: list[str], owners: np.ndarray, profiles: int) -> np.ndarray:
-        """The sum of the n-gram vectors of the texts of each owner, as one row per owner."""
+        """The sum of the n-gram vectors of the texts of each owner, as one row per owner. Each must have a text."""
+        vectors, grams = self._grams(texts)
+        # Texts with the same commonest n-gram use much the same others, so side by side they make a denser product.
+        commonest = np.zeros(profiles, np.int64)
+        commonest[owners] = [np.bincount(own, minlength=1).argmax() for own in grams]
+        order, result = np.argsort(commonest), np.empty((profiles, self.dimensions), np.int64)
+        for some in np.array_split(order, -(-profiles // _PROFILES_AT_ONCE)):
+            theirs = (np.concatenate([grams[text] for text in np.flatnonzero(owners == owner)]) for owner in some)
+            tally = np.stack([np.bincount(own, minlength=len(vectors)) for own in theirs])
+            result[some] = _weighted_sums(tally, vectors)
+        return result
+
+    def _grams(self, texts: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The vectors of the distinct n-grams as bits, and each text's n-grams as indexes into them."""
         alphabet, letters, offsets = _letters(texts, padding=max(1, self.gram_letters - 2))
         counts = np.maximum(np.diff(offsets) - self.gram_letters + 1, 0)
         starts = ranges(offsets[:-1], counts)
@@ -51,23 +67,16 @@ class Space:
             keys *= len(alphabet) | 1
             keys += letters[place : place + len(keys)]
         coded = pa.array(keys[starts]).dictionary_encode()
-        grams, kinds = coded.indices.to_numpy(), len(coded.dictionary)
-        examples = np.empty(kinds, np.int64)
+        grams, examples = coded.indices.to_numpy().astype(np.intp), np.empty(len(coded.dictionary), np.int64)
         examples[grams] = starts
-        cells = np.repeat(owners.astype(np.int64) * kinds, counts) + grams
-        tally = np.bincount(cells, minlength=profiles * kinds).reshape(profiles, kinds)
 
-        # A set bit stands for -1, so a product is an exclusive or. The floats hold whole numbers exactly.
+        # A set bit stands for -1, so a product is an exclusive or.
         lanes = np.arange(self.dimensions // 64, dtype=np.uint64)
-        vectors = mix(mix(alphabet.astype(np.uint64) + (self.seed + 1 << 32))[:, None] + lanes)
-        rotated = [np.roll(vectors, place, axis=1) for place in range(self.gram_letters)]
-        exact = np.float32 if len(starts) < 1 << 24 else np.float64
-        negatives = np.zeros((profiles, self.dimensions), exact)
-        for first in range(0, kinds, _GRAMS_AT_ONCE):
-            some = slice(first, first + _GRAMS_AT_ONCE)
-            bound = np.bitwise_xor.reduce([turn[letters[examples[some] + place]] for place, turn in enumerate(rotated)])
-            negatives += tally[:, some].astype(exact) @ np.unpackbits(bound.view(np.uint8), axis=1).astype(exact)
-        return tally.sum(axis=1)[:, None] - 2 * negatives.astype(np.int64)
+        of_letters = mix(mix(alphabet.astype(np.uint64) + (self.seed + 1 << 32))[:, None] + lanes)
+        vectors = np.zeros((len(examples), len(lanes)), np.uint64)
+        for place in range(self.gram_letters):
+            vectors ^= np.roll(of_letters, place, axis=1)[letters[examples + place]]
+        return vectors.view(np.uint8), np.split(grams, np.cumsum(counts)[:-1])
 
 
 @dataclass(frozen=True)
@@ -130,6 +139,17 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, per_text(classify, "lang_pred string, score double")(valid_text()))
 
 
+def _weighted_sums(tally: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each row of counts, the sum of that many of each vector. The floats hold these whole numbers exactly."""
+    totals, used = tally.sum(axis=1), np.flatnonzero(tally.any(axis=0))
+    exact = np.float32 if totals.max() < 1 << 24 else np.float64
+    counts, negatives = tally[:, used].astype(exact), np.zeros((len(tally), 8 * vectors.shape[1]), exact)
+    for first in range(0, len(used), _GRAMS_AT_ONCE):
+        some = slice(first, first + _GRAMS_AT_ONCE)
+        negatives += counts[:, some] @ np.unpackbits(vectors[used[some]], axis=1).astype(exact)
+    return totals[:, None] - 2 * negatives.astype(np.int64)
+
+
 def _groups(texts: pa.Array) -> Iterator[slice]:
     return portions(np.maximum(byte_lengths(texts), _GROUP_BYTES // _GROUP_TEXTS), _GROUP_BYTES)
 
