@@ -17,7 +17,7 @@ Doc = tuple[int | None, str | None]
 _SYLLABLES = "ba ke di lo mu ren sal té ño ür the an".split()
 
 # Names that the operators use for results or along the way.
-CLASHING_NAMES = "key row digest size shard slot ids words seed place block point count n_words kept score _salt".split()
+CLASHING_NAMES = "key row digest size shard slot ids words seed place point count n_words kept score _salt".split()
 
 tricky_texts = strategies.lists(
     strategies.sampled_from(
@@ -130,7 +130,8 @@ def plain_removal(docs: list[Doc], length: int = 50) -> list[tuple]:
             first.setdefault(window, doc_id)
     rows = []
     for doc_id, data in encoded:
-        later = [] if doc_id is None else [at for at, window in enumerate(windows(data, length)) if first[window] < doc_id]
+        own = [] if doc_id is None else windows(data, length)
+        later = [at for at, window in enumerate(own) if first[window] < doc_id]
         gone = {place for start, end in runs(later) for place in range(start, end + length - 1)}
         rows.append((doc_id, len(data), len(gone), runs(gone), bytes(b for at, b in enumerate(data) if at not in gone)))
     return rows
@@ -148,7 +149,7 @@ def plain_overlaps(docs: list[Doc], items: list[Doc]) -> list[tuple]:
     rows = []
     for doc_id, text in docs:
         ours, covered, found = re.findall(r"[^\W_]+", (text or "").lower()), set(), set()
-        alignments = {(n, at - place) for at, window in enumerate(windows(ours, 4)) for n, place in index.get(window, ())}
+        alignments = {(n, at - place) for at, run in enumerate(windows(ours, 4)) for n, place in index.get(run, ())}
         for number, shift in alignments:
             length = min(13, len(item_words[number]))
             for start, theirs in enumerate(windows(item_words[number], length), shift):

@@ -18,7 +18,8 @@ def path(tokenizer_dir):
 
 @pytest.fixture(scope="module")
 def library(path):
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+    entries = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -26,7 +27,7 @@ def test_the_sample_corpus_matches_tiktoken_and_decodes(spark, sample_dir, sampl
     encoded = ((doc_id, text, library.encode_ordinary(text)) for doc_id, text in sample_docs)
     expected = [(doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(text)) for doc_id, text, ids in encoded]
     result = jobs.bpe_round_trip(spark, sample_dir)
-    assert result.schema.simpleString() == "struct<doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
+    assert dict(result.dtypes) == dict(doc_id="bigint", n_tokens="bigint", ids_sha256="string", decoded_sha256="string")
     assert_same_rows(rows_of(result), expected)
 
 

@@ -15,7 +15,7 @@ EXCHANGE = (("user", "Q"), ("assistant", "A"))
 
 
 def records(spark, values):
-    rows = [(n, value if value is None or isinstance(value, str) else json.dumps(value)) for n, value in enumerate(values)]
+    rows = [(n, json.dumps(value) if isinstance(value, dict) else value) for n, value in enumerate(values)]
     return spark.createDataFrame(rows, "id long, record string").coalesce(1)
 
 
@@ -33,6 +33,7 @@ def test_a_fingerprint_depends_on_the_paths_alone():
 
 def test_each_layout_gives_canonical_turns(spark):
     parts = [{"type": "text", "text": "Q"}, {"type": "image"}]
+    messages = [{"role": "user", "content": parts}, {"role": "assistant", "content": "A"}]
     cases = [
         ({"prompt": "Q", "completion": "A", "meta": {"prompt": "not this"}}, "prompt_completion", EXCHANGE),
         ({"system": "S", "prompt": "Q", "response": "A"}, "prompt_response", (("system", "S"), *EXCHANGE)),
@@ -40,7 +41,7 @@ def test_each_layout_gives_canonical_turns(spark):
         ({"instruction": "Q", "input": "I", "output": None}, "instruction", (("user", "Q\n\nI"), ("assistant", ""))),
         ({"instruction": "Q", "response": "A"}, "instruction_response", EXCHANGE),
         ({"question": "\ud800", "answer": 42}, "question_answer", (("user", "?"), ("assistant", "42"))),
-        ({"messages": [{"role": "user", "content": parts}, {"role": "assistant", "content": "A"}]}, "messages", EXCHANGE),
+        ({"messages": messages}, "messages", EXCHANGE),
         ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "speakers", EXCHANGE),
         ({"turns": [{"role": None, "text": "Q"}, None]}, "turns", (("", "Q"), ("", ""))),
         *((value, None, None) for value in ({"prompt": "Q"}, {"messages": []}, "{broken", "[" * 100_000, "", None)),

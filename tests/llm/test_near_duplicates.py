@@ -20,7 +20,8 @@ def numbered(first: int, count: int) -> str:
     return " ".join(f"w{n}" for n in range(first, first + count))
 
 
-def test_overlaps_are_exact():
+def test_overlaps_are_exact(monkeypatch):
+    monkeypatch.setattr("tillroll.llm.set_space._MATRIX_CELLS", 10_000)
     draw = random.Random(0)
     sets = [set(draw.sample(range(6000), draw.choice([0, 3, 100, 4000]))) for _ in range(20)]
     shared, united = overlaps(packed(sets[:12]), packed(sets[8:]))
@@ -66,6 +67,7 @@ def test_crowds_and_chains_that_do_not_fit_a_task(spread_spark, monkeypatch):
     texts = [
         *(edited(base, draw.sample(range(200), draw.choice([1, 1, 2, 3, 4])), n) for n in range(130)),
         *[base] * 40,
+        *(edited(prose("longer than a task", 9000), [n]) for n in range(2)),
         *(numbered(start, 100) for start in range(0, 300, 5)),
         *(edited(" ".join(draw.sample(passages, 3)), [n], n) for n in range(150)),
     ]

@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm import corpus
-from tests.llm.corpus import frame, odd_docs, prose, with_clashes
+from tests.llm.corpus import frame, odd_docs, with_clashes
 from tests.support.plans import executed_plan
 from tests.support.tables import assert_same_rows, rows_of
 from tillroll.llm import jobs

@@ -24,7 +24,8 @@ def small_blocks(monkeypatch):
 def test_random_texts_of_two_letters(spread_spark, small_blocks, length):
     draw = random.Random(length)
     docs = [(draw.randrange(60), "".join(draw.choices("a\0", k=draw.randrange(300)))) for _ in range(80)]
-    assert_same_rows(rows_of(with_repeats_removed(frame(spread_spark, docs), length), *RESULT), plain_removal(docs, length))
+    result = with_repeats_removed(frame(spread_spark, docs), length)
+    assert_same_rows(rows_of(result, *RESULT), plain_removal(docs, length))
 
 
 def test_odd_rows_edges_and_a_passage_in_a_third_of_the_documents(spread_spark, small_blocks):

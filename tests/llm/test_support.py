@@ -1,6 +1,3 @@
-import json
-import shutil
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -41,7 +38,8 @@ def test_words_and_their_hashes(texts):
 
 
 @pytest.fixture(
-    scope="module", params=["byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
+    scope="module",
+    params=["byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"],
 )
 def by_word_and_whole(request, tokenizer_dir):
     path = f"{tokenizer_dir}/{request.param}"
@@ -70,14 +68,14 @@ def test_a_tokenizer_with_a_token_across_words_takes_texts_whole(tokenizer_dir):
     assert len(JsonTokenizer(library.to_str().encode()).split(pa.array(["in New York"]))[0]) == 3
     library.add_tokens(["New York"])
     library.enable_truncation(1)
-    tokenizer = JsonTokenizer(json.dumps(json.loads(library.to_str())).encode())
+    tokenizer = JsonTokenizer(library.to_str().encode())
     assert tokenizer.split(pa.array(["in New York"]))[0].to_pylist() == [b"in New York"]
     assert len(tokenizer.encode(b"in New York")) == 3
 
 
-def test_an_unknown_kind_of_tokenizer_file_is_refused(spark, tokenizer_dir, tmp_path):
+def test_an_unknown_kind_of_tokenizer_file_is_refused(spark):
     with pytest.raises(ValueError, match="ends in one of"):
-        SharedTokenizer(spark, str(shutil.copy(f"{tokenizer_dir}/README.md", tmp_path)))
+        SharedTokenizer(spark, "vocabulary.txt")
 
 
 def test_a_full_cache_keeps_its_older_half_and_no_long_word(monkeypatch):

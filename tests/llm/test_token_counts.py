@@ -26,7 +26,8 @@ def test_the_sample_corpus_is_counted_without_a_shuffle(spark, sample_dir, sampl
 
 
 @pytest.mark.parametrize(
-    "name, table_words", [(jobs.PIECE_MODEL, 0), (jobs.PIECE_MODEL, 50), (jobs.BYTE_BPE, 5000), ("word_bpe_49k.json", 50)]
+    "name, table_words",
+    [(jobs.PIECE_MODEL, 0), (jobs.PIECE_MODEL, 50), (jobs.BYTE_BPE, 5000), ("word_bpe_49k.json", 50)],
 )
 def test_odd_rows_count_the_same_whatever_the_table_holds(spark, tokenizer_dir, name, table_words):
     path = f"{tokenizer_dir}/{name}"

@@ -15,6 +15,7 @@ from urllib.parse import unquote_plus
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillroll.llm.chat_layouts import LAYOUTS, Layouts, Turn, choose_layout, field_paths, fingerprint
 from tillroll.llm.support.documents import session_of, with_fields
@@ -23,7 +24,8 @@ from tillroll.operators.running import sum_of, with_preceding
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 
-_CANONICAL = "fingerprint string, layout string, turns array<struct<role: string, text: string>>"
+_TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
+_CANONICAL = pa.struct({"fingerprint": pa.string(), "layout": pa.string(), "turns": _TURNS})
 _ESCAPED = re.compile(r"<\\(\\*)\|")
 
 
@@ -45,12 +47,13 @@ def format_chats(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
             if mark not in chosen:
                 chosen[mark] = choose_layout(paths, layouts)
             name = chosen[mark]
-            rows.append((mark, name, name and [_encodable(turn) for part in layouts[name] for turn in part.turns(record)]))
-        turns = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
-        return pa.array(rows, pa.struct({"fingerprint": pa.string(), "layout": pa.string(), "turns": turns}))
+            turns = name and [_encodable(turn) for part in layouts[name] for turn in part.turns(record)]
+            rows.append((mark, name, turns))
+        return pa.array(rows, _CANONICAL)
 
     as_json = F.col("record") if dict(records.dtypes)["record"] == "string" else F.to_json("record")
-    mapped = with_fields(records, F.arrow_udf(canonical, _CANONICAL).asNondeterministic()(F.make_valid_utf8(as_json)))
+    to_turns = F.arrow_udf(canonical, from_arrow_type(_CANONICAL)).asNondeterministic()
+    mapped = with_fields(records, to_turns(F.make_valid_utf8(as_json)))
     runs = F.flatten(F.transform("turns", _runs))
     mask = F.transform(runs, lambda run: F.struct(F.length(run["text"]).alias("chars"), run["loss"].alias("loss")))
     return mapped.withColumns({"formatted": F.array_join(runs["text"], ""), "loss_mask": mask})

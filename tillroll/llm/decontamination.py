@@ -102,7 +102,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds) -> DataFrame:
 
 
 def matching_windows(docs: DataFrame, passages: DataFrame, seeds: Seeds) -> DataFrame:
-    """One pass: the verified ``windows`` and ``item_ids`` by ``key``. Nothing else leaves the task that reads a text."""
+    """One pass: the verified ``windows`` and ``item_ids`` by ``key``. Nothing else is shuffled."""
     probes = _with_seeds(docs.select(row_key().alias("key"), _words().alias("words")), "words", "place", seeds)
     index = _with_seeds(passages, "item_words", "item_place", seeds).select("seed", "passage", "item_place")
     hits = probes.join(F.broadcast(index), "seed").join(F.broadcast(passages), "passage")

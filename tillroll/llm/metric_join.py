@@ -52,7 +52,7 @@ def similarity_links(points: DataFrame, threshold: Threshold, count_links: bool)
 
     in_balls = points.where(F.col("ball") != _NO_BALL).select("point", "copies", "ball")
     balls = in_balls.groupBy("ball").agg(F.sum("copies").alias("total"), F.array(F.min("point")).alias("joined"))
-    certain = lookup(in_balls, balls, "ball").select("point", (F.col("total") - F.col("copies")).alias("links"), "joined")
+    certain = lookup(in_balls, balls, "ball").selectExpr("point", "total - copies AS links", "joined")
     return compared.unionByName(certain)
 
 
@@ -126,7 +126,7 @@ def _voronoi_cells(members: DataFrame, threshold: Threshold) -> DataFrame:
 def _against_sample(
     members: DataFrame, pool: DataFrame, judge: Callable[[pa.Table, pa.Array], pa.Table], schema: str
 ) -> DataFrame:
-    """Run ``judge`` on task-sized chunks of each region, all with the same few sets drawn from the region's ``pool``."""
+    """Run ``judge`` on task-sized chunks of each region, all with the same few sets from the region's ``pool``."""
     chunks = F.ceil(F.col("load") / TASK_ELEMENTS)
     draws = pool.groupBy("region", "load", F.pmod(F.xxhash64("region", "point"), F.lit(PIVOTS)))
     drawn = draws.agg(F.min_by("elements", "point").alias("elements"))
@@ -134,7 +134,7 @@ def _against_sample(
     chunked = members.withColumn("chunk", F.pmod(F.xxhash64("point"), chunks))
 
     def with_sample(chunk: pa.Table, sample: pa.Table) -> pa.Table:
-        return judge(chunk, sample.sort_by("elements")["elements"].combine_chunks())
+        return judge(chunk, sample.sort_by("elements")["elements"].combine_chunks()) if len(chunk) else pa.table({})
 
     by_chunk = chunked.groupBy("region", "chunk").cogroup(materialize(samples).groupBy("region", "chunk"))
     return by_chunk.applyInArrow(with_sample, schema)
@@ -142,13 +142,14 @@ def _against_sample(
 
 def _tiles(members: DataFrame) -> DataFrame:
     """Regions in which one chunk of homes meets one chunk of the window. Chunks of the same ball never meet."""
-    groups = members.groupBy("region", "ball").agg(F.ceil(2 * _load() / TASK_ELEMENTS).alias("chunks"))
-    groups = materialize(groups)
+    chunks = F.least(F.ceil(2 * _load() / TASK_ELEMENTS), F.count("*"))
+    groups = materialize(members.groupBy("region", "ball").agg(chunks.alias("chunks")))
     numbered = groups.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     others = numbered.select("region", F.col("ball").alias("other_ball"), F.xxhash64("ball", "number").alias("other"))
     own = F.xxhash64("ball", F.pmod(F.xxhash64("point"), F.col("chunks")))
     apart = (F.col("ball") == _NO_BALL) | (F.col("ball") != F.col("other_ball"))
-    met = lookup(lookup(members, groups, ["region", "ball"], hot_in=members), others, "region", where=apart, hot_in=members)
+    grouped = lookup(members, groups, ["region", "ball"], hot_in=members)
+    met = lookup(grouped, others, "region", where=apart, hot_in=members)
 
     def role(home: bool) -> Column:
         tile = F.xxhash64("region", own, "other") if home else F.xxhash64("region", "other", own)
@@ -161,10 +162,11 @@ def _tiles(members: DataFrame) -> DataFrame:
 def _join_region(region: pa.Table, threshold: Threshold) -> pa.Table:
     """Compare within the leaves of one region. A link is counted in the first region that its two points share."""
     sets, names = region["elements"].combine_chunks(), region["point"].combine_chunks()
-    points, balls, copies = names.dictionary_encode().indices.to_numpy(), *(region[c].to_numpy() for c in ("ball", "copies"))
+    points = names.dictionary_encode().indices.to_numpy()
+    balls, copies, at_home, in_window = (region[name].to_numpy() for name in ("ball", "copies", "home", "window"))
     earlier = pa.array([regions.tobytes() for regions in region["earlier"].to_numpy()], pa.binary())
     counts, joined = np.zeros(len(region), np.int64), np.zeros((len(region), len(region)), bool)
-    for homes, window in threshold.leaves(sets, *(np.flatnonzero(region[role].to_numpy()) for role in ("home", "window"))):
+    for homes, window in threshold.leaves(sets, np.flatnonzero(at_home), np.flatnonzero(in_window)):
         linked = threshold.links(sets.take(homes), sets.take(window)) & (points[homes, None] != points[window])
         linked &= (balls[homes, None] != balls[window]) | (balls[window] == _NO_BALL)
         if linked.any():

@@ -75,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
 
 def _classes(docs: DataFrame, shingle_words: int, percent: int, count_links: bool) -> DataFrame:
-    """Each row's ``key``, ``doc_id``, ``n_shingles``, the id and key of its ``leader``, and if counted its ``n_links``."""
+    """Each row's ``key``, ``doc_id``, ``n_shingles``, its class's ``leader``, and if counted its ``n_links``."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be at least 1, and percent from 1 to 100")
     with workspace(session_of(docs)) as keep:
@@ -116,8 +116,9 @@ def _with_first_regions(points: DataFrame) -> DataFrame:
 def _by_point(points: DataFrame, links: DataFrame) -> DataFrame:
     """The ``n_links`` and ``leader`` of the documents behind each point."""
     components = connected_components(links.select("point", F.explode("joined"))).toDF("point", "component")
+    among_copies = points.select("point", "first", (F.col("copies") - 1).alias("links"))
     members = materialize(
-        union_all([points.select("point", "first", (F.col("copies") - 1).alias("links")), links.drop("joined"), components])
+        union_all([among_copies, links.drop("joined"), components])
         .groupBy("point")
         .agg(
             F.min("first").alias("first"),
@@ -171,7 +172,8 @@ def _profiles(block: Block, shingles: Features, grades: np.ndarray, percent: int
     for text in np.flatnonzero((sizes > 0) & (unshared < needed)):
         own = slice(offsets[text], offsets[text + 1])
         by_rarity = shingles.hashes[own][np.argsort(grades[own], kind="stable")]
-        elements[text], rarest[text] = shingles.hashes[own].tobytes(), by_rarity[unshared[text] : needed[text]].view(np.int64)
+        elements[text] = shingles.hashes[own].tobytes()
+        rarest[text] = by_rarity[unshared[text] : needed[text]].view(np.int64)
         points[text] = xxhash.xxh3_128_digest(elements[text])
     return pa.table(
         {

@@ -44,7 +44,9 @@ _SAMPLE_STEP, _OVERSAMPLING = 512, 32
 # The segments of a block lie end to end. ``codes`` has a number per position: 0 if the suffix has
 # dropped out, else 1 plus the index of its rank in the block's ascending ``ranks``.
 _SEGMENT_FIELDS = ("offsets", "keys", "ids", "starts")
-_STATE_SCHEMA = f"{block_schema(('codes', 'ranks', *_SEGMENT_FIELDS))}, top_range long, top_place long, sample array<binary>"
+_STATE_SCHEMA = (
+    block_schema(("codes", "ranks", *_SEGMENT_FIELDS)) + ", top_range long, top_place long, sample array<binary>"
+)
 
 
 def later_occurrences(segments: DataFrame, length: int) -> DataFrame:
@@ -81,8 +83,8 @@ def _first_state(batch: pa.RecordBatch, depth: int, offset: int) -> pa.Table:
     codes = index.astype(np.int32) + 1
     codes[offsets[1:, None] - 1 - np.arange(depth)] = 0
     keys, _ = flatten(batch["key"], "V16")
-    segments = {"offsets": offsets, "keys": keys, "ids": batch["doc_id"].to_numpy(), "starts": batch["start"].to_numpy()}
-    return _state_row(segments, codes, ranks, offset)
+    ids, starts = (batch[name].to_numpy() for name in ("doc_id", "start"))
+    return _state_row({"offsets": offsets, "keys": keys, "ids": ids, "starts": starts}, codes, ranks, offset)
 
 
 def _state_row(segments: Block, codes: np.ndarray, ranks: np.ndarray, offset: int) -> pa.Table:

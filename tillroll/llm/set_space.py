@@ -18,7 +18,8 @@ SHRINK = 0.8
 # Fewer pairs than this are cheaper to compare than to split.
 _LEAF_PAIRS = 64
 
-_ELEMENTS_AT_ONCE = 2048
+# No matrix of sets by elements has more cells than this.
+_MATRIX_CELLS = 1 << 21
 
 # Windows are wider by this much, so that rounding never loses a pair.
 _SLACK = 1e-9
@@ -39,8 +40,9 @@ def overlaps(lefts: pa.Array, rights: pa.Array) -> tuple[np.ndarray, np.ndarray]
         entries.append((owners[often[side]], (np.cumsum(often) - 1)[side[often[side]]], len(offsets) - 1))
     shared = np.zeros((len(lefts), len(rights)), np.int64)
     np.add.at(shared.ravel(), holders[0, once] * len(rights) + holders[1, once], 1)
-    for first in range(0, often.sum(), _ELEMENTS_AT_ONCE):
-        width = min(_ELEMENTS_AT_ONCE, often.sum() - first)
+    total, step = often.sum(), _MATRIX_CELLS // max(shared.shape)
+    for first in range(0, total, step):
+        width = min(step, total - first)
         left, right = (_incidence(rows, columns - first, (height, width)) for rows, columns, height in entries)
         shared += (left @ right.T).astype(np.int64)
     return shared, np.diff(left_offsets)[:, None] + np.diff(right_offsets) - shared
@@ -104,7 +106,7 @@ class Threshold:
         return home[:, None] == np.arange(len(pivots) + 1), windows
 
     def leaves(self, sets: pa.Array, homes: np.ndarray, window: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Split recursively into cells. Each index in ``homes`` is in one, with all of ``window`` that it may link with."""
+        """Split recursively. Each of ``homes`` ends up in one cell, with all of ``window`` that it may link with."""
         pairs = len(homes) * len(window)
         if pairs > _LEAF_PAIRS:
             pivots = self.pivots(sets.take(homes[:: -(-len(homes) // PIVOTS)]))

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillroll.llm.prefix_doubling import later_occurrences
 from tillroll.llm.support.arrays import changes, mix, owners_of, words_at
@@ -23,7 +24,8 @@ from tillroll.sources.scratch import materialize, release
 # Windows are hashed this many at a time, and no segment has more, however long a repeated text is.
 _STRETCH = 1 << 16
 
-_SPANS = "array<struct<start: long, end: long>>"
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_CUT = pa.struct({"n_removed": pa.int64(), "removed_spans": _SPANS, "kept_bytes": pa.binary(), "repaired": pa.string()})
 _SEGMENT_SCHEMA = "key binary, doc_id long, start long, anchor long, text binary"
 
 
@@ -44,14 +46,14 @@ def with_repeats_removed(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     takes_part = doc_id().isNotNull() & (n_bytes >= min_bytes)
     spans_of_firsts = _spans_of_first_copies(docs.where(takes_part), min_bytes).toDF(key, found)
 
-    whole = F.array(F.struct(F.lit(0), n_bytes)).cast(_SPANS)
+    whole = F.array(F.struct(F.lit(0), n_bytes)).cast(from_arrow_type(_SPANS))
     spans = F.when(takes_part, F.coalesce(found, whole)).otherwise(F.array())
-    cut_out = F.arrow_udf(_cut_out, f"n_removed long, removed_spans {_SPANS}, kept_bytes binary, repaired string")
+    cut_out = F.arrow_udf(_cut_out, from_arrow_type(_CUT)).asNondeterministic()
     joined = lookup(docs.withColumn(key, row_key()), spans_of_firsts, key, "left")
 
     # Only texts that lose a part, and not all, go through Python.
     partly, result = F.size(found) > 0, F.col(found)
-    cut = joined.withColumn(found, cut_out.asNondeterministic()(F.when(partly, text_bytes()), spans))
+    cut = joined.withColumn(found, cut_out(F.when(partly, text_bytes()), spans))
     kept_bytes = F.when(result["n_removed"] > 0, result["kept_bytes"]).otherwise(text_bytes())
     added = {
         "n_bytes": n_bytes,
@@ -156,5 +158,4 @@ def _cut_out(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
         kept, readable = b"".join(pieces), "".join(piece.decode(errors="ignore") for piece in pieces)
         n_removed = sum(end - start for start, end in removed)
         rows.append((n_removed, removed, kept, None if readable.encode() == kept else readable))
-    fields = {"n_removed": pa.int64(), "removed_spans": span_lists.type, "kept_bytes": pa.binary(), "repaired": pa.string()}
-    return pa.array(rows, pa.struct(fields))
+    return pa.array(rows, _CUT)

@@ -85,7 +85,8 @@ def store_blocks(rows: DataFrame) -> DataFrame:
     """Number the blocks and store them, so that their answers can find them after the loss of an executor."""
     spark = rows.sparkSession
     buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    return materialize_bucketed(rows.withColumn("block", F.monotonically_increasing_id()), "block", buckets, LARGE_CELLS)
+    numbered = rows.withColumn("block", F.monotonically_increasing_id())
+    return materialize_bucketed(numbered, "block", buckets, LARGE_CELLS)
 
 
 def build_blocks(
@@ -170,7 +171,8 @@ def exchange(
     envelope = "block long, bucket long, message binary, packed boolean"
     questions = blocks.select("block", *asks_with).mapInArrow(send, envelope)
     answers = questions.groupBy("bucket").applyInArrow(reply, envelope)
-    return blocks.select("block", *fields).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(receive, schema)
+    answered = blocks.select("block", *fields).groupBy("block").cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(receive, schema)
 
 
 def with_frequencies(

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import json
-import os
 from collections.abc import Callable
 from pathlib import Path
 from typing import Protocol, TypeVar
@@ -103,7 +102,8 @@ class JsonTokenizer:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and len(added_words) == len(added)
-            and not any(token["rstrip"] or token["single_word"] or self._letters.spell(token["content"]) for token in added)
+            and not any(token["rstrip"] or token["single_word"] for token in added)
+            and not any(self._letters.spell(token["content"]) for token in added)
         )
 
 

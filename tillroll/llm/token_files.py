@@ -5,7 +5,7 @@ The files are Parquet, with one row per shard of whole documents:
 - ``part`` numbers the writing tasks in stream order, ``offset`` counts the part's ids before the shard,
   and ``n_tokens`` those in it.
 - ``doc_ids`` and ``doc_lengths`` list its documents.
-- ``sequence``, ``lefts``, ``rights`` and ``lengths`` are the arrays of its ``Grammar``, each as ``arrays.pack`` gives it.
+- ``sequence``, ``lefts``, ``rights`` and ``lengths`` are the arrays of its ``Grammar``, written by ``pack``.
 """
 
 from __future__ import annotations
