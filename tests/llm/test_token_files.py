@@ -37,7 +37,7 @@ def packed(path):
 @given(st.lists(st.integers(0, 2), max_size=200), st.integers(2, 6), st.integers(0, 210), st.integers(0, 210))
 def test_a_grammar_gives_back_any_range_and_has_no_frequent_pair_left(ids, min_count, start, stop):
     grammar = compress(np.array(ids, np.int32), min_count)
-    assert grammar.expand().tolist() == ids and grammar.expand(start, stop).tolist() == ids[start:stop]
+    assert grammar.expand_all().tolist() == ids and grammar.expand(start, stop).tolist() == ids[start:stop]
     assert max(Counter(pairwise(grammar.sequence.tolist())).values(), default=0) < min_count
 
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillroll.llm.support.arrays import dense_ranks, offsets_of
+from tillroll.llm.support.arrays import changes, cut, flatten, offsets_of, sort_with_positions
 
 # An odd number near 2**32 divided by the golden ratio: multiplying by it scatters 32-bit numbers one to one.
 _SCATTER = 0x9E3779B1
@@ -25,6 +25,11 @@ class Grammar(NamedTuple):
     rights: np.ndarray
     lengths: np.ndarray
 
+    def expand_all(self) -> np.ndarray:
+        """All ids. Each symbol is expanded once, and copied to where it occurs."""
+        symbols = self._replace(sequence=np.arange(len(self.lengths))).expand()
+        return flatten(cut(symbols, offsets_of(self.lengths)).take(self.sequence), np.int32)[0]
+
     def expand(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The ids from ``start`` up to ``stop``. Symbols outside are skipped by their length, unexpanded."""
         terminals, offsets = len(self.lengths) - len(self.lefts), offsets_of(self.lengths[self.sequence])
@@ -54,40 +59,48 @@ def compress(ids: np.ndarray, min_count: int) -> Grammar:
     lengths = np.ones(sequence.max(initial=-1) + 1, np.int32)
     lefts = rights = np.empty(0, np.int32)
     # A symbol stays where its first id was, so the next one is as far on as it is long.
-    previous, to_count = np.arange(-1, size, dtype=np.int32), np.arange(size) < size - 1
-    while len(places := np.flatnonzero(to_count)):
-        firsts = sequence[places]
-        nexts = places + lengths.take(firsts)
-        if nexts[-1] == size:
-            to_count[places[-1]], places, firsts, nexts = False, places[:-1], firsts[:-1], nexts[:-1]
-        pairs, numbers = _number_frequent(firsts.astype(np.int64) * len(lengths) + sequence[nexts], min_count)
-        to_count[places] = numbers > 0
+    previous = np.arange(-1, size, dtype=np.int32)
+    places, nexts = np.arange(size - 1), np.arange(1, size)
+    firsts, seconds = sequence[:-1].astype(np.int64), sequence[1:]
+    while len(places):
+        firsts *= len(lengths)
+        firsts += seconds
+        pairs, numbers = _number_frequent(firsts, min_count)
         winners = _beat_their_neighbours(numbers, overlaps=nexts[:-1] == places[1:])
 
         # A pair that lost most of its places waits for the next count, as it may no longer deserve a rule.
-        ruled = 2 * np.bincount(numbers[winners], minlength=len(pairs) + 1) >= min_count
-        winners = winners[ruled.take(numbers[winners])]
-        replaced, absorbed = places[winners], nexts[winners]
-        symbols = (len(lengths) - 1 + np.cumsum(ruled, dtype=np.int32)).take(numbers[winners])
+        won = numbers[winners].astype(np.intp)
+        ruled = 2 * np.bincount(won, minlength=len(pairs) + 1) >= min_count
+        has_rule = ruled[won]
+        winners, symbols = winners[has_rule], (len(lengths) - 1 + np.cumsum(ruled))[won[has_rule]]
         left, right = (half.astype(np.int32) for half in np.divmod(pairs[ruled[1:]], len(lengths)))
         lefts, rights = np.append(lefts, left), np.append(rights, right)
         lengths = np.append(lengths, lengths[left] + lengths[right])
 
+        replaced, absorbed = places[winners], nexts[winners]
         sequence[replaced], sequence[absorbed] = symbols, _ABSORBED
-        previous[replaced + lengths.take(symbols)] = replaced
-        to_count[absorbed], to_count[np.maximum(previous[replaced], 0)] = False, True
+        previous[replaced + lengths[symbols]] = replaced
+        to_count = np.zeros(size, bool)
+        to_count[places] = numbers > 0
+        to_count[absorbed], to_count[previous[replaced]] = False, True
+        places = np.flatnonzero(to_count[: previous[size]])
+        firsts = sequence[places].astype(np.int64)
+        nexts = places + lengths[firsts]
+        seconds = sequence[nexts]
     return Grammar(sequence.compress(sequence != _ABSORBED), lefts, rights, lengths)
 
 
 def _number_frequent(keys: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray]:
     """The frequent keys, rarest first, and each key's number among them from 1, or 0."""
-    distinct, kinds = dense_ranks(keys)
-    counts = np.bincount(kinds)
+    in_order, positions = sort_with_positions(keys)
+    starts = np.flatnonzero(changes(in_order))
+    counts = np.diff(starts, append=len(keys))
     frequent = np.flatnonzero(counts >= min_count)
     frequent = frequent[np.argsort(counts[frequent] << 32 | frequent * _SCATTER & 0xFFFFFFFF)]
-    numbers = np.zeros(len(distinct), np.int32)
-    numbers[frequent] = np.arange(1, len(frequent) + 1)
-    return distinct[frequent], numbers.take(kinds)
+    by_kind, numbers = np.zeros(len(starts), np.int32), np.empty(len(keys), np.min_scalar_type(len(frequent)))
+    by_kind[frequent] = np.arange(1, len(frequent) + 1)
+    numbers[positions] = np.repeat(by_kind.astype(numbers.dtype), counts)
+    return in_order[starts[frequent]], numbers
 
 
 def _beat_their_neighbours(numbers: np.ndarray, overlaps: np.ndarray) -> np.ndarray:

@@ -85,24 +85,31 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(first, last) for first, last in pairwise([*firsts.tolist(), len(weights)]))
 
 
-def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct values of non-negative integers, and the index of each key among them.
+def sort_with_positions(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers in order, and where each one was.
 
     Where a key and its position fit in one word, a plain sort replaces the much slower argsort.
     """
     bits = len(keys).bit_length()
     if int(keys.max(initial=0)).bit_length() + bits > 63:
-        return np.unique(keys, return_inverse=True)
-    packed = keys.astype(np.int64)
-    packed <<= bits
-    packed |= np.arange(len(keys), dtype=np.int32)
+        positions = np.argsort(keys)
+        return keys[positions], positions
+    packed = np.left_shift(keys, bits, dtype=np.int64, casting="unsafe")
+    positions = np.arange(len(keys))
+    packed |= positions
     packed.sort()
-    positions = packed & ((1 << bits) - 1)
+    np.bitwise_and(packed, (1 << bits) - 1, out=positions)
     packed >>= bits
-    firsts = changes(packed)
+    return packed.astype(keys.dtype, copy=False), positions
+
+
+def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of non-negative integers, and the index of each key among them."""
+    in_order, positions = sort_with_positions(keys)
+    firsts = changes(in_order)
     ranks = np.empty(len(keys), np.int32)
     ranks[positions] = np.cumsum(firsts, dtype=np.int32) - 1
-    return packed.compress(firsts).astype(keys.dtype, copy=False), ranks
+    return in_order.compress(firsts), ranks
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -88,10 +88,9 @@ class JsonTokenizer:
 
     def encode(self, word: bytes) -> list[int]:
         """A word of letters is one pre-token, and goes straight to the library's model, which is four times as fast."""
-        text = word.decode()
-        if self._by_word and (spelled := self._letters.spell(text)):
+        if self._by_word and (spelled := self._letters.spell(word)):
             return [token.id for token in self._model.tokenize(spelled)]
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
 
     def _is_plain_byte_level(self, config: dict) -> bool:
         splitter, added = config["pre_tokenizer"] or {}, config["added_tokens"]
@@ -103,7 +102,7 @@ class JsonTokenizer:
             and not splitter["add_prefix_space"]
             and len(added_words) == len(added)
             and not any(token["rstrip"] or token["single_word"] for token in added)
-            and not any(self._letters.spell(token["content"]) for token in added)
+            and not any(self._letters.spell(token["content"].encode()) for token in added)
         )
 
 
@@ -120,10 +119,11 @@ class _Letters(dict):
         pieces = self._splitter.pre_tokenize_str(f"a{chr(point)}")
         return self.setdefault(point, pieces[0][0][1:] if len(pieces) == 1 else self._NO_LETTER)
 
-    def spell(self, text: str) -> str | None:
-        """The spelling of letters after at most one space; None for any other text."""
-        spelled = self._SPACE + text[1:].translate(self) if text.startswith(" ") else text.translate(self)
-        return None if self._NO_LETTER in spelled else spelled
+    def spell(self, word: bytes) -> str | None:
+        """The spelling of letters after at most one space; None for any other word. ASCII letters spell themselves."""
+        space, letters = (self._SPACE, word[1:]) if word.startswith(b" ") else ("", word)
+        spelled = letters.decode() if letters.isalpha() else letters.decode().translate(self)
+        return None if self._NO_LETTER in spelled else space + spelled
 
 
 class PieceTokenizer:
@@ -195,17 +195,18 @@ class WordCache(dict):
 
 
 def _split_byte_level(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut where white space begins, after a lone line feed, and between a Latin letter and a comma or full stop."""
+    """Cut where white space begins, after a lone line feed, and between a Latin letter and a digit or common mark."""
     data, offsets = flatten(texts)
     blank, letter = is_blank(data), (data | 0x20) - np.uint8(ord("a")) < 26
     opens = np.zeros(len(data) + 1, bool)
     opens[1:-1] = blank[1:] & ~blank[:-1]
     after_wide = np.flatnonzero(opens[2:-1] & (data[1:-1] >= 0x80))
     opens[after_wide[np.isin(data[after_wide], _WIDE_BLANK_BYTES)] + 2] = False
-    opens[1:-1] |= opens[:-2] & (data[:-1] == ord("\n")) & letter[1:]
+    opens[1:-1] |= opens[:-2] & (data[:-1] == ord("\n")) & (letter[1:] | (data[1:] == 0xC3))
     # All characters whose UTF-8 begins with 0xC3 are letters, but for the multiplication and division signs.
     letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
-    opens[1:-1] |= letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    # The range stops short of the brackets and bars that special tokens are made of.
+    opens[1:-1] |= letter[:-1] & (data[1:] >= ord("!")) & (data[1:] <= ord(";"))
     opens[offsets] = True
     cuts = np.flatnonzero(opens)
     return cut(data, cuts), np.searchsorted(cuts, offsets)

@@ -78,7 +78,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                     "doc_id": pa.array(shard["doc_ids"], pa.int64()),
                     "start": shard["start"] + offsets[:-1],
                     "n_tokens": np.diff(offsets),
-                    "ids": cut(grammar.expand().astype("<u4"), offsets),
+                    "ids": cut(grammar.expand_all().astype("<u4"), offsets),
                 }
             )
 
