@@ -12,7 +12,9 @@ import pytest
 from tests.support.csv_rules import SOUND_EXPORT, Exports, as_records, fields_of, write_files
 from tests.support.plans import final_plan
 from tests.support.tables import assert_same_rows, rows_of
+from tillroll.model import REVIEWS
 from tillroll.plans.ingest import csv_header_check, csv_scan_typed, ingest_csv_exports
+from tillroll.sources.csv_exports import CsvExports
 from tillroll.sources.csv_files import DEFAULT_STOREFRONT, RECORD_KEY, read_lines, read_records
 from tillroll.sources.csv_records import trace_runs
 from tillroll.streaming import stream_csv_files_load
@@ -117,7 +119,8 @@ def test_files_records_and_the_stream_agree_on_a_stray_quote(spark, tmp_path, la
 def test_single_line_records_reach_the_parser_without_a_shuffle(spark, tmp_path):
     folder = write_files(tmp_path, {"north": SOUND_EXPORT})
     assert "Exchange" not in final_plan(trace_runs(read_lines(spark.read, folder)))
-    shuffles = re.findall(r"Exchange \w+partitioning.*\n(.*)", final_plan(csv_scan_typed(spark, folder)))
+    parsed = CsvExports(read_records(spark, folder)).scan(REVIEWS)
+    shuffles = re.findall(r"Exchange \w+partitioning.*\n(.*)", final_plan(parsed))
     assert all("partial_listagg" in below for below in shuffles) and len(shuffles) <= 1
 
 

@@ -82,7 +82,8 @@ def open_exports(spark: SparkSession, source: CsvSource) -> CsvExports:
     landed = landed_path(source, "csv_records")
     if Folder(spark, landed).exists():
         return CsvExports(spark.read.schema(RECORD_SCHEMA).parquet(landed))
-    exports = CsvExports(read_records(spark, source))
+    # Stored with their table's name, the records of one table can be read without the others.
+    exports = CsvExports(materialize(read_records(spark, source)))
     if exports.files.isEmpty():
         raise FileNotFoundError(f"{source} holds no CSV file of any of the five tables")
     return exports
