@@ -1,12 +1,15 @@
+from collections import Counter
+
 import pytest
 import sentencepiece
 import tokenizers
 
-from tests.llm.corpus import assert_extras_kept, frame, odd_docs, with_clashes
+from tests.llm.corpus import assert_extras_kept, frame, odd_docs, prose, with_clashes
 from tests.support.plans import executed_plan
 from tests.support.tables import assert_same_rows, rows_of
 from tillroll.llm import jobs
-from tillroll.llm.token_counts import with_token_counts
+from tillroll.llm.support.tokenizers import SharedTokenizer
+from tillroll.llm.token_counts import frequent_words, with_token_counts
 
 
 def counter(path):
@@ -37,6 +40,19 @@ def test_odd_rows_count_the_same_whatever_the_table_holds(spark, tokenizer_dir,
     assert_extras_kept(result)
 
 
+def test_the_table_holds_every_word_that_is_frequent_in_the_whole_corpus(spark, tokenizer_dir):
+    path, size = f"{tokenizer_dir}/{jobs.PIECE_MODEL}", 60
+    docs = [*((number, f"{prose(number, 9)} everywhere") for number in range(20_000)), (-1, "lonesome " * 5_000 + "x")]
+    counts = Counter(word for _, text in docs for word in text.split())
+    frequent = {word for word, count in counts.items() if count * (size + 1) > counts.total()}
+
+    table = frequent_words(frame(spark, docs), SharedTokenizer(spark, path), size)
+    lengths, count = {row["word"].decode(): row["n_tokens"] for row in table.to_pylist()}, counter(path)
+    assert {"everywhere", "lonesome"} < frequent <= lengths.keys()
+    assert len(table) <= size and next(iter(lengths)) == "everywhere"
+    assert lengths == {word: count(word) for word in lengths}
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None)]])
 def test_nothing_to_count(spark, tokenizer_dir, docs):
     result = with_token_counts(frame(spark, docs), f"{tokenizer_dir}/{jobs.PIECE_MODEL}")

@@ -2,12 +2,15 @@
 
 The first tier is a broadcast hash table with the token counts of the most frequent pre-tokens. What it
 misses goes to a cache in each Python worker, and only what that misses reaches the tokenizer.
+
+The frequent pre-tokens are found in a pass of their own over all texts. Each task keeps a summary of a
+fixed size (Misra and Gries, 1982), and the summaries are merged in a tree (Agarwal et al., 2012).
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,26 +18,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.support.arrays import hash_values, sums_of
-from tillroll.llm.support.documents import per_text, session_of, text_bytes, valid_text
+from tillroll.llm.support.arrays import as_lists, hash_values, portions, sums_of
+from tillroll.llm.support.documents import byte_lengths, per_text, session_of, text_bytes, valid_text
 from tillroll.llm.support.tokenizers import SharedTokenizer, WordCache
+from tillroll.session import shuffle_partitions
 
 _SLOTS_PER_WORD = 4
 _PORTION_BYTES = 4 << 20
 
+_TALLY = pa.struct({"values": pa.binary(), "counts": pa.int64()})
+_SUMMARY_SCHEMA = "tally array<struct<values: binary, counts: long>>"
+
 
-def with_token_counts(
-    docs: DataFrame, tokenizer_path: str, table_words: int = 100_000, sample_docs: int = 4_000
-) -> DataFrame:
+def with_token_counts(docs: DataFrame, tokenizer_path: str, table_words: int = 100_000) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``, the length of the whole text as the tokenizer's own library encodes it.
 
     No begin or end token is counted. A null or empty text has neither bytes nor tokens, and broken UTF-8
-    is encoded as U+FFFD. The broadcast table has at most ``table_words`` words of at most 64 bytes. They
-    are picked from about ``sample_docs`` documents, which affects the speed and never a count.
+    is encoded as U+FFFD. The broadcast table has at most ``table_words`` words of at most 64 bytes. Its
+    size affects the speed and never a count. Each row is counted alone, whatever its id.
     """
     spark = session_of(docs)
     tokenizer = SharedTokenizer(spark, tokenizer_path)
-    table = spark.sparkContext.broadcast(_hash_table(_frequent_words(docs, tokenizer, table_words, sample_docs)))
+    table = spark.sparkContext.broadcast(_hash_table(frequent_words(docs, tokenizer, table_words)))
 
     def count(texts: pa.Array) -> pa.Array:
         words, bounds = tokenizer.open().split(texts)
@@ -50,23 +55,47 @@ def with_token_counts(
     return docs.withColumns({"n_bytes": F.length(text_bytes()).cast("long"), "n_tokens": n_tokens})
 
 
-def _frequent_words(docs: DataFrame, tokenizer: SharedTokenizer, table_words: int, sample_docs: int) -> pa.Table:
-    """The commonest short words of a sample of texts with their ``n_tokens``, commonest first."""
+def frequent_words(docs: DataFrame, tokenizer: SharedTokenizer, size: int) -> pa.Table:
+    """At most ``size`` rows of a short ``word`` and its ``n_tokens``, commonest first.
+
+    Every word that makes up more than one in ``size + 1`` of the corpus's short words is among them.
+    """
+
+    def tally(texts: pa.Array) -> pa.Array:
+        words, _ = tokenizer.open().split(texts)
+        seen = words.value_counts()
+        return seen.filter(byte_lengths(seen.field("values")) <= WordCache.MAX_WORD_BYTES)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = (batch["text"] for batch in batches)
+        tallies = (tally(texts[part]) for texts in columns for part in portions(byte_lengths(texts), _PORTION_BYTES))
+        yield _summary(tallies, size)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _summary((batch["tally"].flatten() for batch in batches), size)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for summary in merge(batches):
+            words = summary["tally"].flatten().sort("descending", "counts").field("values")
+            lengths = map(len, map(tokenizer.open().encode, words.to_pylist()))
+            yield pa.record_batch({"word": words, "n_tokens": pa.array(lengths, pa.int16())})
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-        for batch in batches:
-            words, _ = tokenizer.open().split(batch["text"])
-            seen = words.filter(pc.less_equal(pc.binary_length(words), WordCache.MAX_WORD_BYTES)).value_counts()
-            counts.update(dict(zip(seen.field("values").to_pylist(), seen.field("counts").to_pylist())))
-            if len(counts) > 4 * table_words:
-                counts = Counter(dict(counts.most_common(2 * table_words)))
-        common = [word for word, _ in counts.most_common(table_words)]
-        lengths = map(len, map(tokenizer.open().encode, common))
-        yield pa.record_batch({"word": pa.array(common, pa.binary()), "n_tokens": pa.array(lengths, pa.int16())})
+    by_task = docs.select(valid_text()).mapInArrow(summarize, _SUMMARY_SCHEMA)
+    merged = by_task.repartition(math.isqrt(shuffle_partitions(docs.sparkSession))).mapInArrow(merge, _SUMMARY_SCHEMA)
+    return merged.repartition(1).mapInArrow(encode, "word binary, n_tokens short").toArrow()
 
-    sample = docs.sample(min(1.0, sample_docs / max(docs.count(), 1)), seed=0).select(valid_text())
-    return sample.repartition(1).mapInArrow(tally, "word binary, n_tokens short").toArrow()
+
+def _summary(tallies: Iterable[pa.Array], size: int) -> pa.RecordBatch:
+    """The sum of tallies as one row. Whenever it has over ``size`` words, all counts fall until that many are left."""
+    summary = pa.array([], _TALLY)
+    for tally in tallies:
+        words, counts = pa.concat_arrays([summary, tally]).flatten()
+        coded = words.dictionary_encode()
+        totals = np.bincount(coded.indices.to_numpy(), counts.to_numpy()).astype(np.int64)
+        if len(totals) > size:
+            totals -= np.partition(totals, -size - 1)[-size - 1]
+        summary = pa.StructArray.from_arrays([coded.dictionary, totals], type=_TALLY).filter(totals > 0)
+    return pa.record_batch({"tally": as_lists(summary, np.array([0, len(summary)]))})
 
 
 def _hash_table(frequent: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
