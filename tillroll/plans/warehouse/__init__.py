@@ -1,5 +1,6 @@
-"""Stored copies of the shop's data: typed tables, their layout, wide tables, exports and extracts."""
+"""Stored copies of the shop's data: typed tables, their layout, wide tables, exports, extracts and erasure."""
 
+from tillroll.plans.warehouse.erasure import erase_dormant_customers
 from tillroll.plans.warehouse.exports import csv_write_roundtrip, customer_subset_extract, order_documents_export
 from tillroll.plans.warehouse.layout import table_layout
 from tillroll.plans.warehouse.tables import order_line_fact, table_rebuild
@@ -7,6 +8,7 @@ from tillroll.plans.warehouse.tables import order_line_fact, table_rebuild
 __all__ = [
     "csv_write_roundtrip",
     "customer_subset_extract",
+    "erase_dormant_customers",
     "order_documents_export",
     "order_line_fact",
     "table_layout",
