@@ -1,14 +1,18 @@
-"""Stopping a job at the worst moments."""
+"""Stopping a job, or taking its intermediate results away, at the worst moments."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
+from threading import Event
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillroll.session import apply_defaults
 from tillroll.sources.files import Folder
 
 _MESSAGE = "stopped for the test"
@@ -44,3 +48,34 @@ def stop_after_batch() -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_MESSAGE):
         patch.setattr(DataStreamWriter, "foreachBatch", failing)
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[SparkSession]:
+    """A session whose Spark jobs each lose all shuffle output once, with a stage half done, as if an executor died.
+
+    The finished tasks have then read the first output and the others read a recomputed one, so a step that
+    deals its rows out differently the second time loses or doubles some. At least one stage must be retried.
+    """
+    session, status = apply_defaults(spark.newSession()), spark.sparkContext.statusTracker()
+    session.conf.set("spark.sql.shuffle.partitions", 3 * spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    outputs, done, struck = spark.sparkContext._jsc.sc().env().mapOutputTracker(), Event(), {}
+
+    def strike() -> None:
+        while not done.wait(0.01):
+            for job in filter(None, map(status.getJobInfo, set(status.getActiveJobsIds()) - struck.keys())):
+                stages = filter(None, map(status.getStageInfo, set(status.getActiveStageIds()) & set(job.stageIds)))
+                if half_done := [stage.stageId for stage in stages if 0 < stage.numCompletedTasks < stage.numTasks]:
+                    outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+                    struck[job.jobId] = half_done[0]
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield session
+        finally:
+            done.set()
+        striking.result()
+    assert any(stage.currentAttemptId for stage in filter(None, map(status.getStageInfo, struck.values())))
