@@ -3,7 +3,7 @@
 One Spark row per item would cost many times the item itself. So items are kept in blocks: named NumPy
 arrays for a few megabytes of text, stored as one row. In an exchange, every block sends its distinct
 items to the buckets that own them, every bucket answers, and every block goes on with its answers.
-Spark shuffles the messages both ways. The blocks are stored in buckets and are never shuffled.
+Spark shuffles the messages both ways, by one of the ``routes``. The stored blocks are never shuffled.
 
 An item goes out once per block however often it occurs, so a frequent one makes no hot bucket.
 """
@@ -12,16 +12,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.support.arrays import cut, dense_ranks, flatten, pack, portions, unpack
 from tillroll.llm.support.documents import byte_lengths
+from tillroll.llm.support.routes import DirectRoute, Letters, RelayedRoute
 from tillroll.session import shuffle_partitions
 from tillroll.sources.scratch import materialize_bucketed
 
@@ -32,6 +33,9 @@ TEXT_BLOCK_BYTES = 6 << 20
 # There are so many buckets that each gets at most about this many items.
 ITEMS_PER_BUCKET = 3_000_000
 
+# With more blocks than this, a bucket gets fewer than sixteen items from each, and messages go by relays.
+DIRECT_BLOCKS = ITEMS_PER_BUCKET // 16
+
 # A row counts as this many bytes more than its text, which bounds blocks of empty texts too.
 _ROW_BYTES = 32
 
@@ -43,9 +47,6 @@ LARGE_CELLS = {
     "compression": "none",
 }
 
-# Messages are compressed one by one, which only pays from this size on.
-_PACKED_MESSAGE_BYTES = 2048
-
 _COUNTED_HASH = np.dtype([("hash", "<u4"), ("holders", "u1")])
 
 
@@ -128,7 +129,7 @@ def key_column(keys: np.ndarray) -> pa.Array:
 
 
 def bucket_count(blocks: DataFrame) -> int:
-    items = blocks.agg(F.sum("items")).first()[0] or 0
+    _, items = _totals(blocks)
     return max(shuffle_partitions(blocks.sparkSession), math.ceil(items / ITEMS_PER_BUCKET))
 
 
@@ -152,26 +153,29 @@ def exchange(
     """
     fields = [name for name, kind in blocks.dtypes if kind == "binary"]
     asks_with = asks_with or fields
+    count, _ = _totals(blocks)
+    route = DirectRoute if count <= DIRECT_BLOCKS else partial(RelayedRoute, blocks=count, buckets=bucket_count(blocks))
+    out, back = route("bucket", item_bytes[0]), route("block", item_bytes[1])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             messages = ask({field: unpack(row[field]) for field in asks_with})
             buckets = np.flatnonzero(byte_lengths(messages))
             sender = np.full(len(buckets), row["block"], np.int64)
-            yield pa.record_batch({"block": sender, "bucket": buckets, **_seal(messages.take(buckets), item_bytes[0])})
+            yield from out.wrap(Letters(sender, buckets, messages.take(buckets))).to_batches()
 
-    def reply(messages: pa.Table) -> pa.Table:
-        replies = _seal(answer(_unseal(messages)), item_bytes[1])
-        return pa.table({"block": messages["block"], "bucket": messages["bucket"], **replies})
+    def reply(rows: pa.Table) -> pa.Table:
+        questions = out.unwrap(rows)
+        return back.wrap(questions._replace(message=answer(questions.message)))
 
-    def receive(stored: pa.Table, replies: pa.Table) -> pa.Table:
-        block, replies = {field: unpack(stored[field][0].as_py()) for field in fields}, replies.sort_by("bucket")
-        return finish(block, replies["bucket"].to_numpy(), _unseal(replies))
+    def receive(stored: pa.Table, rows: pa.Table) -> pa.Table:
+        block, replies = {field: unpack(stored[field][0].as_py()) for field in fields}, back.unwrap(rows)
+        replies = replies.take(np.argsort(replies.bucket))
+        return finish(block, replies.bucket, replies.message)
 
-    envelope = "block long, bucket long, message binary, packed boolean"
-    questions = blocks.select("block", *asks_with).mapInArrow(send, envelope)
-    answers = questions.groupBy("bucket").applyInArrow(reply, envelope)
-    answered = blocks.select("block", *fields).groupBy("block").cogroup(answers.groupBy("block"))
+    questions = blocks.select("block", *asks_with).mapInArrow(send, out.schema)
+    answers = out.carry(questions).applyInArrow(reply, back.schema)
+    answered = blocks.select("block", *fields).groupBy("block").cogroup(back.carry(answers))
     return answered.applyInArrow(receive, schema)
 
 
@@ -214,13 +218,8 @@ def with_frequencies(
     return exchange(blocks, ask, answer, grade, schema, item_bytes=(_COUNTED_HASH.itemsize, 1))
 
 
-def _seal(messages: pa.Array, item_bytes: int) -> dict[str, pa.Array]:
-    large = pc.greater_equal(pc.binary_length(messages), _PACKED_MESSAGE_BYTES)
-    packed = (pack(np.frombuffer(message, f"V{item_bytes}")) for message in messages.filter(large).to_pylist())
-    return {"message": pc.replace_with_mask(messages, large, pa.array(packed, pa.binary())), "packed": large}
-
-
-def _unseal(rows: pa.Table) -> pa.Array:
-    messages, large = (rows[name].combine_chunks() for name in ("message", "packed"))
-    plain = (unpack(message).tobytes() for message in messages.filter(large).to_pylist())
-    return pc.replace_with_mask(messages, large, pa.array(plain, pa.binary()))
+@lru_cache(maxsize=8)
+def _totals(blocks: DataFrame) -> tuple[int, int]:
+    """The numbers of stored blocks and of their items. They are remembered, so that an exchange counts them once."""
+    count, items = blocks.agg(F.count("*"), F.sum("items")).first()
+    return count, items or 0
