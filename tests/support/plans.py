@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from pathlib import Path
+from typing import NamedTuple
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+class Shuffle(NamedTuple):
+    columns: set[str]
+    partitions: int
 
 
 def executed_plan(frame: DataFrame) -> str:
@@ -20,3 +29,13 @@ def final_plan(frame: DataFrame) -> str:
 def staged_tables(spark: SparkSession) -> set[Path]:
     """The intermediate tables that now take up space in the shared folder."""
     return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/stage-*"))
+
+
+def planned_shuffles(job: Callable[..., DataFrame], spark: SparkSession, *arguments) -> list[Shuffle]:
+    """Run a job, and list the shuffles by key in the plans of its result and of every table that it wrote."""
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        result = job(spark, *arguments)
+    frames = [result, *(call.args[0]._df for call in write.call_args_list)]
+    plans = "".join(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted") for rows in frames)
+    found = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(.*, (\d+)\), [A-Z]", plans)
+    return [Shuffle(set(re.findall(r"(\w+)#", columns)), int(partitions)) for columns, partitions in found]

@@ -19,7 +19,7 @@ from tillroll.functions.money import amount
 from tillroll.model import AMOUNT, CORE_TABLES, DEFAULT_AS_OF, Table
 from tillroll.operators.pairs import PairCounter
 from tillroll.plans import sales
-from tillroll.session import apply_defaults, concurrently
+from tillroll.session import apply_defaults, concurrently, fit_tasks_to
 from tillroll.sources.parquet import write_table
 from tillroll.sources.scratch import materialize, scratch_path, short_lived_scratch
 from tillroll.sources.shop import Shop, Source, open_shop
@@ -146,7 +146,8 @@ def _offer_tables(shop: Shop, session: SparkSession, statements: Sequence[Statem
         # A global view is the way to hand a plan from one session to another.
         handover = f"tillroll_{uuid.uuid4().hex}"
         rows.createGlobalTempView(handover)
-        session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{handover}").createTempView(table.name)
+        handed = session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{handover}")
+        fit_tasks_to(handed).createTempView(table.name)
         session.catalog.dropGlobalTempView(handover)
 
     concurrently(session, offer, CORE_TABLES)

@@ -6,12 +6,15 @@ WITH chosen AS (
 ), popularity AS (
     SELECT product_id, count(*) AS baskets FROM baskets GROUP BY product_id
 ), leading_baskets AS (
-    SELECT order_id, product_id
+    -- A row lists at most 32 + :k products. Pairing within it spares a task from building the baskets twice over.
+    SELECT collect_list(product_id) AS product_ids
     FROM baskets JOIN (SELECT product_id FROM popularity ORDER BY baskets DESC, product_id LIMIT 32 + :k) USING (product_id)
+    GROUP BY order_id
 ), leading_pairs AS (
     SELECT count(*) AS together
-    FROM leading_baskets one JOIN leading_baskets other ON one.order_id = other.order_id AND one.product_id < other.product_id
-    GROUP BY one.product_id, other.product_id
+    FROM (SELECT one, explode(product_ids) AS other FROM (SELECT *, explode(product_ids) AS one FROM leading_baskets))
+    WHERE one < other
+    GROUP BY one, other
     ORDER BY together DESC
     LIMIT :k
 ), bar AS (
