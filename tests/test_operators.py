@@ -198,3 +198,17 @@ def test_similar_pairs_of_very_different_sizes_are_all_found(spread_spark, monke
     pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(70), 2))
     expected = [(a, b, both, both / either) for a, b, both, either in pairs if both / either >= threshold]
     assert_same_rows(rows_of(found), expected)
+
+
+@pytest.mark.parametrize("threshold", [0.1, 0.25, 0.6])
+def test_shared_members_are_counted_once_whether_narrow_or_broad(spread_spark, monkeypatch, threshold):
+    rng = random.Random(5)
+    sets = [set(rng.sample(range(40), rng.choice([1, 2, 4, 8, 16, 30]))) for _ in range(70)]
+    rows = [(item, member) for item, members in enumerate(sets) for member in members]
+    breadths = sorted(Counter(member for _, member in rows).values())
+    monkeypatch.setattr("tillroll.operators.similarity.NARROW_MEMBER", breadths[len(breadths) // 2])
+    found = similar_pairs(stored(spread_spark, rows, "item int, member int"), 2, threshold)
+    large_enough = [item for item, members in enumerate(sets) if len(members) >= 2]
+    pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(large_enough, 2))
+    expected = [(a, b, both, both / either) for a, b, both, either in pairs if both / either >= threshold]
+    assert_same_rows(rows_of(found), expected)

@@ -1,8 +1,12 @@
-"""Pairs of items with similar sets of members, found exactly by prefix filtering (Xiao et al., 2008).
+"""Pairs of items with similar sets of members, found exactly.
 
-Each set is ordered from its rarest member to its commonest. A pair is proposed through a member only if
-that and all commoner ones would be enough to make the pair similar. Members of nearly every set come last,
-so however many they are, they propose nothing unless they alone could make a pair qualify.
+A *narrow* member is in few sets. It proposes all pairs among them, so counting a pair's proposals gives the
+narrow members that it shares, and no set has to travel to another.
+
+*Broad* members go by prefix filtering (Xiao et al., 2008). Those of a set are ordered from the rarest to the
+commonest, and one proposes a pair only if it and all commoner ones would be enough to make the pair similar.
+Members of nearly every set come last, so however many they are, they propose nothing unless they alone could
+make a pair qualify. Only the pairs that can still qualify look up which broad members they share.
 """
 
 from __future__ import annotations
@@ -11,10 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.components import both_ways
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, union_all
 from tillroll.operators.running import sum_of, with_preceding
 from tillroll.sources.scratch import materialize, short_lived_scratch
 
+# A member is narrow if it is in at most this many sets, and they fit in one tile.
+NARROW_MEMBER = 256
+
 # A member of more sets than this proposes its pairs in tiles of about this many, in as many tasks.
 ITEMS_PER_TILE = 1_000
 
@@ -27,6 +34,9 @@ BITMAP_WORDS = 4
 # Bounds are wider by this factor, so that rounding never loses a pair.
 _SLACK = 1 + 1e-9
 
+_PAIR = ["item1", "item2", "size1", "size2"]
+_SUMMARY = ["item", "size", "broad", "bitmap"]
+
 
 def similar_pairs(sets: DataFrame, min_size: int, min_similarity: float) -> DataFrame:
     """Every ``item1`` and ``item2`` that are similar enough, their ``shared`` members and their Jaccard ``similarity``.
@@ -34,54 +44,86 @@ def similar_pairs(sets: DataFrame, min_size: int, min_similarity: float) -> Data
     ``sets`` is a stored table of distinct ``(item, member)`` rows. Items with fewer than ``min_size``
     members are left out.
     """
-    pair = ["item1", "item2", "size1", "size2"]
     with short_lived_scratch(sets.sparkSession) as keep:
-        proposed = proposed_pairs(sets, min_size, min_similarity).where(_similarity(_most_shared()) >= min_similarity)
-        ends = [F.struct(F.col(f"item{side}").alias("item"), F.col(f"size{side}").alias("size")) for side in "12"]
-        low, high = F.least(*ends), F.greatest(*ends)
-        plausible = keep(proposed.select(low["item"], high["item"], low["size"], high["size"]).toDF(*pair).distinct())
-    return (
-        _shared_members(plausible, sets)
-        .groupBy(pair)
-        .agg(F.count("*").alias("shared"), _similarity(F.count("*")).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-        .drop("size1", "size2")
-    )
+        narrow, broad = _split_by_breadth(sets)
+        proposed = _proposals(sets, narrow, broad, min_size, min_similarity)
+        plausible = materialize(
+            proposed.where(_similarity(_most_shared()) >= min_similarity)
+            .groupBy(*_PAIR, F.least("broad1", "broad2").alias("uncounted"))
+            .agg(F.count_if("is_narrow").alias("shared"))
+            .where(_similarity(F.col("shared") + F.col("uncounted")) >= min_similarity)
+        )
+        looked_up = _shared_members(plausible.where("uncounted > 0"), broad).withColumn("shared", F.lit(1))
+        ends = F.least("item1", "item2").alias("item1"), F.greatest("item1", "item2").alias("item2")
+        return keep(
+            union_all([plausible, looked_up])
+            .groupBy(_PAIR)
+            .agg(F.sum("shared").alias("shared"), _similarity(F.sum("shared")).alias("similarity"))
+            .where(F.col("similarity") >= min_similarity)
+            .select(*ends, "shared", "similarity")
+        )
 
 
 def proposed_pairs(sets: DataFrame, min_size: int, min_similarity: float) -> DataFrame:
-    """The ``item``, ``size`` and ``bitmap`` of a smaller set (1) and a larger (2), once per proposing member."""
+    """The summaries of a smaller set (1) and a larger (2), once per proposing member, and whether that ``is_narrow``.
+
+    A summary is the set's ``item``, ``size``, number of ``broad`` members and ``bitmap``.
+    """
+    return _proposals(sets, *_split_by_breadth(sets), min_size, min_similarity)
+
+
+def _split_by_breadth(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of narrow members; and those of broad members, stored with their ``breadth``."""
+    breadths = sets.groupBy("member").agg(F.count("*").alias("breadth"))
+    broad = materialize(breadths.where(F.col("breadth") > min(NARROW_MEMBER, ITEMS_PER_TILE)))
+    narrow = lookup(sets, broad, "member", "left_anti", hot_in=sets)
+    return narrow, materialize(lookup(sets, broad, "member", hot_in=sets))
+
+
+def _proposals(sets: DataFrame, narrow: DataFrame, broad: DataFrame, min_size: int, min_similarity: float) -> DataFrame:
     if not 0 < min_similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1")
-    summaries = materialize(_summarise(sets).where(F.col("size") >= min_size))
-    sized = lookup(sets, summaries.select("item", "size"), "item", hot_in=sets)
-    breadths = sets.groupBy("member").agg(F.count("*").alias("breadth"))
-    known = materialize(lookup(sized, breadths, "member", hot_in=sets).withColumn("member", F.xxhash64("member")))
+    broad_counts = broad.groupBy("item").agg(F.count("*").alias("broad"))
+    summaries = _summarise(sets).where(F.col("size") >= min_size).join(broad_counts, "item", "left")
+    summaries = materialize(summaries.fillna(0, ["broad"]))
+
+    postings = lookup(narrow, summaries, "item", hot_in=sets)
+    through_narrow = _side(postings, 1, ["member"]).join(_side(postings, 2, ["member"]), "member").drop("member")
+    through_broad = _through_prefixes(broad, summaries, min_similarity).select(*through_narrow.columns)
+    kinds = through_narrow.withColumn("is_narrow", F.lit(True)), through_broad.withColumn("is_narrow", F.lit(False))
+    return union_all(kinds).where("size1 < size2 OR size1 = size2 AND item1 < item2")
+
+
+def _through_prefixes(broad: DataFrame, summaries: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs that broad members alone could make similar."""
+    size, reach = F.col("size"), F.col("reach")
+    enough = summaries.where(F.col("broad") * _SLACK >= size * min_similarity)
+    sized = lookup(broad, enough.drop("bitmap"), "item", hot_in=broad)
+    known = materialize(sized.withColumn("member", F.xxhash64("member")))
     ordered = with_preceding(known, ["item"], ["breadth", "member"], hot_in=known, rarer=sum_of(F.lit(1)))
 
     # The largest set that this member and the commoner ones could make similar to this one.
-    size, reach = F.col("size"), F.col("reach")
-    reaching = ordered.withColumn("reach", (size - F.col("rarer")) * (1 + 1 / min_similarity) * _SLACK - size)
-    useful = materialize(reaching.where((F.col("breadth") > 1) & (reach >= size * min_similarity)))
-    postings = lookup(useful, summaries.drop("size"), "item", hot_in=known)
+    reaching = ordered.withColumn("reach", (F.col("broad") - F.col("rarer")) * (1 + 1 / min_similarity) * _SLACK - size)
+    useful = materialize(reaching.where(reach >= size * min_similarity))
+    postings = lookup(useful, enough.select("item", "bitmap"), "item", hot_in=known)
     tiles = F.ceil(F.col("breadth") / ITEMS_PER_TILE)
 
     def size_class(members: Column) -> Column:
         return F.floor(F.log(SIZE_CLASS_RATIO, members))
 
-    def side(rows: DataFrame, number: int) -> DataFrame:
-        own = (F.col(name).alias(f"{name}{number}") for name in ("item", "size", "bitmap", "reach"))
-        return rows.select("member", "size_class", "tile", *own)
-
     smaller = (
         postings.where(reach >= size)
         .withColumn("size_class", F.explode(F.sequence(size_class(size), size_class(reach))))
         .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     )
     larger = postings.withColumns({"size_class": size_class(size), "tile": F.pmod(F.xxhash64("item"), tiles)})
-    in_order = F.expr("size1 < size2 OR size1 = size2 AND item1 < item2")
     within_reach = (F.col("size2") <= F.col("reach1")) & (F.col("size1") <= F.col("reach2"))
-    return side(smaller, 1).join(side(larger, 2), ["member", "size_class", "tile"]).where(in_order & within_reach)
+    meeting = ["member", "size_class", "tile"]
+    return _side(smaller, 1, meeting, "reach").join(_side(larger, 2, meeting, "reach"), meeting).where(within_reach)
+
+
+def _side(postings: DataFrame, number: int, keys: list[str], *more: str) -> DataFrame:
+    return postings.select(*keys, *(F.col(name).alias(f"{name}{number}") for name in (*_SUMMARY, *more)))
 
 
 def _similarity(shared: Column) -> Column:
@@ -108,9 +150,7 @@ def _most_shared() -> Column:
 def _shared_members(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Each stored pair once per shared member. The smaller set's members are looked up in the larger set."""
     involved = both_ways(pairs.select("item1", "item2")).select(F.col("node").alias("item")).distinct()
-    sets = lookup(sets, involved, "item", "left_semi", hot_in=sets)
-    by_size = pairs.selectExpr(
-        "*", "if(size1 <= size2, item1, item2) AS item", "if(size1 <= size2, item2, item1) AS larger"
-    )
+    sets = lookup(sets.select("item", "member"), involved, "item", "left_semi", hot_in=sets)
+    by_size = pairs.selectExpr("*", "item1 AS item", "item2 AS larger")
     larger_sets = sets.select(F.col("item").alias("larger"), "member")
     return lookup(by_size, sets, "item").join(larger_sets, ["larger", "member"], "left_semi")

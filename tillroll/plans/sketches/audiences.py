@@ -82,8 +82,8 @@ def approx_similar_products(
     are exact. Accounts that bought nearly everything count like any other.
     """
     shop = open_shop(spark, source)
-    lines = sales.delivered_lines(shop, sales.completed_orders(shop, "customer_id", where=has_customer()))
-    audiences = sales.with_product(shop, lines).select("product_id", "customer_id").distinct()
+    orders, _ = sales.number_buyers(shop)
+    audiences = sales.with_product(shop, sales.delivered_lines(shop, orders).select("product_id", "buyer").distinct())
     pairs = similar_pairs(materialize(audiences.toDF("item", "member")), min_buyers, min_similarity)
     return pairs.toDF("product1_id", "product2_id", "shared_buyers", "similarity")
 
