@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_label
 from tillroll.functions.terms import customer_segment, is_completed, line_revenue
 from tillroll.model import AMOUNT, CORE_TABLES
+from tillroll.operators.joins import lookup
 from tillroll.plans import sales
 from tillroll.session import concurrently
 from tillroll.sources.parquet import replacing, write_table
@@ -43,8 +44,10 @@ def order_line_fact(spark: SparkSession, source: Source, out_dir: str | None = N
     shop = open_shop(spark, source)
     orders = shop.without_copies(shop.orders.select("order_id", "customer_id", "order_date", "status"))
     customer = (F.col("country").alias("customer_country"), customer_segment())
-    lines = sales.lines_of(shop, sales.with_customer(shop, orders, *customer, how="left"), how="left")
-    fact = sales.with_product(shop, lines, "category", "cost", how="left").select(
+    orders = sales.with_customer(shop, orders, *customer, how="left")
+    # The order's wide columns come last. They are then shuffled once, with an order's lines side by side.
+    lines = sales.with_product(shop, shop.unique("order_items"), "category", "cost", how="left")
+    fact = lookup(lines, orders, "order_id", "left", hot_in=shop.order_items).select(
         "order_item_id",
         "order_id",
         "product_id",
