@@ -16,3 +16,7 @@ def test_audiences_are_shuffled_without_customer_ids(spread_spark, awkward_dir):
 
 def test_lines_with_their_orders_columns_are_shuffled_once(spread_spark, awkward_dir):
     assert shuffles_with("order_line_fact", spread_spark, awkward_dir, "order_item_id", "customer_id") == 1
+
+
+def test_a_repair_drops_the_copies_of_a_table_once(spread_spark, awkward_dir):
+    assert shuffles_with("repair_foreign_keys", spread_spark, awkward_dir, "review_id", "review_text") == 1

@@ -38,7 +38,7 @@ def repair_foreign_keys(spark: SparkSession, source: Source, out_dir: str | None
     """
     store, shop = TableStore(spark, out_dir or scratch_path(spark, "repaired")), open_shop(spark, source)
     with short_lived_scratch(spark):
-        rows = {table.name: _delivered(shop, store, table) for table in CORE_TABLES}
+        rows = dict(concurrently(spark, lambda table: (table.name, _delivered(shop, store, table)), CORE_TABLES))
         orphans = concurrently(spark, lambda link: materialize(_orphans(rows, *link)), _FOREIGN_KEYS)
         tables = {name: real.withColumn("is_placeholder", F.lit(False)) for name, real in rows.items()}
         for parent in (CUSTOMERS, PRODUCTS, ORDERS):
@@ -58,15 +58,19 @@ def repaired_shop(spark: SparkSession, out_dir: str) -> Shop:
 
 
 def _delivered(shop: Shop, store: TableStore, table: Table) -> DataFrame:
-    """The source's real rows, each once, and the stored ones that it does not have."""
+    """The source's real rows, each once, and the stored ones that it does not have.
+
+    Every foreign key and the final write read these rows, so they are stored if it takes a shuffle to get them.
+    """
 
     def real(rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("is_placeholder")) if "is_placeholder" in rows.columns else rows
 
     new = Shop(lambda name: real(shop.table(name)), has_copies=shop.has_copies).unique(table.name)
     if not store.has(table.name):
-        return new
-    return new.union(real(store.read(table.name)).join(new, table.key, "left_anti").select(*new.columns))
+        return materialize(new) if shop.has_copies and table.redelivered else new
+    earlier = real(store.read(table.name)).join(new, table.key, "left_anti")
+    return materialize(new.union(earlier.select(*new.columns)))
 
 
 def _orphans(rows: dict[str, DataFrame], child: Table, key: str) -> DataFrame:
