@@ -14,6 +14,10 @@ def test_audiences_are_shuffled_without_customer_ids(spread_spark, awkward_dir):
     assert shuffles_with("approx_similar_products", spread_spark, awkward_dir, "customer_id", "product_id") == 0
 
 
+def test_purchases_and_suggestions_are_shuffled_without_customer_ids(spread_spark, awkward_dir):
+    assert shuffles_with("recommend_products", spread_spark, awkward_dir, "customer_id", "product_id") == 0
+
+
 def test_lines_with_their_orders_columns_are_shuffled_once(spread_spark, awkward_dir):
     assert shuffles_with("order_line_fact", spread_spark, awkward_dir, "order_item_id", "customer_id") == 1
 
