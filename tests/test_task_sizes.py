@@ -15,6 +15,7 @@ JOBS_ON_ALL_LINES = [
     "sql_report_batch",
     "top_products_per_category",
     "category_price_elasticity",
+    "category_revenue_bridge",
 ]
 
 
