@@ -18,6 +18,7 @@ JOBS_ON_ALL_LINES = [
     "category_revenue_bridge",
     "product_abc_classes",
     "product_scorecard",
+    "line_price_audit",
 ]
 
 
