@@ -27,6 +27,7 @@ JOBS_ON_ALL_LINES = [
     "approx_frequent_pairs",
     "copurchase_components",
     "frequent_itemsets",
+    "daily_revenue_trend",
 ]
 
 
