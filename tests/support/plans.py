@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 class Shuffle(NamedTuple):
     columns: set[str]
     partitions: int
+    is_fixed: bool
 
 
 def executed_plan(frame: DataFrame) -> str:
@@ -37,5 +38,8 @@ def planned_shuffles(job: Callable[..., DataFrame], spark: SparkSession, *argume
         result = job(spark, *arguments)
     frames = [result, *(call.args[0]._df for call in write.call_args_list)]
     plans = "".join(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted") for rows in frames)
-    found = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(.*, (\d+)\), [A-Z]", plans)
-    return [Shuffle(set(re.findall(r"(\w+)#", columns)), int(partitions)) for columns, partitions in found]
+    found = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(.*, (\d+)\), ([A-Z_]+)", plans)
+    return [
+        Shuffle(set(re.findall(r"(\w+)#", columns)), int(partitions), origin == "REPARTITION_BY_NUM")
+        for columns, partitions, origin in found
+    ]

@@ -1,19 +1,27 @@
 """Larger tables must make more tasks, not larger ones, however few partitions the session asks for."""
 
+from functools import cache
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.plans import planned_shuffles
+from tests.support.tables import assert_same_rows, rows_of
 from tillroll.catalog import jobs
+from tillroll.plans import sales
 from tillroll.session import fit_tasks_to, shuffle_partitions
-from tillroll.sources.shop import landed_path
+from tillroll.sources.shop import Shop, landed_path
 
 PARTITIONS_FOR_LINES = 6
 
+JOBS_ON_DELIVERED_LINES = [
+    "top_products_per_category",
+]
+
 JOBS_ON_ALL_LINES = [
     "sql_report_batch",
-    "top_products_per_category",
+    *JOBS_ON_DELIVERED_LINES,
     "category_price_elasticity",
     "category_revenue_bridge",
     "product_abc_classes",
@@ -48,6 +56,44 @@ def test_a_job_spreads_its_shuffles_by_the_size_of_the_lines(cramped, awkward_di
     assert min(shuffle.partitions for shuffle in shuffles if "order_id" in shuffle.columns) >= PARTITIONS_FOR_LINES
 
 
+@pytest.mark.parametrize("name", JOBS_ON_DELIVERED_LINES)
+def test_a_job_joins_its_lines_in_tasks_that_are_not_merged_and_keeps_its_rows(spark, cramped, awkward_dir, name):
+    job = cache(jobs()[name])
+    fixed = [shuffle for shuffle in planned_shuffles(job, cramped, awkward_dir) if shuffle.is_fixed]
+    assert any("order_id" in shuffle.columns and shuffle.partitions >= PARTITIONS_FOR_LINES for shuffle in fixed)
+    assert_same_rows(rows_of(job(cramped, awkward_dir)), rows_of(job(spark.newSession(), awkward_dir)))
+
+
+@pytest.mark.parametrize(
+    ("setting", "value"),
+    [("advisoryPartitionSizeInBytes", "1g"), ("coalescePartitions.enabled", "false"), ("enabled", "false")],
+)
+def test_the_lines_stay_spread_whatever_adaptive_execution_is_set_to(cramped, awkward_dir, setting, value):
+    cramped.conf.set(f"spark.sql.adaptive.{setting}", value)
+    shop = Shop.landed(cramped, awkward_dir)
+    assert sales.delivered_lines(shop, sales.completed_orders(shop)).rdd.getNumPartitions() >= PARTITIONS_FOR_LINES
+
+
+def test_an_order_too_large_for_one_of_the_fixed_tasks_is_spread(cramped, tmp_path, monkeypatch):
+    path = tmp_path / "lines"
+    cramped.range(9000).selectExpr("id AS order_item_id", "if(id % 3 = 0, 0, id) AS order_id").write.parquet(str(path))
+    stored = sum(part.stat().st_size for part in path.glob("*.parquet"))
+    monkeypatch.setattr("tillroll.session.BYTES_PER_PARTITION", stored // 20)
+    cramped.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = cramped.read.parquet(str(path)).selectExpr("*", "1 AS product_id", "1 AS quantity", "1.00 AS unit_price")
+
+    joined = sales.delivered_lines(Shop.of(order_items=lines), cramped.range(9000).toDF("order_id"))
+    per_task = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 9000
+    assert max(per_task) < 1500
+
+
+def test_few_lines_in_many_partitions_are_still_merged(cramped, awkward_dir):
+    cramped.conf.set("spark.sql.shuffle.partitions", "100")
+    shop = Shop.landed(cramped, awkward_dir)
+    assert sales.delivered_lines(shop, sales.completed_orders(shop)).rdd.getNumPartitions() == 1
+
+
 def test_fitting_never_lowers_the_partitions_and_keeps_the_owners_task_sizes(cramped, awkward_dir):
     lines = cramped.read.parquet(landed_path(awkward_dir, "order_items"))
     cramped.conf.set("spark.sql.files.maxPartitionBytes", "99m")
