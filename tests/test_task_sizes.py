@@ -21,12 +21,12 @@ JOBS_ON_DELIVERED_LINES = [
     "category_revenue_bridge",
     "product_abc_classes",
     "product_scorecard",
+    "line_price_audit",
 ]
 
 JOBS_ON_ALL_LINES = [
     "sql_report_batch",
     *JOBS_ON_DELIVERED_LINES,
-    "line_price_audit",
     "category_demand_forecast",
     "category_yoy_growth",
     "product_excess_returns",
