@@ -30,14 +30,11 @@ JOBS_ON_DELIVERED_LINES = [
     "approx_frequent_pairs",
     "copurchase_components",
     "frequent_itemsets",
-]
-
-JOBS_ON_ALL_LINES = [
-    "sql_report_batch",
-    *JOBS_ON_DELIVERED_LINES,
     "daily_revenue_trend",
 ]
 
+JOBS_ON_ALL_LINES = ["sql_report_batch", *JOBS_ON_DELIVERED_LINES]
+
 
 @pytest.fixture
 def cramped(spark, awkward_dir, monkeypatch):
