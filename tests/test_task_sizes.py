@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.plans import planned_shuffles
+from tests.support.plans import final_plan, planned_shuffles
 from tests.support.tables import assert_same_rows, rows_of
 from tillroll.catalog import jobs
 from tillroll.plans import sales
@@ -35,6 +35,11 @@ JOBS_ON_DELIVERED_LINES = [
 
 JOBS_ON_ALL_LINES = ["sql_report_batch", *JOBS_ON_DELIVERED_LINES]
 
+# Columns that tell the rows which a job joins by product from its other shuffles.
+JOINED_BY_PRODUCT = {
+    "category_price_elasticity": {"xy", "xx"},
+}
+
 
 @pytest.fixture
 def cramped(spark, awkward_dir, monkeypatch):
@@ -85,6 +90,24 @@ def test_an_order_too_large_for_one_of_the_fixed_tasks_is_spread(cramped, tmp_pa
     assert max(per_task) < 1500
 
 
+def test_a_task_holds_its_orders_and_does_not_sort_its_lines(cramped, awkward_dir):
+    shop = Shop.landed(cramped, awkward_dir)
+    plan = final_plan(sales.delivered_lines(shop, sales.completed_orders(shop)))
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort" not in plan
+
+
+def test_orders_of_unknown_size_are_joined_in_a_way_that_can_spill(cramped, awkward_dir):
+    orders = cramped.range(100).toDF("order_id")
+    assert "SortMergeJoin" in final_plan(sales.delivered_lines(Shop.landed(cramped, awkward_dir), orders))
+
+
+@pytest.mark.parametrize("name", JOINED_BY_PRODUCT)
+def test_a_job_joins_by_product_in_tasks_that_are_not_merged(cramped, awkward_dir, name):
+    columns = {"product_id", *JOINED_BY_PRODUCT[name]}
+    fixed = [shuffle for shuffle in planned_shuffles(jobs()[name], cramped, awkward_dir) if shuffle.is_fixed]
+    assert any(shuffle.columns >= columns and shuffle.partitions >= PARTITIONS_FOR_LINES for shuffle in fixed)
+
+
 def test_few_lines_in_many_partitions_are_still_merged(cramped, awkward_dir):
     cramped.conf.set("spark.sql.shuffle.partitions", "100")
     shop = Shop.landed(cramped, awkward_dir)

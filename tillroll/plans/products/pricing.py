@@ -83,7 +83,8 @@ def category_price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     return (
-        per_product.join(sales.categorised_products(shop), "product_id")
+        sales.with_catalogue(shop, per_product, "category")
+        .where(F.col("category").isNotNull())
         .groupBy("category")
         .agg(
             F.sum("lines").alias("line_count"),
