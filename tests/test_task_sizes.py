@@ -38,6 +38,7 @@ JOBS_ON_ALL_LINES = ["sql_report_batch", *JOBS_ON_DELIVERED_LINES]
 # Columns that tell the rows which a job joins by product from its other shuffles.
 JOINED_BY_PRODUCT = {
     "category_price_elasticity": {"xy", "xx"},
+    "category_revenue_bridge": {"previous_units", "current_units"},
 }
 
 
