@@ -39,6 +39,7 @@ JOBS_ON_ALL_LINES = ["sql_report_batch", *JOBS_ON_DELIVERED_LINES]
 JOINED_BY_PRODUCT = {
     "category_price_elasticity": {"xy", "xx"},
     "category_revenue_bridge": {"previous_units", "current_units"},
+    "product_abc_classes": {"revenue"},
 }
 
 

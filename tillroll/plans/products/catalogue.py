@@ -121,7 +121,7 @@ def product_abc_classes(
     shop = open_shop(spark, source)
     lines = sales.lines_of(shop, sales.completed_orders(shop))
     earned = lines.groupBy("product_id").agg(total(line_revenue()).alias("revenue")).where(F.col("revenue") > 0)
-    earned, overall = materialize_and_measure(earned.join(shop.products, "product_id", "left_semi"), total("revenue"))
+    earned, overall = materialize_and_measure(sales.with_catalogue(shop, earned).distinct(), total("revenue"))
     ranked = with_preceding(
         earned.withColumn("descending", -F.col("revenue")),
         [],
