@@ -40,6 +40,7 @@ JOINED_BY_PRODUCT = {
     "category_price_elasticity": {"xy", "xx"},
     "category_revenue_bridge": {"previous_units", "current_units"},
     "product_abc_classes": {"revenue"},
+    "product_scorecard": {"category", "cost"},
 }
 
 

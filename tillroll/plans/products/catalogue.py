@@ -15,6 +15,7 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import top_per_group
 from tillroll.operators.running import sum_of, with_preceding
 from tillroll.plans import sales
+from tillroll.session import tasks_for
 from tillroll.sources.scratch import materialize, materialize_and_measure
 from tillroll.sources.shop import Source, open_shop
 
@@ -46,21 +47,20 @@ def product_scorecard(spark: SparkSession, source: Source) -> DataFrame:
             percent(F.count_if("returned"), F.count("*")).alias("return_rate_pct"),
         )
     )
+    sheet, tasks = shop.products, tasks_for(shop.order_items)
+    for figures in (traded, sales.product_ratings(shop)):
+        sheet = lookup(sheet, figures, "product_id", "left", tasks=tasks)
     units, revenue = or_zero("units"), amount("revenue")
-    return (
-        shop.products.join(traded, "product_id", "left")
-        .join(sales.product_ratings(shop), "product_id", "left")
-        .select(
-            "product_id",
-            "category",
-            units.alias("units"),
-            revenue.alias("revenue"),
-            (revenue - units * F.col("cost")).cast(AMOUNT).alias("gross_margin"),
-            or_zero("total_orders").alias("total_orders"),
-            "return_rate_pct",
-            or_zero("review_count").alias("review_count"),
-            "avg_rating",
-        )
+    return sheet.select(
+        "product_id",
+        "category",
+        units.alias("units"),
+        revenue.alias("revenue"),
+        (revenue - units * F.col("cost")).cast(AMOUNT).alias("gross_margin"),
+        or_zero("total_orders").alias("total_orders"),
+        "return_rate_pct",
+        or_zero("review_count").alias("review_count"),
+        "avg_rating",
     )
 
 
