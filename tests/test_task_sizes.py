@@ -111,6 +111,12 @@ def test_a_job_joins_by_product_in_tasks_that_are_not_merged(cramped, awkward_di
     assert any(shuffle.columns >= columns and shuffle.partitions >= PARTITIONS_FOR_LINES for shuffle in fixed)
 
 
+def test_lines_meet_their_prices_in_tasks_that_are_not_merged(cramped, awkward_dir):
+    shuffles = planned_shuffles(jobs()["line_price_audit"], cramped, awkward_dir)
+    dated = [shuffle for shuffle in shuffles if shuffle.columns >= {"product_id", "order_date"}]
+    assert any(shuffle.is_fixed and shuffle.partitions >= PARTITIONS_FOR_LINES for shuffle in dated)
+
+
 def test_few_lines_in_many_partitions_are_still_merged(cramped, awkward_dir):
     cramped.conf.set("spark.sql.shuffle.partitions", "100")
     shop = Shop.landed(cramped, awkward_dir)

@@ -25,31 +25,38 @@ def as_of_join(
     since: str,
     tiebreak: str,
     hot_in: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Give each fact the columns of its key's latest version with ``since`` at or before ``at``.
 
     Among versions of one instant the greatest ``tiebreak`` wins. Every fact comes back once, with
     nulls if no version was in force. Nulls match nothing. The frames share only the key columns.
-    ``hot_in`` is as for ``lookup``.
+    ``hot_in`` and ``tasks`` are as for ``lookup``.
     """
     versions = materialize(latest_per_key(versions.dropna(subset=[*keys, since]), [*keys, since], [tiebreak]))
     busy_keys = versions.groupBy(*keys).count().where(F.col("count") > SHORT_HISTORY).select(*keys)
     if busy_keys.isEmpty():
-        return _join_periods(facts, versions, keys, at, since, hot_in)
+        return _join_periods(facts, versions, keys, at, since, hot_in, tasks)
 
     busy_keys, facts = materialize(busy_keys), materialize(facts)
     calm = [lookup(side, busy_keys, keys, "left_anti") for side in (facts, versions)]
     busy = [lookup(side, busy_keys, keys, "left_semi") for side in (facts, versions)]
-    return _join_periods(*calm, keys, at, since, hot_in).unionByName(_merge_timeline(*busy, keys, at, since))
+    return _join_periods(*calm, keys, at, since, hot_in, tasks).unionByName(_merge_timeline(*busy, keys, at, since))
 
 
 def _join_periods(
-    facts: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, since: str, hot_in: DataFrame | None
+    facts: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    since: str,
+    hot_in: DataFrame | None,
+    tasks: int | None,
 ) -> DataFrame:
     """Turn short histories into validity periods, so that the facts need no sorting by time."""
     periods = versions.withColumn("_until", F.lead(since).over(Window.partitionBy(*keys).orderBy(since)))
     in_force = (F.col(since) <= F.col(at)) & (F.col("_until").isNull() | (F.col(at) < F.col("_until")))
-    return lookup(facts, periods, keys, "left", where=in_force, hot_in=hot_in).drop("_until")
+    return lookup(facts, periods, keys, "left", where=in_force, hot_in=hot_in, tasks=tasks).drop("_until")
 
 
 def _merge_timeline(facts: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, since: str) -> DataFrame:

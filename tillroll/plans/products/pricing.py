@@ -11,6 +11,7 @@ from tillroll.functions.terms import is_dated, line_revenue
 from tillroll.model import AMOUNT
 from tillroll.operators.as_of import as_of_join
 from tillroll.plans import sales
+from tillroll.session import tasks_for
 from tillroll.sources.shop import Shop, Source, open_shop
 
 
@@ -105,4 +106,5 @@ def _with_value_in_force(shop: Shop, lines: DataFrame, value: str) -> DataFrame:
         since="changed_at",
         tiebreak="price_change_id",
         hot_in=shop.order_items,
+        tasks=tasks_for(shop.order_items),
     )
