@@ -41,6 +41,7 @@ JOINED_BY_PRODUCT = {
     "category_revenue_bridge": {"previous_units", "current_units"},
     "product_abc_classes": {"revenue"},
     "product_scorecard": {"category", "cost"},
+    "category_demand_forecast": {"day", "quantity"},
 }
 
 
