@@ -42,6 +42,7 @@ JOINED_BY_PRODUCT = {
     "product_abc_classes": {"revenue"},
     "product_scorecard": {"category", "cost"},
     "category_demand_forecast": {"day", "quantity"},
+    "category_yoy_growth": {"current_year_revenue"},
 }
 
 
