@@ -43,6 +43,7 @@ JOINED_BY_PRODUCT = {
     "product_scorecard": {"category", "cost"},
     "category_demand_forecast": {"day", "quantity"},
     "category_yoy_growth": {"current_year_revenue"},
+    "product_excess_returns": {"total_orders", "returned_orders"},
 }
 
 

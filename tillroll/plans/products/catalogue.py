@@ -72,8 +72,9 @@ def product_excess_returns(spark: SparkSession, source: Source) -> DataFrame:
     products starts from one return in two orders, which keeps it defined in the smallest category.
     """
     shop = open_shop(spark, source)
-    counts = materialize(shop.products.select("product_id", "category").join(sales.product_returns(shop), "product_id"))
     orders, returns = F.col("total_orders"), F.col("returned_orders")
+    counts = sales.with_catalogue(shop, sales.product_returns(shop), "category")
+    counts = materialize(counts.select("product_id", "category", orders, returns))
     categories = counts.groupBy("category").agg(F.sum(orders).alias("all_orders"), F.sum(returns).alias("all_returns"))
     rate = (F.col("all_returns") - returns + 1) / (F.col("all_orders") - orders + 2)
     expected = orders * rate
