@@ -167,8 +167,8 @@ def product_return_rate(spark: SparkSession, source: Source, *, k: int = 10) ->
     """
     shop = open_shops(spark, source)
     returned = (
-        shop.products.select(shop.keyed("product_id", "name", "category"))
-        .join(sales.product_returns(shop).where(F.col("returned_orders") > 0), shop.keyed("product_id"))
+        sales.with_catalogue(shop, sales.product_returns(shop).where(F.col("returned_orders") > 0), "name", "category")
+        .select(*shop.keyed("product_id"), "name", "category", "total_orders", "returned_orders")
         .withColumn("return_rate_pct", percent(F.col("returned_orders"), F.col("total_orders")))
     )
     return top_rows(returned, shop.scope, [F.desc("return_rate_pct"), F.desc("returned_orders"), "product_id"], k)
