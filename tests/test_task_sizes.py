@@ -45,6 +45,7 @@ JOINED_BY_PRODUCT = {
     "category_yoy_growth": {"current_year_revenue"},
     "product_excess_returns": {"total_orders", "returned_orders"},
     "product_return_rate": {"total_orders", "returned_orders"},
+    "category_margin_monthly": {"quantity", "cost"},
 }
 
 
