@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.plans import final_plan, planned_shuffles
 from tests.support.tables import assert_same_rows, rows_of
 from tillroll.catalog import jobs
+from tillroll.operators.pairs import PairCounter
 from tillroll.plans import sales
 from tillroll.session import fit_tasks_to, shuffle_partitions
 from tillroll.sources.shop import Shop, landed_path
@@ -122,6 +123,25 @@ def test_lines_meet_their_prices_in_tasks_that_are_not_merged(cramped, awkward_d
     assert any(shuffle.is_fixed and shuffle.partitions >= PARTITIONS_FOR_LINES for shuffle in dated)
 
 
+@pytest.mark.parametrize(("width", "tasks"), [(5, 6), (25, 26)])
+def test_wider_baskets_of_as_many_lines_are_paired_in_more_tasks(cramped, monkeypatch, width, tasks):
+    monkeypatch.setattr("tillroll.session.ROWS_PER_PARTITION", 500)
+    members = cramped.range(1000).selectExpr(f"id div {width} AS basket", "id % 50 AS item")
+    shuffles = planned_shuffles(lambda _: PairCounter(members, 2).frequent_pairs(), cramped)
+    assert [shuffle.partitions for shuffle in shuffles if shuffle.is_fixed and "basket" in shuffle.columns] == [tasks]
+
+
+@pytest.mark.parametrize("name", ["approx_frequent_pairs"])
+def test_a_job_pairs_its_baskets_in_fixed_tasks_and_keeps_its_rows(spark, cramped, sample_dir, monkeypatch, name):
+    job = cache(jobs()[name])
+    monkeypatch.setattr("tillroll.session.BYTES_PER_PARTITION", 2**30)
+    expected = rows_of(job(spark.newSession(), sample_dir))
+    monkeypatch.setattr("tillroll.session.ROWS_PER_PARTITION", 5000)
+    fixed = [shuffle for shuffle in planned_shuffles(job, cramped, sample_dir) if shuffle.is_fixed]
+    assert any("basket" in shuffle.columns and shuffle.partitions > 2 for shuffle in fixed)
+    assert_same_rows(rows_of(job(cramped, sample_dir)), expected)
+
+
 def test_few_lines_in_many_partitions_are_still_merged(cramped, awkward_dir):
     cramped.conf.set("spark.sql.shuffle.partitions", "100")
     shop = Shop.landed(cramped, awkward_dir)
