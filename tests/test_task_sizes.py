@@ -1,6 +1,8 @@
 """Larger tables must make more tasks, not larger ones, however few partitions the session asks for."""
 
+from collections import Counter
 from functools import cache
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -131,17 +133,32 @@ def test_wider_baskets_of_as_many_lines_are_paired_in_more_tasks(cramped, monkey
     assert [shuffle.partitions for shuffle in shuffles if shuffle.is_fixed and "basket" in shuffle.columns] == [tasks]
 
 
-@pytest.mark.parametrize("name", ["approx_frequent_pairs"])
+@pytest.mark.parametrize("name", ["approx_frequent_pairs", "copurchase_components"])
 def test_a_job_pairs_its_baskets_in_fixed_tasks_and_keeps_its_rows(spark, cramped, sample_dir, monkeypatch, name):
     job = cache(jobs()[name])
     monkeypatch.setattr("tillroll.session.BYTES_PER_PARTITION", 2**30)
     expected = rows_of(job(spark.newSession(), sample_dir))
     monkeypatch.setattr("tillroll.session.ROWS_PER_PARTITION", 5000)
+    monkeypatch.setattr("tillroll.operators.pairs.FEW_PAIRS", 5000)
     fixed = [shuffle for shuffle in planned_shuffles(job, cramped, sample_dir) if shuffle.is_fixed]
     assert any("basket" in shuffle.columns and shuffle.partitions > 2 for shuffle in fixed)
     assert_same_rows(rows_of(job(cramped, sample_dir)), expected)
 
 
+@pytest.mark.parametrize("best_sellers", [(), (-2, -1)])
+def test_pairs_are_counted_exactly_in_tasks_that_are_not_merged(cramped, monkeypatch, best_sellers):
+    monkeypatch.setattr("tillroll.session.ROWS_PER_PARTITION", 100)
+    monkeypatch.setattr("tillroll.operators.pairs.FEW_PAIRS", 100)
+    baskets = [(*best_sellers, n % 17, 20 + n % 17, 40 + n % 19) for n in range(200)]
+    rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    pairs = PairCounter(cramped.createDataFrame(rows, "basket bigint, item bigint"), 10).frequent_pairs()
+
+    counts = Counter(pair for items in baskets for pair in combinations(items, 2))
+    assert sorted(pairs.collect()) == sorted((*pair, count) for pair, count in counts.items() if count >= 10)
+    fixed = [shuffle for shuffle in planned_shuffles(lambda _: pairs.select("*"), cramped) if shuffle.is_fixed]
+    assert any(shuffle.columns >= {"item1", "item2"} and shuffle.partitions >= 12 for shuffle in fixed)
+
+
 def test_few_lines_in_many_partitions_are_still_merged(cramped, awkward_dir):
     cramped.conf.set("spark.sql.shuffle.partitions", "100")
     shop = Shop.landed(cramped, awkward_dir)
