@@ -133,7 +133,7 @@ def test_wider_baskets_of_as_many_lines_are_paired_in_more_tasks(cramped, monkey
     assert [shuffle.partitions for shuffle in shuffles if shuffle.is_fixed and "basket" in shuffle.columns] == [tasks]
 
 
-@pytest.mark.parametrize("name", ["approx_frequent_pairs", "copurchase_components"])
+@pytest.mark.parametrize("name", ["approx_frequent_pairs", "copurchase_components", "frequent_itemsets"])
 def test_a_job_pairs_its_baskets_in_fixed_tasks_and_keeps_its_rows(spark, cramped, sample_dir, monkeypatch, name):
     job = cache(jobs()[name])
     monkeypatch.setattr("tillroll.session.BYTES_PER_PARTITION", 2**30)
