@@ -49,6 +49,7 @@ JOINED_BY_PRODUCT = {
     "product_excess_returns": {"total_orders", "returned_orders"},
     "product_return_rate": {"total_orders", "returned_orders"},
     "category_margin_monthly": {"quantity", "cost"},
+    "daily_revenue_trend": {"sales_day", "unit_price"},
 }
 
 
