@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.plans import final_plan, planned_shuffles
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, line, order, rows_of
 from tillroll.catalog import jobs
 from tillroll.operators.pairs import PairCounter
 from tillroll.plans import sales
-from tillroll.session import fit_tasks_to, shuffle_partitions
+from tillroll.session import ROWS_PER_PARTITION, fit_tasks_to, shuffle_partitions, tasks_for_rows
+from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, landed_path
 
 PARTITIONS_FOR_LINES = 6
@@ -160,6 +161,51 @@ def test_pairs_are_counted_exactly_in_tasks_that_are_not_merged(cramped, monkeyp
     assert any(shuffle.columns >= {"item1", "item2"} and shuffle.partitions >= 12 for shuffle in fixed)
 
 
+def test_itemsets_grow_in_tasks_that_are_not_merged_and_are_exact(cramped, land, monkeypatch):
+    monkeypatch.setattr("tillroll.session.BYTES_PER_PARTITION", 500)
+    monkeypatch.setattr("tillroll.session.ROWS_PER_PARTITION", 200)
+    baskets = [(1, 10 + n % 17, 30 + n % 17, 50 + n % 19, 99, 100 + n) for n in range(200)]
+    shop = land(
+        order_items=[line(n, item) for n, items in enumerate(baskets) for item in items],
+        orders=[order(n) for n in range(200)],
+        products=[{"product_id": n} for n in range(300)],
+    )
+    job = cache(jobs()["frequent_itemsets"])
+
+    fixed = [shuffle.columns for shuffle in planned_shuffles(job, cramped, shop) if shuffle.is_fixed]
+    for step in ({"item", "share"}, {"basket", "item", "share"}, {"basket", "item1", "item2", "share"}):
+        assert step in fixed and step | {"product1"} in fixed
+    counts = Counter(products for items in baskets for size in (2, 3, 4) for products in combinations(items, size))
+    expected = [(list(products), len(products), count) for products, count in counts.items() if count >= 10]
+    assert sorted(job(cramped, shop).collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize(("basket", "is_fixed"), [("id div 40", True), ("if(id < 2000, 0, id div 40)", False)])
+def test_baskets_are_measured_in_fixed_tasks_unless_one_would_fill_a_task(cramped, monkeypatch, basket, is_fixed):
+    monkeypatch.setattr("tillroll.session.BYTES_PER_PARTITION", 3000)
+    members = materialize(cramped.range(4000).selectExpr(f"{basket} AS basket", "id AS item"))
+    shuffles = planned_shuffles(lambda _: PairCounter(members, 1).frequent_pairs(), cramped)
+    assert any(shuffle.is_fixed and shuffle.columns == {"basket"} for shuffle in shuffles) == is_fixed
+
+
+def test_the_baskets_of_a_hot_pair_are_spread_and_not_sorted(cramped, monkeypatch):
+    monkeypatch.setattr("tillroll.session.ROWS_PER_PARTITION", 900)
+    items = "if(id % 2 = 0, array(-2, -1), array(-2, id % 1000))"
+    counter = PairCounter(cramped.range(6000).selectExpr("id AS basket", f"explode({items}) AS item"), 1)
+    holdings = counter.baskets_of(materialize(counter.frequent_pairs()))
+
+    per_task = [task["count"] for task in holdings.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 6000
+    assert len(per_task) == 20 and max(per_task) < 750
+    assert "Sort" not in final_plan(holdings)
+
+
+@pytest.mark.parametrize(("partitions", "tasks"), [(0.4, None), (10, 40), (500, 1000), (1500, 1500)])
+def test_a_step_keeps_its_fixed_tasks_beside_a_much_larger_table(cramped, partitions, tasks):
+    cramped.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1000")
+    assert tasks_for_rows(cramped, partitions * ROWS_PER_PARTITION) == tasks
+
+
 def test_few_lines_in_many_partitions_are_still_merged(cramped, awkward_dir):
     cramped.conf.set("spark.sql.shuffle.partitions", "100")
     shop = Shop.landed(cramped, awkward_dir)
