@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.plans import final_plan, planned_shuffles
-from tests.support.tables import assert_same_rows, line, order, rows_of
-from tillroll.catalog import jobs
+from tests.support.tables import add_file, assert_same_rows, line, order, query, rows_of
+from tillroll.catalog import jobs, plain_sql
 from tillroll.operators.pairs import PairCounter
 from tillroll.plans import sales
 from tillroll.session import ROWS_PER_PARTITION, fit_tasks_to, shuffle_partitions, tasks_for_rows
@@ -121,6 +121,27 @@ def test_a_job_joins_by_product_in_tasks_that_are_not_merged(cramped, awkward_di
     assert any(shuffle.columns >= columns and shuffle.partitions >= PARTITIONS_FOR_LINES for shuffle in fixed)
 
 
+@pytest.mark.parametrize(("copies", "is_fixed"), [(3, True), (1000, False)])
+def test_copies_of_orders_are_dropped_in_fixed_tasks_unless_they_would_fill_one(cramped, land, copies, is_fixed):
+    orders = [order(n, date=f"2025-10-{1 + n % 10 * 3:02d}") for n in range(2000)]
+    shop = land(
+        orders=orders + orders[::7] + orders[:1] * copies,
+        order_items=[line(n % 2000, 1, price=n) for n in range(4000)],
+        products=[{"product_id": 1, "category": "toys"}],
+    )
+    job = jobs()["daily_revenue_trend"]
+    fixed = [shuffle for shuffle in planned_shuffles(job, cramped, shop) if shuffle.is_fixed]
+    assert any(shuffle.columns == {"order_id", "sales_day"} and shuffle.partitions > 2 for shuffle in fixed) == is_fixed
+    assert_same_rows(rows_of(job(cramped, shop)), query(shop, plain_sql(job)))
+
+
+def test_completed_orders_need_no_table_of_lines(cramped, tmp_path):
+    add_file(tmp_path, "orders", [order(1), order(1), order(2, status="pending")])
+    landed = Shop.landed(cramped, str(tmp_path))
+    for shop in (landed, Shop.of(orders=landed.orders)):
+        assert rows_of(sales.completed_orders(shop)) == [(1,)]
+
+
 def test_lines_meet_their_prices_in_tasks_that_are_not_merged(cramped, awkward_dir):
     shuffles = planned_shuffles(jobs()["line_price_audit"], cramped, awkward_dir)
     dated = [shuffle for shuffle in shuffles if shuffle.columns >= {"product_id", "order_date"}]
@@ -225,6 +246,17 @@ def test_fitting_never_lowers_the_partitions_and_keeps_the_owners_task_sizes(cra
     assert cramped.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
 
 
+@pytest.mark.parametrize(("asked", "tasks"), [(2, 10), (30, 30)])
+def test_a_larger_table_is_scanned_in_more_tasks_and_never_in_fewer(cramped, awkward_dir, monkeypatch, asked, tasks):
+    path = landed_path(awkward_dir, "order_items")
+    stored = sum(part.stat().st_size for part in Path(path).iterdir())
+    monkeypatch.setattr("tillroll.session.BYTES_PER_PARTITION", stored // 40)
+    cramped.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    cramped.conf.set("spark.sql.files.openCostInBytes", "0")
+    cramped.conf.set("spark.sql.leafNodeDefaultParallelism", asked)
+    assert fit_tasks_to(cramped.read.parquet(path)).rdd.getNumPartitions() >= tasks
+
+
 def test_a_table_of_unknown_size_adds_no_partitions(cramped):
     fit_tasks_to(cramped.createDataFrame(cramped.sparkContext.parallelize([(1,)]), "order_id bigint"))
     assert shuffle_partitions(cramped) == 2
